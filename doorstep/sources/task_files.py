@@ -1,0 +1,57 @@
+"""File access from inside tasks, for the per-file steps that Spark's readers and writers cannot express."""
+
+import csv
+import gzip
+import io
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+
+
+def locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path for a qualified Hadoop path."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def create(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and publish it when whole, so that a lost task leaves no part of it."""
+    file_system, path = locate(location)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+@contextmanager
+def open_records(location: str, multi_line: bool) -> Iterator[tuple[list[str], Iterator[list[str]]]]:
+    """The column names of a gzip CSV file and a lazy iterator over its records."""
+    csv.field_size_limit(2**31 - 1)
+    file_system, path = locate(location)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        lines = io.TextIOWrapper(gzip.GzipFile(fileobj=stream), encoding="utf-8-sig", errors="replace", newline="")
+        # Parsed alone, a line with an unclosed quote cannot swallow the lines after it.
+        parsed = csv.reader(lines) if multi_line else (next(csv.reader([line.rstrip("\r\n")])) for line in lines)
+        records = filter(None, parsed)
+        yield _usable_names(next(records, [])), records
+
+
+def _usable_names(header: list[str]) -> list[str]:
+    """The header with its position added to each empty or repeated name."""
+    names, taken = [], {""}
+    for position, name in enumerate(header):
+        while name.lower() in taken:
+            name = f"{name}_c{position}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
