@@ -1,5 +1,6 @@
 """Graph algorithms on tables of edges. Every pass is stored, so a lost executor costs one pass at most."""
 
+import math
 from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
@@ -121,10 +122,13 @@ def pagerank(
     scores = nodes.selectExpr("node", "parts", f"{1 / size!r}D AS score").unionByName(
         nodes.sparkSession.range(1).selectExpr("-1L AS node", f"{jump_parts} AS parts", f"{1 - damping!r}D AS score")
     )
-    while True:
+    # The error shrinks at least by the damping factor per step, so twice this many steps can only mean bad weights.
+    enough_steps = math.log(tolerance * (1 - damping) / size) / math.log(max(damping, 1 - damping))
+    for _ in range(math.ceil(2 * enough_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = send(scores, links, ["sum(score * share) AS score", "sum(if(share = 0, score, 0)) AS previous"])
         scores = materialize(scores, "scores")
-        change, total = scores.selectExpr("max(abs(previous / score - 1))", "sum(if(node >= 0, score, 0))").first()
-        if not change > tolerance:
+        change, total = scores.where("node >= 0").selectExpr("max(abs(previous / score - 1))", "sum(score)").first()
+        if change <= tolerance:
             return nodes.join(scores, "node").select("id", (F.col("score") / total).alias("score"))
+    raise RuntimeError(f"PageRank did not settle: the last step still changed a score by {change:.1e} of itself.")
