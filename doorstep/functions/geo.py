@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorstep.frames import ColumnOrName, as_column
-from doorstep.functions.numbers import DECIMAL
 from doorstep.functions.text import matched
 
 EARTH_RADIUS_KM = 6371.0
@@ -12,7 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 
 def parse_degrees(text: ColumnOrName, limit: float) -> Column:
     """Decimal degrees of at most ``limit`` in magnitude, ignoring outer spaces."""
-    degrees = matched(text, rf"^ *({DECIMAL}) *\z").cast("double")
+    degrees = matched(text, r"^ *([+-]?(?:\d+(?:\.\d*)?|\.\d+)) *\z").cast("double")
     return F.when(F.abs(degrees) <= limit, degrees)
 
 

@@ -4,10 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorstep.frames import ColumnOrName, as_column
-from doorstep.functions.text import empty_to_null, matched
-
-# An optionally signed decimal without exponent.
-DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+from doorstep.functions.text import WHITE_SPACE, empty_to_null, matched
 
 _DECIMAL_COMMA = r"^(?:\d+|\d{1,3}(?:\.\d{3})++),\d{1,2}\z"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
@@ -30,13 +27,13 @@ def decimal_comma_to_double(text: ColumnOrName) -> Column:
 
 def truncate_to_int(text: ColumnOrName) -> Column:
     """A decimal cut toward zero: ``2.7`` is 2. Other text, and numbers beyond 32 bits, give null."""
-    decimal = matched(text, rf"^\s*({DECIMAL})\s*\z")
-    return F.regexp_replace(decimal, r"^(?<sign>[+-]?)(?<whole>\d*).*", "${sign}0${whole}").try_cast("int")
+    # Only the first decimal place is read; more could tip a double over to the next whole number.
+    return matched(text, r"^\s*([+-]?(?:\d++\.?\d?|\.\d))\d*\s*\z").cast("double").try_cast("int")
 
 
 def clean_number_text(text: ColumnOrName) -> Column:
     """The text without any white space and with dots for commas, or null if nothing is left."""
-    return empty_to_null(F.translate(text, ", \t\n\v\f\r", "."))
+    return empty_to_null(F.translate(text, "," + WHITE_SPACE, "."))
 
 
 def tolerant_integer(text: ColumnOrName, target: str = "int") -> Column:

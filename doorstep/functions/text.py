@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from doorstep.frames import ColumnOrName
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 _QUOTED_ITEM = r"""(?:'[^']*'|"[^"]*")"""
 _LIST_LITERAL = rf"^\s*\[\s*(?:{_QUOTED_ITEM}\s*(?:,\s*{_QUOTED_ITEM}\s*)*+)?\]\s*\z"
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.frames import ColumnOrName
-from doorstep.functions.text import matched
+from doorstep.frames import ColumnOrName, as_column
+from doorstep.functions.text import WHITE_SPACE, matched
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_INSTANT = _DAY + r"(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z| UTC|[+-]\d{2}:\d{2})?)?"
+_TIME = r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
+_ZONE = r"(?:Z| UTC|[+-]\d{2}:\d{2})"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -18,7 +19,10 @@ def parse_day(text: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """A day, alone or with a time, a fraction and a zone, ignoring outer white space."""
-    return _to_instant(matched(text, rf"^\s*({_INSTANT})\s*\z"))
+    # A cast would read a time without a zone in the session's, so UTC is appended and the first zone is taken.
+    with_zone = F.concat(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(" UTC"))
+    instant = matched(with_zone, rf"^({_DAY}{_TIME}{_ZONE})(?: UTC)?\z").try_cast("timestamp_ltz")
+    return F.coalesce(instant, utc_midnight(parse_day(text)))
 
 
 def parse_mixed_instant(text: ColumnOrName, lenient: bool = False) -> Column:
@@ -26,7 +30,7 @@ def parse_mixed_instant(text: ColumnOrName, lenient: bool = False) -> Column:
 
     ``lenient`` also reads ``d/M/yyyy``, ten-digit epoch seconds and thirteen-digit epoch milliseconds.
     """
-    strict = _to_instant(matched(text, rf"^({_INSTANT})\s*\z"))
+    strict = F.when(as_column(text).rlike(r"^\d"), parse_instant(text))
     if not lenient:
         return strict
     day_first = matched(text, r"^(\d{1,2}/\d{1,2}/(?!0000)\d{4})\z")
@@ -54,9 +58,3 @@ def period_number(instant: ColumnOrName, seconds: int) -> Column:
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(period_number(instant, _SECONDS_PER_DAY).cast("int"))
-
-
-def _to_instant(text: Column) -> Column:
-    """Cast well-formed text after spelling out its time and zone, which the session would otherwise supply."""
-    with_time = F.regexp_replace(text, r"^.{10}\z", "$0 00:00:00")
-    return F.regexp_replace(with_time, r"^.{19}[.\d]*\z", "$0Z").try_cast("timestamp_ltz")

@@ -1,6 +1,7 @@
 """Which listing a session goes to next, judged from its last few steps."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from doorstep.columns import LISTING, SESSION
 from doorstep.frames import top_per_group
 from doorstep.models.neighbors import best_candidates, browsing_neighbors, score_candidates
 from doorstep.operators.sessions import as_moves
+from doorstep.session import run_together
 from doorstep.sources.tables import read_table, write_table
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import materialize, scratch_scope
 
 HISTORY_STEPS = 5
 DECAY_PER_STEP = 0.6
@@ -21,12 +23,35 @@ _NEIGHBORS_PER_LISTING = 20
 _POPULAR_LISTINGS = 100
 
 
-def last_steps(steps: DataFrame, n: int) -> DataFrame:
+class SessionRecommender(Protocol):
+    """A model that recommends from a session's :func:`last_steps`."""
+
+    def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
+        """For each session its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
+
+
+def last_steps(steps: DataFrame, n: int = HISTORY_STEPS) -> DataFrame:
     """The last ``n`` of each session's :func:`~doorstep.operators.sessions.steps`, with their ``age`` from 1."""
     latest_first = [F.desc("event_ts"), F.desc(LISTING)]
     return top_per_group(steps, [SESSION], latest_first, n, "age").select(SESSION, LISTING, "age")
 
 
+def hide_last_step(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each session's :func:`last_steps` as they were one step before its end, and the hidden step as ``target_id``."""
+    recent = materialize(last_steps(steps, HISTORY_STEPS + 1), "recent")
+    history = recent.where("age > 1").withColumn("age", F.col("age") - 1)
+    return history, recent.where("age = 1").select(SESSION, F.col(LISTING).alias("target_id"))
+
+
+def evaluate(model: SessionRecommender, steps: DataFrame, k: int = 10) -> DataFrame:
+    """For each session with two or more steps, whether the model's recommendations ``hit`` the hidden last one."""
+    history, targets = hide_last_step(steps)
+    judged = model.recommend(history, k).join(targets, SESSION)
+    return judged.selectExpr(
+        SESSION, "last_seen_id", "target_id", "recommended_ids", "array_contains(recommended_ids, target_id) AS hit"
+    )
+
+
 @dataclass(frozen=True)
 class NextListingModel:
     """Each listing's browsing ``neighbors``, and the ``popular`` listings that fill up a short list."""
@@ -35,14 +60,28 @@ class NextListingModel:
     popular: DataFrame
 
     @classmethod
-    def train(cls, steps: DataFrame, folder: str) -> "NextListingModel":
-        """Learn from the steps of training sessions and store the model in ``folder``."""
-        reach = materialize(steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions")), "reach")
+    def fit(cls, steps: DataFrame) -> "NextListingModel":
+        """Learn from the steps of training sessions."""
+        reach, onward = run_together(
+            steps.sparkSession,
+            lambda: materialize(steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions")), "reach"),
+            lambda: browsing_neighbors(as_moves(steps), _NEIGHBORS_PER_LISTING, backward_weight=0.5),
+        )
         revisits = reach.selectExpr(LISTING, f"{LISTING} AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
-        onward = browsing_neighbors(as_moves(steps), _NEIGHBORS_PER_LISTING, backward_weight=0.5)
-        write_table(onward.unionByName(revisits), f"{folder}/neighbors")
-        write_table(reach.orderBy(F.desc("n_sessions"), LISTING).limit(_POPULAR_LISTINGS), f"{folder}/popular")
-        return cls.load(steps.sparkSession, folder)
+        return cls(onward.unionByName(revisits), reach.orderBy(F.desc("n_sessions"), LISTING).limit(_POPULAR_LISTINGS))
+
+    @classmethod
+    def train(cls, steps: DataFrame, folder: str) -> "NextListingModel":
+        """:meth:`fit` a model and store it in ``folder``."""
+        spark = steps.sparkSession
+        with scratch_scope(spark):
+            model = cls.fit(steps)
+            run_together(
+                spark,
+                lambda: write_table(model.neighbors, f"{folder}/neighbors"),
+                lambda: write_table(model.popular, f"{folder}/popular"),
+            )
+        return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NextListingModel":
@@ -51,23 +90,20 @@ class NextListingModel:
 
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
         """For each session of :func:`last_steps`, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
-        if k > _POPULAR_LISTINGS:
-            raise ValueError(f"k must be at most {_POPULAR_LISTINGS}, not {k}")
-        current = history.where("age = 1").select(SESSION, F.col(LISTING).alias("last_seen_id"))
+        return self.as_lists(self.score(history), history, k)
+
+    def score(self, history: DataFrame) -> DataFrame:
+        """The ``score`` of every ``candidate`` that a session's steps lead to, other than the listing that it is on."""
         weighted = history.withColumn("weight", F.pow(F.lit(DECAY_PER_STEP), F.col("age") - 1))
-        scored = score_candidates(weighted, self.neighbors, SESSION)
-        elsewhere = scored.join(current.toDF(SESSION, "candidate"), [SESSION, "candidate"], "left_anti")
+        current = history.where("age = 1").select(SESSION, F.col(LISTING).alias("candidate"))
+        return score_candidates(weighted, self.neighbors, SESSION).join(current, [SESSION, "candidate"], "left_anti")
 
+    def as_lists(self, scored: DataFrame, history: DataFrame, k: int) -> DataFrame:
+        """Each session's best ``k`` scored candidates, filled up with popular listings."""
+        if k > _POPULAR_LISTINGS:
+            raise ValueError(f"k must be at most {_POPULAR_LISTINGS}, not {k}")
         popular = [row[LISTING] for row in self.popular.orderBy(F.desc("n_sessions"), LISTING).take(k)]
         filled = F.concat(F.coalesce("recommended_ids", F.array()), F.lit(popular).cast("array<string>"))
-        sessions = current.join(best_candidates(elsewhere, SESSION, k), SESSION, "left")
-        return sessions.withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
-
-    def evaluate(self, steps: DataFrame, k: int = 10) -> DataFrame:
-        """Hide each session's last step, ``target_id``, and see whether the steps before it ``hit`` it."""
-        recent = materialize(last_steps(steps, HISTORY_STEPS + 1), "recent")
-        targets = recent.where("age = 1").select(SESSION, F.col(LISTING).alias("target_id"))
-        recommended = self.recommend(recent.where("age > 1").withColumn("age", F.col("age") - 1), k)
-        return recommended.join(targets, SESSION).selectExpr(
-            SESSION, "last_seen_id", "target_id", "recommended_ids", "array_contains(recommended_ids, target_id) AS hit"
-        )
+        sessions = history.where("age = 1").select(SESSION, F.col(LISTING).alias("last_seen_id"))
+        lists = sessions.join(best_candidates(scored, SESSION, k), SESSION, "left")
+        return lists.withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.frames import prefixed
 from doorstep.operators.joins import join_lookup
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import checkpoint, materialize
 
 LINKS_PER_PART = 20_000
 _STEPS_PER_PASS = 8
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     merges = []
     for seed in count():
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-        first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ends.columns))
-        merge = materialize(ends.groupBy("node").agg(F.min(first)["id"].alias("root")), "merge")
+        first = "least({}, {})".format(*(f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in ends.columns))
+        merge = checkpoint(ends.groupBy("node").agg(F.expr(f"min({first}).id AS root")))
         merges.append(merge)
         merged = links.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b")
         links = _simple_links(merged, "root_a", "root_b")
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         followed = merge.join(roots.toDF("root", "final_root"), "root", "left")
         roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     if merges:
-        roots = materialize(roots, "roots")
+        roots = checkpoint(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return join_lookup(roots, smallest, "root").select("node", "component")
 
@@ -127,7 +127,7 @@ def pagerank(
     for _ in range(math.ceil(2 * enough_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = send(scores, links, ["sum(score * share) AS score", "sum(if(share = 0, score, 0)) AS previous"])
-        scores = materialize(scores, "scores")
+        scores = checkpoint(scores)
         change, total = scores.where("node >= 0").selectExpr("max(abs(previous / score - 1))", "sum(score)").first()
         if change <= tolerance:
             return nodes.join(scores, "node").select("id", (F.col("score") / total).alias("score"))

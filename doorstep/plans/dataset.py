@@ -11,32 +11,45 @@ from doorstep.operators.event_table import key_events, known_events
 from doorstep.operators.history import join_as_of, listing_history
 from doorstep.operators.listings import has_address, keyed_listings
 from doorstep.operators.sessions import split_name, whole_sequences
-from doorstep.sources.tables import store_table, write_table
-from doorstep.sources.workspace import materialize
+from doorstep.session import run_together
+from doorstep.sources.tables import read_table, write_table
+from doorstep.sources.workspace import materialize, scratch_scope
 
 
 def build_sequence_dataset(
     raw_events: DataFrame, raw_listings: DataFrame, folder: str, cutoff: datetime.datetime
 ) -> DataFrame:
     """Store ``sequences``, partitioned into ``train`` and ``test`` at ``cutoff``, and the three key maps beside it."""
-    listings = keyed_listings(raw_listings, wanted=ADDRESS)
-    listing_keys = listings.select(LISTING, LISTING_KEY)
-    keyed = key_events(known_events(raw_events, listing_keys, listings.where(has_address())))
-    write_table(listing_keys, f"{folder}/listing_keys")
-    write_table(keyed.user_keys, f"{folder}/user_keys")
-    write_table(keyed.session_keys, f"{folder}/session_keys")
+    spark = raw_events.sparkSession
+    with scratch_scope(spark):
+        listings = keyed_listings(raw_listings, wanted=ADDRESS)
+        listing_keys = listings.select(LISTING, LISTING_KEY)
+        history = listing_history(raw_listings, ["price"]).join(listing_keys.toDF(LISTING, "listing_id"), LISTING)
+        keyed, prices = run_together(
+            spark,
+            lambda: key_events(known_events(raw_events, listing_keys, listings.where(has_address()))),
+            lambda: materialize(history.drop(LISTING), "prices"),
+        )
+        sequences = _priced_sequences(keyed.events, prices).withColumn("split_name", split_name("started_at", cutoff))
+        run_together(
+            spark,
+            lambda: write_table(sequences, f"{folder}/sequences", partition_by="split_name"),
+            lambda: write_table(listing_keys, f"{folder}/listing_keys"),
+            lambda: write_table(keyed.user_keys, f"{folder}/user_keys"),
+            lambda: write_table(keyed.session_keys, f"{folder}/session_keys"),
+        )
+    return read_table(spark, f"{folder}/sequences")
 
-    history = listing_history(raw_listings, ["price"]).join(listing_keys.toDF(LISTING, "listing_id"), LISTING)
-    timed = keyed.events.where(F.isnotnull("event_ts")).select(
+
+def _priced_sequences(events: DataFrame, prices: DataFrame) -> DataFrame:
+    timed = events.where(F.isnotnull("event_ts")).select(
         "session_id", "user_id", "listing_id", "event_ts", utc_day("event_ts").alias("day")
     )
-    priced = join_as_of(timed, materialize(history.drop(LISTING), "prices"), "listing_id", "day")
-    sequences = whole_sequences(priced, "session_id", ["listing_id", "user_id", "price"]).selectExpr(
+    priced = join_as_of(timed, prices, "listing_id", "day")
+    return whole_sequences(priced, "session_id", ["listing_id", "user_id", "price"]).selectExpr(
         "session_id",
         "entries[0].user_id AS user_id",
         "entries[0].event_ts AS started_at",
         "entries.listing_id AS listing_ids",
         "entries.price AS prices",
     )
-    split = sequences.withColumn("split_name", split_name("started_at", cutoff))
-    return store_table(split, f"{folder}/sequences", partition_by="split_name")

@@ -12,11 +12,12 @@ from doorstep.operators.event_table import enrich_events, key_events, known_even
 from doorstep.operators.geocoding import refresh_cache, replace_addresses
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, device_profiles
 from doorstep.operators.listings import has_address, keyed_listings
+from doorstep.session import run_together
 from doorstep.sources import files
 from doorstep.sources.csv_files import SOURCE_FILE, read_feed
 from doorstep.sources.geo_cache import load_cache, save_cache
 from doorstep.sources.tables import UnfinishedTableError, read_table, store_table, write_by_day, write_table
-from doorstep.sources.workspace import materialize
+from doorstep.sources.workspace import materialize, scratch_scope
 
 STAGES = ("listings", "events", "merge")
 
@@ -54,7 +55,8 @@ class Preparation:
             earlier = STAGES[: STAGES.index(stage)]
             self._require_finished(earlier)
             self._record_finished(earlier)
-            reported = work[stage]()
+            with scratch_scope(self.spark):
+                reported = work[stage]()
             self._record_finished([*earlier, stage])
             _log.info("Finished the %s stage: %s", stage, reported)
             counts |= reported
@@ -68,16 +70,22 @@ class Preparation:
         raw = self._read_feed("listings", multi_line=True, required=[LISTING, "status", "updated_at", *ADDRESS])
         keyed = keyed_listings(raw, self.decimal_comma)
         listed = keyed.where(has_address())
-
-        cache = load_cache(self.spark, self.output("geo_cache"), seed=f"{self.input_folder}/geo_cache")
-        responses = f"{self.input_folder}/geo_responses"
+        cache, n_listings, _ = run_together(
+            self.spark,
+            lambda: self._refresh_geo_cache(listed),
+            listed.count,
+            lambda: write_table(keyed.select(LISTING, LISTING_KEY), self.output("listing_keys")),
+        )
+        write_table(replace_addresses(listed, cache), self.output("listings"))
+        return {"n_listings": n_listings}
+
+    def _refresh_geo_cache(self, listings: DataFrame) -> DataFrame:
+        folder, responses = self.output("geo_cache"), f"{self.input_folder}/geo_responses"
+        cache = load_cache(self.spark, folder, seed=f"{self.input_folder}/geo_cache")
         if files.exists(self.spark, responses):
-            cache = refresh_cache(cache, listed, self.spark.read.parquet(responses), self.retry_failed_lookups)
-        save_cache(cache, self.output("geo_cache"))
-
-        write_table(keyed.select(LISTING, LISTING_KEY), self.output("listing_keys"))
-        located = replace_addresses(listed, load_cache(self.spark, self.output("geo_cache")))
-        return {"n_listings": store_table(located, self.output("listings")).count()}
+            cache = refresh_cache(cache, listings, self.spark.read.parquet(responses), self.retry_failed_lookups)
+        save_cache(cache, folder)
+        return load_cache(self.spark, folder)
 
     def _prepare_events(self) -> dict[str, int]:
         listing_keys, listings = (read_table(self.spark, self.output(name)) for name in ("listing_keys", "listings"))
@@ -85,13 +93,15 @@ class Preparation:
         # The events are read twice from here on, and unzipping and parsing them is the dearest step.
         known = materialize(known_events(raw, listing_keys, listings), "known-events")
         keyed = key_events(known, self.identity_rule)
-        write_by_day(keyed.events, self.output("events"))
         resolved = device_profiles(keyed.evidence).where(F.col("n_users") <= self.identity_rule.max_users)
-        return {
-            "n_resolved_devices": resolved.count(),
-            "n_users": store_table(keyed.user_keys, self.output("user_keys")).count(),
-            "n_sessions": store_table(keyed.session_keys, self.output("session_keys")).count(),
-        }
+        _, n_resolved, n_users, n_sessions = run_together(
+            self.spark,
+            lambda: write_by_day(keyed.events, self.output("events")),
+            resolved.count,
+            lambda: store_table(keyed.user_keys, self.output("user_keys")).count(),
+            lambda: store_table(keyed.session_keys, self.output("session_keys")).count(),
+        )
+        return {"n_resolved_devices": n_resolved, "n_users": n_users, "n_sessions": n_sessions}
 
     def _merge(self) -> dict[str, int]:
         events, listings = (read_table(self.spark, self.output(name)) for name in ("events", "listings"))

@@ -4,8 +4,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.columns import ADDRESS
+from doorstep.operators.event_table import known_events
 from doorstep.operators.events import standardize_events
-from doorstep.operators.listings import CATALOG_SOURCES, current_listings
+from doorstep.operators.listings import CATALOG_SOURCES, current_listings, has_address, keyed_listings
 from doorstep.sources.tables import read_input
 
 FIRST_REPORT_DAY = datetime.date(2024, 2, 1)
@@ -23,3 +25,14 @@ def read_events(spark: SparkSession, tables: str) -> DataFrame:
 def read_catalog(spark: SparkSession, tables: str, *wanted: str) -> DataFrame:
     """Each listing's latest active version, made from the ``wanted`` raw columns (default: all of the catalog's)."""
     return current_listings(read_input(spark, tables, "raw_listings"), wanted or CATALOG_SOURCES)
+
+
+def read_listing_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Each active listing's integer key, with the raw address that decides whether it is listed."""
+    return keyed_listings(read_input(spark, tables, "raw_listings"), wanted=ADDRESS)
+
+
+def read_known_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The standardized events whose listing has a key."""
+    listings = read_listing_keys(spark, tables)
+    return known_events(read_input(spark, tables, "raw_events"), listings, listings.where(has_address()))

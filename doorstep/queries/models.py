@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.models import embeddings, prices, segments
-from doorstep.models.next_listing import NextListingModel
+from doorstep.models.attention import AttentionRanker
+from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.models.user_taste import TasteModel
 from doorstep.operators import features, sessions
 from doorstep.operators.joins import join_lookup
@@ -24,7 +25,14 @@ def next_listing_model(spark: SparkSession, tables: str) -> DataFrame:
     """Ten guesses at the last listing of each later session, learned from the earlier sessions."""
     steps = materialize(_split_steps(spark, tables), "steps")
     model = NextListingModel.train(steps.where("split_name = 'train'"), new_folder(spark, "next-listing"))
-    return model.evaluate(steps.where("split_name = 'test'"))
+    return evaluate(model, steps.where("split_name = 'test'"))
+
+
+def train_neural_recommender(spark: SparkSession, tables: str) -> DataFrame:
+    """The same task as :func:`next_listing_model`, with candidates ranked by attention over listing vectors."""
+    steps, folder = materialize(_split_steps(spark, tables), "steps"), new_folder(spark, "attention")
+    model = AttentionRanker.train(steps.where("split_name = 'train'"), read_catalog(spark, tables), folder)
+    return evaluate(model, steps.where("split_name = 'test'"))
 
 
 def user_listing_recommender(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,19 +1,28 @@
 """The preparation job, stage by stage, and the figures of what it stores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import ADDRESS, LISTING, LISTING_KEY, SESSION
 from doorstep.operators import reports
-from doorstep.operators.event_table import attributed_visits, key_events, known_events
+from doorstep.operators.event_table import attributed_visits, key_events
 from doorstep.operators.events import between_days
-from doorstep.operators.listings import has_address, keyed_listings
+from doorstep.operators.listings import has_address
 from doorstep.plans import dataset
 from doorstep.plans.prepare import Preparation
-from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY
+from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_known_events, read_listing_keys
+from doorstep.session import run_together
 from doorstep.sources.csv_files import write_feed, write_sorted_csv
 from doorstep.sources.tables import read_input, read_table, write_by_day, write_table
 from doorstep.sources.workspace import materialize, new_folder
 
+_INPUT_FOLDERS = {
+    "raw_events": "events",
+    "raw_listings": "listings",
+    "cep_cache": "geo_cache",
+    "cep_responses": "geo_responses",
+}
 _EVENT_FIELDS = ("listing_id", "user_id", "session_id", "event_type", "dt", "collector_timestamp", "platform", "event_ts")
 _PROPERTY_FIELDS = (
     "price",
@@ -32,7 +41,7 @@ _PLACE_FIELDS = ("cep", *ADDRESS, "street", "longitude", "latitude")
 def prepare_listings(spark: SparkSession, tables: str) -> DataFrame:
     """The stored listing table: latest active versions with an integer key and the address of their postal code."""
     job = _new_job(spark)
-    _deliver_listings(job, tables)
+    _deliver(job, tables, "raw_listings", "cep_cache", "cep_responses")
     job.run(["listings"])
     identity = (LISTING, LISTING_KEY, "dt", "created_at", "updated_at")
     return read_table(spark, job.output("listings")).select(*identity, *_PROPERTY_FIELDS, "description", *_PLACE_FIELDS)
@@ -44,10 +53,13 @@ def prepare_events(spark: SparkSession, tables: str) -> DataFrame:
     The stage only needs to know which listings exist, so they are stored without a postal lookup.
     """
     job = _new_job(spark)
-    listings = _listing_membership(spark, tables)
-    write_table(listings.select(LISTING, LISTING_KEY), job.output("listing_keys"))
-    write_table(listings.where(has_address()), job.output("listings"))
-    _deliver_events(job, tables)
+    listings = read_listing_keys(spark, tables)
+    run_together(
+        spark,
+        lambda: _deliver(job, tables, "raw_events"),
+        lambda: write_table(listings.select(LISTING, LISTING_KEY), job.output("listing_keys")),
+        lambda: write_table(listings.where(has_address()), job.output("listings")),
+    )
     job.run(["events"])
     return read_table(spark, job.output("events")).select(*_EVENT_FIELDS)
 
@@ -65,7 +77,7 @@ def prepare_data(spark: SparkSession, tables: str) -> DataFrame:
 def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Prepared events per day of the report period, read from only those days' files and exported as CSV."""
     folder = new_folder(spark, "daily-counts")
-    write_by_day(key_events(_known_events(spark, tables)).events, f"{folder}/events")
+    write_by_day(key_events(read_known_events(spark, tables)).events, f"{folder}/events")
     in_period = between_days(read_table(spark, f"{folder}/events"), FIRST_REPORT_DAY, LAST_REPORT_DAY)
     counts = materialize(reports.daily_counts(in_period), "counts")
     write_sorted_csv(counts, f"{folder}/export", "dt")
@@ -74,7 +86,7 @@ def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def session_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The prepared events' numbers of sessions and users. Keys stand for ids one to one, so ids are counted."""
-    visits, _ = attributed_visits(_known_events(spark, tables))
+    visits, _ = attributed_visits(read_known_events(spark, tables))
     return reports.session_stats(visits.dropna(subset=[SESSION]), SESSION, "unified_user_id", weight="n_listed")
 
 
@@ -89,29 +101,18 @@ def _new_job(spark: SparkSession) -> Preparation:
     return Preparation(spark, f"{folder}/input", f"{folder}/output")
 
 
-def _deliver_listings(job: Preparation, tables: str) -> None:
-    """Lay out the listing stage's tables, unchanged, in the form in which the job receives them."""
-    write_feed(read_input(job.spark, tables, "raw_listings"), f"{job.input_folder}/listings")
-    write_feed(read_input(job.spark, tables, "cep_cache"), f"{job.input_folder}/geo_cache")
-    read_input(job.spark, tables, "cep_responses").write.parquet(f"{job.input_folder}/geo_responses")
+def _deliver(job: Preparation, tables: str, *names: str) -> None:
+    """Lay raw tables out, unchanged, in the form in which the job receives them."""
 
+    def deliver(name: str) -> None:
+        rows, folder = read_input(job.spark, tables, name), f"{job.input_folder}/{_INPUT_FOLDERS[name]}"
+        (write_table if name == "cep_responses" else write_feed)(rows, folder)
 
-def _deliver_events(job: Preparation, tables: str) -> None:
-    write_feed(read_input(job.spark, tables, "raw_events"), f"{job.input_folder}/events")
+    run_together(job.spark, *(partial(deliver, name) for name in names))
 
 
 def _run_every_stage(spark: SparkSession, tables: str) -> DataFrame:
     job = _new_job(spark)
-    _deliver_listings(job, tables)
-    _deliver_events(job, tables)
+    _deliver(job, tables, *_INPUT_FOLDERS)
     job.run()
     return read_table(spark, job.output("enriched_events"))
-
-
-def _listing_membership(spark: SparkSession, tables: str) -> DataFrame:
-    return keyed_listings(read_input(spark, tables, "raw_listings"), wanted=ADDRESS)
-
-
-def _known_events(spark: SparkSession, tables: str) -> DataFrame:
-    listings = _listing_membership(spark, tables)
-    return known_events(read_input(spark, tables, "raw_events"), listings, listings.where(has_address()))

@@ -1,9 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for. Any other session works too."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the jobs are tuned for. They give the same results in any other session.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,3 +20,13 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones fill the cores that a large one leaves idle.
+
+    Returns their results in order. An error is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

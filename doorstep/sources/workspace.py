@@ -3,9 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.sources import files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,5 +43,32 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A lighter :func:`materialize` for the narrow state of a loop. It does not tell the planner the real size."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables that :func:`materialize` made within it, and nothing else.
+
+    Use it around work whose results are all stored elsewhere by then.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
