@@ -17,8 +17,9 @@ def train_segments(catalog: DataFrame, folder: str, n_segments: int = 8, seed: i
     moments = (f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS deviation) AS {axis}" for axis in _AXES)
     points = _points(listings, store_table(listings.selectExpr(*moments), f"{folder}/scaling"))
 
-    centers = []
-    if not listings.isEmpty():
+    # With no more distinct points than segments, each point is a segment.
+    centers = sorted(row.point for row in points.select("point").distinct().take(n_segments + 1))
+    if len(centers) > n_segments:
         fitted = KMeans(k=n_segments, seed=seed, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
         centers = [center.tolist() for center in fitted.clusterCenters()]
     mean = F.expr(f"array({', '.join(f'avg(point[{index}])' for index in range(len(_AXES)))}) AS mean")

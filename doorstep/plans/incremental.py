@@ -41,7 +41,7 @@ def add_attributed_events(
     """Add a delivery of standardized events, and correct the stored events whose device it ties to another user.
 
     Deliveries are numbered in rising order, and a number that is already stored is skipped. New and corrected rows are
-    stored in one update, so no reader sees the one without the other. Only devices with a new login are looked at.
+    stored in one update, so no reader sees the one without the other. Only the delivery's devices are looked at.
 
     Returns, per device, the ``old_user_id`` and ``new_user_id`` of the ``n_events`` stored events that changed hands,
     or ``None`` if there was nothing to correct because the delivery is the first or a repeat.
@@ -55,7 +55,7 @@ def add_attributed_events(
         table.put(attribute(events, owners).withColumns(labels), delivery)
         return None
 
-    touched = join_lookup(table.read(), logins.select(DEVICE).distinct(), DEVICE, "left_semi")
+    touched = join_lookup(table.read(), events.select(DEVICE).distinct(), DEVICE, "left_semi")
     owners = materialize(device_owners(login_evidence(logins.unionByName(_logins(touched))), rule), "owners")
     earlier = touched.where(F.isnull(USER)).selectExpr("*", "unified_user_id AS old_user_id", "user_source AS old_source")
     changed = attribute(earlier, owners).where("unified_user_id != old_user_id OR user_source != old_source")

@@ -1,7 +1,9 @@
 """Comparing a query's rows with those of its SQL definition."""
 
 import datetime
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,19 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [{name: _naive(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
 
 
+def tuples_of(frame: DataFrame) -> list[tuple]:
+    """A DataFrame's rows as tuples, sorted with nulls first."""
+    rows = (tuple(row.values()) for row in rows_of(frame))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. After an action on ``frame`` it shows what adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Both hold the same rows equally often, with the same columns in the same order and nearly equal floats."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
