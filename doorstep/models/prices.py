@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING
 from doorstep.sources.tables import read_table, store_table
-from doorstep.sources.workspace import materialize
 
 _PLACES = {"city": ["state", "city"], "neighborhood": ["state", "city", "neighborhood"]}
 _AREAS = ("usable_areas", "total_areas")
@@ -45,11 +44,15 @@ def train_prices(catalog: DataFrame, folder: str) -> None:
     fitted = regression.fit(plausible)
     fitted.write().overwrite().save(f"{folder}/regression")
 
-    explained = materialize(fitted.transform(plausible).select(*_PLACES["neighborhood"], "log_price", "estimate"))
+    residuals = fitted.transform(plausible).selectExpr(*_PLACES["neighborhood"], "log_price - estimate AS residual")
+    coarser = []
     for name, place in _PLACES.items():
-        offset = f"percentile_approx(log_price - estimate, 0.5) * count(*) / (count(*) + {_PRIOR_LISTINGS}) AS offset"
-        offsets = store_table(explained.dropna(subset=place).groupBy(*place).agg(F.expr(offset)), f"{folder}/{name}")
-        explained = _add_offsets(explained, offsets, place)
+        summary = (F.percentile_approx("residual", 0.5).alias("median"), F.count("*").alias("n"))
+        places = residuals.dropna(subset=place).groupBy(*place).agg(*summary).withColumn("estimate", F.lit(0.0))
+        for offsets, wider_place in coarser:
+            places = _add_offsets(places, offsets, wider_place)
+        offset = f"(median - estimate) * n / (n + {_PRIOR_LISTINGS}) AS offset"
+        coarser.append((store_table(places.selectExpr(*place, offset), f"{folder}/{name}"), place))
 
 
 def estimate_prices(catalog: DataFrame, folder: str) -> DataFrame:

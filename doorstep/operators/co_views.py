@@ -29,15 +29,18 @@ def co_viewed_listings(
     seen = materialize(human.select(SESSION, LISTING).distinct(), "views")
     reach = seen.groupBy(LISTING).agg(F.count("*").alias("n_sessions")).where(F.col("n_sessions") >= min_shared)
     listings = with_sort_position(reach, [LISTING], "item")
-    views = seen.join(listings, LISTING).select(SESSION, "item")
     lengths = seen.groupBy(SESSION).count()
     long_sessions = materialize(lengths.where(F.col("count") > long_session).select(SESSION), "long-sessions")
+    short_views, long_views = (
+        seen.join(long_sessions, SESSION, how).join(listings, LISTING).select(SESSION, "item")
+        for how in ("left_anti", "left_semi")
+    )
 
-    baskets = views.join(long_sessions, SESSION, "left_anti").groupBy(SESSION).agg(F.collect_list("item").alias("items"))
+    baskets = short_views.groupBy(SESSION).agg(F.collect_list("item").alias("items"))
     pairs = baskets.selectExpr("explode(items) AS item", "items").selectExpr("item", "explode(items) AS other_item")
     shared = pairs.where("item != other_item").groupBy("item", "other_item").agg(F.count("*").alias("n_shared"))
     if not long_sessions.isEmpty():
-        shared = _add_long_sessions(shared, views.join(long_sessions, SESSION), k, min_shared, long_session)
+        shared = _add_long_sessions(shared, long_views, k, min_shared, long_session)
 
     frequent = shared.where(F.col("n_shared") >= min_shared)
     best = top_per_group(frequent, ["item"], [F.desc("n_shared"), "other_item"], k, "pair_rank")

@@ -78,25 +78,25 @@ def compare_picks(events: DataFrame, max_users: int = MAX_USERS_PER_DEVICE) -> D
 
 
 def device_owners(evidence: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> DataFrame:
-    """For each device that lends a user to its anonymous events, that ``owner`` and the ``owner_source``."""
-    profiles = device_profiles(evidence.where(F.isnotnull(USER)))
-    shared = F.col("n_users") > rule.max_users
-    return (profiles if rule.fill_shared else profiles.where(~shared)).select(
+    """For each device with a login, the ``owner`` that it lends to anonymous events, if any, and why."""
+    shared = f"n_users > {rule.max_users}"
+    return device_profiles(evidence.where(F.isnotnull(USER))).selectExpr(
         DEVICE,
-        F.when(shared, F.col("earliest")).otherwise(F.col(rule.pick)).alias("owner"),
-        F.when(shared, "shared_device").otherwise("device").alias("owner_source"),
+        f"if({shared}, {'earliest' if rule.fill_shared else 'NULL'}, {rule.pick}) AS owner",
+        f"if({shared}, 'shared_device', 'device') AS owner_source",
     )
 
 
-def attribute(events: DataFrame, owners: DataFrame) -> DataFrame:
+def attribute(events: DataFrame, owners: DataFrame, how: str = "left") -> DataFrame:
     """Set ``unified_user_id`` to the login, else the device's owner, else the device; ``user_source`` says which.
 
-    ``owners`` should be a stored table, so that the join can split a hot device.
+    ``owners`` should be a stored table, so that the join can split a hot device. With ``how="inner"`` only the events
+    of its devices are returned.
     """
     source = f"""CASE WHEN {USER} IS NOT NULL THEN 'login' WHEN owner IS NOT NULL THEN owner_source
                       WHEN {DEVICE} IS NOT NULL THEN 'anonymous' ELSE 'none' END"""
     unified = {"unified_user_id": F.coalesce(USER, "owner", DEVICE), "user_source": F.expr(source)}
-    return events.join(owners, DEVICE, "left").withColumns(unified).drop("owner", "owner_source")
+    return events.join(owners, DEVICE, how).withColumns(unified).drop("owner", "owner_source")
 
 
 def unify_users(events: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> DataFrame:

@@ -14,6 +14,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     under the session's threshold. Beyond the threshold both sides get a shuffle of their own, which adaptive
     execution needs in order to split a hot key; it cannot do so against a side that comes straight out of an
     aggregation on the same key.
+
+    Nor does Spark split a join whose partitioning the next step reuses. Store the result before grouping it by, or
+    joining it again on, the same key.
     """
     return facts.join(materialize(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
 

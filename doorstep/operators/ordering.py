@@ -90,7 +90,9 @@ def with_preceding(
         name: F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), f"_carried.{name}")
         for name, value in lasts.items()
     }
-    return sliced.join(F.broadcast(carried), continues, "left").withColumns(added).drop("_carried", _SLICE, POSITION)
+    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    informed = one_task_per_slice.join(F.broadcast(carried), continues, "left")
+    return informed.withColumns(added).drop("_carried", _SLICE, POSITION)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -126,7 +126,8 @@ def hit_rate(lists: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
     served = lists.dropna(subset=[SESSION, "served_at"]).selectExpr(
         SESSION, "served_at AS event_ts", "list_id", "model", "base_id", f"slice(recommended_ids, 1, {k}) AS shown"
     )
-    relevant = join_lookup(events, served.select(SESSION).distinct(), SESSION, "left_semi")
+    views = events.select(SESSION, "event_ts", LISTING)
+    relevant = materialize(join_lookup(views, served.select(SESSION).distinct(), SESSION, "left_semi"), "views")
     browsing = steps(relevant).selectExpr(SESSION, "event_ts", f"struct({LISTING} AS id, next_id) AS step")
     timeline = with_preceding(
         served.unionByName(browsing, allowMissingColumns=True),

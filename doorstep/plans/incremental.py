@@ -55,10 +55,11 @@ def add_attributed_events(
         table.put(attribute(events, owners).withColumns(labels), delivery)
         return None
 
-    touched = join_lookup(table.read(), events.select(DEVICE).distinct(), DEVICE, "left_semi")
-    owners = materialize(device_owners(login_evidence(logins.unionByName(_logins(touched))), rule), "owners")
-    earlier = touched.where(F.isnull(USER)).selectExpr("*", "unified_user_id AS old_user_id", "user_source AS old_source")
-    changed = attribute(earlier, owners).where("unified_user_id != old_user_id OR user_source != old_source")
+    stored = table.read()
+    earlier_logins = join_lookup(_logins(stored), events.select(DEVICE).distinct(), DEVICE, "left_semi")
+    owners = materialize(device_owners(login_evidence(logins.unionByName(earlier_logins)), rule), "owners")
+    anonymous = stored.where(F.isnull(USER)).selectExpr("*", "unified_user_id AS old_user_id", "user_source AS old_source")
+    changed = attribute(anonymous, owners, "inner").where("unified_user_id != old_user_id OR user_source != old_source")
     corrected = materialize(changed, "corrected")
 
     added = attribute(events, owners).withColumns(labels)
