@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from doorstep.operators.identity import MAX_USERS_PER_DEVICE, IdentityRule
 from doorstep.plans.prepare import STAGES, Preparation, check_stages
 from doorstep.session import build_session
+from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
+
+_INPUT_FORMS = {"csv": DeliveredFiles, "parquet": RawTables}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Check the arguments, run the job and print its counts as JSON."""
     parser = argparse.ArgumentParser(prog="doorstep", description="Prepare listings and events for recommendation.")
-    parser.add_argument("input_folder", help="holds listings/ and events/, and perhaps geo_cache and geo_responses/")
+    parser.add_argument("input_folder", help="holds the raw listings and events")
     parser.add_argument("output_folder", help="receives the prepared tables")
+    parser.add_argument("--format", choices=_INPUT_FORMS, default="csv", help="of the input (default: %(default)s)")
     parser.add_argument("--operations", default=",".join(STAGES), help="stages to run (default: %(default)s)")
     parser.add_argument("--max-users", type=int, default=MAX_USERS_PER_DEVICE, help="users on an unshared device")
     parser.add_argument("--pick", choices=["smallest", "most_frequent"], default="smallest", help="a device's user")
@@ -27,8 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     job = Preparation(
-        build_session(),
-        options.input_folder,
+        _INPUT_FORMS[options.format](build_session(), options.input_folder),
         options.output_folder,
         identity_rule=IdentityRule(options.max_users, options.pick, fill_shared=not options.skip_shared_devices),
         decimal_comma=options.decimal_comma,

@@ -34,4 +34,5 @@ def score_candidates(history: DataFrame, neighbors: DataFrame, owner: str) -> Da
 def best_candidates(scored: DataFrame, owner: str, k: int) -> DataFrame:
     """Each owner's ``k`` candidates with the highest score, best first, as ``recommended_ids``."""
     best = top_per_group(scored, [owner], [F.desc("score"), "candidate"], k)
-    return best.groupBy(owner).agg(F.expr("sort_array(collect_list(struct(rank, candidate))).candidate AS recommended_ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))
+    return best.groupBy(owner).agg(in_order["candidate"].alias("recommended_ids"))

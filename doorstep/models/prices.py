@@ -28,7 +28,7 @@ _PRIOR_LISTINGS = 2
 
 def holdout_split() -> Column:
     """``missing`` without a price; else ``test`` for about a fifth of the ids, by their MD5 digest, or ``train``."""
-    return F.expr(f"CASE WHEN coalesce(price, 0) = 0 THEN 'missing' WHEN md5({LISTING}) < '3' THEN 'test' ELSE 'train' END")
+    return F.when(F.zeroifnull("price") == 0, "missing").when(F.md5(LISTING) < "3", "test").otherwise("train")
 
 
 def train_prices(catalog: DataFrame, folder: str) -> None:

@@ -20,7 +20,8 @@ def train_segments(catalog: DataFrame, folder: str, n_segments: int = 8, seed: i
     # With no more distinct points than segments, each point is a segment.
     centers = sorted(row.point for row in points.select("point").distinct().take(n_segments + 1))
     if len(centers) > n_segments:
-        fitted = KMeans(k=n_segments, seed=seed, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
+        features = points.select(array_to_vector("point").alias("features"))
+        fitted = KMeans(k=n_segments, seed=seed, tol=0.01).fit(features)
         centers = [center.tolist() for center in fitted.clusterCenters()]
     mean = F.expr(f"array({', '.join(f'avg(point[{index}])' for index in range(len(_AXES)))}) AS mean")
     segments = points.groupBy(_nearest(centers).alias("segment")).agg(mean, F.count("*").alias("n_listings"))
@@ -28,7 +29,7 @@ def train_segments(catalog: DataFrame, folder: str, n_segments: int = 8, seed: i
 
 
 def assign_segments(catalog: DataFrame, folder: str) -> DataFrame:
-    """Each measurable listing's ``segment`` under a stored model, and its ``squared_distance`` to the segment's mean."""
+    """Each measurable listing's ``segment`` under a stored model, and its ``squared_distance`` to their mean."""
     spark = catalog.sparkSession
     segments = sorted(read_table(spark, f"{folder}/segments").collect(), key=lambda row: row.segment)
     points = _points(_measurable(catalog), read_table(spark, f"{folder}/scaling"))
@@ -48,8 +49,10 @@ def _measurable(catalog: DataFrame) -> DataFrame:
 
 def _points(listings: DataFrame, scaling: DataFrame) -> DataFrame:
     """Each listing as a ``point`` whose axes are in standard deviations from the mean."""
-    moments = scaling.first().asDict()
-    axes = ((F.col(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in moments.items())
+    axes = [
+        (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in scaling.first().asDict().items()
+    ]
     return listings.select(LISTING, F.array(*axes).alias("point"))
 
 

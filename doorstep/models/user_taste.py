@@ -56,7 +56,8 @@ class TasteModel:
         pages = users.selectExpr(
             USER, f"n_seen + {k} AS last", f"explode(sequence(1L, n_seen + {k}, {_RANKS_PER_PAGE})) AS first"
         )
-        places = pages.selectExpr(USER, f"explode(sequence(first, least(first + {_RANKS_PER_PAGE - 1}, last))) AS place")
+        page_end = f"least(first + {_RANKS_PER_PAGE - 1}, last)"
+        places = pages.selectExpr(USER, f"explode(sequence(first, {page_end})) AS place")
         popular = places.join(self.popularity, "place").selectExpr(USER, "candidate", "-place AS score")
         return best_candidates(self._unseen(popular), USER, k)
 

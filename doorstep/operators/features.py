@@ -51,9 +51,8 @@ def encode(catalog: DataFrame, slots: DataFrame) -> DataFrame:
 def _category_values(catalog: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per listing, categorical feature and value."""
     types = dict(catalog.dtypes)
-    as_sets = catalog.select(LISTING, *(name if types[name] != "string" else F.array(name).alias(name) for name in names))
-    stacked = ", ".join(f"'{name}', {name}" for name in names)
-    sets = as_sets.selectExpr(LISTING, f"explode(map({stacked})) AS (feature, values)")
+    as_sets = ", ".join(f"'{name}', {f'array({name})' if types[name] == 'string' else name}" for name in names)
+    sets = catalog.selectExpr(LISTING, f"explode(map({as_sets})) AS (feature, values)")
     return sets.selectExpr(LISTING, "feature", "explode(values) AS value")
 
 

@@ -29,8 +29,9 @@ def nearest_listings(listings: DataFrame, k: int = 10, max_km: float = 2.0) -> D
     """Exactly the ``k`` nearest others within ``max_km`` of each listing with coordinates; ties to the smaller id."""
     located = materialize(listings.select(LISTING, *_POINT).dropna(), "located")
     # Listings share coordinates by postal code. Only the first k + 1 of a point can be among anyone's nearest.
-    leaders = top_per_group(located, _POINT, [LISTING], k + 1).groupBy(*_POINT).agg(F.collect_list(LISTING).alias("ids"))
-    points = materialize(leaders.withColumns(cartesian_km(*_POINT)), "points")
+    leaders = top_per_group(located, _POINT, [LISTING], k + 1)
+    points = leaders.groupBy(*_POINT).agg(F.collect_list(LISTING).alias("ids"))
+    points = materialize(points.withColumns(cartesian_km(*_POINT)), "points")
 
     side = f"({max_km!r}D / shiftleft(1, level))"
     in_cells = points.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level").selectExpr(
@@ -56,7 +57,9 @@ def nearest_listings(listings: DataFrame, k: int = 10, max_km: float = 2.0) -> D
 
     others = f"slice(filter(nearest, near -> near.nearby_id != {LISTING}), 1, {k})"
     ranked = join_lookup(located, per_point, _POINT).selectExpr(LISTING, f"posexplode({others}) AS (place, near)")
-    return ranked.selectExpr(f"{LISTING} AS base_id", "place + 1 AS distance_rank", "near.nearby_id", "near.distance_km")
+    return ranked.selectExpr(
+        f"{LISTING} AS base_id", "place + 1 AS distance_rank", "near.nearby_id", "near.distance_km"
+    )
 
 
 def _with_search_radius(in_cells: DataFrame, enough: int, max_km: float) -> DataFrame:

@@ -77,8 +77,9 @@ def model_quality(lists: DataFrame, scorer: Scorer) -> DataFrame:
     )
     spread = scored.groupBy("model").agg(F.count_distinct("recommended_id").alias("n_recommended"))
     report = join_null_safe(join_null_safe(shown, similarity, ["model"], "left"), spread, ["model"], "left")
-    coverage = F.try_divide(F.zeroifnull("n_recommended"), F.lit(scorer.listings.count()))
-    return report.fillna(0, ["n_scored", "n_scored_lists"]).withColumn("catalog_coverage", coverage).drop("n_recommended")
+    report = report.fillna(0, ["n_scored", "n_scored_lists", "n_recommended"])
+    coverage = F.try_divide("n_recommended", F.lit(scorer.listings.count()))
+    return report.withColumn("catalog_coverage", coverage).drop("n_recommended")
 
 
 def list_diversity(lists: DataFrame, scorer: Scorer, members_per_tile: int = MEMBERS_PER_TILE) -> DataFrame:

@@ -58,7 +58,8 @@ def add_attributed_events(
     stored = table.read()
     earlier_logins = join_lookup(_logins(stored), events.select(DEVICE).distinct(), DEVICE, "left_semi")
     owners = materialize(device_owners(login_evidence(logins.unionByName(earlier_logins)), rule), "owners")
-    anonymous = stored.where(F.isnull(USER)).selectExpr("*", "unified_user_id AS old_user_id", "user_source AS old_source")
+    before = ("unified_user_id AS old_user_id", "user_source AS old_source")
+    anonymous = stored.where(F.isnull(USER)).selectExpr("*", *before)
     changed = attribute(anonymous, owners, "inner").where("unified_user_id != old_user_id OR user_source != old_source")
     corrected = materialize(changed, "corrected")
 

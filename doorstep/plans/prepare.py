@@ -1,4 +1,4 @@
-"""The main job: from delivered files to the enriched event table, in three stages that each store their output."""
+"""The main job: from raw listings and events to the enriched event table, in three stored stages."""
 
 import logging
 from collections.abc import Iterable
@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.columns import ADDRESS, ID_KINDS, LISTING, LISTING_KEY
+from doorstep.columns import LISTING, LISTING_KEY
 from doorstep.operators.event_table import enrich_events, key_events, known_events
 from doorstep.operators.geocoding import refresh_cache, replace_addresses
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, device_profiles
 from doorstep.operators.listings import has_address, keyed_listings
 from doorstep.session import run_together
 from doorstep.sources import files
-from doorstep.sources.csv_files import SOURCE_FILE, read_feed
 from doorstep.sources.geo_cache import load_cache, save_cache
+from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
 from doorstep.sources.tables import UnfinishedTableError, read_table, store_table, write_by_day, write_table
+from doorstep.sources.versioned import live_versions
 from doorstep.sources.workspace import materialize, scratch_scope
 
 STAGES = ("listings", "events", "merge")
@@ -26,22 +27,23 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Preparation:
-    """The job over one pair of folders.
-
-    ``input_folder`` holds ``listings/`` and ``events/`` with ``*.csv.gz`` files. It may hold ``geo_responses/``, the
-    geocoder's answers as Parquet, and ``geo_cache``, a CSV cache from which the first run starts.
+    """The job from one set of ``inputs`` to one folder.
 
     ``output_folder`` receives ``geo_cache``, ``listings``, ``listing_keys``, ``events``, ``user_keys``,
     ``session_keys`` and ``enriched_events``. The same input always gives the same tables with the same keys.
     """
 
-    spark: SparkSession
-    input_folder: str
+    inputs: DeliveredFiles | RawTables
     output_folder: str
     identity_rule: IdentityRule = DEFAULT_RULE
     decimal_comma: bool = False
     retry_failed_lookups: bool = False
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which the job runs."""
+        return self.inputs.spark
+
     def run(self, stages: Iterable[str] = STAGES) -> dict[str, int]:
         """Run the chosen stages in their natural order and return the counts that they report.
 
@@ -67,8 +69,7 @@ class Preparation:
         return f"{self.output_folder}/{table}"
 
     def _prepare_listings(self) -> dict[str, int]:
-        raw = self._read_feed("listings", multi_line=True, required=[LISTING, "status", "updated_at", *ADDRESS])
-        keyed = keyed_listings(raw, self.decimal_comma)
+        keyed = keyed_listings(self.inputs.listings(), self.decimal_comma)
         listed = keyed.where(has_address())
         cache, n_listings, _ = run_together(
             self.spark,
@@ -80,18 +81,18 @@ class Preparation:
         return {"n_listings": n_listings}
 
     def _refresh_geo_cache(self, listings: DataFrame) -> DataFrame:
-        folder, responses = self.output("geo_cache"), f"{self.input_folder}/geo_responses"
-        cache = load_cache(self.spark, folder, seed=f"{self.input_folder}/geo_cache")
-        if files.exists(self.spark, responses):
-            cache = refresh_cache(cache, listings, self.spark.read.parquet(responses), self.retry_failed_lookups)
+        folder = self.output("geo_cache")
+        cache = load_cache(self.spark, folder) if live_versions(self.spark, folder) else self.inputs.geo_cache()
+        if (responses := self.inputs.geo_responses()) is not None:
+            cache = refresh_cache(cache, listings, responses, self.retry_failed_lookups)
         save_cache(cache, folder)
         return load_cache(self.spark, folder)
 
     def _prepare_events(self) -> dict[str, int]:
         listing_keys, listings = (read_table(self.spark, self.output(name)) for name in ("listing_keys", "listings"))
-        raw = self._read_feed("events", multi_line=False, required=[*ID_KINDS.values(), "event_type", "dt"])
-        # The events are read twice from here on, and unzipping and parsing them is the dearest step.
-        known = materialize(known_events(raw, listing_keys, listings), "known-events")
+        known = known_events(self.inputs.events(), listing_keys, listings)
+        if not self.inputs.cheap_to_read_again:
+            known = materialize(known, "known-events")
         keyed = key_events(known, self.identity_rule)
         resolved = device_profiles(keyed.evidence).where(F.col("n_users") <= self.identity_rule.max_users)
         _, n_resolved, n_users, n_sessions = run_together(
@@ -108,12 +109,6 @@ class Preparation:
         write_by_day(enrich_events(events, listings), self.output("enriched_events"))
         return {}
 
-    def _read_feed(self, feed: str, multi_line: bool, required: list[str]) -> DataFrame:
-        folder = f"{self.input_folder}/{feed}"
-        if not files.exists(self.spark, folder):
-            raise FileNotFoundError(f"{folder} does not exist.")
-        return read_feed(self.spark, folder, multi_line=multi_line, required=required).drop(SOURCE_FILE)
-
     def _require_finished(self, stages: Iterable[str]) -> None:
         record = files.read_text(self.spark, self.output("_finished_stages"))
         # Tables that another tool supplied have no record; they are still checked one by one when they are read.

@@ -1,7 +1,6 @@
 """Reading and converting the files of the ``landing_files`` archive, and reading a stored table by day."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +34,11 @@ def convert_files_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
 def scan_merged_schemas(spark: SparkSession, tables: str) -> DataFrame:
     """Read each feed's converted folders, whose columns differ, as one table, and count each column's values."""
     feeds = _convert_archive(spark, tables).where("n_records > 0").select("feed", "folder").distinct().collect()
-    profiles = (
-        column_profile(read_parquet_folders(spark, folder)).select(F.lit(feed), "column_name", "n_rows", F.expr("n_rows - n_null"))
-        for feed, folder in feeds
-    )
-    schema = StructType.fromDDL("feed string, column_name string, n_rows bigint, n_filled bigint")
-    return reduce(DataFrame.union, profiles, empty_frame(spark, schema))
+    report = empty_frame(spark, StructType.fromDDL("feed string, column_name string, n_rows bigint, n_filled bigint"))
+    for feed, folder in feeds:
+        profile = column_profile(read_parquet_folders(spark, folder))
+        report = report.union(profile.select(F.lit(feed), "column_name", "n_rows", F.expr("n_rows - n_null")))
+    return report
 
 
 def read_day_partition(spark: SparkSession, tables: str) -> DataFrame:

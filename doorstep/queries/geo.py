@@ -7,7 +7,7 @@ from doorstep.operators import geocoding
 from doorstep.operators.nearby import nearest_listings
 from doorstep.queries.inputs import read_catalog
 from doorstep.sources.csv_files import write_feed, write_sorted_csv
-from doorstep.sources.geo_cache import load_cache, save_cache
+from doorstep.sources.geo_cache import load_cache, read_cache_csv, save_cache
 from doorstep.sources.tables import read_input
 from doorstep.sources.workspace import materialize, new_folder
 
@@ -29,7 +29,7 @@ def refresh_geo_cache(spark: SparkSession, tables: str) -> DataFrame:
     """The CSV cache after adding the answers, or remembered failures, for the codes that listings were missing."""
     folder = new_folder(spark, "geo")
     write_feed(read_input(spark, tables, "cep_cache"), f"{folder}/seed")
-    cache = load_cache(spark, f"{folder}/cache", seed=f"{folder}/seed")
+    cache = read_cache_csv(spark, f"{folder}/seed")
     refreshed = geocoding.refresh_cache(cache, _addresses(spark, tables), read_input(spark, tables, "cep_responses"))
     save_cache(refreshed, f"{folder}/cache")
     return load_cache(spark, f"{folder}/cache")

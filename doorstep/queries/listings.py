@@ -83,7 +83,7 @@ def current_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_listings(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the catalog as of the cutoff, merge the remaining versions into it, and show what each listing underwent."""
+    """Store the catalog as of the cutoff, merge the other versions into it, and show each listing's outcome."""
     versions, catalog = _versions(spark, tables), catalog_table(spark, new_folder(spark, "catalog"))
     in_first_load = F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
     merge_listings(versions.where(in_first_load), catalog)

@@ -1,7 +1,5 @@
 """The preparation job, stage by stage, and the figures of what it stores."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import ADDRESS, LISTING, LISTING_KEY, SESSION
@@ -13,17 +11,13 @@ from doorstep.plans import dataset
 from doorstep.plans.prepare import Preparation
 from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_known_events, read_listing_keys
 from doorstep.session import run_together
-from doorstep.sources.csv_files import write_feed, write_sorted_csv
+from doorstep.sources.csv_files import write_sorted_csv
+from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
 from doorstep.sources.tables import read_input, read_table, write_by_day, write_table
 from doorstep.sources.workspace import materialize, new_folder
 
-_INPUT_FOLDERS = {
-    "raw_events": "events",
-    "raw_listings": "listings",
-    "cep_cache": "geo_cache",
-    "cep_responses": "geo_responses",
-}
-_EVENT_FIELDS = ("listing_id", "user_id", "session_id", "event_type", "dt", "collector_timestamp", "platform", "event_ts")
+_KEY_FIELDS = ("listing_id", "user_id", "session_id")
+_EVENT_FIELDS = (*_KEY_FIELDS, "event_type", "dt", "collector_timestamp", "platform", "event_ts")
 _PROPERTY_FIELDS = (
     "price",
     "usable_areas",
@@ -40,8 +34,7 @@ _PLACE_FIELDS = ("cep", *ADDRESS, "street", "longitude", "latitude")
 
 def prepare_listings(spark: SparkSession, tables: str) -> DataFrame:
     """The stored listing table: latest active versions with an integer key and the address of their postal code."""
-    job = _new_job(spark)
-    _deliver(job, tables, "raw_listings", "cep_cache", "cep_responses")
+    job = _job(_as_files(spark, tables, events=False))
     job.run(["listings"])
     identity = (LISTING, LISTING_KEY, "dt", "created_at", "updated_at")
     return read_table(spark, job.output("listings")).select(*identity, *_PROPERTY_FIELDS, "description", *_PLACE_FIELDS)
@@ -52,11 +45,12 @@ def prepare_events(spark: SparkSession, tables: str) -> DataFrame:
 
     The stage only needs to know which listings exist, so they are stored without a postal lookup.
     """
-    job = _new_job(spark)
-    listings = read_listing_keys(spark, tables)
+    delivered, listings = run_together(
+        spark, lambda: _as_files(spark, tables, listings=False), lambda: read_listing_keys(spark, tables)
+    )
+    job = _job(delivered)
     run_together(
         spark,
-        lambda: _deliver(job, tables, "raw_events"),
         lambda: write_table(listings.select(LISTING, LISTING_KEY), job.output("listing_keys")),
         lambda: write_table(listings.where(has_address()), job.output("listings")),
     )
@@ -66,12 +60,12 @@ def prepare_events(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_enriched_events(spark: SparkSession, tables: str) -> DataFrame:
     """The stored enriched table: every prepared event with its listing's latest attributes."""
-    return _run_every_stage(spark, tables).select(*_EVENT_FIELDS, *_PROPERTY_FIELDS, *_PLACE_FIELDS)
+    return _enriched_events(RawTables(spark, tables)).select(*_EVENT_FIELDS, *_PROPERTY_FIELDS, *_PLACE_FIELDS)
 
 
 def prepare_data(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole job from gzip CSV files, and summarize the enriched table per day."""
-    return reports.enriched_summary(_run_every_stage(spark, tables))
+    return reports.enriched_summary(_enriched_events(_as_files(spark, tables)))
 
 
 def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,23 +90,15 @@ def build_sequence_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return dataset.build_sequence_dataset(raw_events, raw_listings, new_folder(spark, "dataset"), CUTOFF)
 
 
-def _new_job(spark: SparkSession) -> Preparation:
-    folder = new_folder(spark, "preparation")
-    return Preparation(spark, f"{folder}/input", f"{folder}/output")
-
-
-def _deliver(job: Preparation, tables: str, *names: str) -> None:
-    """Lay raw tables out, unchanged, in the form in which the job receives them."""
+def _job(inputs: DeliveredFiles | RawTables) -> Preparation:
+    return Preparation(inputs, new_folder(inputs.spark, "prepared"))
 
-    def deliver(name: str) -> None:
-        rows, folder = read_input(job.spark, tables, name), f"{job.input_folder}/{_INPUT_FOLDERS[name]}"
-        (write_table if name == "cep_responses" else write_feed)(rows, folder)
 
-    run_together(job.spark, *(partial(deliver, name) for name in names))
+def _as_files(spark: SparkSession, tables: str, **feeds: bool) -> DeliveredFiles:
+    return RawTables(spark, tables).export(new_folder(spark, "delivered"), **feeds)
 
 
-def _run_every_stage(spark: SparkSession, tables: str) -> DataFrame:
-    job = _new_job(spark)
-    _deliver(job, tables, *_INPUT_FOLDERS)
+def _enriched_events(inputs: DeliveredFiles | RawTables) -> DataFrame:
+    job = _job(inputs)
     job.run()
-    return read_table(spark, job.output("enriched_events"))
+    return read_table(job.spark, job.output("enriched_events"))

@@ -1,9 +1,11 @@
 WITH names AS (
-    SELECT unnest(['price', 'usable_areas', 'total_areas', 'bathrooms', 'bedrooms', 'suites', 'parking_spaces']) AS feature
+    SELECT unnest(['price', 'usable_areas', 'total_areas', 'bathrooms', 'bedrooms', 'suites', 'parking_spaces'])
+               AS feature
 ),
 cells AS (
     SELECT feature, amount::DOUBLE AS amount FROM current_listings
-    UNPIVOT INCLUDE NULLS (amount FOR feature IN (price, usable_areas, total_areas, bathrooms, bedrooms, suites, parking_spaces))
+    UNPIVOT INCLUDE NULLS (amount FOR feature
+        IN (price, usable_areas, total_areas, bathrooms, bedrooms, suites, parking_spaces))
 ),
 extremes AS (
     SELECT feature, min(coalesce(amount, 0)) AS min_value, max(coalesce(amount, 0)) AS max_value,

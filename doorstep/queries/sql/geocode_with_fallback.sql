@@ -1,6 +1,7 @@
 WITH cached AS (
     SELECT cep,
-           nullif(regexp_replace(trim(lower(COLUMNS(['state', 'city', 'neighborhood'])), ' '), '[\s\v]+', ' ', 'g'), ''),
+           nullif(regexp_replace(trim(lower(COLUMNS(['state', 'city', 'neighborhood'])), ' '), '[\s\v]+', ' ', 'g'),
+           ''),
            try_cast(regexp_extract(COLUMNS(['latitude', 'longitude']), '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1) AS DOUBLE)
     FROM cep_cache
     WHERE cep != ''

@@ -1,4 +1,5 @@
-SELECT anonymized_listing_id, dt AS valid_from, lead(dt) OVER (PARTITION BY anonymized_listing_id ORDER BY dt) AS valid_to,
+SELECT anonymized_listing_id, dt AS valid_from,
+       lead(dt) OVER (PARTITION BY anonymized_listing_id ORDER BY dt) AS valid_to,
        price, usable_areas, bedrooms, unit_type
 FROM (
     SELECT * FROM typed_versions

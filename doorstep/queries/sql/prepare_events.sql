@@ -1,4 +1,6 @@
-WITH known AS (SELECT * FROM clean_events WHERE written_listing_id IN (SELECT anonymized_listing_id FROM listing_key_map)),
+WITH known AS (
+    SELECT * FROM clean_events WHERE written_listing_id IN (SELECT anonymized_listing_id FROM listing_key_map)
+),
 owners AS (
     SELECT anonymized_anonymous_id,
            if(count(DISTINCT anonymized_user_id) > 7,

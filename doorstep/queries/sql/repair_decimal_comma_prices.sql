@@ -1,5 +1,6 @@
 WITH prices AS (
-    SELECT anonymized_listing_id, price AS raw_price, regexp_replace(price, '[^0-9.,]', '', 'g') AS amount FROM raw_listings
+    SELECT anonymized_listing_id, price AS raw_price, regexp_replace(price, '[^0-9.,]', '', 'g') AS amount
+    FROM raw_listings
 )
 SELECT anonymized_listing_id, raw_price,
        try_cast(replace(amount, ',', '') AS DOUBLE) AS default_price,

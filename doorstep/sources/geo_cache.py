@@ -25,11 +25,12 @@ def read_cache_csv(spark: SparkSession, path: str) -> DataFrame:
     return as_cache(rows)
 
 
-def load_cache(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
-    """The cache that was last saved in ``folder``. Before the first save it is the CSV at ``seed``, if any."""
+def load_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The cache that was last saved in ``folder``, which is empty before the first save."""
+    schema = text_schema(GEO_COLUMNS)
     if saved := live_versions(spark, folder):
-        return read_cache_csv(spark, saved[-1].folder)
-    return read_cache_csv(spark, seed) if seed else empty_frame(spark, text_schema(GEO_COLUMNS))
+        return as_cache(spark.read.options(**DIALECT, multiLine=True).csv(saved[-1].folder, schema))
+    return empty_frame(spark, schema)
 
 
 def save_cache(cache: DataFrame, folder: str) -> None:

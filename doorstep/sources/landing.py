@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorstep.columns import quoted, text_schema
 from doorstep.frames import ColumnOrName
@@ -20,7 +21,15 @@ from doorstep.sources.task_files import create, locate, open_records
 MULTI_LINE_FEEDS = ("listings",)
 
 _RECORDS_PER_ROW_GROUP = 50_000
-_MANIFEST = "path string, folder string, column_names array<string>, n_records bigint, n_null_fields bigint"
+_MANIFEST = pa.schema(
+    {
+        "path": pa.string(),
+        "folder": pa.string(),
+        "column_names": pa.list_(pa.string()),
+        "n_records": pa.int64(),
+        "n_null_fields": pa.int64(),
+    }
+)
 
 
 def unpack_archive(archive: DataFrame, landing_folder: str) -> None:
@@ -69,13 +78,12 @@ def convert_to_parquet(
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             _, feed, name = path.rsplit("/", 2)
+            folder = f"{root}/{feed}"
             with open_records(path, feed in multi_line_feeds) as (header, records):
-                stem = f"{root}/{feed}/{name.removesuffix(FEED_SUFFIX)}"
-                n_records, n_null_fields = _store_records(header, records, stem)
-            values = [[path], [f"{root}/{feed}"], pa.array([header], pa.list_(pa.string())), [n_records], [n_null_fields]]
-            yield pa.record_batch(values, ["path", "folder", "column_names", "n_records", "n_null_fields"])
+                counts = _store_records(header, records, f"{folder}/{name.removesuffix(FEED_SUFFIX)}")
+            yield pa.record_batch([[value] for value in (path, folder, header, *counts)], schema=_MANIFEST)
 
-    manifest = list_feed(spark, landing_folder, recursive=True).mapInArrow(convert, _MANIFEST)
+    manifest = list_feed(spark, landing_folder, recursive=True).mapInArrow(convert, from_arrow_schema(_MANIFEST))
     return store_table(manifest, f"{output_folder}/_manifest")
 
 

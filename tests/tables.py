@@ -25,6 +25,7 @@ NAMES = (
 )
 
 _IDS = ["a", " a ", "A", "b", "b ", "\tb", "é", "\U0001f3e0", "\uff5e", " ", "", None]
+_SESSIONS = ["s1", "s1 ", "s2", "s3", "s4", " ", "", None]
 _DAYS = ["2024-02-01", " 2024-02-29\t", "2024-03-01", "2024-02-30", "2024-3-1", "2024-03-01T00:00:00", "", None]
 _PLACES = ["Centro", "  CENTRO ", "\tCentro", "São\u00a0Tomé", "   ", "", None]
 _COUNTS = ["2", " 3 ", "2.7", "-2.7", "2,5", "1e1", "3000000000", "two", "", None]
@@ -40,14 +41,15 @@ _TIMES = [
     "",
     None,
 ]
+_EPOCHS = ["1709251199999", "1709251200000", " 1709251200000.9 ", "1709251200", "0", "-5", "9" * 20, None]
 _CODES = ["00000001", "00000002", "3", "004", "5"]
 
 _ODD_EVENT_VALUES = {
     LISTING: _IDS,
     USER: [*(f"u{number}" for number in range(10)), "d1", " u1 ", " ", "", None, None, None, None],
     DEVICE: ["kiosk", "kiosk", "kiosk", "d1", " d1", *(f"d{number}" for number in range(2, 12)), " ", "", None],
-    SESSION: ["s1", "s1 ", "s2", "s3", "s4", " ", "", None],
-    "collector_timestamp": ["1709251199999", "1709251200000", " 1709251200000.9 ", "1709251200", "0", "-5", "9" * 20, None],
+    SESSION: _SESSIONS,
+    "collector_timestamp": _EPOCHS,
     "event_type": ["VIEW", "view", 'a,"b"', "", None],
     "dt": _DAYS,
     "event_date": _DAYS,
@@ -119,13 +121,14 @@ def with_odd_rows(source: str, folder: Path) -> str:
     rng = random.Random(7)
     noon = datetime.datetime(2024, 2, 29, 12, tzinfo=datetime.UTC)
     moments = [noon, noon + datetime.timedelta(hours=12), None]
+    statuses = [200, 200, 404, None]
 
     def draw(choices: dict, count: int) -> list[dict]:
         rows = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
         return rows + rows[: count // 10]
 
-    responses = draw({"cep": _CODES, "fetched_at": moments, "http_status": [200, 200, 404, None], "body": _ODD_BODIES}, 40)
-    lists = draw({"model": ["odd", "", None], SESSION: _ODD_EVENT_VALUES[SESSION], "served_at": moments, "base_id": _IDS}, 40)
+    responses = draw({"cep": _CODES, "fetched_at": moments, "http_status": statuses, "body": _ODD_BODIES}, 40)
+    lists = draw({"model": ["odd", "", None], SESSION: _SESSIONS, "served_at": moments, "base_id": _IDS}, 40)
     additions = {
         "raw_events": draw(_ODD_EVENT_VALUES, 300) + [{}],
         "raw_listings": draw(_ODD_LISTING_VALUES, 250) + [{}],

@@ -53,7 +53,10 @@ def archive(small_tables, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "query, wanted_feed, columns",
-    [(deliveries.read_event_files, "events", EVENT_COLUMNS), (deliveries.read_listing_files, "listings", LISTING_COLUMNS)],
+    [
+        (deliveries.read_event_files, "events", EVENT_COLUMNS),
+        (deliveries.read_listing_files, "listings", LISTING_COLUMNS),
+    ],
 )
 def test_fields_are_matched_by_each_files_own_header(spark, archive, query, wanted_feed, columns):
     tables, parsed = archive
@@ -95,7 +98,8 @@ def test_an_empty_archive_gives_no_rows(spark, empty_tables, query):
 def test_a_second_conversion_replaces_the_first(spark, tmp_path):
     landing, output = str(tmp_path / "landing 1%"), tmp_path / "parquet"
     for first, second in (("a\n1\n2\n", "b\n3\n"), ("a\n4\n", "b\n")):
-        unpack_archive(frame(spark, [(1, "events", "x.csv.gz", first), (2, "events", "x.csv.gz", second)], ARCHIVE), landing)
+        delivered = [(1, "events", "x.csv.gz", first), (2, "events", "x.csv.gz", second)]
+        unpack_archive(frame(spark, delivered, ARCHIVE), landing)
         convert_to_parquet(spark, landing, str(output))
 
     assert rows_of(read_parquet_folders(spark, str(output / "events"))) == [{"a": "4", "b": None}]

@@ -25,14 +25,16 @@ def solved_pagerank(edges: list[tuple], damping: float = 0.85) -> dict[str, floa
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{number:03}" for number in range(300)]
     star = [f"s{number:03}" for number in range(100)]
-    edges = [*zip(chain, chain[1:]), *(("s050", leaf) for leaf in star), ("q", "p"), ("p", "q"), ("x", "x"), ("y", None)]
+    edges = [*zip(chain, chain[1:]), *(("s050", leaf) for leaf in star)]
+    edges += [("q", "p"), ("p", "q"), ("x", "x"), ("y", None)]
     found = graph.connected_components(frame(spark, edges, "u string, v string"), "u", "v")
     assert tuples_of(found) == [(node, group[0]) for group in (chain, ["p", "q"], star) for node in group]
 
 
 def test_pagerank_with_a_split_hub_and_dead_ends(spark):
     rng = random.Random(6)
-    pairs = {("hub", str(node)) for node in range(30)} | {(str(rng.randrange(20)), str(rng.randrange(30))) for _ in range(60)}
+    pairs = {("hub", str(node)) for node in range(30)}
+    pairs |= {(str(rng.randrange(20)), str(rng.randrange(30))) for _ in range(60)}
     edges = [(*pair, rng.randrange(1, 9)) for pair in sorted(pairs)]
     table = frame(spark, edges, "from_id string, to_id string, weight int")
     scores = dict(tuples_of(graph.pagerank(table, damping=0.6, links_per_part=4)))
@@ -40,5 +42,6 @@ def test_pagerank_with_a_split_hub_and_dead_ends(spark):
 
 
 def test_pagerank_of_the_listings(spark, awkward_tables):
-    edges = [(row["from_id"], row["to_id"], row["n_moves"]) for row in defined_rows(awkward_tables, "listing_transitions")]
+    transitions = defined_rows(awkward_tables, "listing_transitions")
+    edges = [(row["from_id"], row["to_id"], row["n_moves"]) for row in transitions]
     assert dict(tuples_of(listing_pagerank(spark, awkward_tables))) == pytest.approx(solved_pagerank(edges), rel=1e-7)

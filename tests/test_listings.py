@@ -15,8 +15,8 @@ PLACE = {"state": "s", "city": "c", "neighborhood": "n"}
 @pytest.fixture
 def versions(spark):
     def version(listing: str, day: int, status: str, price: int, **changes) -> dict:
-        when = f"2024-01-{day:02}"
-        return {LISTING: listing, "dt": when, "updated_at": when, "status": status, "price": str(price), **PLACE, **changes}
+        times = dict.fromkeys(["dt", "updated_at"], f"2024-01-{day:02}")
+        return {LISTING: listing, "status": status, "price": str(price), **times, **PLACE, **changes}
 
     return raw_listings(
         spark,

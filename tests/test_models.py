@@ -34,7 +34,12 @@ def paths(medium_tables):
 def tiny_tables(tmp_path_factory):
     """Three listings seen before the cutoff and a fourth after it. Two have a price, and the same attributes."""
     folder, cutoff = tmp_path_factory.mktemp("tiny"), int(CUTOFF.timestamp() * 1000)
-    visits = [("ann", "early", "ab", -9), ("bob", "alone", "c", -9), ("ann", "late", "dc", 0), ("eve", "single", "a", 0)]
+    visits = [
+        ("ann", "early", "ab", -9),
+        ("bob", "alone", "c", -9),
+        ("ann", "late", "dc", 0),
+        ("eve", "single", "a", 0),
+    ]
     events = [
         {USER: user, SESSION: session, LISTING: listing, "collector_timestamp": str(cutoff + start + step)}
         for user, session, listings, start in visits
@@ -149,7 +154,8 @@ def test_later_listings_are_encoded_under_the_earlier_layout(spark):
     earlier = [{LISTING: "a", "price": "100", "amenities": "['GYM']"}, {LISTING: "b", "price": "300", "state": "XA"}]
     later = [{LISTING: "c", "price": "150", "state": "new", "amenities": "['SPA', 'GYM']"}]
     slots = features.fit_slots(current_listings(raw_listings(spark, earlier)))
-    assert tuples_of(features.encode(current_listings(raw_listings(spark, later)), slots)) == [("c", [0.25, 0, 0, 0, 0, 1])]
+    encoded = features.encode(current_listings(raw_listings(spark, later)), slots)
+    assert tuples_of(encoded) == [("c", [0.25, 0, 0, 0, 0, 1])]
 
 
 @pytest.mark.parametrize(

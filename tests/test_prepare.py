@@ -8,6 +8,7 @@ import pytest
 
 from doorstep import cli
 from doorstep.plans.prepare import Preparation
+from doorstep.sources.raw_inputs import DeliveredFiles
 from doorstep.sources.tables import UnfinishedTableError, read_table
 from tests.compare import rows_of, tuples_of
 
@@ -29,16 +30,18 @@ def job(spark, tmp_path):
         file = tmp_path / "in" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(gzip.compress(text.encode()))
-    return Preparation(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    return Preparation(DeliveredFiles(spark, str(tmp_path / "in")), str(tmp_path / "out"))
 
 
 def test_the_job_end_to_end_and_again_without_the_listing_stage(spark, job, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main([job.input_folder, job.output_folder, "--decimal-comma"])
-    assert json.loads(capsys.readouterr().out) == {"n_listings": 1, "n_resolved_devices": 2, "n_users": 2, "n_sessions": 2}
+    cli.main([job.inputs.folder, job.output_folder, "--decimal-comma"])
+    counts = json.loads(capsys.readouterr().out)
+    assert counts == {"n_listings": 1, "n_resolved_devices": 2, "n_users": 2, "n_sessions": 2}
 
     enriched = read_table(spark, job.output("enriched_events"))
-    assert tuples_of(enriched.select("listing_id", "user_id", "session_id", "dt", "price", "source", "listing_source")) == [
+    columns = ["listing_id", "user_id", "session_id", "dt", "price", "source", "listing_source"]
+    assert tuples_of(enriched.select(columns)) == [
         (2, 1, 1, date(2024, 1, 2), 1000.5, "ad", "two\nlines"),
         (2, 2, 2, None, 1000.5, "mail", "two\nlines"),
     ]
@@ -71,6 +74,6 @@ def test_unknown_operations_are_rejected_before_any_work(job, tmp_path, capsys):
     with pytest.raises(ValueError, match="train"):
         job.run(["listings", "train"])
     with pytest.raises(SystemExit):
-        cli.main([job.input_folder, job.output_folder, "--operations", "listings,train"])
+        cli.main([job.inputs.folder, job.output_folder, "--operations", "listings,train"])
     assert "train" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()

@@ -25,7 +25,8 @@ def about(values: set):
 
 
 def test_distinct_ids_per_day_and_overall(spark, awkward_tables, events):
-    groups = {("day", day): [row for row in events if row["dt"] == day] for day in {row["dt"] for row in events} - {None}}
+    days = {row["dt"] for row in events} - {None}
+    groups = {("day", day): [row for row in events if row["dt"] == day] for day in days}
     groups["all", None] = events
     for row in rows_of(monitoring.approx_session_stats(spark, awkward_tables)):
         members = groups.pop((row["grain"], row["dt"]))
@@ -44,10 +45,10 @@ def test_rolling_reach(spark, awkward_tables, events):
     for row in events:
         if row["listing"] and row[DEVICE] and row["event_date"]:
             devices[row["listing"]["state"], row["listing"]["city"], row["event_date"]].add(row[DEVICE])
-    expected = {
-        (state, city, day): (about(own), about(set().union(*(devices.get((state, city, day - timedelta(back)), ()) for back in range(7)))))
-        for (state, city, day), own in devices.items()
-    }
+    expected = {}
+    for (state, city, day), own in devices.items():
+        week = (devices.get((state, city, day - timedelta(back)), ()) for back in range(7))
+        expected[state, city, day] = (about(own), about(set().union(*week)))
     assert {row[:3]: row[3:] for row in tuples_of(monitoring.approx_rolling_reach(spark, awkward_tables))} == expected
 
 
@@ -76,7 +77,8 @@ def test_heavy_hitters_of_the_feed(spark, awkward_tables, events):
 def test_sketches_with_far_more_ids_than_they_can_hold(spark):
     size = 200_000
     common = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light' WHEN id % 3 > 0 THEN string(id) END"
-    events = spark.range(size).selectExpr("DATE '2024-01-01' AS dt", *(f"{common} AS {name}" for name in ID_KINDS.values()))
+    ids = (f"{common} AS {name}" for name in ID_KINDS.values())
+    events = spark.range(size).selectExpr("DATE '2024-01-01' AS dt", *ids)
     expected = [(kind, "heavy", pytest.approx(size / 100, abs=size / 400)) for kind in sorted(ID_KINDS)]
     assert tuples_of(sketches.heavy_hitters(events)) == expected
     exact = events.select(DEVICE).dropna().distinct().count()

@@ -56,8 +56,9 @@ def test_only_the_requested_days_are_read(spark, tmp_path):
 def test_a_delivery_adds_its_rows_once_and_leaves_other_files_alone(spark, tmp_path):
     tables.add_delivery(frame(spark, [(MONDAY, 1), (TUESDAY, 2)], DAYS), str(tmp_path), 0)
     before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    late = frame(spark, [(TUESDAY, 2, "x"), (None, 3, "y")], f"{DAYS}, added string")
     for _ in range(2):
-        tables.add_delivery(frame(spark, [(TUESDAY, 2, "x"), (None, 3, "y")], f"{DAYS}, added string"), str(tmp_path), 1)
+        tables.add_delivery(late, str(tmp_path), 1)
     stored = tables.read_table(spark, str(tmp_path)).select("dt", "n", "added")
     assert tuples_of(stored) == [(None, 3, "y"), (MONDAY, 1, None), (TUESDAY, 2, None), (TUESDAY, 2, "x")]
     assert {file: file.stat().st_mtime_ns for file in before} == before
@@ -85,12 +86,13 @@ def test_a_stopped_update_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_the_cache_is_loaded_in_its_own_layout_and_saved_sorted(spark, tmp_path):
     folder, seed = str(tmp_path / "cache"), tmp_path / "seed.csv"
-    assert geo_cache.load_cache(spark, folder, str(seed)).isEmpty()
+    assert geo_cache.read_cache_csv(spark, str(seed)).isEmpty()
+    assert geo_cache.load_cache(spark, folder).isEmpty()
 
     seed.write_text("extra,city,cep\nx,,09\ny,Town,007\n")
     blank = dict.fromkeys(GEO_COLUMNS, "")
     expected = [{**blank, "cep": "007", "city": "Town"}, {**blank, "cep": "09"}]
-    geo_cache.save_cache(geo_cache.load_cache(spark, folder, str(seed)), folder)
+    geo_cache.save_cache(geo_cache.read_cache_csv(spark, str(seed)), folder)
     with pytest.raises(Exception, match="USER_RAISED"):
         geo_cache.save_cache(failing(geo_cache.load_cache(spark, folder)), folder)
     assert rows_of(geo_cache.load_cache(spark, folder)) == expected
