@@ -32,6 +32,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """Rebalance rows that come from fewer files than there are cores. A large table is left as it is."""
+    too_few = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if too_few else rows
+
+
 def apply_rules(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace each named column by its rule's result, skipping the columns that ``rows`` lacks."""
     present = set(rows.columns)

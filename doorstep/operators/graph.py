@@ -17,7 +17,7 @@ _STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """For each ``node`` that is linked to another, the smallest node of its ``component``.
+    """For each linked ``node``, the smallest node of its ``component``, and the component's ``size``.
 
     Each pass merges every node into the neighbor, or itself, that comes first in a fresh random order. That shrinks
     any graph by a constant factor on average, long chains included, so the number of passes is logarithmic
@@ -42,8 +42,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     if merges:
         roots = checkpoint(roots)
-    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return join_lookup(roots, smallest, "root").select("node", "component")
+    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_lookup(roots, components, "root").select("node", "component", "size")
 
 
 def _simple_links(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -134,7 +134,7 @@ def households(events: DataFrame, max_users: int = MAX_USERS_PER_DEVICE) -> Data
     devices = materialize(per_device.where(F.col("n_users") <= max_users).drop("n_users"), "devices")
 
     # Linking every user to one anchor per device connects the same users as linking all pairs.
-    groups = connected_components(logins.join(devices, DEVICE), USER, "anchor").toDF(USER, "group_id")
+    groups = connected_components(logins.join(devices, DEVICE), USER, "anchor").drop("size").toDF(USER, "group_id")
 
     anchored = logins.selectExpr(USER, "0L AS n_anchored").unionByName(
         devices.selectExpr(f"anchor AS {USER}", "1L AS n_anchored")

@@ -15,7 +15,6 @@ from doorstep.columns import ADDRESS, LISTING
 from doorstep.frames import prefixed, top_per_group
 from doorstep.functions.text import fingerprint
 from doorstep.operators.graph import connected_components
-from doorstep.operators.joins import join_lookup
 from doorstep.operators.ordering import number_rows
 from doorstep.operators.similarity import (
     DEFAULT_WEIGHTS,
@@ -132,9 +131,8 @@ def lookalike_groups(
         worth_entering="min_cheaper <= serial AND serial < max_serial AND min_serial <= dearer",
     ).where("other_cheaper <= serial AND serial < other_serial AND other_serial <= dearer")
 
-    groups = connected_components(links, LISTING, f"other_{LISTING}").toDF(LISTING, "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    members = scorer.listings.select(LISTING).join(join_lookup(groups, sizes, "group_id"), LISTING, "left")
+    groups = connected_components(links, LISTING, f"other_{LISTING}").toDF(LISTING, "group_id", "group_size")
+    members = scorer.listings.select(LISTING).join(groups, LISTING, "left")
     return members.selectExpr(
         LISTING, f"coalesce(group_id, {LISTING}) AS group_id", "coalesce(group_size, 1L) AS group_size"
     )

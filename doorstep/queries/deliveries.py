@@ -51,7 +51,7 @@ def read_day_partition(spark: SparkSession, tables: str) -> DataFrame:
 def _read_archived_feed(spark: SparkSession, tables: str, feed: str, columns: Sequence[str]) -> DataFrame:
     landing = new_folder(spark, "landing")
     unpack_archive(read_input(spark, tables, "landing_files").where(F.col("feed") == feed), landing)
-    records = read_feed(spark, f"{landing}/{feed}", multi_line=feed in MULTI_LINE_FEEDS, required=columns)
+    records = read_feed(spark, f"{landing}/{feed}", multi_line=feed in MULTI_LINE_FEEDS, expected=columns)
     return records.select(archived_file_id(SOURCE_FILE).alias("file_id"), *columns)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import quoted, text_schema
-from doorstep.frames import empty_frame
+from doorstep.frames import empty_frame, spread_few_files
 from doorstep.sources import files
 from doorstep.sources.task_files import open_records
 from doorstep.sources.workspace import materialize
 
 FEED_SUFFIX = ".csv.gz"
-SOURCE_FILE = "source_file"
+SOURCE_FILE = "_source_file"
 
 # Every file has a header and doubles its quotes; a backslash is ordinary text and white space is data.
 DIALECT = {
@@ -28,18 +28,18 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def list_feed(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The feed files of a folder, as ``path`` and as the ``source_file`` that a scan reports. None is opened."""
+    """The feed files of a folder, as ``path`` and as the ``_source_file`` that a scan reports. None is opened."""
     if not files.exists(spark, folder):
         return empty_frame(spark, text_schema(["path", SOURCE_FILE]))
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{FEED_SUFFIX}", recursiveFileLookup=recursive)
     return found.selectExpr("path", f"_metadata.file_path AS {SOURCE_FILE}")
 
 
-def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, required: Sequence[str] = ()) -> DataFrame:
-    """All ``*.csv.gz`` files of a folder as one all-text table, with each row's ``source_file``.
+def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, expected: Sequence[str] = ()) -> DataFrame:
+    """All ``*.csv.gz`` files of a folder as one all-text table, with each row's ``_source_file``.
 
     Spark matches CSV fields by position, which silently mixes up files whose headers differ. So every file's
-    header is read first and fields are matched by name. The result has the ``required`` columns and any others
+    header is read first and fields are matched by name. The result has the ``expected`` columns and any others
     that a header names. Missing and empty fields are null, and surplus fields are dropped.
 
     With ``multi_line`` a quoted field may span lines. Without it each line is a record, so a broken quote spoils
@@ -48,7 +48,7 @@ def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, required: S
     headers = materialize(_read_headers(list_feed(spark, folder), multi_line), "headers")
     slots = headers.selectExpr("posexplode(header) AS (position, name)", "size(header) AS width").distinct().collect()
     found = list(dict.fromkeys(slot.name for slot in sorted(slots)))
-    names = _without_case_twins([*required, *found])
+    names = _without_case_twins([*expected, *found])
     if not slots:
         return empty_frame(spark, text_schema([*names, SOURCE_FILE]))
 
@@ -71,9 +71,7 @@ def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, required: S
 
 def write_feed(rows: DataFrame, folder: str) -> None:
     """Write a table, unchanged, as a new folder of gzip CSV files that :func:`read_feed` can read in parallel."""
-    if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:
-        rows = rows.hint("rebalance")
-    rows.write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder, compression="gzip")
+    spread_few_files(rows).write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder, compression="gzip")
 
 
 def write_sorted_csv(rows: DataFrame, folder: str, *order: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorstep.columns import quoted, text_schema
-from doorstep.frames import ColumnOrName
+from doorstep.frames import ColumnOrName, spread_few_files
 from doorstep.sources import files
 from doorstep.sources.csv_files import FEED_SUFFIX, list_feed
 from doorstep.sources.tables import store_table
@@ -52,7 +52,7 @@ def unpack_archive(archive: DataFrame, landing_folder: str) -> None:
                     stream.write(gzip.compress(data, compresslevel=1) if ".gz" in posixpath.basename(target) else data)
             yield batch.select(["path"])
 
-    written = archive.select(path.alias("path"), "content").hint("rebalance").mapInArrow(write, "path string")
+    written = spread_few_files(archive.select(path.alias("path"), "content")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
 
 

@@ -1,10 +1,11 @@
 """The two forms in which the preparation job can receive its raw data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.columns import ADDRESS, GEO_COLUMNS, ID_KINDS, LISTING, text_schema
+from doorstep.columns import ADDRESS, EVENT_COLUMNS, GEO_COLUMNS, ID_KINDS, LISTING, LISTING_COLUMNS, text_schema
 from doorstep.frames import empty_frame
 from doorstep.session import run_together
 from doorstep.sources import files
@@ -28,11 +29,11 @@ class DeliveredFiles:
 
     def listings(self) -> DataFrame:
         """All listing versions, as text."""
-        return self._feed("listings", multi_line=True, required=[LISTING, "status", "updated_at", *ADDRESS])
+        return self._feed("listings", LISTING_COLUMNS, [LISTING, "status", "updated_at", *ADDRESS], multi_line=True)
 
     def events(self) -> DataFrame:
         """All events, as text."""
-        return self._feed("events", multi_line=False, required=[*ID_KINDS.values(), "event_type", "dt"])
+        return self._feed("events", EVENT_COLUMNS, [*ID_KINDS.values(), "event_type", "dt"], multi_line=False)
 
     def geo_cache(self) -> DataFrame:
         """The postal-code cache to start from, empty if there is none."""
@@ -42,11 +43,16 @@ class DeliveredFiles:
         """The geocoder's answers, if there are any."""
         return _optional_parquet(self.spark, f"{self.folder}/geo_responses")
 
-    def _feed(self, name: str, multi_line: bool, required: list[str]) -> DataFrame:
+    def _feed(self, name: str, layout: Sequence[str], required: Sequence[str], multi_line: bool) -> DataFrame:
         folder = f"{self.folder}/{name}"
         if not files.exists(self.spark, folder):
             raise FileNotFoundError(f"{folder} does not exist.")
-        return read_feed(self.spark, folder, multi_line=multi_line, required=required).drop(SOURCE_FILE)
+        rows = read_feed(self.spark, folder, multi_line=multi_line).drop(SOURCE_FILE)
+        if not rows.columns:
+            return empty_frame(self.spark, text_schema(layout))
+        if missing := [column for column in required if column not in rows.columns]:
+            raise ValueError(f"No file in {folder} has the columns {missing}.")
+        return rows
 
 
 @dataclass(frozen=True)

@@ -70,6 +70,12 @@ def test_a_stopped_stage_is_not_taken_as_finished(job, monkeypatch):
         job.run(["events"])
 
 
+def test_a_feed_without_a_required_column_is_an_error_and_not_an_empty_table(job, tmp_path):
+    (tmp_path / "in/listings/1.csv.gz").write_bytes(gzip.compress(LISTING_HEADER.replace("status", "phase").encode()))
+    with pytest.raises(ValueError, match="status"):
+        job.run()
+
+
 def test_unknown_operations_are_rejected_before_any_work(job, tmp_path, capsys):
     with pytest.raises(ValueError, match="train"):
         job.run(["listings", "train"])
