@@ -14,7 +14,8 @@ _SECONDS_PER_DAY = 86_400
 
 def parse_day(text: ColumnOrName) -> Column:
     """A valid ``yyyy-MM-dd``, ignoring outer white space."""
-    return matched(text, rf"^\s*({_DAY})\s*\z").try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(rf"^\s*{_DAY}\s*\z"), text.try_cast("date"))
 
 
 def parse_instant(text: ColumnOrName) -> Column:
@@ -42,7 +43,11 @@ def parse_mixed_instant(text: ColumnOrName, lenient: bool = False) -> Column:
 
 def parse_epoch_millis(text: ColumnOrName) -> Column:
     """Up to fourteen digits as epoch milliseconds, ignoring a fraction and outer white space."""
-    return F.timestamp_millis(matched(text, r"^\s*(\d{1,14})(?:\.\d*)?\s*\z").cast("bigint"))
+    text = as_column(text)
+    # Nearly every value is thirteen plain digits, which a cast can tell without the cost of a pattern.
+    plain = text.try_cast("bigint")
+    any_form = matched(text, r"^\s*(\d{1,14})(?:\.\d*)?\s*\z").cast("bigint")
+    return F.timestamp_millis(F.when((F.octet_length(text) == 13) & (plain >= 10**12), plain).otherwise(any_form))
 
 
 def utc_midnight(day: ColumnOrName) -> Column:

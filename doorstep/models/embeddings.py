@@ -12,27 +12,23 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.operators.graph import WeightedGraph, send
-from doorstep.operators.sessions import as_moves
 from doorstep.sources.workspace import materialize
 
-_OWN_SHARE = 0.5
-
 
 def listing_embeddings(steps: DataFrame, dimensions: int = 32, passes: int = 4, min_sessions: int = 5) -> DataFrame:
     """A unit-length ``embedding`` for each listing in at least ``min_sessions`` of the sessions behind ``steps``."""
     steps = materialize(steps, "steps")
-    both_ways = as_moves(steps).selectExpr("stack(2, from_id, to_id, to_id, from_id) AS (from_id, to_id)", "1 AS n")
-    # A link to itself gives a place in the graph to a listing that was only ever viewed alone.
-    alone = steps.selectExpr(f"{LISTING} AS from_id", f"{LISTING} AS to_id", "NULL AS n")
-    edges = both_ways.unionByName(alone).groupBy("from_id", "to_id").agg(F.sum("n").alias("weight"))
+    # Each step also links its listing to itself, so a listing keeps a part of its own vector in every pass.
+    ends = f"stack(3, {LISTING}, next_id, next_id, {LISTING}, {LISTING}, {LISTING}) AS (from_id, to_id)"
+    edges = steps.selectExpr(ends).dropna().groupBy("from_id", "to_id").agg(F.count("*").alias("weight"))
     nodes, links = WeightedGraph.build(edges)
-    links = materialize(links.drop("weight").fillna({"share": _OWN_SHARE}), "links")
+    links = materialize(links.drop("share"), "links")
 
     axes = [f"axis_{index}" for index in range(dimensions)]
     noise = (f"xxhash64(id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
     vectors = _unit_length(nodes.selectExpr("node", "parts", *noise), axes)
     for _ in range(passes):
-        vectors = _unit_length(send(vectors, links, [f"sum({axis} * share) AS {axis}" for axis in axes]), axes)
+        vectors = _unit_length(send(vectors, links, [f"sum({axis} * weight) AS {axis}" for axis in axes]), axes)
 
     reach = steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
     embedded = nodes.join(vectors, "node").selectExpr(f"id AS {LISTING}", f"array({', '.join(axes)}) AS embedding")

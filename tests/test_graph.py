@@ -28,7 +28,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*zip(chain, chain[1:]), *(("s050", leaf) for leaf in star)]
     edges += [("q", "p"), ("p", "q"), ("x", "x"), ("y", None)]
     found = graph.connected_components(frame(spark, edges, "u string, v string"), "u", "v")
-    assert tuples_of(found) == [(node, group[0]) for group in (chain, ["p", "q"], star) for node in group]
+    groups = (chain, ["p", "q"], star)
+    assert tuples_of(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
 
 def test_pagerank_with_a_split_hub_and_dead_ends(spark):
