@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Sequence
 
-from doorstep.operators.identity import MAX_USERS_PER_DEVICE, IdentityRule
+from doorstep.operators.identity import MAX_USERS_PER_DEVICE, PICKS, IdentityRule
 from doorstep.plans.prepare import STAGES, Preparation, check_stages
 from doorstep.session import build_session
 from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--format", choices=_INPUT_FORMS, default="csv", help="of the input (default: %(default)s)")
     parser.add_argument("--operations", default=",".join(STAGES), help="stages to run (default: %(default)s)")
     parser.add_argument("--max-users", type=int, default=MAX_USERS_PER_DEVICE, help="users on an unshared device")
-    parser.add_argument("--pick", choices=["smallest", "most_frequent"], default="smallest", help="a device's user")
+    parser.add_argument("--pick", choices=PICKS, default="smallest", help="which of a device's users to choose")
     parser.add_argument("--skip-shared-devices", action="store_true", help="leave their visitors anonymous")
     parser.add_argument("--decimal-comma", action="store_true", help="also read amounts such as 1.234,56")
     parser.add_argument("--retry-failed-lookups", action="store_true", help="let new answers heal cached failures")

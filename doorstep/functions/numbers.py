@@ -48,8 +48,9 @@ def tolerant_integer(text: ColumnOrName, target: str = "int") -> Column:
     if target == "bigint":
         return matched(cleaned, r"^([+-]?\d+)\z").try_cast("bigint")
     # One decimal place decides the result; more could tip a double over the half.
-    nearest = F.round(matched(cleaned, r"^([+-]?(?:\d*+\.\d|\d++))\d*\z").cast("double"))
-    return F.when(nearest > _INT_MAX, _INT_MAX).when(nearest < _INT_MIN, _INT_MIN).otherwise(nearest).cast("int")
+    decimal = F.regexp_extract(cleaned, r"^([+-]?(?:\d*+\.\d|\d++))\d*\z", 1)
+    clamped = F.least(F.greatest(decimal.cast("double"), F.lit(_INT_MIN)), F.lit(_INT_MAX))
+    return F.when(decimal != "", F.round(clamped).cast("int"))
 
 
 def number_or_zero(value: ColumnOrName) -> Column:

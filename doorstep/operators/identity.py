@@ -5,12 +5,12 @@ nor a default device id that thousands of people share ever gathers in one task.
 """
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.columns import DEVICE, USER
+from doorstep.columns import DEVICE, SESSION, USER
 from doorstep.operators.graph import connected_components
 from doorstep.operators.joins import join_lookup
 from doorstep.sources.workspace import materialize
@@ -18,6 +18,9 @@ from doorstep.sources.workspace import materialize
 # A device with more users than this is taken to be shared, such as a kiosk or a default id.
 MAX_USERS_PER_DEVICE = 7
 
+Pick = Literal["smallest", "most_frequent", "earliest"]
+PICKS = get_args(Pick)
+
 
 @dataclass(frozen=True)
 class IdentityRule:
@@ -28,12 +31,12 @@ class IdentityRule:
     """
 
     max_users: int = MAX_USERS_PER_DEVICE
-    pick: Literal["smallest", "most_frequent"] = "smallest"
+    pick: Pick = "smallest"
     fill_shared: bool = True
 
     def __post_init__(self) -> None:
-        if self.pick not in ("smallest", "most_frequent"):
-            raise ValueError(f"pick must be 'smallest' or 'most_frequent', not {self.pick!r}")
+        if self.pick not in PICKS:
+            raise ValueError(f"pick must be one of {PICKS}, not {self.pick!r}")
 
 
 DEFAULT_RULE = IdentityRule()
@@ -127,6 +130,36 @@ def collision_report(events: DataFrame) -> DataFrame:
     return histogram.withColumn("n_resolved", resolved)
 
 
+def pick_accuracy(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For each way of picking a device's user from ``earlier`` events, how many ``later`` logins it gets right.
+
+    Only devices with several earlier users are judged, since all picks agree on the others.
+    """
+    contested = device_profiles(login_evidence(earlier)).where("n_users > 1").select(DEVICE, *PICKS)
+    logins = join_lookup(login_evidence(later).where(F.isnotnull(USER)), contested, DEVICE)
+    scores = logins.unpivot([USER, "n_events"], list(PICKS), "pick", "picked").groupBy("pick").agg(
+        F.sum("n_events").alias("n_logins"), F.expr(f"sum(if(picked = {USER}, n_events, 0)) AS n_right")
+    )
+    return scores.selectExpr("*", "n_right / n_logins AS accuracy")
+
+
+def misattributed_sessions(attributed: DataFrame) -> DataFrame:
+    """The sessions with exactly one ``login_id`` in which :func:`attribute` gave events to someone else.
+
+    Those ``n_misattributed`` events most likely belong to the visitor who logged in.
+    """
+    per_user = attributed.dropna(subset=[SESSION, "unified_user_id"]).groupBy(SESSION, "unified_user_id").agg(
+        F.count("*").alias("n_events"), F.expr(f"count({USER}) > 0 AS logged_in")
+    )
+    per_session = per_user.groupBy(SESSION).agg(
+        F.expr("max(unified_user_id) FILTER (WHERE logged_in) AS login_id"),
+        F.sum("n_events").alias("n_events"),
+        F.expr("sum(n_events) FILTER (WHERE NOT logged_in) AS n_misattributed"),
+        F.count_if("logged_in").alias("n_logins"),
+    )
+    return per_session.where("n_logins = 1 AND n_misattributed > 0").drop("n_logins")
+
+
 def households(events: DataFrame, max_users: int = MAX_USERS_PER_DEVICE) -> DataFrame:
     """Group the users that any chain of unshared devices connects. ``group_id`` is the group's smallest user."""
     logins = materialize(events.where(F.isnotnull(USER)).select(DEVICE, USER).distinct(), "logins")

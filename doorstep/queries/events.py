@@ -50,6 +50,17 @@ def device_collision_report(spark: SparkSession, tables: str) -> DataFrame:
     return identity.collision_report(read_events(spark, tables))
 
 
+def identity_pick_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Which way of picking a device's user best predicts who logs in on it after the cutoff."""
+    events = read_events(spark, tables)
+    return identity.pick_accuracy(events.where(F.col("event_ts") < CUTOFF), events.where(F.col("event_ts") >= CUTOFF))
+
+
+def misattributed_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """The sessions whose anonymous events went to another user than the one who logged in during them."""
+    return identity.misattributed_sessions(identity.unify_users(read_events(spark, tables)))
+
+
 def identity_components(spark: SparkSession, tables: str) -> DataFrame:
     """Accounts grouped into households through any chain of devices."""
     return identity.households(read_events(spark, tables))

@@ -75,8 +75,8 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 
 def write_sorted_csv(rows: DataFrame, folder: str, *order: str) -> None:
-    """Replace a folder of CSV files that, taken in name order, are sorted by the given columns."""
-    rows.orderBy(*order).write.options(**DIALECT).csv(folder, mode="overwrite")
+    """Write a new folder of CSV files that, taken in name order, are sorted by the given columns."""
+    rows.orderBy(*order).write.options(**DIALECT).csv(folder)
 
 
 def _read_headers(feed_files: DataFrame, multi_line: bool) -> DataFrame:

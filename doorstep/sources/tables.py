@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ DELIVERY = "delivery"
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PART_OF_A_TABLE = re.compile(r"\.?(part-|_SUCCESS|_schema\.json|_temporary|spark-staging-)|\w+=")
 
 
 class UnfinishedTableError(RuntimeError):
@@ -31,7 +33,10 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Replace the table at ``path``, leaving no partition of an earlier run.
 
     The schema is stored with it, so that a table without rows, or with only null partitions, keeps its types.
+    A folder that holds anything but a table is refused, so a mistyped path cannot destroy other data.
     """
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not _PART_OF_A_TABLE.match(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table.")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     save_schema(rows.sparkSession, path, rows.schema)

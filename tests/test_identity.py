@@ -37,6 +37,7 @@ def test_a_device_is_resolved_up_to_seven_users(events):
     [
         (IdentityRule(), {"d1": "u1", "d2": "d2", "d7": "u1", "d8": "u8", None: None}),
         (IdentityRule(pick="most_frequent"), {"d1": "u2", "d2": "d2", "d7": "u1", "d8": "u8", None: None}),
+        (IdentityRule(pick="earliest"), {"d1": "u2", "d2": "d2", "d7": "u7", "d8": "u8", None: None}),
         (IdentityRule(max_users=2, fill_shared=False), {"d1": "u1", "d2": "d2", "d7": "d7", "d8": "d8", None: None}),
     ],
 )

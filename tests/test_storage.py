@@ -32,6 +32,13 @@ def test_overwriting_leaves_no_day_of_an_earlier_run(spark, configured, tmp_path
     assert stored.dtypes == [("dt", "date"), ("n", "int")]
 
 
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_half_written_table_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED"):
         tables.write_table(failing(frame(spark, [(MONDAY, 1)], DAYS)), str(tmp_path))
