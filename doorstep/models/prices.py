@@ -71,15 +71,12 @@ def estimate_prices(catalog: DataFrame, folder: str) -> DataFrame:
 
 def _with_features(listings: DataFrame) -> DataFrame:
     """Add ``features``: each number or 0, a flag for each that is missing, and hashed type and amenity tokens."""
-    values = {name: f"if({name} BETWEEN {{}} AND {{}}, ln({name}), NULL)".format(*_AREA_LIMITS_M2) for name in _AREAS}
-    values |= {name: f"if({name} BETWEEN {{}} AND {{}}, {name}, NULL)".format(*_ROOM_LIMITS) for name in _ROOMS}
-    numbers = {f"value_{name}": f"coalesce({value}, 0D)" for name, value in values.items()}
-    numbers |= {f"lacks_{name}": f"double({value} IS NULL)" for name, value in values.items()}
-    described = listings.selectExpr(
-        "*",
-        *(f"{value} AS {name}" for name, value in numbers.items()),
-        "array_append(amenities, concat('type=', coalesce(unit_type, ''))) AS tokens",
-    )
+    values = {name: F.when(F.col(name).between(*_AREA_LIMITS_M2), F.ln(name)) for name in _AREAS}
+    values |= {name: F.when(F.col(name).between(*_ROOM_LIMITS), F.col(name)) for name in _ROOMS}
+    numbers = {f"value_{name}": F.zeroifnull(value) for name, value in values.items()}
+    numbers |= {f"lacks_{name}": F.isnull(value) for name, value in values.items()}
+    tokens = F.array_append("amenities", F.concat_ws("=", F.lit("type"), "unit_type"))
+    described = listings.withColumns({**numbers, "tokens": tokens})
     hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS).transform(described)
     return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
 

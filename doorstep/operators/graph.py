@@ -13,7 +13,11 @@ from doorstep.operators.joins import join_lookup
 from doorstep.sources.workspace import checkpoint, materialize
 
 LINKS_PER_PART = 20_000
+
 _STEPS_PER_PASS = 8
+_JUMP_NODE = "-1L"
+# The share of jumps that wait a step. Without it, scores would swing between dead ends and the jump node for ever.
+_JUMP_DELAY = 0.4
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -27,8 +31,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     merges = []
     for seed in count():
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-        first = "least({}, {})".format(*(f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in ends.columns))
-        merge = checkpoint(ends.groupBy("node").agg(F.expr(f"min({first}).id AS root")))
+        ranked = ", ".join(f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in ends.columns)
+        merge = checkpoint(ends.groupBy("node").agg(F.expr(f"min(least({ranked})).id AS root")))
         merges.append(merge)
         merged = links.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b")
         links = _simple_links(merged, "root_a", "root_b")
@@ -108,27 +112,29 @@ def pagerank(
         return nodes.selectExpr("id", "0D AS score")
 
     jump_parts = size // links_per_part + 1
-    # Each node also has an idle link to itself, which carries its previous score for the comparison.
-    extra_links = nodes.selectExpr(
-        f"""stack(3,
-            node, 0, -1L, {jump_parts}, if(out_weight IS NULL, 1D, {1 - damping!r}D),
-            -1L, pmod(hash(node), {jump_parts}), node, parts, {1 / size!r}D,
-            node, 0, node, parts, 0D
-        ) AS (node, part, target, target_parts, share)"""
-    )
-    damped = links.drop("weight").withColumn("share", F.col("share") * damping)
-    links = materialize(damped.unionByName(extra_links), "links")
-
-    scores = nodes.selectExpr("node", "parts", f"{1 / size!r}D AS score").unionByName(
-        nodes.sparkSession.range(1).selectExpr("-1L AS node", f"{jump_parts} AS parts", f"{1 - damping!r}D AS score")
+    links = materialize(_with_jumps(nodes, links, damping, size, jump_parts), "links")
+    in_the_air = f"{(1 - damping) / (1 - _JUMP_DELAY)!r}D"
+    scores = nodes.selectExpr("node", "parts", f"{1 / size!r}D AS score").union(
+        nodes.sparkSession.range(1).selectExpr(_JUMP_NODE, str(jump_parts), in_the_air)
     )
-    # The error shrinks at least by the damping factor per step, so twice this many steps can only mean bad weights.
-    enough_steps = math.log(tolerance * (1 - damping) / size) / math.log(max(damping, 1 - damping))
+    # Every step shrinks the error by at least this factor, so twice as many steps as that takes mean bad weights.
+    enough_steps = math.log(tolerance * (1 - damping) / size) / math.log(max(damping, 1 - _JUMP_DELAY))
     for _ in range(math.ceil(2 * enough_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = send(scores, links, ["sum(score * share) AS score", "sum(if(share = 0, score, 0)) AS previous"])
         scores = checkpoint(scores)
-        change, total = scores.where("node >= 0").selectExpr("max(abs(previous / score - 1))", "sum(score)").first()
+        real_nodes = scores.where(f"node != {_JUMP_NODE}")
+        change, total = real_nodes.selectExpr("max(abs(previous / score - 1))", "sum(score)").first()
         if change <= tolerance:
             return nodes.join(scores, "node").select("id", (F.col("score") / total).alias("score"))
     raise RuntimeError(f"PageRank did not settle: the last step still changed a score by {change:.1e} of itself.")
+
+
+def _with_jumps(nodes: DataFrame, links: DataFrame, damping: float, size: int, jump_parts: int) -> DataFrame:
+    """The damped links, those to and from the jump node, and an idle one per node to carry its previous score."""
+    followed = links.select("node", "part", "target", "target_parts", (F.col("share") * damping).alias("share"))
+    take_off = f"node, 0, {_JUMP_NODE}, {jump_parts}, if(out_weight IS NULL, 1D, {1 - damping!r}D)"
+    land = f"{_JUMP_NODE}, pmod(hash(node), {jump_parts}), node, parts, {(1 - _JUMP_DELAY) / size!r}D"
+    idle = "node, 0, node, parts, 0D"
+    wait = nodes.sparkSession.range(1).selectExpr(_JUMP_NODE, "0", _JUMP_NODE, str(jump_parts), f"{_JUMP_DELAY!r}D")
+    return followed.union(nodes.selectExpr(f"stack(3, {take_off}, {land}, {idle})")).union(wait)

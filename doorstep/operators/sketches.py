@@ -73,8 +73,9 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
         F.count("*").alias("total"),
         *(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS {kind}") for kind, column in ID_KINDS.items()),
     )
-    estimate = f"approx_top_k_estimate(approx_top_k_combine({{}}, {tracked}), {reported})"
-    leaders = ", ".join(f"'{kind}', {estimate.format(kind)}" for kind in ID_KINDS)
+    leaders = ", ".join(
+        f"'{kind}', approx_top_k_estimate(approx_top_k_combine({kind}, {tracked}), {reported})" for kind in ID_KINDS
+    )
     # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
     merged = partial.groupBy(F.lit(True)).agg(F.sum("total").alias("total"), F.expr(f"map({leaders}) AS leaders"))
     per_kind = merged.selectExpr("total", "explode(leaders) AS (kind, items)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.columns import DEVICE, LISTING, USER
+from doorstep.columns import DEVICE, LISTING, LISTING_COLUMNS, USER
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners, login_evidence
 from doorstep.operators.joins import join_lookup
 from doorstep.operators.listings import VERSION, newer_than, versioned_catalog
@@ -19,7 +19,9 @@ def catalog_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def merge_listings(raw: DataFrame, catalog: VersionedTable, number: int | None = None) -> None:
     """Merge delivered listing versions into the catalog, storing only the listings that they change."""
-    offered = versioned_catalog(raw)
+    # Versions can only be compared in one layout, whichever columns a delivery has.
+    absent = {name: F.lit(None).cast("string") for name in LISTING_COLUMNS if name not in raw.columns}
+    offered = versioned_catalog(raw.withColumns(absent))
     catalog.put(newer_than(offered, catalog.read()) if catalog.has() else offered, number)
 
 

@@ -48,7 +48,7 @@ class Preparation:
         """Run the chosen stages in their natural order and return the counts that they report.
 
         A stage that is left out is taken from an earlier run, but only if that run finished it and no stage before
-        it has been started since. So neither a half-written table nor one with outdated keys is ever used.
+        it has been rewritten since. So neither a half-written table nor one with outdated keys is ever used.
         """
         chosen = check_stages(stages)
         work = {"listings": self._prepare_listings, "events": self._prepare_events, "merge": self._merge}
@@ -56,7 +56,6 @@ class Preparation:
         for stage in chosen:
             earlier = STAGES[: STAGES.index(stage)]
             self._require_finished(earlier)
-            self._record_finished(earlier)
             with scratch_scope(self.spark):
                 reported = work[stage]()
             self._record_finished([*earlier, stage])
@@ -71,6 +70,7 @@ class Preparation:
     def _prepare_listings(self) -> dict[str, int]:
         keyed = keyed_listings(self.inputs.listings(), self.decimal_comma)
         listed = keyed.where(has_address())
+        self._withdraw_from("listings")
         cache, n_listings, _ = run_together(
             self.spark,
             lambda: self._refresh_geo_cache(listed),
@@ -95,6 +95,7 @@ class Preparation:
             known = materialize(known, "known-events")
         keyed = key_events(known, self.identity_rule)
         resolved = device_profiles(keyed.evidence).where(F.col("n_users") <= self.identity_rule.max_users)
+        self._withdraw_from("events")
         _, n_resolved, n_users, n_sessions = run_together(
             self.spark,
             lambda: write_by_day(keyed.events, self.output("events")),
@@ -106,6 +107,7 @@ class Preparation:
 
     def _merge(self) -> dict[str, int]:
         events, listings = (read_table(self.spark, self.output(name)) for name in ("events", "listings"))
+        self._withdraw_from("merge")
         write_by_day(enrich_events(events, listings), self.output("enriched_events"))
         return {}
 
@@ -116,6 +118,10 @@ class Preparation:
         if missing:
             raise UnfinishedTableError(f"The {missing[0]} stage has to be run first: its output is not up to date.")
 
+    def _withdraw_from(self, stage: str) -> None:
+        """Just before a stage's first write, stop vouching for its output and for that of the stages after it."""
+        self._record_finished(STAGES[: STAGES.index(stage)])
+
     def _record_finished(self, stages: Iterable[str]) -> None:
         files.write_text(self.spark, self.output("_finished_stages"), "\n".join(stages))
 

@@ -42,6 +42,12 @@ def test_pagerank_with_a_split_hub_and_dead_ends(spark):
     assert scores == pytest.approx(solved_pagerank(edges, 0.6), rel=1e-7)
 
 
+def test_pagerank_settles_when_nearly_every_node_is_a_dead_end(spark):
+    edges = [("hub", str(node), 1 + node % 2) for node in range(200)]
+    scores = graph.pagerank(frame(spark, edges, "from_id string, to_id string, weight int"), damping=0.5)
+    assert dict(tuples_of(scores)) == pytest.approx(solved_pagerank(edges, 0.5), rel=1e-7)
+
+
 def test_pagerank_of_the_listings(spark, awkward_tables):
     transitions = defined_rows(awkward_tables, "listing_transitions")
     edges = [(row["from_id"], row["to_id"], row["n_moves"]) for row in transitions]

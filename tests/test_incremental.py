@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from doorstep.columns import LISTING
 from doorstep.operators.identity import unify_users
 from doorstep.operators.listings import VERSION, current_listings
 from doorstep.plans import incremental
@@ -9,6 +10,7 @@ from doorstep.queries.inputs import read_events
 from doorstep.sources.tables import read_input, read_table
 from doorstep.sources.versioned import live_versions
 from tests.compare import assert_same_rows, rows_of
+from tests.tables import raw_listings
 
 
 def thirds(rows):
@@ -24,6 +26,13 @@ def test_merged_listings_equal_the_rebuilt_catalog(spark, awkward_tables, tmp_pa
     assert read_table(spark, live_versions(spark, str(tmp_path))[-1].folder).isEmpty()
 
 
+def test_a_delivery_may_lack_columns_that_an_earlier_one_had(spark, tmp_path):
+    catalog = incremental.catalog_table(spark, str(tmp_path))
+    incremental.merge_listings(raw_listings(spark, [{LISTING: "a", "updated_at": "2024-01-01", "price": "1"}]), catalog)
+    incremental.merge_listings(raw_listings(spark, [{LISTING: "a", "updated_at": "2024-01-02"}]).drop("price"), catalog)
+    assert rows_of(catalog.read().select(LISTING, "price")) == [{LISTING: "a", "price": None}]
+
+
 def test_restated_events_equal_the_events_attributed_at_once(spark, awkward_tables, tmp_path):
     events, table = read_events(spark, awkward_tables), incremental.attributed_event_table(spark, str(tmp_path))
     deliveries = thirds(events)

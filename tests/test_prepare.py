@@ -50,6 +50,8 @@ def test_the_job_end_to_end_and_again_without_the_listing_stage(spark, job, caps
     assert tuples_of(read_table(spark, job.output("session_keys"))) == [("s2", 1), ("s3", 2)]
 
     first_run = rows_of(enriched.orderBy("user_id"))
+    with pytest.raises(FileNotFoundError):
+        Preparation(DeliveredFiles(spark, f"{job.inputs.folder}-mistyped"), job.output_folder).run()
     job.run(["merge", "events"])
     assert rows_of(read_table(spark, job.output("enriched_events")).orderBy("user_id")) == first_run
 
