@@ -39,9 +39,9 @@ def spread_few_files(rows: DataFrame) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Replace each named column by its rule's result, skipping the columns that ``rows`` lacks."""
-    present = set(rows.columns)
-    return rows.withColumns({name: rule(name) for name, rule in rules.items() if name in present})
+    """Replace each named text column by its rule's result, skipping those that are absent or already typed."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns({name: rule(name) for name, rule in rules.items() if name in texts})
 
 
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:

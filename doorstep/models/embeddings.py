@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
-from doorstep.operators.graph import WeightedGraph, send
+from doorstep.operators.graph import WeightedGraph, sender
 from doorstep.sources.workspace import materialize
 
 
@@ -22,13 +22,13 @@ def listing_embeddings(steps: DataFrame, dimensions: int = 32, passes: int = 4,
     ends = f"stack(3, {LISTING}, next_id, next_id, {LISTING}, {LISTING}, {LISTING}) AS (from_id, to_id)"
     edges = steps.selectExpr(ends).dropna().groupBy("from_id", "to_id").agg(F.count("*").alias("weight"))
     nodes, links = WeightedGraph.build(edges)
-    links = materialize(links.drop("share"), "links")
+    send = sender(links.drop("share"))
 
     axes = [f"axis_{index}" for index in range(dimensions)]
     noise = (f"xxhash64(id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
     vectors = _unit_length(nodes.selectExpr("node", "parts", *noise), axes)
     for _ in range(passes):
-        vectors = _unit_length(send(vectors, links, [f"sum({axis} * weight) AS {axis}" for axis in axes]), axes)
+        vectors = _unit_length(send(vectors, [f"sum({axis} * weight) AS {axis}" for axis in axes]), axes)
 
     reach = steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
     embedded = nodes.join(vectors, "node").selectExpr(f"id AS {LISTING}", f"array({', '.join(axes)}) AS embedding")

@@ -1,7 +1,7 @@
 """Graph algorithms on tables of edges. Every pass is stored, so a lost executor costs one pass at most."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from doorstep.sources.workspace import checkpoint, materialize
 
 LINKS_PER_PART = 20_000
 
+_FEW_LINKS = 250_000
 _STEPS_PER_PASS = 8
 _JUMP_NODE = "-1L"
 # The share of jumps that wait a step. Without it, scores would swing between dead ends and the jump node for ever.
@@ -88,11 +89,23 @@ class WeightedGraph(NamedTuple):
         return cls(nodes, links)
 
 
-def send(values: DataFrame, links: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Send each node's row of ``values`` along its links and aggregate what arrives by the SQL in ``totals``."""
-    sent = values.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").join(links, ["node", "part"])
-    received = sent.groupBy("target", "target_parts").agg(*map(F.expr, totals))
-    return received.withColumnsRenamed({"target": "node", "target_parts": "parts"})
+def sender(links: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """Store ``links`` and return a function that moves values along them.
+
+    It takes a row of values per ``node`` and aggregates what arrives at each node by the SQL in ``totals``.
+    """
+    links = materialize(links, "links")
+    # Few links are left to be broadcast. Many are streamed past a hash table of the values, which spreads them over
+    # all cores and spares sorting them at every step.
+    many = links.count() > _FEW_LINKS
+
+    def send(values: DataFrame, totals: Sequence[str]) -> DataFrame:
+        copies = values.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        sent = (copies.hint("shuffle_hash") if many else copies).join(links, ["node", "part"])
+        received = sent.groupBy("target", "target_parts").agg(*map(F.expr, totals))
+        return received.withColumnsRenamed({"target": "node", "target_parts": "parts"})
+
+    return send
 
 
 def pagerank(
@@ -112,7 +125,7 @@ def pagerank(
         return nodes.selectExpr("id", "0D AS score")
 
     jump_parts = size // links_per_part + 1
-    links = materialize(_with_jumps(nodes, links, damping, size, jump_parts), "links")
+    send = sender(_with_jumps(nodes, links, damping, size, jump_parts))
     in_the_air = f"{(1 - damping) / (1 - _JUMP_DELAY)!r}D"
     scores = nodes.selectExpr("node", "parts", f"{1 / size!r}D AS score").union(
         nodes.sparkSession.range(1).selectExpr(_JUMP_NODE, str(jump_parts), in_the_air)
@@ -121,7 +134,7 @@ def pagerank(
     enough_steps = math.log(tolerance * (1 - damping) / size) / math.log(max(damping, 1 - _JUMP_DELAY))
     for _ in range(math.ceil(2 * enough_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
-            scores = send(scores, links, ["sum(score * share) AS score", "sum(if(share = 0, score, 0)) AS previous"])
+            scores = send(scores, ["sum(score * share) AS score", "sum(if(share = 0, score, 0)) AS previous"])
         scores = checkpoint(scores)
         real_nodes = scores.where(f"node != {_JUMP_NODE}")
         change, total = real_nodes.selectExpr("max(abs(previous / score - 1))", "sum(score)").first()

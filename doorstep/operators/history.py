@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.columns import LISTING
+from doorstep.columns import LISTING, quoted
 from doorstep.functions.text import normalize_text
 from doorstep.functions.times import parse_day
 from doorstep.operators.joins import join_lookup, rename_clashes
 from doorstep.operators.listings import VERSION, active_versions, newest_versions, type_columns
+from doorstep.sources.workspace import materialize
 
 SNAPSHOT_ATTRIBUTES = ("price", "usable_areas", "bedrooms", "unit_type")
 
@@ -33,15 +34,25 @@ def listing_history(raw: DataFrame, attributes: Sequence[str] = SNAPSHOT_ATTRIBU
 
 
 def join_as_of(events: DataFrame, history: DataFrame, key: str = LISTING, day: str = "event_date") -> DataFrame:
-    """Add to every event the snapshot that was in force on its ``day``, and its ``listing_snapshot_date``.
+    """Add to every event the latest snapshot from its ``day`` or before, with its ``listing_snapshot_date``.
 
-    Intervals do not overlap, so no event is repeated, and one without a snapshot gets nulls. ``history`` should be a
-    stored table, so that the join can split a hot listing.
+    An event without one gets nulls, and ``events`` may be a stream. Each listing's history is packed into one row and
+    searched by bisection, so a much-visited listing with many versions does not cost their product.
     """
-    snapshots = rename_clashes(history, events, key).withColumnRenamed(key, "_snapshot_key")
-    in_force = F.expr(f"{key} = _snapshot_key AND valid_from <= {day} AND (valid_to IS NULL OR {day} < valid_to)")
-    joined = events.join(snapshots, in_force, "left").drop("_snapshot_key", "valid_to")
-    return joined.withColumnRenamed("valid_from", "listing_snapshot_date")
+    snapshots = rename_clashes(history.drop("valid_to"), events, key)
+    attributes = [quoted(name) for name in snapshots.columns if name not in (key, "valid_from")]
+    snapshot = F.struct(F.col("valid_from").alias("listing_snapshot_date"), *attributes)
+    in_order = F.sort_array(F.collect_list(snapshot)).alias("_history")
+    packed = materialize(snapshots.groupBy(key).agg(in_order), "history")
+    longest = packed.selectExpr("max(size(_history))").first()[0] or 0
+
+    joined = events.join(packed, key, "left").withColumn("_found", F.lit(-1))
+    for bit in reversed(range(longest.bit_length())):
+        further = f"_found + {2**bit}"
+        in_time = f"get(_history, {further}).listing_snapshot_date <= {day}"
+        joined = joined.withColumn("_found", F.expr(f"if({in_time}, {further}, _found)"))
+    chosen = joined.withColumn("_snapshot", F.expr("get(_history, _found)"))
+    return chosen.selectExpr(*map(quoted, events.columns), "_snapshot.*")
 
 
 def price_changes(history: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def version_order(columns: Collection[str], wanted: Collection[str] | None = Non
 
 
 def newest_versions(raw: DataFrame, wanted: Sequence[str] | None = None, per: Sequence[str] = ()) -> DataFrame:
-    """The raw text of the newest version of each listing, or of each listing and ``per`` value.
+    """The newest version of each listing, or of each listing and ``per`` value, as text but for ``updated_at``.
 
     The result has the ``wanted`` columns that are present (default: all), and the :func:`version_order` that won as
     ``_version``. As an aggregation it shrinks a listing with very many versions before the shuffle.
@@ -113,7 +113,8 @@ def newest_versions(raw: DataFrame, wanted: Sequence[str] | None = None, per: Se
     kept = columns if wanted is None else [name for name in wanted if name in columns]
     newest = F.max(version_order(columns, kept)).alias(VERSION)
     winners = raw.where(F.col(LISTING) != "").groupBy(LISTING, *per).agg(newest)
-    return winners.selectExpr(LISTING, *per, *(f"{VERSION}.{quoted(name)}" for name in kept), VERSION)
+    fields = ("_updated AS updated_at" if name == "updated_at" else quoted(name) for name in kept)
+    return winners.selectExpr(LISTING, *per, *(f"{VERSION}.{field}" for field in fields), VERSION)
 
 
 def versioned_catalog(raw: DataFrame, wanted: Sequence[str] = CATALOG_SOURCES) -> DataFrame:

@@ -13,7 +13,7 @@ from doorstep.operators.listings import has_address, keyed_listings
 from doorstep.operators.sessions import split_name, whole_sequences
 from doorstep.session import run_together
 from doorstep.sources.tables import read_table, write_table
-from doorstep.sources.workspace import materialize, scratch_scope
+from doorstep.sources.workspace import scratch_scope
 
 
 def build_sequence_dataset(
@@ -25,11 +25,8 @@ def build_sequence_dataset(
         listings = keyed_listings(raw_listings, wanted=ADDRESS)
         listing_keys = listings.select(LISTING, LISTING_KEY)
         history = listing_history(raw_listings, ["price"]).join(listing_keys.toDF(LISTING, "listing_id"), LISTING)
-        keyed, prices = run_together(
-            spark,
-            lambda: key_events(known_events(raw_events, listing_keys, listings.where(has_address()))),
-            lambda: materialize(history.drop(LISTING), "prices"),
-        )
+        prices = history.drop(LISTING)
+        keyed = key_events(known_events(raw_events, listing_keys, listings.where(has_address())))
         sequences = _priced_sequences(keyed.events, prices).withColumn("split_name", split_name("started_at", cutoff))
         run_together(
             spark,

@@ -8,7 +8,7 @@ from doorstep.operators import history, identity, keys
 from doorstep.plans.incremental import add_attributed_events, attributed_event_table
 from doorstep.queries.inputs import CUTOFF, read_events
 from doorstep.sources.tables import DELIVERY, add_delivery, read_input, read_table, store_table
-from doorstep.sources.workspace import materialize, new_folder
+from doorstep.sources.workspace import new_folder
 
 
 def standardize_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -19,7 +19,7 @@ def standardize_events(spark: SparkSession, tables: str) -> DataFrame:
 
 def point_in_time_events(spark: SparkSession, tables: str) -> DataFrame:
     """Every event with its listing as it was on that day, so that no future data leaks, from its stored copy."""
-    snapshots = materialize(history.listing_history(read_input(spark, tables, "raw_listings")), "history")
+    snapshots = history.listing_history(read_input(spark, tables, "raw_listings"))
     events = read_events(spark, tables).select(LISTING, SESSION, "event_type", "event_date", "event_ts")
     return store_table(history.join_as_of(events, snapshots), new_folder(spark, "point-in-time"))
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.columns import LISTING, SESSION
+from doorstep.columns import LISTING
 from doorstep.models import embeddings, prices, segments
 from doorstep.models.attention import AttentionRanker
 from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.models.user_taste import TasteModel
 from doorstep.operators import features, sessions
-from doorstep.operators.joins import join_lookup
 from doorstep.queries.inputs import CUTOFF, read_catalog, read_events
 from doorstep.sources.tables import store_table
 from doorstep.sources.workspace import materialize, new_folder
@@ -23,14 +22,15 @@ def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def next_listing_model(spark: SparkSession, tables: str) -> DataFrame:
     """Ten guesses at the last listing of each later session, learned from the earlier sessions."""
-    steps = materialize(_split_steps(spark, tables), "steps")
+    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
     model = NextListingModel.train(steps.where("split_name = 'train'"), new_folder(spark, "next-listing"))
     return evaluate(model, steps.where("split_name = 'test'"))
 
 
 def train_neural_recommender(spark: SparkSession, tables: str) -> DataFrame:
     """The same task as :func:`next_listing_model`, with candidates ranked by attention over listing vectors."""
-    steps, folder = materialize(_split_steps(spark, tables), "steps"), new_folder(spark, "attention")
+    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
+    folder = new_folder(spark, "attention")
     model = AttentionRanker.train(steps.where("split_name = 'train'"), read_catalog(spark, tables), folder)
     return evaluate(model, steps.where("split_name = 'test'"))
 
@@ -43,8 +43,8 @@ def user_listing_recommender(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """A stored vector for each listing in five or more earlier sessions."""
-    vectors = embeddings.listing_embeddings(_split_steps(spark, tables).where("split_name = 'train'"))
-    return store_table(vectors, new_folder(spark, "embeddings"))
+    earlier = sessions.split_steps(read_events(spark, tables), CUTOFF).where("split_name = 'train'")
+    return store_table(embeddings.listing_embeddings(earlier), new_folder(spark, "embeddings"))
 
 
 def listing_segments(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,9 +61,3 @@ def estimate_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "prices")
     prices.train_prices(catalog.where("split_name = 'train'"), folder)
     return prices.estimate_prices(catalog, folder).select(LISTING, "split_name", "price", "estimated_price")
-
-
-def _split_steps(spark: SparkSession, tables: str) -> DataFrame:
-    """The steps of all sessions, each with its session's ``split_name``."""
-    views = sessions.timed_views(read_events(spark, tables))
-    return join_lookup(sessions.steps(views), sessions.session_splits(views, CUTOFF).drop("session_start"), SESSION)

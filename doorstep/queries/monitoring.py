@@ -7,7 +7,7 @@ from doorstep.columns import ADDRESS
 from doorstep.operators import audits, history, sketches
 from doorstep.queries.inputs import read_catalog, read_events
 from doorstep.sources.tables import read_input, store_table
-from doorstep.sources.workspace import materialize, new_folder
+from doorstep.sources.workspace import new_folder
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def listing_loss_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per day, how much of the future a join to the latest listing versions would leak."""
-    prices = materialize(history.listing_history(read_input(spark, tables, "raw_listings"), ["price"]), "history")
+    prices = history.listing_history(read_input(spark, tables, "raw_listings"), ["price"])
     return history.leakage_by_day(read_events(spark, tables), prices, read_catalog(spark, tables, "dt", "price"))
 
 

@@ -16,6 +16,7 @@ from doorstep.sources import files
 DELIVERY = "delivery"
 
 _SCHEMA_FILE = "_schema.json"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PART_OF_A_TABLE = re.compile(r"\.?(part-|_SUCCESS|_schema\.json|_temporary|spark-staging-)|\w+=")
 
@@ -94,7 +95,13 @@ def read_days(spark: SparkSession, path: str, days: Iterable[datetime.date | Non
 
 def read_parquet_folders(spark: SparkSession, root: str) -> DataFrame:
     """All ``*.parquet`` folders under ``root`` as one table with the union of their columns."""
-    return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
+    # Left alone, Spark starts a task for every folder that it lists, which takes longer than reading them.
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
 
 
 def save_schema(spark: SparkSession, path: str, schema: StructType) -> None:

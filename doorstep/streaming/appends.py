@@ -21,7 +21,7 @@ def ingest_events(raw: DataFrame, listing_keys: DataFrame, folder: str) -> DataS
 
 
 def enrich_as_of(raw: DataFrame, history: DataFrame, folder: str) -> DataStreamWriter:
-    """Append every event with its listing as it was on the event's own day, from a stored ``history``."""
+    """Append every event with its listing as it was on the event's own day. ``history`` is read once, now."""
     return _append(join_as_of(standardize_events(raw), history), folder)
 
 

@@ -1,9 +1,7 @@
 """Comparing a query's rows with those of its SQL definition."""
 
 import datetime
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,9 +38,7 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text. After an action on ``frame`` it shows what adaptive execution chose."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -44,6 +44,15 @@ def test_an_event_never_sees_a_later_snapshot(spark, versions):
     assert tuples_of(joined.select("event_date", "price", "listing_price")) == expected
 
 
+def test_the_right_snapshot_is_found_in_histories_of_every_length(spark):
+    lengths, days = range(1, 10), range(1, 21)
+    snapshots = [(length, date(2024, 1, 2 * number), number) for length in lengths for number in range(1, length + 1)]
+    events = frame(spark, [(length, date(2024, 1, day)) for length in lengths for day in days], "id int, day date")
+    joined = history.join_as_of(events, frame(spark, snapshots, "id int, valid_from date, number int"), "id", "day")
+    expected = [(length, date(2024, 1, day), min(day // 2, length) or None) for length in lengths for day in days]
+    assert tuples_of(joined.select("id", "day", "number")) == expected
+
+
 def test_ties_do_not_depend_on_row_or_column_order(spark):
     rows = [
         {LISTING: "a", "updated_at": "2024-01-01T09:00:00-03:00", "city": "", "price": "1"},

@@ -12,7 +12,6 @@ from doorstep.operators.events import between_days
 from doorstep.queries import events, listings
 from doorstep.queries.inputs import CUTOFF
 from doorstep.sources.tables import read_table, write_by_day
-from doorstep.sources.workspace import materialize
 from tests.compare import plan_of
 from tests.tables import frame, raw_listings
 
@@ -31,7 +30,7 @@ def scanned_columns(result) -> set[str]:
 
 def as_of_join(views):
     versions = raw_listings(views.sparkSession, [{LISTING: "hot", "dt": "2024-01-01"}])
-    return history.join_as_of(views, materialize(history.listing_history(versions)))
+    return history.join_as_of(views, history.listing_history(versions))
 
 
 def test_a_listing_is_looked_up_inside_the_scan(spark, small_tables):
