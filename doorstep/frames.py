@@ -32,9 +32,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a plan reads. ``DataFrame.inputFiles`` would fetch every name, one call at a time."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread_few_files(rows: DataFrame) -> DataFrame:
     """Rebalance rows that come from fewer files than there are cores. A large table is left as it is."""
-    too_few = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    too_few = file_count(rows) < rows.sparkSession.sparkContext.defaultParallelism
     return rows.hint("rebalance") if too_few else rows
 
 

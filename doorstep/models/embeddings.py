@@ -2,7 +2,7 @@
 
 Every listing starts from a pseudo-random vector and is repeatedly averaged with the listings viewed just before or
 after it, as in Cleora (Rychalska and others, 2021). Vectors stay in a table throughout, so unlike word2vec this needs
-no vocabulary that fits on one machine, and the same sessions always give the same vectors.
+no vocabulary that fits on one machine, and no random state.
 """
 
 from collections.abc import Sequence

@@ -82,5 +82,6 @@ def _cohort_overlaps(cohort_views: DataFrame, tile_size: int) -> DataFrame:
     tiled = join_lookup(cohort_views, tilings, SESSION)
     visitors = tiled.selectExpr(SESSION, "cohort", "explode(sequence(0L, n_tiles - 1)) AS tile")
     hosts = tiled.selectExpr(SESSION, "cohort AS other_cohort", "pmod(xxhash64(cohort), n_tiles) AS tile")
+    # A broadcast join would leave all of a session's tiles in the task that read it.
     meetings = visitors.join(hosts.hint("merge"), [SESSION, "tile"])
     return meetings.groupBy("cohort", "other_cohort").agg(F.count("*").alias("n_long"))

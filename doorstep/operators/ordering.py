@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.frames import ColumnOrName
+from doorstep.frames import ColumnOrName, file_count
 from doorstep.sources.workspace import materialize
 
 POSITION = "_position"
@@ -90,7 +90,7 @@ def with_preceding(
         name: F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), f"_carried.{name}")
         for name, value in lasts.items()
     }
-    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    one_task_per_slice = sliced.repartitionById(max(file_count(sliced), 1), _SLICE)
     informed = one_task_per_slice.join(F.broadcast(carried), continues, "left")
     return informed.withColumns(added).drop("_carried", _SLICE, POSITION)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import ADDRESS, LISTING
-from doorstep.frames import prefixed, top_per_group
+from doorstep.frames import file_count, prefixed, top_per_group
 from doorstep.functions.text import fingerprint
 from doorstep.operators.graph import connected_components
 from doorstep.operators.ordering import number_rows
@@ -197,7 +197,7 @@ def _in_blocks(listings: DataFrame, order: Sequence[str], block_size: int) -> Da
 def _spread(listings: DataFrame) -> DataFrame:
     """Use every core for rows that are few in bytes but about to be compared many times."""
     spark = listings.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, len(listings.inputFiles()))
+    tasks = max(spark.sparkContext.defaultParallelism, file_count(listings))
     return listings.repartition(tasks, "serial")
 
 

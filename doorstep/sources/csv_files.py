@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import quoted, text_schema
-from doorstep.frames import empty_frame, spread_few_files
+from doorstep.frames import empty_frame, file_count, spread_few_files
 from doorstep.sources import files
 from doorstep.sources.task_files import open_records
 from doorstep.sources.workspace import materialize
@@ -25,6 +25,7 @@ DIALECT = {
 
 # A gzip file can only be read by one task, so exported files are kept small.
 _RECORDS_PER_FILE = 1_000_000
+_HEADERS_PER_TASK = 500
 
 
 def list_feed(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -91,7 +92,8 @@ def _read_headers(feed_files: DataFrame, multi_line: bool) -> DataFrame:
             headers = pa.array(map(header_of, batch["path"].to_pylist()), pa.list_(pa.string()))
             yield pa.record_batch({SOURCE_FILE: batch[SOURCE_FILE], "header": headers})
 
-    return feed_files.mapInArrow(read, f"{SOURCE_FILE} string, header array<string>")
+    tasks = file_count(feed_files) // _HEADERS_PER_TASK + 1
+    return feed_files.coalesce(tasks).mapInArrow(read, f"{SOURCE_FILE} string, header array<string>")
 
 
 def _without_case_twins(names: Sequence[str]) -> list[str]:

@@ -32,7 +32,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert tuples_of(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
 
-def test_pagerank_with_a_split_hub_and_dead_ends(spark):
+def test_pagerank_as_on_a_large_graph_with_a_split_hub(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_FEW_LINKS", 0)
     rng = random.Random(6)
     pairs = {("hub", str(node)) for node in range(30)}
     pairs |= {(str(rng.randrange(20)), str(rng.randrange(30))) for _ in range(60)}

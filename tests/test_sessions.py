@@ -1,6 +1,7 @@
 """Sessions that are long, tied or spread over many time slices."""
 
 import random
+from datetime import UTC, datetime
 from itertools import groupby
 
 import pytest
@@ -26,6 +27,18 @@ def test_steps_and_sequences_run_across_slices(spark, like_a_cluster):
     assert [step[1:] for step in steps] == list(zip(runs, [*runs[1:], None]))
 
 
+def test_a_session_that_runs_across_the_cutoff_is_wholly_in_training(spark):
+    views = {"before": [(1, "a")], "across": [(9, "a"), (10, "a"), (11, "b")], "at": [(10, "a"), (11, "b")]}
+    rows = [
+        {SESSION: session, "collector_timestamp": str(second * 1000), LISTING: listing}
+        for session, seen in views.items()
+        for second, listing in seen
+    ]
+    steps = sessions.split_steps(standardize_events(raw_events(spark, rows)), datetime.fromtimestamp(10, UTC))
+    expected = [("across", "train", 2), ("at", "test", 2), ("before", "train", 1)]
+    assert tuples_of(steps.groupBy(SESSION, "split_name").count()) == expected
+
+
 @pytest.mark.parametrize("long_session", [1, 10])
 def test_long_sessions_count_exactly_like_short_ones(spark, tmp_path, long_session):
     rng = random.Random(4)
