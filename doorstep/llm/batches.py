@@ -36,6 +36,12 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of ``wanted``."""
+    table = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def running_total(values: np.ndarray) -> np.ndarray:
     """The sum of the values before each place, and the whole sum at the end."""
     totals = np.zeros(len(values) + 1, np.int64)

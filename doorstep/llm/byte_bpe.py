@@ -1,8 +1,10 @@
 """Byte-level BPE encoding and decoding with the tokenizers library, over Arrow batches. Nothing is shuffled."""
 
 import base64
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,24 +19,16 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from doorstep.frames import ColumnOrName, as_column
 from doorstep.llm.batches import chunks, cut_bytes, flat_bytes, running_total, text_chunks
 from doorstep.llm.documents import text_or_empty
-from doorstep.llm.segments import per_segment, read_vocabulary, split_segments
+from doorstep.llm.segments import SegmentMemo, read_vocabulary, spelled, split_segments, unspelled
 
-# The bytes that stand for themselves in a byte-level vocabulary: the visible characters of Latin-1.
-_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def byte_table() -> dict[int, int]:
-    """The code point that spells each byte. Those that are not visible take the code points from 256 on, in order."""
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    return {byte: byte for byte in _VISIBLE_BYTES} | {byte: 256 + place for place, byte in enumerate(hidden)}
-
-
 @dataclass(frozen=True)
 class ByteBpe:
-    """A byte-level tokenizer, broadcast as the library's ``definition`` and as the ``spellings`` of its ids."""
+    """A byte-level tokenizer, broadcast as an ``encoder`` of segments and as the ``spellings`` of its ids."""
 
-    definition: Broadcast
+    encoder: Broadcast
     spellings: Broadcast
 
     @classmethod
@@ -44,17 +38,17 @@ class ByteBpe:
         Such a file has no list of merges: any two neighbors merge if together they are a token, lowest rank first.
         Listing every way to cut each token into two others, by rank, says the same in the library's terms.
         """
-        table = byte_table()
         lines = (line.split() for line in read_vocabulary(path).splitlines() if line.strip())
-        ranks = {base64.b64decode(token).decode("latin-1").translate(table): int(rank) for token, rank in lines}
+        ranks = {spelled(base64.b64decode(token)): int(rank) for token, rank in lines}
         halves = ((token[:at], token[at:]) for token in sorted(ranks, key=ranks.get) for at in range(1, len(token)))
         merges = [(left, right) for left, right in halves if left in ranks and right in ranks]
-        if not all(chr(letter) in ranks for letter in table.values()):
+        if not ranks.keys() >= set(spelled(bytes(range(256)))):
             raise ValueError(f"{path} lacks a token for some byte.")
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         spellings = [tokenizer.id_to_token(rank) for rank in range(max(ranks.values()) + 1)]
-        return cls(spark.sparkContext.broadcast(tokenizer.to_str()), spark.sparkContext.broadcast(spellings))
+        encoder = SegmentMemo(partial(_packed_ids, tokenizer), pa.large_binary())
+        return cls(spark.sparkContext.broadcast(encoder), spark.sparkContext.broadcast(spellings))
 
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its token ``ids``, and the ``starts`` and exclusive ``ends`` of them in code points.
@@ -63,17 +57,16 @@ class ByteBpe:
         recognized. A null or empty text has no tokens, texts of any length are encoded whole, and repeated rows and
         null ids are encoded like any others.
         """
-        definition, spellings = self.definition, self.spellings
+        encoder, spellings = self.encoder, self.spellings
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
         lists = [StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")]
         schema = StructType([StructField(id_col, texts.schema["id"].dataType), *lists])
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packed_ids = _segment_encoder(definition.value)
             token_sizes = np.array([len(spelling or "") for spelling in spellings.value])
             for batch in batches:
                 for rows in text_chunks(batch["text"]):
-                    columns = _encoded(batch["text"][rows], packed_ids, token_sizes)
+                    columns = _encoded(batch["text"][rows], encoder.value, token_sizes)
                     yield pa.record_batch([batch["id"][rows], *columns], schema.names)
 
         return texts.mapInArrow(encode_batches, schema)
@@ -98,20 +91,14 @@ class ByteBpe:
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
 
-def _segment_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """A function from segments to their ids, packed as 32-bit integers."""
-    tokenizer = Tokenizer.from_str(definition)
-
-    def pack(segments: list[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(segment, add_special_tokens=False) for segment in segments)
-        return [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
-
-    return per_segment(pack, pa.large_binary())
+def _packed_ids(tokenizer: Tokenizer, segment: str) -> bytes:
+    """A segment's ids as 32-bit integers. Arrow joins such values into one buffer, which is then the ids of a text."""
+    return array("i", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
 
 
-def _encoded(texts: pa.Array, packed_ids: Callable[[pa.Array], pa.Array], token_sizes: np.ndarray) -> list[pa.Array]:
+def _encoded(texts: pa.Array, encoder: SegmentMemo, token_sizes: np.ndarray) -> list[pa.Array]:
     segments, text_bounds = split_segments(texts)
-    packed, segment_bounds = flat_bytes(packed_ids(segments))
+    packed, segment_bounds = flat_bytes(encoder.answers(segments))
     ids = packed.view(np.int32)
     id_bounds = segment_bounds[text_bounds] // ids.itemsize
 
@@ -127,8 +114,7 @@ def _encoded(texts: pa.Array, packed_ids: Callable[[pa.Array], pa.Array], token_
 
 def _token_bytes(spellings: list[str | None]) -> pa.Array:
     """The bytes of each id, by the reverse of the byte table, followed by those for unknown ids."""
-    reverse = {letter: byte for byte, letter in byte_table().items()}
-    tokens = [spelling.translate(reverse).encode("latin-1") if spelling else _REPLACEMENT for spelling in spellings]
+    tokens = [unspelled(spelling) if spelling else _REPLACEMENT for spelling in spellings]
     return pa.array([*tokens, _REPLACEMENT], pa.large_binary())
 
 

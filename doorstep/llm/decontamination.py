@@ -106,7 +106,7 @@ def _overlaps(
 
     # Bit i of `equal` says that both sides have the same word at the i-th place around the seed.
     places = range(len(seeds.surroundings))
-    equal = " + ".join(f"if(around[{at}] = item_around[{at}], {1 << at}L, 0L)" for at in places)
+    equal = "aggregate(reverse(zip_with(around, item_around, (a, b) -> if(a = b, 1, 0))), 0L, (n, bit) -> 2 * n + bit)"
     windows = ", ".join(f"{((1 << seeds.window) - 1) << at}L" for at in places[: len(places) - seeds.window + 1])
     compared = hits.selectExpr("key", "place", "needed", f"{equal} AS equal")
     verified = compared.selectExpr("*", f"explode(array({windows})) AS span").where("bit_count(equal & span) >= needed")
@@ -128,8 +128,9 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     for number, mask in enumerate(seeds.masks):
         selected = ", ".join(f"hashes[place + {at}]" for at in _selected(mask))
         hashes.append(f"if(place + {len(mask)} <= size(hashes), xxhash64({number}, {selected}), NULL)")
+    padded = F.concat(F.array_repeat(F.lit(None).cast("string"), -seeds.surroundings.start), "words")
+    hashed = texts.withColumns({"hashes": F.transform("words", lambda word: F.xxhash64(word)), "padded": padded})
     # From a plain posexplode the optimizer would infer a filter that splits each text again.
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     placed = hashed.select("*", F.posexplode_outer("hashes").alias("place", "first"))
     return placed.selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed").where("seed IS NOT NULL")
 
@@ -142,4 +143,4 @@ def _passing_filter(corpus_seeds: DataFrame, index: DataFrame, slots: int) -> Da
 
 
 def _words_around(seeds: SpacedSeeds) -> Column:
-    return F.array(*(F.get("words", F.col("place") + at) for at in seeds.surroundings))
+    return F.slice("padded", F.col("place") + 1, len(seeds.surroundings))

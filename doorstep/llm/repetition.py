@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.batches import flat_bytes, text_chunks
+from doorstep.llm.batches import flat_bytes, is_among, text_chunks
 from doorstep.llm.documents import text_or_empty
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,8 +35,8 @@ class RepetitionRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_ngram_share: Mapping[int, float] = field(default_factory=lambda: {2: 0.8, 3: 0.5, 5: 0.2, 10: 0.18})
-    max_line_share: float = 0.2
+    max_ngram_share: Mapping[int, float] = field(default_factory=lambda: {2: 0.8, 3: 0.6, 5: 0.3, 10: 0.25})
+    max_line_share: float = 0.3
 
     def __post_init__(self) -> None:
         if min(self.max_ngram_share, default=2) < 2:
@@ -103,11 +103,10 @@ def _measure(text_col: str, rules: RepetitionRules) -> Column:
 def _word_counts(texts: pa.Array, lengths: set[int]) -> dict[str, np.ndarray]:
     text, word, chars = _numbered(pc.ascii_split_whitespace(texts))
     data, bounds = flat_bytes(texts)
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     counts = {
         "n_words": np.bincount(text, minlength=len(texts)),
         "word_chars": np.bincount(text, chars, len(texts)),
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(is_symbol[data]), bounds)),
+        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(is_among(data, SYMBOLS)), bounds)),
     }
     for n, covered in _words_in_repeats(text, word, lengths):
         counts[f"dup_{n}gram_chars"] = np.bincount(text[covered], chars[covered], len(texts))

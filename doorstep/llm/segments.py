@@ -1,4 +1,4 @@
-"""What the byte-level tokenizers share: their files, and cutting texts into segments that encode independently.
+"""What the byte-level tokenizers share: their files, the byte table, and segments of text that encode independently.
 
 Most segments are a word with the space before it, and most words recur. Each distinct segment is therefore worked out
 once, and Arrow copies the answer to wherever it stands.
@@ -7,18 +7,26 @@ once, and Arrow copies the answer to wherever it stands.
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters, punctuation
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
-from doorstep.llm.batches import cut_bytes, flat_bytes
+from doorstep.llm.batches import cut_bytes, flat_bytes, is_among
 
 MAX_FILE_BYTES = 64 << 20
 
+# A byte-level vocabulary spells each byte as one character. The visible characters of Latin-1 stand for themselves, and
+# the other bytes take the code points from 256 on, in order.
+_HIDDEN_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_HIDDEN_BYTES)}
+_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_REMEMBERED_SEGMENTS = 250_000
+_REMEMBERED_SEGMENTS = 500_000
 _REMEMBERED_LENGTH = 32
 
 
@@ -34,35 +42,49 @@ def read_vocabulary(path: str | Path) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def spelled(data: bytes) -> str:
+    """Bytes as a byte-level vocabulary writes them."""
+    return data.decode("latin-1").translate(_BYTE_TO_CHARACTER)
+
+
+def unspelled(spelling: str) -> bytes:
+    """The inverse of :func:`spelled`."""
+    return spelling.translate(_CHARACTER_TO_BYTE).encode("latin-1")
+
+
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts in a row, and the ``len(texts) + 1`` places at which texts begin and end among them.
 
-    The byte-level split pattern always starts a new match at the last white space before something else, and treats
-    what lies before it like the end of a text. Cutting there changes no match.
+    The byte-level split pattern always starts a new match at the last white space before something else, and at
+    punctuation that follows a letter. It treats what lies before like the end of a text, so these cuts change no match.
     """
     data, bounds = flat_bytes(texts)
-    is_space = np.isin(np.arange(256), list(_ASCII_SPACES))
-    is_solid = ~np.isin(np.arange(256), list(_ASCII_SPACES + _WIDE_SPACE_LEADS))
-    begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = is_space[data[:-1]] & is_solid[data[1:]]
-    begins[bounds] = True
-    cuts = np.flatnonzero(begins)
+    cuts_before = np.zeros(len(data) + 1, bool)
+    cuts_before[:-2] = is_among(data[:-1], _ASCII_SPACES) & ~is_among(data[1:], _ASCII_SPACES + _WIDE_SPACE_LEADS)
+    cuts_before[1:-1] |= is_among(data[:-1], ascii_letters.encode()) & is_among(data[1:], punctuation.encode())
+    cuts_before[bounds] = True
+    cuts = np.flatnonzero(cuts_before)
     return cut_bytes(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
 
 
-def per_segment(compute: Callable[[list[str]], list], kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:
-    """Apply ``compute`` to arrays of segments, once per distinct one, remembering a bounded number of short ones."""
-    remembered = {}
+class SegmentMemo(dict):
+    """The answers of ``compute`` for a bounded number of short segments.
+
+    Broadcast it while it is empty: each Python worker then fills a copy of its own, and keeps it from task to task.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], kind: pa.DataType) -> None:
+        super().__init__()
+        self._compute, self._kind = compute, kind
+
+    def __missing__(self, segment: str) -> Any:
+        answer = self._compute(segment)
+        if len(self) < _REMEMBERED_SEGMENTS and len(segment) <= _REMEMBERED_LENGTH:
+            self[segment] = answer
+        return answer
 
-    def answers(segments: pa.Array) -> pa.Array:
+    def answers(self, segments: pa.Array) -> pa.Array:
+        """The answer for each segment, looked up once per distinct one."""
         coded = segments.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(remembered.get, distinct))
-        unknown = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(unknown, compute([distinct[place] for place in unknown])):
-            values[place] = value
-            if len(remembered) < _REMEMBERED_SEGMENTS and len(distinct[place]) <= _REMEMBERED_LENGTH:
-                remembered[distinct[place]] = value
-        return pa.array(values, kind).take(coded.indices)
-
-    return answers
+        return pa.array(list(map(self.__getitem__, distinct)), self._kind).take(coded.indices)

@@ -6,7 +6,8 @@ for that, not the vocabulary. Nothing is shuffled.
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +21,7 @@ from tokenizers import pre_tokenizers
 
 from doorstep.llm.batches import running_total, text_chunks
 from doorstep.llm.documents import text_or_empty
-from doorstep.llm.segments import per_segment, read_vocabulary, split_segments
+from doorstep.llm.segments import SegmentMemo, read_vocabulary, spelled, split_segments
 
 Ranks = Mapping[tuple[str, str], int]
 
@@ -34,14 +35,14 @@ def count_tokens(
     cut off, and a special token that is spelled out in a text counts as one. A null or empty text has no bytes and no
     tokens, texts of any length are counted whole, and repeated rows and null ids are counted like any others.
     """
-    merges, specials = _read_merges(path)
-    shared_merges = docs.sparkSession.sparkContext.broadcast(merges)
+    ranks, specials = _read_merges(path)
+    splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+    counter = docs.sparkSession.sparkContext.broadcast(SegmentMemo(partial(_count_segment, splitter, ranks), pa.int64()))
 
     @F.arrow_udf("long")
-    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(shared_merges.value, specials)
-        for texts in batches:
-            yield pa.array(np.concatenate([counter.of_texts(texts[rows]) for rows in text_chunks(texts)]))
+    def token_count(texts: pa.Array) -> pa.Array:
+        counts = [_count_texts(texts[rows], counter.value, specials) for rows in text_chunks(texts)]
+        return pa.array(np.concatenate(counts))
 
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
@@ -78,29 +79,21 @@ def count_merges(piece: str, ranks: Ranks) -> int:
     return merges
 
 
-class _Counter:
-    """The state of one task: the ranks, and the counts of the segments that it has met."""
-
-    def __init__(self, ranks: Ranks, specials: list[str]) -> None:
-        self._ranks = ranks
-        self._specials = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-        self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self._of_segments = per_segment(lambda segments: list(map(self._of_segment, segments)), pa.int64())
-
-    def of_texts(self, texts: pa.Array) -> np.ndarray:
-        if not self._specials:
-            return self._of_plain_texts(texts)
-        stretches = pc.split_pattern_regex(texts, self._specials)
-        with_next_special = self._of_plain_texts(stretches.flatten()) + 1
+def _count_texts(texts: pa.Array, counter: SegmentMemo, specials: list[str]) -> np.ndarray:
+    if specials:
+        stretches = pc.split_pattern_regex(texts, "|".join(map(re.escape, sorted(specials, key=len, reverse=True))))
+        with_next_special = _count_texts(stretches.flatten(), counter, []) + 1
         return np.diff(running_total(with_next_special)[stretches.offsets.to_numpy()]) - 1
+    segments, bounds = split_segments(texts)
+    return np.diff(running_total(counter.answers(segments).to_numpy())[bounds])
 
-    def _of_plain_texts(self, texts: pa.Array) -> np.ndarray:
-        segments, bounds = split_segments(texts)
-        return np.diff(running_total(self._of_segments(segments).to_numpy())[bounds])
 
-    def _of_segment(self, segment: str) -> int:
-        pieces = self._splitter.pre_tokenize_str(segment)
-        return sum(len(piece) - count_merges(piece, self._ranks) for piece, _ in pieces)
+def _count_segment(splitter: pre_tokenizers.PreTokenizer, ranks: Ranks, segment: str) -> int:
+    if segment.removeprefix(" ").isalpha():
+        pieces = [spelled(segment.encode())]
+    else:
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(segment)]
+    return sum([len(piece) - count_merges(piece, ranks) for piece in pieces])
 
 
 def _read_merges(path: str | Path) -> tuple[Ranks, list[str]]:
