@@ -24,7 +24,7 @@ LIVE = "live"
 
 # The shapes of credentials: generic ones, and the token formats that common services publish. Group 1 is the value.
 _PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]{12,})""",
+    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"(AKIA[A-Z0-9]{14,})",
     "hex": r"([0-9a-f]{16,})",
     "service": r"\b((?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,})",
@@ -32,6 +32,8 @@ _PATTERNS = {
     "url": r"://[^\s:/@]*:([^\s/@]{8,})@",
     "private_key": r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{38,}[A-Za-z0-9+/=])",
 }
+# Checked after the match and not by the pattern, so that no second assignment is sought inside a short value.
+_LEAST_ASSIGNED_CHARS = 12
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|\$\{|\{\{", re.IGNORECASE)
 _CANDIDATE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_hash": pa.binary(), "random": pa.bool_()}
@@ -147,6 +149,8 @@ def _candidates(text: str, min_entropy: float) -> list[tuple]:
     found, values = [], {}
     for kind, pattern in _PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
+            if kind == "assign" and len(match[1]) < _LEAST_ASSIGNED_CHARS:
+                continue
             values[match.span(1)] = match[1]
             if kind in BASE_KINDS:
                 found.append((kind, *match.span(), None, None))

@@ -157,15 +157,18 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _prior_strength(children: DataFrame, parent: Sequence[str], settings: Reputation) -> float:
-    """The method-of-moments estimate, from how much more siblings differ than chance alone would make them."""
-    families = children.where("pages > 0").groupBy(*parent).agg(
-        F.expr("count(*) - 1 AS freedom"),
-        F.expr("sum(bad) / sum(pages) * (1 - sum(bad) / sum(pages)) AS variance"),
-        F.expr("sum(bad * bad / pages) - pow(sum(bad), 2) / sum(pages) AS scatter"),
-        F.expr("sum(pages) - sum(pages * pages) / sum(pages) AS reach"),
+    """The method-of-moments estimate (Kleinman, 1973), from how much more siblings differ than chance would make them.
+
+    A child's say levels off at the default strength, so that a huge host does not set the estimate alone.
+    """
+    say = f"pages / (pages + {settings.default_strength!r}D) AS say"
+    families = children.where("pages > 0").selectExpr("*", "bad / pages AS rate", say).groupBy(*parent).agg(
+        F.expr("sum(say * rate) / sum(say) * (1 - sum(say * rate) / sum(say)) AS variance"),
+        F.expr("sum(say * rate * rate) - pow(sum(say * rate), 2) / sum(say) AS scatter"),
+        F.expr("sum(say / pages) - sum(say * say / pages) / sum(say) AS chance"),
+        F.expr("sum(say) - sum(say * say) / sum(say) AS reach"),
     )
-    totals = "sum(scatter - variance * freedom)", "sum(variance * (reach - freedom))"
-    excess, room = families.where("freedom > 0").selectExpr(*totals).first()
+    excess, room = families.selectExpr("sum(scatter - variance * chance)", "sum(variance * (reach - chance))").first()
     if room is None or room < 1e-9:
         return settings.default_strength
     weakest, strongest = settings.strength_range
