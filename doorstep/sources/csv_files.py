@@ -1,15 +1,20 @@
-"""Feeds of gzip CSV files, and CSV exports."""
+"""Feeds of gzip CSV files, and CSV exports.
 
-from collections.abc import Iterator, Sequence
+Spark's CSV parser matches fields by position, guesses each file's line ending from its first line, and ends a record at
+a lone carriage return. Feeds break all three assumptions, so Spark only reads their lines, and column expressions make
+records and fields of them.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doorstep.columns import quoted, text_schema
-from doorstep.frames import empty_frame, file_count, spread_few_files
+from doorstep.frames import empty_frame, spread_few_files
 from doorstep.sources import files
-from doorstep.sources.task_files import open_records
+from doorstep.sources.tables import require_replaceable
 from doorstep.sources.workspace import materialize
 
 FEED_SUFFIX = ".csv.gz"
@@ -25,49 +30,72 @@ DIALECT = {
 
 # A gzip file can only be read by one task, so exported files are kept small.
 _RECORDS_PER_FILE = 1_000_000
-_HEADERS_PER_TASK = 500
-
 
-def list_feed(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The feed files of a folder, as ``path`` and as the ``_source_file`` that a scan reports. None is opened."""
-    if not files.exists(spark, folder):
-        return empty_frame(spark, text_schema(["path", SOURCE_FILE]))
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{FEED_SUFFIX}", recursiveFileLookup=recursive)
-    return found.selectExpr("path", f"_metadata.file_path AS {SOURCE_FILE}")
+_OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'{_OPEN_QUOTE}"[^,]*+|[^,]*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
-def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, expected: Sequence[str] = ()) -> DataFrame:
-    """All ``*.csv.gz`` files of a folder as one all-text table, with each row's ``_source_file``.
+class Feed(NamedTuple):
+    """The files of a folder, split into fields that still have their quotes.
 
-    Spark matches CSV fields by position, which silently mixes up files whose headers differ. So every file's
-    header is read first and fields are matched by name. The result has the ``expected`` columns and any others
-    that a header names. Missing and empty fields are null, and surplus fields are dropped.
+    ``headers`` has the ``_source_file`` and ``header`` names of each file that is not empty, and ``records`` the
+    ``_source_file`` and ``fields`` of each record after a header.
+    """
 
-    With ``multi_line`` a quoted field may span lines. Without it each line is a record, so a broken quote spoils
-    only its own line; lines of nothing but white space are skipped.
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def scan(cls, spark: SparkSession, folder: str, multi_line: bool) -> "Feed":
+        """Find the headers of a folder's ``*.csv.gz`` files, which takes one pass over them.
+
+        A line ends in LF or CR LF, and any other CR is text. With ``multi_line`` a quoted field may span lines, and
+        empty lines between records are skipped. Without it each line is a record, so a broken quote spoils only its
+        own line, and lines without any character above the space are skipped.
+        """
+        if files.exists(spark, folder):
+            headers, records = (_multi_line_texts if multi_line else _single_line_texts)(spark, folder)
+        else:
+            headers = records = empty_frame(spark, StructType.fromDDL(f"{SOURCE_FILE} string, text string"))
+        names = F.transform(_fields(F.col("text")), lambda field: F.coalesce(field_value(field), F.lit("")))
+        return cls(
+            headers.select(SOURCE_FILE, names.alias("header")).withColumn("header", _usable_names(F.col("header"))),
+            records.select(SOURCE_FILE, _fields(F.col("text")).alias("fields")),
+        )
+
+    def select(self, names: Sequence[str]) -> DataFrame:
+        """The named columns and the ``_source_file``. Missing and empty fields are null, and surplus ones dropped."""
+        positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
+        located = self.records.join(self.headers.select(SOURCE_FILE, positions.alias("positions")), SOURCE_FILE)
+        fields = [f"field_{index}" for index in range(len(names))]
+        found = (f"get(fields, positions[{index}]) AS {field}" for index, field in enumerate(fields))
+        picked = located.selectExpr(*found, SOURCE_FILE)
+        return picked.select(*(field_value(F.col(field)) for field in fields), SOURCE_FILE).toDF(*names, SOURCE_FILE)
+
+
+def list_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``_source_file`` of every feed file in a folder, as a scan reports it. None is opened."""
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{FEED_SUFFIX}")
+    return found.selectExpr(f"_metadata.file_path AS {SOURCE_FILE}")
+
+
+def read_feed(spark: SparkSession, folder: str, *, multi_line: bool, known: Sequence[str] = ()) -> DataFrame:
+    """All ``*.csv.gz`` files of a folder as one all-text table with every column that a header names.
+
+    Each row also has its ``_source_file``. If ``known`` names are given, a first line with none of them adds no
+    columns, so that files which lack a header cannot widen the table without end.
     """
-    headers = materialize(_read_headers(list_feed(spark, folder), multi_line), "headers")
-    slots = headers.selectExpr("posexplode(header) AS (position, name)", "size(header) AS width").distinct().collect()
-    found = list(dict.fromkeys(slot.name for slot in sorted(slots)))
-    names = _without_case_twins([*expected, *found])
-    if not slots:
-        return empty_frame(spark, text_schema([*names, SOURCE_FILE]))
-
-    def scan(fields: Sequence[str]) -> DataFrame:
-        reader = spark.read.options(**DIALECT, multiLine=multi_line, pathGlobFilter=f"*{FEED_SUFFIX}")
-        return reader.csv(folder, text_schema(fields)).selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
-
-    width = max(slot.width for slot in slots)
-    if len(slots) == width:
-        values = [quoted(name) if name in found else "CAST(NULL AS STRING)" for name in names]
-        return scan(found).selectExpr(*values, SOURCE_FILE).toDF(*names, SOURCE_FILE)
-
-    fields = [f"field_{position}" for position in range(width)]
-    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = scan(fields).select(F.array(*fields).alias("fields"), SOURCE_FILE)
-    located = records.join(headers.select(SOURCE_FILE, positions.alias("positions")), SOURCE_FILE)
-    values = [f"get(fields, positions[{index}])" for index in range(len(names))]
-    return located.selectExpr(*values, SOURCE_FILE).toDF(*names, SOURCE_FILE)
+    feed = Feed.scan(spark, folder, multi_line)
+    headers = feed.headers.where(F.arrays_overlap("header", F.lit(list(known)))) if known else feed.headers
+    slots = headers.selectExpr("posexplode(header) AS (position, name)").distinct().collect()
+    return feed.select(_without_case_twins([slot.name for slot in sorted(slots)]))
+
+
+def field_value(field: Column) -> Column:
+    """A field without its quotes, or null if it is empty."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
 
 
 def write_feed(rows: DataFrame, folder: str) -> None:
@@ -76,29 +104,74 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 
 def write_sorted_csv(rows: DataFrame, folder: str, *order: str) -> None:
-    """Write a new folder of CSV files that, taken in name order, are sorted by the given columns."""
-    rows.orderBy(*order).write.options(**DIALECT).csv(folder)
+    """Replace an export by CSV files that, taken in name order, are sorted by the given columns, if any."""
+    require_replaceable(rows.sparkSession, folder)
+    (rows.orderBy(*order) if order else rows).write.options(**DIALECT).csv(folder, mode="overwrite")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(lineSep="\n", pathGlobFilter=f"*{FEED_SUFFIX}")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with a ``place`` that rises through its file, since one task reads a gzip file from end to end."""
+    columns = f"_metadata.file_path AS {SOURCE_FILE}", "value AS line", "monotonically_increasing_id() AS place"
+    return _reader(spark).text(folder).selectExpr(*columns)
+
+
+def _single_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``text`` of the headers and of the records. The records are not shuffled."""
+    filled = _lines(spark, folder).where(F.col("line").rlike(r"[^\x00-\x20]"))
+    # The set is there to make Spark aggregate in a hash table. With text alone it would sort all lines first.
+    firsts = filled.groupBy(SOURCE_FILE).agg(F.min_by("line", "place").alias("line"), F.collect_set(F.lit(0)).alias("_"))
+    # Without quotes, and with a separator that no line can hold, the CSV reader only skips headers and blank lines.
+    rest = _reader(spark).csv(folder, "line string", header=True, sep="\0\1\0", quote="")
+    records = rest.selectExpr(f"_metadata.file_path AS {SOURCE_FILE}", "line")
+    text = _without_final_cr(F.col("line")).alias("text")
+    return materialize(firsts, "headers").select(SOURCE_FILE, text), records.select(SOURCE_FILE, text)
+
+
+def _multi_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``text`` of the headers and of the records, whose lines are joined while a quote is open.
+
+    Whether a line ends inside quotes may depend on whether it began inside them. A line for which it does not fixes the
+    state, and any other either keeps or flips it, so running sums give the state after every line.
+    """
+    so_far = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    from_outside, from_inside = (F.concat(F.lit(start), "line").rlike(_ENDS_IN_QUOTES) for start in ("", '"'))
+    lines = _lines(spark, folder).withColumns({"opens": from_outside, "stays_open": from_inside})
+    flips = lines.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
+    fixed = f"ifnull(last(if(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
+    ends = flips.selectExpr(SOURCE_FILE, "place", "line", f"({fixed} + flips) % 2 = 0 AS ends")
+    filled = ends.where(~(F.col("ends") & F.col("line").isin("", "\r")))
+    numbered = filled.selectExpr("*", f"count_if(ends) {so_far} - int(ends) AS record")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    texts = materialize(numbered.groupBy(SOURCE_FILE, "record").agg(_without_final_cr(joined).alias("text")), "records")
+    return texts.where("record = 0"), texts.where("record > 0")
+
+
+def _without_final_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
 
+def _fields(text: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
 
-def _read_headers(feed_files: DataFrame, multi_line: bool) -> DataFrame:
-    """Each file's ``header``. Only the start of a file is unzipped."""
 
-    def header_of(path: str) -> list[str]:
-        with open_records(path, multi_line) as (header, _):
-            return header
+def _usable_names(header: Column) -> Column:
+    """The header with its position added to each empty or repeated name."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            headers = pa.array(map(header_of, batch["path"].to_pylist()), pa.list_(pa.string()))
-            yield pa.record_batch({SOURCE_FILE: batch[SOURCE_FILE], "header": headers})
+    def usable(name: Column, position: Column) -> Column:
+        repeated = F.array_position(F.transform(header, F.lower), F.lower(name)) <= position
+        return F.when(repeated | name.isin("", SOURCE_FILE), F.format_string("%s_c%d", name, position)).otherwise(name)
 
-    tasks = file_count(feed_files) // _HEADERS_PER_TASK + 1
-    return feed_files.coalesce(tasks).mapInArrow(read, f"{SOURCE_FILE} string, header array<string>")
+    return F.transform(header, usable)
 
 
 def _without_case_twins(names: Sequence[str]) -> list[str]:
     """The first of each set of names that Spark would take for the same column."""
-    first = {SOURCE_FILE: None}
+    first = {}
     for name in names:
         first.setdefault(name.lower(), name)
-    return [name for name in first.values() if name]
+    return list(first.values())

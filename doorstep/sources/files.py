@@ -1,13 +1,13 @@
-"""Folder listings and small marker files, on whatever file system the session can reach."""
+"""Folder listings and small files, on whatever file system the session can reach."""
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+import uuid
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme, which means the same on every machine."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
+# The writer option that says whether a finished job leaves a _SUCCESS file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,12 +21,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make :func:`is_finished` true."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
+def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -51,6 +57,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_texts(rows: DataFrame, folder: str, compression: str = "none") -> None:
+    """Store each row's ``text``, and a line feed, as the file ``name`` below ``folder``, replacing an earlier one.
+
+    The tasks write the files. Spark cannot be told their names, so they are renamed once the job has finished.
+    """
+    spark, drafts = rows.sparkSession, f"{folder}/_drafts-{uuid.uuid4().hex}"
+    spread = rows.select("name", "text").repartition(spark.sparkContext.defaultParallelism, "name")
+    spread.write.partitionBy("name").text(drafts, compression=compression)
+
+    file_system, location = locate(spark, drafts)
+    hadoop_path, made = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), set()
+    for written in file_system.globStatus(hadoop_path(location, "name=*/part-*")):
+        draft = written.getPath()
+        name = unquote(draft.toString().rsplit("/", 2)[1].removeprefix("name="))
+        target = hadoop_path(f"{folder}/{name}")
+        if (parent := name.rpartition("/")[0]) not in made:
+            file_system.mkdirs(target.getParent())
+            made.add(parent)
+        if not file_system.rename(draft, target):
+            copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(file_system, draft, file_system, target, False, True, file_system.getConf())
+    file_system.delete(location, True)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

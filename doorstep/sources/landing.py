@@ -1,35 +1,25 @@
 """The landing area: a folder per feed that holds files as they were delivered."""
 
-import gzip
-import posixpath
-from collections.abc import Collection, Iterator
-from itertools import chain, islice
+from collections.abc import Collection, Sequence
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from doorstep.columns import quoted, text_schema
-from doorstep.frames import ColumnOrName, spread_few_files
+from doorstep.frames import ColumnOrName, empty_frame
+from doorstep.session import run_together
 from doorstep.sources import files
-from doorstep.sources.csv_files import FEED_SUFFIX, list_feed
+from doorstep.sources.csv_files import FEED_SUFFIX, SOURCE_FILE, Feed, field_value, list_feed
 from doorstep.sources.tables import store_table
-from doorstep.sources.task_files import create, locate, open_records
+from doorstep.sources.workspace import materialize, scratch_scope
 
 MULTI_LINE_FEEDS = ("listings",)
 
-_RECORDS_PER_ROW_GROUP = 50_000
-_MANIFEST = pa.schema(
-    {
-        "path": pa.string(),
-        "folder": pa.string(),
-        "column_names": pa.list_(pa.string()),
-        "n_records": pa.int64(),
-        "n_null_fields": pa.int64(),
-    }
-)
+_MANIFEST = "path string, folder string, column_names array<string>, n_records bigint, n_null_fields bigint"
+# Spark's writer names each folder after the column that it partitions by.
+_FILE = "converted_file"
 
 
 def unpack_archive(archive: DataFrame, landing_folder: str) -> None:
@@ -38,22 +28,16 @@ def unpack_archive(archive: DataFrame, landing_folder: str) -> None:
     A file is named ``<feed>/<file_id>_<file_name>``, with characters that are unsafe in a path replaced, so
     files cannot collide or leave the folder. Its text is zipped if its name says so.
     """
-    root = files.qualified(archive.sparkSession, landing_folder)
     feed = F.col("feed")
-    folder = F.when(feed.rlike(r"^[a-z0-9][a-z0-9_-]{0,99}\z"), feed).otherwise(F.concat(F.lit("feed."), F.md5(feed)))
-    name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(200))
-    path = F.format_string("%s/%s/%d_%s", F.lit(root), folder, "file_id", name)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for target, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = (content.as_py() or "").encode()
-                with create(target) as stream:
-                    stream.write(gzip.compress(data, compresslevel=1) if ".gz" in posixpath.basename(target) else data)
-            yield batch.select(["path"])
-
-    written = spread_few_files(archive.select(path.alias("path"), "content")).mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    folder = F.when(feed.rlike(r"^[a-z0-9][a-z0-9_-]{0,39}\z"), feed).otherwise(F.concat(F.lit("feed."), F.md5(feed)))
+    name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(150))
+    path = F.format_string("%s/%d_%s", folder, "file_id", name).alias("name")
+    texts, zipped = archive.select(path, F.col("content").alias("text")), F.col("name").contains(".gz")
+    run_together(
+        archive.sparkSession,
+        lambda: files.write_texts(texts.where(zipped), landing_folder, compression="gzip"),
+        lambda: files.write_texts(texts.where(~zipped), landing_folder),
+    )
 
 
 def archived_file_id(path: ColumnOrName) -> Column:
@@ -64,59 +48,77 @@ def archived_file_id(path: ColumnOrName) -> Column:
 def convert_to_parquet(
     spark: SparkSession, landing_folder: str, output_folder: str, multi_line_feeds: Collection[str] = MULTI_LINE_FEEDS
 ) -> DataFrame:
-    """Convert each ``<feed>/<name>.csv.gz`` to a folder ``<feed>/<name>.parquet`` with exactly its own columns.
+    """Convert each ``<feed>/<name>.csv.gz`` to ``<feed>/converted_file=<name>.parquet`` with exactly its own columns.
 
-    The schema is stored beside the folder as ``<name>.ddl`` and ``<name>.json``. Files are spread over tasks and
-    streamed through them, so the number of Spark jobs does not grow with the number of files or layouts. Output
-    names follow from input names, so a second run or a retried task replaces what the first wrote.
+    The schema is stored beside the folder as ``<name>.ddl`` and ``<name>.json``. Files with the same header are written
+    by one Spark job, so the number of jobs follows the layouts and not the files. Output names follow from input
+    names, so a second run replaces what the first wrote.
 
     Returns the stored manifest: per file its ``path``, its feed's output ``folder``, ``column_names``,
     ``n_records`` and ``n_null_fields``.
     """
-    root = files.qualified(spark, output_folder)
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            _, feed, name = path.rsplit("/", 2)
-            folder = f"{root}/{feed}"
-            with open_records(path, feed in multi_line_feeds) as (header, records):
-                counts = _store_records(header, records, f"{folder}/{name.removesuffix(FEED_SUFFIX)}")
-            yield pa.record_batch([[value] for value in (path, folder, header, *counts)], schema=_MANIFEST)
-
-    manifest = list_feed(spark, landing_folder, recursive=True).mapInArrow(convert, from_arrow_schema(_MANIFEST))
-    return store_table(manifest, f"{output_folder}/_manifest")
-
-
-def _store_records(header: list[str], records: Iterator[list[str]], stem: str) -> tuple[int, int]:
-    """Write one file's Parquet folder and schema files, and count its records and null fields."""
-    target = f"{stem}.parquet/part-00000.snappy.parquet"
-    chunk = list(islice(records, _RECORDS_PER_ROW_GROUP))
-    if not chunk:
-        _empty_earlier_output(target)
-        return 0, 0
-
-    schema = pa.schema((name, pa.string()) for name in header)
-    n_records = n_null_fields = 0
-    with create(target) as stream, pq.ParquetWriter(stream, schema, compression="snappy") as writer:
-        while chunk:
-            columns = [[row[i] or None if i < len(row) else None for row in chunk] for i in range(len(header))]
-            table = pa.table(columns, schema=schema)
-            writer.write_table(table)
-            n_records += table.num_rows
-            n_null_fields += sum(column.null_count for column in table.columns)
-            chunk = list(islice(records, _RECORDS_PER_ROW_GROUP))
-
-    ddl = ", ".join(f"{quoted(name)} STRING" for name in header)
-    for suffix, text in (("ddl", ddl), ("json", text_schema(header).json())):
-        with create(f"{stem}.{suffix}") as stream:
-            stream.write(text.encode())
-    return n_records, n_null_fields
-
-
-def _empty_earlier_output(target: str) -> None:
-    """A file that is delivered again without records must not leave its earlier records behind."""
-    file_system, path = locate(target)
-    if file_system.get_file_info(path).is_file:
-        no_rows = pq.read_schema(path, filesystem=file_system).empty_table()
-        with create(target) as stream:
-            pq.write_table(no_rows, stream)
+    feeds = [name for name in files.list_names(spark, landing_folder, folders_only=True) if name[0] not in "._"]
+    conversions = (
+        partial(_convert_feed, spark, f"{landing_folder}/{feed}", f"{output_folder}/{feed}", feed in multi_line_feeds)
+        for feed in feeds
+    )
+    manifest = empty_frame(spark, StructType.fromDDL(_MANIFEST))
+    with scratch_scope(spark):
+        for described in run_together(spark, *conversions):
+            manifest = manifest.unionByName(described)
+        return store_table(manifest, f"{output_folder}/_manifest")
+
+
+def _convert_feed(spark: SparkSession, source: str, target: str, multi_line: bool) -> DataFrame:
+    feed = Feed.scan(spark, source, multi_line)
+    headers = feed.headers.withColumn("layout", F.md5(F.to_json("header")))
+    # Sorted by layout, the stored records let each layout's job skip those of the others.
+    labeled = feed.records.join(headers.drop("header"), SOURCE_FILE).sortWithinPartitions("layout")
+    records, layouts = run_together(
+        spark, lambda: materialize(labeled, "records"), headers.select("layout", "header").distinct().collect
+    )
+    converted_before = set(files.list_names(spark, target))
+    writes = [lambda: _write_schemas(headers.join(records, SOURCE_FILE, "left_semi"), layouts, target)]
+    for layout, names in layouts:
+        writes.append(partial(_write_layout, records.where(F.col("layout") == layout), names, target))
+    run_together(spark, *writes)
+
+    filled = """size(filter(slice(fields, 1, size(header)), field -> field NOT IN ('', '""')))"""
+    counts = records.join(headers, SOURCE_FILE).groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("n_records"), F.expr(f"sum(size(header) - {filled}) AS n_null_fields")
+    )
+    described = list_feed(spark, source).join(headers, SOURCE_FILE, "left").join(counts, SOURCE_FILE, "left").fillna(0)
+    if converted_before:
+        # A file that is delivered again without records must not leave its earlier records behind.
+        for (stem,) in described.where("n_records = 0").select(_stem()).toLocalIterator():
+            if (name := f"{_FILE}={stem}.parquet") in converted_before:
+                schema = spark.read.parquet(f"{target}/{name}").schema
+                empty_frame(spark, schema).write.parquet(f"{target}/{name}", mode="overwrite")
+    return described.select(
+        F.col(SOURCE_FILE).alias("path"),
+        F.lit(target).alias("folder"),
+        F.coalesce("header", F.array()).alias("column_names"),
+        "n_records",
+        "n_null_fields",
+    )
+
+
+def _write_layout(records: DataFrame, names: Sequence[str], target: str) -> None:
+    values = (field_value(F.get("fields", position)).alias(name) for position, name in enumerate(names))
+    rows = records.select(*values, F.concat(_stem(), F.lit(".parquet")).alias(_FILE))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option(files.SUCCESS_MARKER, False).parquet(target, partitionBy=_FILE, compression="snappy")
+
+
+def _write_schemas(headers: DataFrame, layouts: Sequence[tuple[str, list[str]]], target: str) -> None:
+    forms = [(layout, ".ddl", ", ".join(f"{quoted(name)} STRING" for name in names)) for layout, names in layouts]
+    forms += [(layout, ".json", text_schema(names).json()) for layout, names in layouts]
+    schemas = headers.sparkSession.createDataFrame(forms, "layout string, suffix string, text string")
+    files.write_texts(headers.join(schemas, "layout").select(F.concat(_stem(), "suffix").alias("name"), "text"), target)
+
+
+def _stem() -> Column:
+    """A source file's name without its suffix. What a path would have to escape is written as ``~`` and hex digits."""
+    name = F.substring_index(SOURCE_FILE, "/", -1)
+    escaped = F.replace(F.url_encode(F.left(name, F.length(name) - len(FEED_SUFFIX))), F.lit("*"), F.lit("%2A"))
+    return F.translate(escaped, "%", "~")

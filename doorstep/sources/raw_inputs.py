@@ -1,9 +1,10 @@
-"""The two forms in which the preparation job can receive its raw data."""
+"""The forms in which the preparation job can receive its raw data."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from doorstep.columns import ADDRESS, EVENT_COLUMNS, GEO_COLUMNS, ID_KINDS, LISTING, LISTING_COLUMNS, text_schema
 from doorstep.frames import empty_frame
@@ -14,6 +15,24 @@ from doorstep.sources.geo_cache import as_cache, read_cache_csv
 from doorstep.sources.tables import read_input
 
 
+class RawInputs(Protocol):
+    """What the preparation job reads."""
+
+    spark: SparkSession
+
+    def listings(self) -> DataFrame:
+        """All listing versions, as text."""
+
+    def events(self) -> DataFrame:
+        """All events, as text."""
+
+    def geo_cache(self) -> DataFrame:
+        """The postal-code cache to start from, empty if there is none."""
+
+    def geo_responses(self) -> DataFrame | None:
+        """The geocoder's answers, if there are any."""
+
+
 @dataclass(frozen=True)
 class DeliveredFiles:
     """A folder with ``*.csv.gz`` files under ``listings/`` and ``events/``.
@@ -25,8 +44,6 @@ class DeliveredFiles:
     spark: SparkSession
     folder: str
 
-    cheap_to_read_again = False
-
     def listings(self) -> DataFrame:
         """All listing versions, as text."""
         return self._feed("listings", LISTING_COLUMNS, [LISTING, "status", "updated_at", *ADDRESS], multi_line=True)
@@ -47,8 +64,8 @@ class DeliveredFiles:
         folder = f"{self.folder}/{name}"
         if not files.exists(self.spark, folder):
             raise FileNotFoundError(f"{folder} does not exist.")
-        rows = read_feed(self.spark, folder, multi_line=multi_line).drop(SOURCE_FILE)
-        if not rows.columns:
+        rows = read_feed(self.spark, folder, multi_line=multi_line, known=layout).drop(SOURCE_FILE)
+        if not rows.columns and rows.isEmpty():
             return empty_frame(self.spark, text_schema(layout))
         if missing := [column for column in required if column not in rows.columns]:
             raise ValueError(f"No file in {folder} has the columns {missing}.")
@@ -59,21 +76,21 @@ class DeliveredFiles:
 class RawTables:
     """A folder with the all-text tables ``raw_listings.parquet`` and ``raw_events.parquet``.
 
-    It may also hold ``cep_cache.parquet`` and ``cep_responses.parquet``.
+    It may also hold ``cep_cache.parquet`` and ``cep_responses.parquet``. ``only`` is a condition on the rows of both
+    raw tables, for when they hold more than one delivery.
     """
 
     spark: SparkSession
     folder: str
-
-    cheap_to_read_again = True
+    only: Column | str = "true"
 
     def listings(self) -> DataFrame:
         """All listing versions, as text."""
-        return read_input(self.spark, self.folder, "raw_listings")
+        return read_input(self.spark, self.folder, "raw_listings").where(self.only)
 
     def events(self) -> DataFrame:
         """All events, as text."""
-        return read_input(self.spark, self.folder, "raw_events")
+        return read_input(self.spark, self.folder, "raw_events").where(self.only)
 
     def geo_cache(self) -> DataFrame:
         """The postal-code cache to start from, empty if there is none."""

@@ -103,7 +103,7 @@ def test_a_second_conversion_replaces_the_first(spark, tmp_path):
         convert_to_parquet(spark, landing, str(output))
 
     assert rows_of(read_parquet_folders(spark, str(output / "events"))) == [{"a": "4", "b": None}]
-    stored = spark.read.parquet(str(output / "events/1_x.parquet")).schema
+    stored = spark.read.parquet(str(output / "events/converted_file=1_x.parquet")).schema
     assert StructType.fromDDL((output / "events/1_x.ddl").read_text()) == stored
     assert StructType.fromJson(json.loads((output / "events/1_x.json").read_text())) == stored
 
@@ -119,6 +119,38 @@ def test_a_broken_file_does_not_harm_the_others(spark, tmp_path, feed):
     assert convert_to_parquet(spark, str(tmp_path / "landing"), str(tmp_path / "parquet")).count() == 3
 
 
+# Each text with the records that it holds, under the header a,b.
+LINE_ENDINGS = {
+    "events": {
+        " \t\n\x01\r\na,b\n \nA,1\n\r\n , \n": [("A", "1"), (" ", " ")],
+        'a,b\n"A\rX",1\nB\rY,"2\r"\r\nC\r,\r\n': [("A\rX", "1"), ("B\rY", "2\r"), ("C\r", None)],
+        '\ufeff"a",b\r\n"open,1\nB,2': [('"open', "1"), ("B", "2")],
+    },
+    "listings": {
+        "a,b\r\nA,x\nB,z\n": [("A", "x"), ("B", "z")],
+        '\r\na,b\r\nA,"x\r\n\r\ny"\r\n\r\nB,"z\r"\r\n  \r\n': [("A", "x\r\n\r\ny"), ("B", "z\r"), ("  ", None)],
+        'a,b\n5" pipe,"\n"\n"\n""\n","\n,"\nC,x\ry': [('5" pipe', "\n"), ('\n"\n', "\n,"), ("C", "x\ry")],
+    },
+}
+
+
+@pytest.mark.parametrize("feed", LINE_ENDINGS)
+def test_reader_and_converter_agree_on_mixed_line_endings_and_blank_lines(spark, tmp_path, feed):
+    delivered = [(number, feed, "x.csv.gz", text) for number, text in enumerate(LINE_ENDINGS[feed])]
+    unpack_archive(frame(spark, delivered, ARCHIVE), f"{tmp_path}/landing")
+    convert_to_parquet(spark, f"{tmp_path}/landing", f"{tmp_path}/parquet")
+    expected = sorted(record for records in LINE_ENDINGS[feed].values() for record in records)
+    read = read_feed(spark, f"{tmp_path}/landing/{feed}", multi_line=feed == "listings")
+    assert tuples_of(read.drop(SOURCE_FILE)) == expected
+    assert tuples_of(read_parquet_folders(spark, f"{tmp_path}/parquet/{feed}")) == expected
+
+
+def test_files_without_a_header_add_no_columns(spark, tmp_path):
+    delivered = [(number, "events", "x.csv.gz", text) for number, text in enumerate(["a,b\n1,2", "3,4\n5,6"])]
+    unpack_archive(frame(spark, delivered, ARCHIVE), str(tmp_path))
+    assert read_feed(spark, f"{tmp_path}/events", multi_line=False, known=["a"]).columns == ["a", "b", SOURCE_FILE]
+
+
 def test_text_survives_being_written_and_read(spark, tmp_path):
     values = ['"', '""', "\\", '\\"', " padded ", "a\r\nb", "a\rb", "\n", "#", "\t", "é,\U0001f3e0", None]
     rows = frame(spark, [(value, value) for value in values], "first string, `last.one` string")
