@@ -20,6 +20,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def united_schema(first: StructType, second: StructType) -> StructType:
+    """The fields of ``first``, followed by those that only ``second`` has."""
+    taken = {name.lower() for name in first.names}
+    return StructType([*first, *(field for field in second if field.name.lower() not in taken)])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block. A lost part is simply computed again."""
@@ -37,6 +43,12 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def file_paths(rows: DataFrame) -> list[str]:
+    """The URIs of the files that a plan reads, fetched in one call."""
+    join = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join
+    return join("\r\n", rows._jdf.inputFiles()).splitlines()
+
+
 def spread_few_files(rows: DataFrame) -> DataFrame:
     """Rebalance rows that come from fewer files than there are cores. A large table is left as it is."""
     too_few = file_count(rows) < rows.sparkSession.sparkContext.defaultParallelism

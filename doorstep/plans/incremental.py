@@ -2,19 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doorstep.columns import DEVICE, LISTING, LISTING_COLUMNS, USER
-from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners, login_evidence
+from doorstep.frames import cached, empty_frame
+from doorstep.operators.identity import (
+    DEFAULT_RULE,
+    IdentityRule,
+    attribute,
+    device_owners,
+    login_evidence,
+    unify_users,
+)
 from doorstep.operators.joins import join_lookup
 from doorstep.operators.listings import VERSION, newer_than, versioned_catalog
 from doorstep.sources.tables import DELIVERY
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.versioned import BUCKETS, VersionedTable, key_buckets
 from doorstep.sources.workspace import materialize
 
+_HANDOVERS = "anonymous_id string, old_user_id string, new_user_id string, n_events bigint"
 
-def catalog_table(spark: SparkSession, folder: str) -> VersionedTable:
+
+def catalog_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> VersionedTable:
     """The stored catalog: each listing's latest active version, and the ``_version`` that a newer one has to beat."""
-    return VersionedTable(spark, folder, [LISTING])
+    return VersionedTable(spark, folder, [LISTING], key_buckets([LISTING], buckets))
 
 
 def merge_listings(raw: DataFrame, catalog: VersionedTable, number: int | None = None) -> None:
@@ -22,7 +33,12 @@ def merge_listings(raw: DataFrame, catalog: VersionedTable, number: int | None =
     # Versions can only be compared in one layout, whichever columns a delivery has.
     absent = {name: F.lit(None).cast("string") for name in LISTING_COLUMNS if name not in raw.columns}
     offered = versioned_catalog(raw.withColumns(absent))
-    catalog.put(newer_than(offered, catalog.read()) if catalog.has() else offered, number)
+    if not catalog.has():
+        catalog.put(offered, number)
+        return
+    with cached(offered):
+        stored = catalog.read(catalog.parts_of(offered)).join(offered, LISTING, "left_semi")
+        catalog.put(newer_than(offered, stored), number)
 
 
 def catalog_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -33,42 +49,43 @@ def catalog_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def attributed_event_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored events with their unified users. An event is known by its delivery and its row in it."""
-    return VersionedTable(spark, folder, [DELIVERY, "delivery_row"])
+    """The stored events with their unified users, in one part per day and delivery. Reading it is a plain scan."""
+    return VersionedTable(spark, folder, key=(), part=f"concat_ws('_', dt, {DELIVERY})")
 
 
 def add_attributed_events(
     events: DataFrame, table: VersionedTable, delivery: int, rule: IdentityRule = DEFAULT_RULE
-) -> DataFrame | None:
+) -> DataFrame:
     """Add a delivery of standardized events, and correct the stored events whose device it ties to another user.
 
-    Deliveries are numbered in rising order, and a number that is already stored is skipped. New and corrected rows are
-    stored in one update, so no reader sees the one without the other. Only the delivery's devices are looked at.
+    Deliveries may come in any order, and a number that is already stored is skipped. Only the parts that hold a
+    corrected row are rewritten, in one update with the new rows, so no reader sees the one without the other.
 
-    Returns, per device, the ``old_user_id`` and ``new_user_id`` of the ``n_events`` stored events that changed hands,
-    or ``None`` if there was nothing to correct because the delivery is the first or a repeat.
+    Returns, per device, the ``old_user_id`` and ``new_user_id`` of the ``n_events`` stored events that changed hands.
+    That is none for the first delivery and for a repeated one.
     """
+    nothing_changed = empty_frame(table.spark, StructType.fromDDL(_HANDOVERS))
     if table.has(delivery):
-        return None
-    labels = {DELIVERY: F.lit(delivery).cast("bigint"), "delivery_row": F.monotonically_increasing_id()}
-    logins = _logins(events)
+        return nothing_changed
+    added = events.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
     if not table.has():
-        owners = materialize(device_owners(login_evidence(logins), rule), "owners")
-        table.put(attribute(events, owners).withColumns(labels), delivery)
-        return None
+        table.replace_parts(unify_users(added, rule), delivery)
+        return nothing_changed
 
+    # Only a new login can change a device's owner, but the delivery's anonymous events need their owners too.
     stored = table.read()
     earlier_logins = join_lookup(_logins(stored), events.select(DEVICE).distinct(), DEVICE, "left_semi")
-    owners = materialize(device_owners(login_evidence(logins.unionByName(earlier_logins)), rule), "owners")
-    before = ("unified_user_id AS old_user_id", "user_source AS old_source")
-    anonymous = stored.where(F.isnull(USER)).selectExpr("*", *before)
+    owners = materialize(device_owners(login_evidence(_logins(events).unionByName(earlier_logins)), rule), "owners")
+    before = (F.col("unified_user_id").alias("old_user_id"), F.col("user_source").alias("old_source"))
+    anonymous = stored.where(F.isnull(USER)).groupBy(DEVICE, USER, "dt", DELIVERY, *before).count()
     changed = attribute(anonymous, owners, "inner").where("unified_user_id != old_user_id OR user_source != old_source")
-    corrected = materialize(changed, "corrected")
+    corrections = materialize(changed, "corrections")
 
-    added = attribute(events, owners).withColumns(labels)
-    table.put(added.unionByName(corrected.drop("old_user_id", "old_source"), allowMissingColumns=True), delivery)
-    handed_over = corrected.where("unified_user_id != old_user_id").groupBy(DEVICE, "old_user_id", "unified_user_id")
-    return handed_over.count().toDF("anonymous_id", "old_user_id", "new_user_id", "n_events")
+    touched = table.read(table.parts_of(corrections))
+    restated = attribute(touched, owners, "inner").unionByName(touched.join(owners, DEVICE, "left_anti"))
+    table.replace_parts(attribute(added, owners).unionByName(restated, allowMissingColumns=True), delivery)
+    handed_over = corrections.where("unified_user_id != old_user_id").groupBy(DEVICE, "old_user_id", "unified_user_id")
+    return handed_over.sum("count").toDF(*nothing_changed.columns)
 
 
 def _logins(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from doorstep.columns import GEO_COLUMNS, text_schema
 from doorstep.frames import empty_frame
 from doorstep.sources import files
 from doorstep.sources.csv_files import DIALECT, write_sorted_csv
-from doorstep.sources.versioned import live_versions, next_version, version_folder
+from doorstep.sources.versioned import latest_version, new_version
 
 
 def as_cache(rows: DataFrame) -> DataFrame:
@@ -28,12 +28,11 @@ def read_cache_csv(spark: SparkSession, path: str) -> DataFrame:
 def load_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The cache that was last saved in ``folder``, which is empty before the first save."""
     schema = text_schema(GEO_COLUMNS)
-    if saved := live_versions(spark, folder):
-        return as_cache(spark.read.options(**DIALECT, multiLine=True).csv(saved[-1].folder, schema))
+    if saved := latest_version(spark, folder):
+        return as_cache(spark.read.options(**DIALECT, multiLine=True).csv(saved, schema))
     return empty_frame(spark, schema)
 
 
 def save_cache(cache: DataFrame, folder: str) -> None:
     """Save a new version of the cache. The earlier one stays in force until this one is complete."""
-    target = version_folder(folder, next_version(live_versions(cache.sparkSession, folder)))
-    write_sorted_csv(as_cache(cache), target, "cep")
+    write_sorted_csv(as_cache(cache), new_version(cache.sparkSession, folder), "cep")

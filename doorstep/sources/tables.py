@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.columns import quoted
-from doorstep.frames import empty_frame
+from doorstep.frames import empty_frame, file_paths, united_schema
 from doorstep.sources import files
 
 DELIVERY = "delivery"
 
 _SCHEMA_FILE = "_schema.json"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_WRITING_JOB = re.compile(r".*/part-\d+-([0-9a-f-]{36}).*")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PART_OF_A_TABLE = re.compile(r"\.?(part-|_SUCCESS|_schema\.json|_temporary|spark-staging-)|\w+=")
 
@@ -30,14 +30,18 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but a table, so that a mistyped path cannot destroy other data."""
+    if foreign := [name for name in files.list_names(spark, path) if not _PART_OF_A_TABLE.match(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table.")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the table at ``path``, leaving no partition of an earlier run.
 
     The schema is stored with it, so that a table without rows, or with only null partitions, keeps its types.
-    A folder that holds anything but a table is refused, so a mistyped path cannot destroy other data.
     """
-    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not _PART_OF_A_TABLE.match(name)]:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table.")
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     save_schema(rows.sparkSession, path, rows.schema)
@@ -57,22 +61,29 @@ def add_delivery(rows: DataFrame, path: str, delivery: int, day: str = "dt") ->
     labeled = rows.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
     spark, schema = rows.sparkSession, labeled.schema
     if stored := stored_schema(spark, path):
-        schema = StructType([*stored, *(field for field in schema if field.name not in stored.names)])
+        schema = united_schema(stored, schema)
     if schema != stored:
         save_schema(spark, path, schema)
     writer = labeled.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=[day, DELIVERY])
-    files.write_text(spark, f"{path}/_SUCCESS", "")
+    files.mark_finished(spark, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A finished table. Columns that some of its files lack are null in their rows."""
+    """A finished table with every column that any of its files has, null in the rows of the other files.
+
+    If one job wrote all files, as their names tell, the stored schema is theirs and no footer has to be read.
+    """
     if not files.is_finished(spark, path):
         raise UnfinishedTableError(f"{path} is missing or was not written to the end.")
     schema = stored_schema(spark, path)
     if schema is None:
         return spark.read.parquet(path, mergeSchema=True)
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+    rows = spark.read.schema(schema).parquet(path)
+    if len({_WRITING_JOB.sub(r"\1", file) for file in file_paths(rows)}) > 1:
+        schema = united_schema(schema, spark.read.parquet(path, mergeSchema=True).schema)
+        rows = spark.read.schema(schema).parquet(path)
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -95,13 +106,7 @@ def read_days(spark: SparkSession, path: str, days: Iterable[datetime.date | Non
 
 def read_parquet_folders(spark: SparkSession, root: str) -> DataFrame:
     """All ``*.parquet`` folders under ``root`` as one table with the union of their columns."""
-    # Left alone, Spark starts a task for every folder that it lists, which takes longer than reading them.
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), 4 * spark.sparkContext.defaultParallelism))
-    try:
-        return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
 
 
 def save_schema(spark: SparkSession, path: str, schema: StructType) -> None:

@@ -1,106 +1,162 @@
 """Tables that are updated while others read them.
 
-Every update goes to a new numbered folder, which counts only once Spark has marked it finished. A stopped update
-therefore leaves the table as it was, and nothing is ever deleted or rewritten in place. One writer at a time is
-assumed.
+Every update goes to a new numbered folder, which counts only once it is marked as finished. A stopped update therefore
+leaves the table as it was, and nothing is ever deleted or rewritten in place. One writer at a time is assumed.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doorstep.frames import cached, join_null_safe, top_per_group
+from doorstep.frames import cached, empty_frame, join_null_safe, top_per_group, united_schema
 from doorstep.sources import files
-from doorstep.sources.tables import UnfinishedTableError, read_table, write_table
+from doorstep.sources.tables import UnfinishedTableError
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|changes)-\w+")
+BUCKETS = 16
 
+_FOLDER_NAME = re.compile(r"v\d{12}-[\w-]+")
+_CONTENTS_FILE = "_contents.json"
+_PART = "table_part"
 
-class Version(NamedTuple):
-    """A finished update: the whole table, or only the rows that changed."""
 
-    number: int
-    folder: str
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version, if there is one."""
+    folders = (f"{path}/{name}" for name in reversed(files.list_names(spark, path)) if _FOLDER_NAME.fullmatch(name))
+    return next((folder for folder in folders if files.is_finished(spark, folder)), None)
 
 
-def live_versions(spark: SparkSession, path: str) -> list[Version]:
-    """The newest full version and the changes after it, oldest first. Any other folder may be expired."""
-    live = []
-    for name in reversed(files.list_names(spark, path)):
-        parts = _FOLDER_NAME.fullmatch(name)
-        if parts and files.is_finished(spark, f"{path}/{name}"):
-            live.insert(0, Version(int(parts[1]), f"{path}/{name}"))
-            if parts[2] == "full":
-                break
-    return live
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder for one attempt at the next version, which no earlier attempt can have used."""
+    numbers = [int(name[1:13]) for name in files.list_names(spark, path) if _FOLDER_NAME.fullmatch(name)]
+    return f"{path}/v{max(numbers, default=-1) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def next_version(live: Sequence[Version]) -> int:
-    """The number that follows the given versions."""
-    return live[-1].number + 1 if live else 0
+def key_buckets(key: Sequence[str], buckets: int = BUCKETS) -> str:
+    """SQL that deals keys evenly into parts."""
+    return f"pmod(xxhash64({', '.join(key)}), {buckets})"
 
 
-def version_folder(path: str, number: int, full: bool = True) -> str:
-    """A folder for one attempt at writing a version, which no earlier attempt can have used."""
-    return f"{path}/v{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex[:8]}"
+class _Contents(NamedTuple):
+    """What a version records: how rows are parted, each part's folders from old to new, and the updates so far."""
+
+    part: str
+    schema: dict
+    folders: dict[str, list[str]]
+    applied: list[int | str]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table with one row per ``key``, in which an update stores only the rows that change.
+    """A Parquet table in parts, of which an update reads and writes only those that it touches.
+
+    ``part`` is SQL that names a row's part in letters, digits, ``-`` and ``_``; by default a bucket of the ``key``. It
+    must follow from the key, and the first update fixes it for good. An update stores only the rows that change, until
+    a part has had ``max_changes`` such updates and is stored whole again.
 
-    After ``max_changes`` such updates the next one stores the whole table again, which keeps reading cheap.
+    An update may have an id, such as the number of a delivery. Ids may come in any order, but each only once.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
-    max_changes: int = 15
+    part: str | None = None
+    max_changes: int = 7
 
-    def has(self, number: int = 0) -> bool:
-        """Whether the update with this number, or a later one, is finished."""
-        return next_version(live_versions(self.spark, self.path)) > number
+    def has(self, update: int | str | None = None) -> bool:
+        """Whether the update with this id is finished or, without an id, whether any is."""
+        contents = self._contents()
+        return contents is not None and (update is None or update in contents.applied)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays the same when the table is updated later."""
-        live = live_versions(self.spark, self.path)
-        if not live:
-            raise UnfinishedTableError(f"{self.path} has no finished version.")
-        full, *changes = (read_table(self.spark, version.folder) for version in live)
-        return self._overlay(full, changes)
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which ``rows`` belong."""
+        return [part for (part,) in rows.select(self._part(self._contents())).distinct().collect()]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        write_table(rows, version_folder(self.path, next_version(live_versions(self.spark, self.path))))
+    def live_folders(self) -> dict[str, list[str]]:
+        """Each part's folders, oldest first. The data of any other folder may be expired."""
+        folders = self._finished_contents().folders
+        return {part: [f"{self.path}/{name}" for name in names] for part, names in folders.items()}
 
-    def put(self, rows: DataFrame, number: int | None = None) -> None:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all parts, or of the given ones. The result stays the same after later updates."""
+        return self._read(self._finished_contents(), parts)
+
+    def put(self, rows: DataFrame, update: int | str | None = None) -> None:
         """Insert ``rows``, one per key, replacing the stored rows with the same keys, all or nothing."""
-        live = live_versions(self.spark, self.path)
-        if number is None:
-            number = next_version(live)
-        elif number < next_version(live):
-            raise ValueError(f"{self.path} is already past version {number}.")
-        compact = len(live) > self.max_changes
-        if compact:
-            rows = self._overlay(self.read(), [rows]).hint("rebalance")
-        write_table(rows, version_folder(self.path, number, full=compact or not live))
-
-    def merge(self, rows: DataFrame, combine: Sequence[Column], number: int | None = None) -> None:
+        contents = self._contents()
+        due = {part for part, names in contents.folders.items() if len(names) > self.max_changes} if contents else set()
+        if not due:
+            self._commit(rows, contents, update, whole=())
+            return
+        with cached(rows):
+            whole = due.intersection(self.parts_of(rows))
+            self._commit(self._overlay(self._read(contents, whole), [rows]), contents, update, whole)
+
+    def merge(self, rows: DataFrame, combine: Sequence[Column], update: int | str | None = None) -> None:
         """Like :meth:`put`, but a new row and the stored row of its key are aggregated by ``combine``."""
         if not self.has():
-            self.put(rows, number)
+            self.put(rows, update)
             return
         with cached(rows):
-            # Counting fills the cache and so reveals its size. If it is small, the stored table is not shuffled.
-            rows.count()
-            stored = join_null_safe(self.read(), rows.select(*self.key), self.key, "left_semi")
-            self.put(_union(rows, stored).groupBy(*self.key).agg(*combine), number)
+            # Finding the parts fills the cache and so reveals its size. If it is small, they are not shuffled.
+            stored = join_null_safe(self.read(self.parts_of(rows)), rows.select(*self.key), self.key, "left_semi")
+            self.put(_union(rows, stored).groupBy(*self.key).agg(*combine), update)
+
+    def replace_parts(self, rows: DataFrame, update: int | str | None = None) -> None:
+        """Make ``rows`` the whole content of the parts in which they belong. A table kept this way needs no key."""
+        self._commit(rows, self._contents(), update, whole=None)
+
+    def _commit(
+        self, rows: DataFrame, before: _Contents | None, update: int | str | None, whole: Collection[str] | None
+    ) -> None:
+        """Store a version in which the parts ``whole``, or with ``None`` all that get rows, start afresh."""
+        part, schema, folders, applied = before or (self._part_sql(), rows.schema.jsonValue(), {}, [])
+        if update in applied:
+            raise ValueError(f"{self.path} already has the update {update}.")
+        version = new_version(self.spark, self.path)
+        parted = rows.withColumn(_PART, self._part(before)).hint("rebalance", _PART)
+        parted.write.option(files.SUCCESS_MARKER, False).parquet(version, partitionBy=_PART)
+
+        for name in files.list_names(self.spark, version, folders_only=True):
+            written = name.removeprefix(f"{_PART}=")
+            earlier = [] if whole is None or written in whole else folders.get(written, [])
+            folders[written] = [*earlier, f"{version.removeprefix(self.path + '/')}/{name}"]
+        schema = united_schema(StructType.fromJson(schema), rows.schema).jsonValue()
+        after = _Contents(part, schema, folders, applied if update is None else [*applied, update])
+        files.write_text(self.spark, f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
+        files.mark_finished(self.spark, version)
+
+    def _contents(self) -> _Contents | None:
+        version = latest_version(self.spark, self.path)
+        return version and _Contents(**json.loads(files.read_text(self.spark, f"{version}/{_CONTENTS_FILE}")))
+
+    def _finished_contents(self) -> _Contents:
+        if (contents := self._contents()) is None:
+            raise UnfinishedTableError(f"{self.path} has no finished version.")
+        return contents
+
+    def _part_sql(self) -> str:
+        return self.part or key_buckets(self.key)
+
+    def _part(self, contents: _Contents | None) -> Column:
+        return F.expr(f"ifnull(string({contents.part if contents else self._part_sql()}), 'none')")
+
+    def _read(self, contents: _Contents, parts: Collection[str] | None) -> DataFrame:
+        schema = StructType.fromJson(contents.schema)
+        chosen = contents.folders.values() if parts is None else (contents.folders.get(part, []) for part in set(parts))
+        layers = [
+            self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names if name))
+            for names in zip_longest(*chosen)
+        ]
+        return self._overlay(layers[0], layers[1:]) if layers else empty_frame(self.spark, schema)
 
     def _overlay(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         if not changes:
@@ -109,7 +165,8 @@ class VersionedTable:
         if len(changes) > 1:
             aged = reduce(_union, (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(changes)))
             newest = top_per_group(aged, self.key, ["_age"], 1, "_rank").drop("_age", "_rank")
-        return _union(join_null_safe(base, newest.select(*self.key), self.key, "left_anti"), newest)
+        changed_keys = reduce(_union, changes).select(*self.key)
+        return _union(join_null_safe(base, changed_keys, self.key, "left_anti"), newest)
 
 
 def _union(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate tables in the folder that the cluster shares, where they outlive any executor."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.sources import files
 
+_log = logging.getLogger(__name__)
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -35,6 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/doorstep-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that the enclosing :func:`scratch_scope`, if there is one, removes."""
+    path = new_folder(spark, label)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and continue from the stored copy.
 
@@ -42,9 +51,8 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     table's real size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
-    _made_in_scope.get([]).append(path)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    path = scratch_folder(spark, label)
+    rows.write.option(files.SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,7 +67,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a block, the tables that :func:`materialize` made within it, and nothing else.
+    """Remove, at the end of a block, the intermediate tables and folders that were made within it, and nothing else.
 
     Use it around work whose results are all stored elsewhere by then.
     """
@@ -72,3 +80,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
+
+
+@contextmanager
+def result_folder(spark: SparkSession, output: str | None, label: str) -> Iterator[str]:
+    """A :func:`scratch_scope` for work that stores its result in ``output``, or else in a new folder that is logged."""
+    folder = output or new_folder(spark, label)
+    _log.info("Storing %s in %s", label, folder)
+    with scratch_scope(spark):
+        yield folder

@@ -2,28 +2,30 @@
 
 from pyspark.sql import functions as F
 
-from doorstep.columns import LISTING
+from doorstep.columns import DEVICE, LISTING, USER
+from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import unify_users
 from doorstep.operators.listings import VERSION, current_listings
 from doorstep.plans import incremental
 from doorstep.queries.inputs import read_events
-from doorstep.sources.tables import read_input, read_table
-from doorstep.sources.versioned import live_versions
-from tests.compare import assert_same_rows, rows_of
-from tests.tables import raw_listings
+from doorstep.sources.tables import read_input
+from tests.compare import assert_same_rows, plan_of, rows_of, tuples_of
+from tests.tables import raw_events, raw_listings
 
 
-def thirds(rows):
-    """Three deliveries that pay no regard to time."""
-    return [rows.where(F.pmod(F.hash(*rows.columns), 3) == part) for part in range(3)]
+def deliveries_of(rows, count):
+    """Deliveries that pay no regard to time."""
+    return [rows.where(F.pmod(F.hash(*rows.columns), count) == part) for part in range(count)]
 
 
 def test_merged_listings_equal_the_rebuilt_catalog(spark, awkward_tables, tmp_path):
     raw, catalog = read_input(spark, awkward_tables, "raw_listings"), incremental.catalog_table(spark, str(tmp_path))
-    for delivery in [*thirds(raw), raw]:
+    for delivery in deliveries_of(raw, 3):
         incremental.merge_listings(delivery, catalog)
+    before_the_repeat = catalog.live_folders()
+    incremental.merge_listings(raw, catalog)
     assert_same_rows(rows_of(catalog.read().drop(VERSION)), rows_of(current_listings(raw)))
-    assert read_table(spark, live_versions(spark, str(tmp_path))[-1].folder).isEmpty()
+    assert catalog.live_folders() == before_the_repeat
 
 
 def test_a_delivery_may_lack_columns_that_an_earlier_one_had(spark, tmp_path):
@@ -35,8 +37,20 @@ def test_a_delivery_may_lack_columns_that_an_earlier_one_had(spark, tmp_path):
 
 def test_restated_events_equal_the_events_attributed_at_once(spark, awkward_tables, tmp_path):
     events, table = read_events(spark, awkward_tables), incremental.attributed_event_table(spark, str(tmp_path))
-    deliveries = thirds(events)
-    for number in (0, 1, 1, 2, 0):
+    deliveries = deliveries_of(events, 4)
+    for number in (0, 2, 2, 3, 1, 0, 1):
         incremental.add_attributed_events(deliveries[number], table, number)
     expected = unify_users(events)
     assert_same_rows(rows_of(table.read().select(expected.columns)), rows_of(expected))
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_a_delivery_rewrites_only_the_days_that_it_corrects(spark, tmp_path):
+    table = incremental.attributed_event_table(spark, str(tmp_path))
+    first = [{DEVICE: device, "dt": f"2024-01-0{day}"} for device, day in (("phone", 1), ("laptop", 1), ("laptop", 2))]
+    login = [{DEVICE: "phone", USER: "ann", "dt": "2024-01-02"}]
+    incremental.add_attributed_events(standardize_events(raw_events(spark, first)), table, 0)
+    before = table.live_folders()
+    changed = incremental.add_attributed_events(standardize_events(raw_events(spark, login)), table, 1)
+    assert tuples_of(changed) == [("phone", "phone", "ann", 1)]
+    assert [part for part, folders in table.live_folders().items() if folders == before.get(part)] == ["2024-01-02_0"]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.columns import GEO_COLUMNS
+from doorstep.queries import geo, preparation, sessions
 from doorstep.sources import files, geo_cache, tables, workspace
-from doorstep.sources.versioned import VersionedTable, live_versions
+from doorstep.sources.versioned import VersionedTable
 from tests.compare import rows_of, tuples_of
 from tests.tables import frame
 
@@ -52,6 +53,12 @@ def test_files_from_another_tool_may_lack_columns(spark, tmp_path):
     assert tuples_of(tables.read_table(spark, str(tmp_path))) == [(1, None), (2, 3)]
 
 
+def test_a_column_of_an_appended_file_is_added_to_the_stored_schema(spark, tmp_path):
+    tables.write_by_day(frame(spark, [(MONDAY, 1)], DAYS), str(tmp_path))
+    frame(spark, [(TUESDAY, "x")], "dt date, extra string").write.parquet(str(tmp_path), "append", partitionBy="dt")
+    assert tuples_of(tables.read_table(spark, str(tmp_path))) == [(MONDAY, 1, None), (TUESDAY, None, "x")]
+
+
 def test_only_the_requested_days_are_read(spark, tmp_path):
     tables.write_by_day(frame(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], DAYS), str(tmp_path))
     some = tables.read_days(spark, str(tmp_path), [MONDAY, None])
@@ -72,22 +79,36 @@ def test_a_delivery_adds_its_rows_once_and_leaves_other_files_alone(spark, tmp_p
 
 
 def test_updates_and_compaction_agree_with_a_dictionary(spark, tmp_path):
-    table, expected = VersionedTable(spark, str(tmp_path), ["id"], max_changes=2), {}
-    for number, keys in enumerate([["a", None], ["a", "b"], [None, "a"], ["c"], ["b"]], 1):
+    table, expected = VersionedTable(spark, str(tmp_path), ["id"], part="id = 'a'", max_changes=2), {}
+    for number, keys in enumerate([["a", None], ["a", "b"], [None, "a"], ["c"], ["b", "a"]], 1):
         table.merge(frame(spark, [(key, number) for key in keys], KEYED), [F.sum("n").alias("n")])
         expected |= {key: expected.get(key, 0) + number for key in keys}
         assert tuples_of(table.read()) == sorted(expected.items(), key=lambda item: item[0] or "")
-    assert [version.number for version in live_versions(spark, str(tmp_path))] == [3, 4]
+    assert {part: len(folders) for part, folders in table.live_folders().items()} == {"true": 1, "false": 3, "none": 2}
+
+
+def test_an_update_reads_and_writes_only_its_own_parts(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_changes=0)
+    table.put(spark.range(200).selectExpr("string(id)", "1L AS n"))
+    row, before = frame(spark, [("7", 1)], KEYED), table.live_folders()
+    (own_part,) = table.parts_of(row)
+    # The other parts are corrupted on purpose, so that reading any of them would fail.
+    for part in before.keys() - {own_part}:
+        for file in Path(before[part][0]).glob("*.parquet"):
+            file.write_bytes(b"unreadable")
+    table.merge(row, [F.sum("n").alias("n")])
+    assert [part for part, folders in table.live_folders().items() if folders != before[part]] == [own_part]
+    assert ("7", 2) in tuples_of(table.read([own_part]))
 
 
 def test_a_stopped_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
-    table.put(frame(spark, [("a", 1)], KEYED))
+    table.put(frame(spark, [("a", 1)], KEYED), 0)
     with pytest.raises(Exception, match="USER_RAISED"):
-        table.replace(failing(frame(spark, [("a", 2)], KEYED)))
+        table.replace_parts(failing(frame(spark, [("a", 2)], KEYED)), 1)
     assert tuples_of(table.read()) == [("a", 1)]
     assert not table.has(1)
-    with pytest.raises(ValueError, match="already past"):
+    with pytest.raises(ValueError, match="already has"):
         table.put(frame(spark, [("a", 3)], KEYED), 0)
 
 
@@ -120,6 +141,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("query", [geo.geo_cache_misses, preparation.prepare_listings, sessions.user_sessions])
+def test_a_query_stores_in_its_output_folder_and_leaves_no_scratch(spark, small_tables, tmp_path, query):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    first = query(spark, small_tables, str(tmp_path)).count()
+    again = query(spark, small_tables, str(tmp_path))
+    assert again.count() == first > 0 and all(str(tmp_path) in file for file in again.inputFiles())
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
