@@ -1,11 +1,14 @@
-"""The command line of the preparation job."""
+"""The command line: prepare a folder, add a delivery to one, or report on one."""
 
 import argparse
+import datetime
 import json
 from collections.abc import Sequence
 
 from doorstep.operators.identity import MAX_USERS_PER_DEVICE, PICKS, IdentityRule
 from doorstep.plans.prepare import STAGES, Preparation, check_stages
+from doorstep.plans.report import report_prepared
+from doorstep.plans.update import add_delivery
 from doorstep.session import build_session
 from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
 
@@ -13,23 +16,17 @@ _INPUT_FORMS = {"csv": DeliveredFiles, "parquet": RawTables}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Check the arguments, run the job and print its counts as JSON."""
-    parser = argparse.ArgumentParser(prog="doorstep", description="Prepare listings and events for recommendation.")
-    parser.add_argument("input_folder", help="holds the raw listings and events")
-    parser.add_argument("output_folder", help="receives the prepared tables")
-    parser.add_argument("--format", choices=_INPUT_FORMS, default="csv", help="of the input (default: %(default)s)")
-    parser.add_argument("--operations", default=",".join(STAGES), help="stages to run (default: %(default)s)")
-    parser.add_argument("--max-users", type=int, default=MAX_USERS_PER_DEVICE, help="users on an unshared device")
-    parser.add_argument("--pick", choices=PICKS, default="smallest", help="which of a device's users to choose")
-    parser.add_argument("--skip-shared-devices", action="store_true", help="leave their visitors anonymous")
-    parser.add_argument("--decimal-comma", action="store_true", help="also read amounts such as 1.234,56")
-    parser.add_argument("--retry-failed-lookups", action="store_true", help="let new answers heal cached failures")
+    """Check the arguments, run the job and print its figures as JSON."""
+    parser = _parser()
     options = parser.parse_args(arguments)
     try:
         stages = check_stages(options.operations.replace(",", " ").split())
     except ValueError as error:
         parser.error(str(error))
+    print(json.dumps(_report(options) if options.report else _prepare(options, stages)))
+
 
+def _prepare(options: argparse.Namespace, stages: Sequence[str]) -> dict[str, int]:
     job = Preparation(
         _INPUT_FORMS[options.format](build_session(), options.input_folder),
         options.output_folder,
@@ -37,4 +34,38 @@ def main(arguments: Sequence[str] | None = None) -> None:
         decimal_comma=options.decimal_comma,
         retry_failed_lookups=options.retry_failed_lookups,
     )
-    print(json.dumps(job.run(stages)))
+    return job.run(stages) if options.delivery is None else add_delivery(job, options.delivery)
+
+
+def _report(options: argparse.Namespace) -> dict[str, dict[str, int]]:
+    choices = options.first_day, options.last_day, options.day, options.listing
+    report = report_prepared(build_session(), options.input_folder, options.output_folder, *choices)
+    sections = {}
+    for section, item, figure in sorted(report.collect()):
+        sections.setdefault(section, {})[item] = figure
+    return sections
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="doorstep", description="Prepare listings and events for recommendation.")
+    parser.add_argument("input_folder", help="holds the raw listings and events, or for a report the prepared tables")
+    parser.add_argument("output_folder", help="receives the prepared tables, or a report's CSV files")
+    task = parser.add_mutually_exclusive_group()
+    task.add_argument("--operations", default=",".join(STAGES), help="stages to run (default: %(default)s)")
+    task.add_argument("--delivery", metavar="NAME", help="add the input to the earlier deliveries, keeping all keys")
+    task.add_argument("--report", action="store_true", help="inspect a prepared folder")
+
+    prepare = parser.add_argument_group("preparation")
+    prepare.add_argument("--format", choices=_INPUT_FORMS, default="csv", help="of the input (default: %(default)s)")
+    prepare.add_argument("--max-users", type=int, default=MAX_USERS_PER_DEVICE, help="users on an unshared device")
+    prepare.add_argument("--pick", choices=PICKS, default="smallest", help="which of a device's users to choose")
+    prepare.add_argument("--skip-shared-devices", action="store_true", help="leave their visitors anonymous")
+    prepare.add_argument("--decimal-comma", action="store_true", help="also read amounts such as 1.234,56")
+    prepare.add_argument("--retry-failed-lookups", action="store_true", help="let new answers heal cached failures")
+
+    report, day = parser.add_argument_group("report"), datetime.date.fromisoformat
+    report.add_argument("--first-day", type=day, help="of the daily counts")
+    report.add_argument("--last-day", type=day, help="of the daily counts, included")
+    report.add_argument("--day", type=day, help="to preview and check for nulls (default: the latest)")
+    report.add_argument("--listing", metavar="ID", help="to look up")
+    return parser

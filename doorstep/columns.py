@@ -46,6 +46,31 @@ LISTING_COLUMNS = (
     "description",
 )
 
+# The standard columns of the prepared tables, which pass any further ones through.
+EVENT_FIELDS = (
+    "listing_id",
+    "user_id",
+    "session_id",
+    "event_type",
+    "dt",
+    "collector_timestamp",
+    "platform",
+    "event_ts",
+)
+PROPERTY_FIELDS = (
+    "price",
+    "usable_areas",
+    "total_areas",
+    "bathrooms",
+    "bedrooms",
+    "suites",
+    "parking_spaces",
+    "amenities",
+    "unit_type",
+)
+PLACE_FIELDS = ("cep", *ADDRESS, "street", "longitude", "latitude")
+ENRICHED_FIELDS = (*EVENT_FIELDS, *PROPERTY_FIELDS, *PLACE_FIELDS)
+
 # The postal-code cache: a Brazilian postal code (CEP), what the geocoder said of it, and its whole answer.
 GEO_VALUES = (*ADDRESS, "street", "service", "location_type", "longitude", "latitude")
 GEO_COLUMNS = ("cep", *GEO_VALUES, "raw_data_json")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
-from doorstep.frames import join_null_safe
-from doorstep.functions.text import blank_to_null
+from doorstep.functions.text import blank_to_null, fingerprint
 from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners
 from doorstep.operators.joins import join_lookup, rename_clashes
-from doorstep.operators.keys import key_maps, one_key_map
+from doorstep.operators.keys import Numbering, key_maps, one_key_map
 from doorstep.sources.workspace import materialize
 
 _VISIT = (SESSION, USER, DEVICE)
@@ -57,19 +56,22 @@ def attributed_visits(known: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> tu
     return attribute(visits.where("n_listed > 0"), owners).where(F.isnotnull("unified_user_id")), evidence
 
 
-def key_events(known: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> KeyedEvents:
+def key_events(known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: Numbering = key_maps) -> KeyedEvents:
     """Replace the text ids of :func:`known_events` by dense keys, dropping events without listing, user or session.
 
-    All identity work is done on visits, so the events themselves take part in one join only.
+    The known events are stored first, so that their join to the listings runs once. All identity work is done on
+    visits, and the events take part in one more join, in which sixteen bytes stand for their three text ids.
     """
+    known = materialize(known, "known-events")
     visits, evidence = attributed_visits(known, rule)
-    maps = key_maps(visits, {"user": "unified_user_id", "session": SESSION})
+    maps = numbering(visits, {"user": "unified_user_id", "session": SESSION})
     user_keys = one_key_map(maps, "user", "unified_user_id", "user_id")
     session_keys = one_key_map(maps, "session", SESSION, "session_id")
 
     keyed_visits = visits.join(user_keys, "unified_user_id").join(session_keys, SESSION)
-    lookup = materialize(keyed_visits.select(*_VISIT, "user_id", "session_id"), "visit-keys")
-    events = join_null_safe(known.dropna(subset=["listing_id", SESSION]), lookup, _VISIT).drop(*_VISIT)
+    visit = fingerprint(*_VISIT).alias("_visit")
+    listed = known.dropna(subset=["listing_id", SESSION]).select("*", visit).drop(*_VISIT)
+    events = join_lookup(listed, keyed_visits.select(visit, "user_id", "session_id"), "_visit").drop("_visit")
     leading = [name for name in _LEADING_COLUMNS if name in events.columns]
     layout = [*leading, *(name for name in events.columns if name not in leading)]
     return KeyedEvents(events.selectExpr(*map(quoted, layout)), user_keys, session_keys, evidence)

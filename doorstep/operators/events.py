@@ -39,6 +39,10 @@ def not_a_bot() -> Column:
     return F.expr("is_bot IS NOT TRUE")
 
 
-def between_days(events: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The events delivered from ``first`` to ``last``, both included. On a stored table it skips other days' files."""
-    return events.where(F.col("dt").between(first, last))
+def between_days(events: DataFrame, first: datetime.date | None, last: datetime.date | None) -> DataFrame:
+    """The events delivered from ``first`` to ``last``, both included; ``None`` leaves that end open.
+
+    On a stored table it skips other days' files.
+    """
+    day = F.col("dt")
+    return events.where(day.between(first or day, last or day))

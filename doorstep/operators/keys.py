@@ -1,12 +1,15 @@
 """Dense integer keys that depend only on the set of ids, so that every run gives the same numbers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.ordering import number_rows
 
+# Anything that takes the arguments of key_maps and returns its columns.
+Numbering = Callable[[DataFrame, Mapping[str, str]], DataFrame]
+
 
 def distinct_ids(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """The distinct non-empty values of several id columns, as ``kind`` and ``source_id``, in one pass."""
@@ -24,9 +27,13 @@ def one_key_map(maps: DataFrame, kind: str, column: str, key: str) -> DataFrame:
     return maps.where(F.col("kind") == kind).select(F.col("source_id").alias(column), F.col("numeric_id").alias(key))
 
 
+def new_keys(prior: DataFrame, rows: DataFrame, column: str, key: str, highest: int) -> DataFrame:
+    """The ids of ``rows`` that ``prior`` lacks, numbered on from ``highest`` in ascending order."""
+    unseen = rows.select(column).where(F.col(column) != "").distinct().join(prior, column, "left_anti")
+    return number_rows(unseen, [column], key).withColumn(key, F.col(key) + highest)
+
+
 def extend_key_map(prior: DataFrame, rows: DataFrame, column: str, key: str) -> DataFrame:
     """Add the ids of ``rows`` that ``prior`` lacks, flagged ``is_new``, above every number already given."""
-    highest = prior.agg(F.max(key)).first()[0] or 0
-    unseen = rows.select(column).where(F.col(column) != "").distinct().join(prior, column, "left_anti")
-    added = number_rows(unseen, [column], key).withColumns({key: F.col(key) + highest, "is_new": F.lit(True)})
-    return prior.select(column, key, F.lit(False).alias("is_new")).unionByName(added)
+    added = new_keys(prior, rows, column, key, highest=prior.agg(F.max(key)).first()[0] or 0)
+    return prior.select(column, key, F.lit(False).alias("is_new")).unionByName(added.withColumn("is_new", F.lit(True)))

@@ -138,12 +138,13 @@ def newer_than(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(f"_stored IS NULL OR {VERSION} > _stored").drop("_stored")
 
 
-def keyed_listings(raw: DataFrame, decimal_comma: bool = False, wanted: Sequence[str] | None = None) -> DataFrame:
-    """Each listing's latest active version, typed, with ``listing_id_numeric`` 1..N in the order of the ids.
-
-    Unless ``wanted`` narrows it, every column is kept but the status and the two that are mostly empty.
-    """
-    if wanted is None:
-        wanted = [name for name in raw.columns if name not in ("status", "floors", "ceiling_height")]
+def keyed_listings(raw: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The ``wanted`` columns of each listing's latest active version, with ``listing_id_numeric`` 1..N by id."""
     latest = newest_versions(active_versions(raw), wanted).drop(VERSION)
-    return with_postal_code(type_columns(number_rows(latest, [LISTING], LISTING_KEY), decimal_comma))
+    return with_postal_code(type_columns(number_rows(latest, [LISTING], LISTING_KEY)))
+
+
+def whole_listings(raw: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Each listing's latest active version, typed, with all columns but the status and two that are mostly empty."""
+    wanted = [name for name in raw.columns if name not in ("status", "floors", "ceiling_height")]
+    return with_postal_code(type_columns(newest_versions(active_versions(raw), wanted).drop(VERSION), decimal_comma))

@@ -11,17 +11,20 @@ from doorstep.columns import LISTING, LISTING_KEY
 from doorstep.operators.event_table import enrich_events, key_events, known_events
 from doorstep.operators.geocoding import refresh_cache, replace_addresses
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, device_profiles
-from doorstep.operators.listings import has_address, keyed_listings
+from doorstep.operators.keys import Numbering, key_maps, one_key_map
+from doorstep.operators.listings import has_address, whole_listings
 from doorstep.session import run_together
 from doorstep.sources import files
 from doorstep.sources.geo_cache import load_cache, save_cache
-from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
+from doorstep.sources.raw_inputs import RawInputs
 from doorstep.sources.tables import UnfinishedTableError, read_table, store_table, write_by_day, write_table
-from doorstep.sources.versioned import live_versions
+from doorstep.sources.versioned import latest_version
 from doorstep.sources.workspace import materialize, scratch_scope
 
 STAGES = ("listings", "events", "merge")
+KEY_LEDGER = "key_ledger"
 
+_FINISHED_STAGES = "_finished_stages"
 _log = logging.getLogger(__name__)
 
 
@@ -33,11 +36,12 @@ class Preparation:
     ``session_keys`` and ``enriched_events``. The same input always gives the same tables with the same keys.
     """
 
-    inputs: DeliveredFiles | RawTables
+    inputs: RawInputs
     output_folder: str
     identity_rule: IdentityRule = DEFAULT_RULE
     decimal_comma: bool = False
     retry_failed_lookups: bool = False
+    numbering: Numbering = key_maps
 
     @property
     def spark(self) -> SparkSession:
@@ -51,11 +55,13 @@ class Preparation:
         it has been rewritten since. So neither a half-written table nor one with outdated keys is ever used.
         """
         chosen = check_stages(stages)
+        if self.numbering is key_maps and files.exists(self.spark, self.output(KEY_LEDGER)):
+            raise FileExistsError(f"{self.output_folder} is made of deliveries, and a plain run would renumber it.")
         work = {"listings": self._prepare_listings, "events": self._prepare_events, "merge": self._merge}
         counts = {}
         for stage in chosen:
             earlier = STAGES[: STAGES.index(stage)]
-            self._require_finished(earlier)
+            require_finished(self.spark, self.output_folder, earlier)
             with scratch_scope(self.spark):
                 reported = work[stage]()
             self._record_finished([*earlier, stage])
@@ -68,21 +74,25 @@ class Preparation:
         return f"{self.output_folder}/{table}"
 
     def _prepare_listings(self) -> dict[str, int]:
-        keyed = keyed_listings(self.inputs.listings(), self.decimal_comma)
-        listed = keyed.where(has_address())
+        latest = materialize(whole_listings(self.inputs.listings(), self.decimal_comma), "listings")
+        listed = latest.where(has_address())
         self._withdraw_from("listings")
-        cache, n_listings, _ = run_together(
-            self.spark,
-            lambda: self._refresh_geo_cache(listed),
-            listed.count,
-            lambda: write_table(keyed.select(LISTING, LISTING_KEY), self.output("listing_keys")),
+        cache, n_listings, keys = run_together(
+            self.spark, lambda: self._refresh_geo_cache(listed), listed.count, lambda: self._store_listing_keys(latest)
         )
-        write_table(replace_addresses(listed, cache), self.output("listings"))
+        # Keys and addresses are found on narrow rows, so that the descriptions take part in one join only.
+        found = replace_addresses(keys.join(listed.select(LISTING, "cep"), LISTING), cache)
+        replaced = set(found.columns) - {LISTING}
+        write_table(listed.drop(*replaced).join(found, LISTING), self.output("listings"))
         return {"n_listings": n_listings}
 
+    def _store_listing_keys(self, listings: DataFrame) -> DataFrame:
+        keys = one_key_map(self.numbering(listings, {"listing": LISTING}), "listing", LISTING, LISTING_KEY)
+        return store_table(keys, self.output("listing_keys"))
+
     def _refresh_geo_cache(self, listings: DataFrame) -> DataFrame:
         folder = self.output("geo_cache")
-        cache = load_cache(self.spark, folder) if live_versions(self.spark, folder) else self.inputs.geo_cache()
+        cache = load_cache(self.spark, folder) if latest_version(self.spark, folder) else self.inputs.geo_cache()
         if (responses := self.inputs.geo_responses()) is not None:
             cache = refresh_cache(cache, listings, responses, self.retry_failed_lookups)
         save_cache(cache, folder)
@@ -91,9 +101,7 @@ class Preparation:
     def _prepare_events(self) -> dict[str, int]:
         listing_keys, listings = (read_table(self.spark, self.output(name)) for name in ("listing_keys", "listings"))
         known = known_events(self.inputs.events(), listing_keys, listings)
-        if not self.inputs.cheap_to_read_again:
-            known = materialize(known, "known-events")
-        keyed = key_events(known, self.identity_rule)
+        keyed = key_events(known, self.identity_rule, self.numbering)
         resolved = device_profiles(keyed.evidence).where(F.col("n_users") <= self.identity_rule.max_users)
         self._withdraw_from("events")
         _, n_resolved, n_users, n_sessions = run_together(
@@ -108,22 +116,25 @@ class Preparation:
     def _merge(self) -> dict[str, int]:
         events, listings = (read_table(self.spark, self.output(name)) for name in ("events", "listings"))
         self._withdraw_from("merge")
-        write_by_day(enrich_events(events, listings), self.output("enriched_events"))
+        # The join's own tasks write, since one more shuffle would carry a description with every event.
+        write_table(enrich_events(events, listings), self.output("enriched_events"), partition_by="dt")
         return {}
 
-    def _require_finished(self, stages: Iterable[str]) -> None:
-        record = files.read_text(self.spark, self.output("_finished_stages"))
-        # Tables that another tool supplied have no record; they are still checked one by one when they are read.
-        missing = [] if record is None else [stage for stage in stages if stage not in record.split()]
-        if missing:
-            raise UnfinishedTableError(f"The {missing[0]} stage has to be run first: its output is not up to date.")
-
     def _withdraw_from(self, stage: str) -> None:
         """Just before a stage's first write, stop vouching for its output and for that of the stages after it."""
         self._record_finished(STAGES[: STAGES.index(stage)])
 
     def _record_finished(self, stages: Iterable[str]) -> None:
-        files.write_text(self.spark, self.output("_finished_stages"), "\n".join(stages))
+        files.write_text(self.spark, self.output(_FINISHED_STAGES), "\n".join(stages))
+
+
+def require_finished(spark: SparkSession, folder: str, stages: Iterable[str]) -> None:
+    """Raise unless the output of these stages in a prepared folder is complete and up to date."""
+    record = files.read_text(spark, f"{folder}/{_FINISHED_STAGES}")
+    # Tables that another tool supplied have no record; they are still checked one by one when they are read.
+    missing = [] if record is None else [stage for stage in stages if stage not in record.split()]
+    if missing:
+        raise UnfinishedTableError(f"The {missing[0]} stage has to be run first: its output is not up to date.")
 
 
 def check_stages(stages: Iterable[str]) -> list[str]:

@@ -1,8 +1,11 @@
 """Ready-made queries over a folder of raw tables.
 
-Each takes a session and the folder, which holds one ``<table>.parquet`` per table, and returns a DataFrame. Whatever a
-query stores goes to a new folder under ``spark.checkpoint.dir``. To choose the folders or the settings yourself, call
-the operators and plans that the query is made of.
+Each takes a session and the folder, which holds one ``<table>.parquet`` per table, and returns a DataFrame.
+
+A query that stores tables, exports or a model also takes the ``output`` folder for them, and removes its intermediate
+tables once they are complete. Without ``output`` it logs a new folder under ``spark.checkpoint.dir`` and uses that. The
+result of any other query may still read from intermediate tables; call and consume it within
+:func:`~doorstep.sources.workspace.scratch_scope` to have them removed.
 
 Most queries have a plain SQL definition in ``sql/``, against which they are tested.
 """

@@ -10,10 +10,10 @@ from doorstep.columns import EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, U
 from doorstep.frames import empty_frame
 from doorstep.operators.audits import column_profile
 from doorstep.queries.inputs import LAST_REPORT_DAY, read_events
-from doorstep.sources.csv_files import SOURCE_FILE, read_feed
+from doorstep.sources.csv_files import SOURCE_FILE, Feed
 from doorstep.sources.landing import MULTI_LINE_FEEDS, archived_file_id, convert_to_parquet, unpack_archive
 from doorstep.sources.tables import read_days, read_input, read_parquet_folders, write_by_day
-from doorstep.sources.workspace import new_folder
+from doorstep.sources.workspace import result_folder, scratch_folder
 
 
 def read_listing_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,14 +26,15 @@ def read_event_files(spark: SparkSession, tables: str) -> DataFrame:
     return _read_archived_feed(spark, tables, "events", EVENT_COLUMNS)
 
 
-def convert_files_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
+def convert_files_to_parquet(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert each delivered file to a Parquet folder of its own, and list what it held."""
-    return _convert_archive(spark, tables).select("file_id", "feed", "column_names", "n_records", "n_null_fields")
+    manifest = _convert_archive(spark, tables, output)
+    return manifest.select("file_id", "feed", "column_names", "n_records", "n_null_fields")
 
 
-def scan_merged_schemas(spark: SparkSession, tables: str) -> DataFrame:
+def scan_merged_schemas(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Read each feed's converted folders, whose columns differ, as one table, and count each column's values."""
-    feeds = _convert_archive(spark, tables).where("n_records > 0").select("feed", "folder").distinct().collect()
+    feeds = _convert_archive(spark, tables, output).where("n_records > 0").select("feed", "folder").distinct().collect()
     report = empty_frame(spark, StructType.fromDDL("feed string, column_name string, n_rows bigint, n_filled bigint"))
     for feed, folder in feeds:
         profile = column_profile(read_parquet_folders(spark, folder))
@@ -41,22 +42,24 @@ def scan_merged_schemas(spark: SparkSession, tables: str) -> DataFrame:
     return report
 
 
-def read_day_partition(spark: SparkSession, tables: str) -> DataFrame:
+def read_day_partition(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store all events by day, then read the last report day without touching the others."""
-    folder = new_folder(spark, "events")
-    write_by_day(read_events(spark, tables), folder)
+    with result_folder(spark, output, "events") as folder:
+        write_by_day(read_events(spark, tables), folder)
     return read_days(spark, folder, [LAST_REPORT_DAY]).select(LISTING, USER, SESSION, "event_type", "event_ts")
 
 
 def _read_archived_feed(spark: SparkSession, tables: str, feed: str, columns: Sequence[str]) -> DataFrame:
-    landing = new_folder(spark, "landing")
+    landing = scratch_folder(spark, "landing")
     unpack_archive(read_input(spark, tables, "landing_files").where(F.col("feed") == feed), landing)
-    records = read_feed(spark, f"{landing}/{feed}", multi_line=feed in MULTI_LINE_FEEDS, expected=columns)
+    records = Feed.scan(spark, f"{landing}/{feed}", multi_line=feed in MULTI_LINE_FEEDS).select(columns)
     return records.select(archived_file_id(SOURCE_FILE).alias("file_id"), *columns)
 
 
-def _convert_archive(spark: SparkSession, tables: str) -> DataFrame:
-    archive, folder = read_input(spark, tables, "landing_files"), new_folder(spark, "conversion")
-    unpack_archive(archive, f"{folder}/landing")
-    manifest = convert_to_parquet(spark, f"{folder}/landing", f"{folder}/parquet")
+def _convert_archive(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
+    archive = read_input(spark, tables, "landing_files")
+    with result_folder(spark, output, "converted") as folder:
+        landing = scratch_folder(spark, "landing")
+        unpack_archive(archive, landing)
+        manifest = convert_to_parquet(spark, landing, folder)
     return manifest.withColumn("file_id", archived_file_id("path")).join(archive.select("file_id", "feed"), "file_id")

@@ -8,20 +8,22 @@ from doorstep.operators import history, identity, keys
 from doorstep.plans.incremental import add_attributed_events, attributed_event_table
 from doorstep.queries.inputs import CUTOFF, read_events
 from doorstep.sources.tables import DELIVERY, add_delivery, read_input, read_table, store_table
-from doorstep.sources.workspace import new_folder
+from doorstep.sources.workspace import result_folder
 
 
-def standardize_events(spark: SparkSession, tables: str) -> DataFrame:
+def standardize_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every event with clean ids, a reliable timestamp and a typed bot flag, from its stored copy."""
-    stored = store_table(read_events(spark, tables), new_folder(spark, "events"))
+    with result_folder(spark, output, "events") as folder:
+        stored = store_table(read_events(spark, tables), folder)
     return stored.select(*ID_KINDS.values(), "event_type", "dt", "event_date", "collector_ts", "event_ts", "is_bot")
 
 
-def point_in_time_events(spark: SparkSession, tables: str) -> DataFrame:
+def point_in_time_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every event with its listing as it was on that day, so that no future data leaks, from its stored copy."""
-    snapshots = history.listing_history(read_input(spark, tables, "raw_listings"))
     events = read_events(spark, tables).select(LISTING, SESSION, "event_type", "event_date", "event_ts")
-    return store_table(history.join_as_of(events, snapshots), new_folder(spark, "point-in-time"))
+    with result_folder(spark, output, "point-in-time") as folder:
+        snapshots = history.listing_history(read_input(spark, tables, "raw_listings"))
+        return store_table(history.join_as_of(events, snapshots), folder)
 
 
 def device_user_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,16 +68,17 @@ def identity_components(spark: SparkSession, tables: str) -> DataFrame:
     return identity.households(read_events(spark, tables))
 
 
-def build_key_maps(spark: SparkSession, tables: str) -> DataFrame:
+def build_key_maps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored dense keys of the listings, users, devices and sessions in the events."""
-    return store_table(keys.key_maps(read_events(spark, tables), ID_KINDS), new_folder(spark, "key-maps"), "kind")
+    with result_folder(spark, output, "key-maps") as folder:
+        return store_table(keys.key_maps(read_events(spark, tables), ID_KINDS), folder, "kind")
 
 
-def append_late_events(spark: SparkSession, tables: str) -> DataFrame:
+def append_late_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add a delivery with late events to a table partitioned by event day, and count each day before and after."""
-    folder = new_folder(spark, "events")
-    for number, delivery in enumerate(_first_load_and_rest(spark, tables)):
-        add_delivery(delivery, folder, number, day="event_date")
+    with result_folder(spark, output, "events") as folder:
+        for number, delivery in enumerate(_first_load_and_rest(spark, tables)):
+            add_delivery(delivery, folder, number, day="event_date")
     return read_table(spark, folder).groupBy("event_date").agg(
         F.count_if(F.col(DELIVERY) == 0).alias("n_before"),
         F.count("*").alias("n_after"),
@@ -83,12 +86,13 @@ def append_late_events(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def restate_event_users(spark: SparkSession, tables: str) -> DataFrame:
+def restate_event_users(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add a delivery to stored events, and list the devices whose earlier anonymous events changed hands."""
-    table = attributed_event_table(spark, new_folder(spark, "events"))
     first_load, rest = _first_load_and_rest(spark, tables)
-    add_attributed_events(first_load, table, delivery=0)
-    return add_attributed_events(rest, table, delivery=1)
+    with result_folder(spark, output, "restated") as folder:
+        table = attributed_event_table(spark, f"{folder}/events")
+        add_attributed_events(first_load, table, delivery=0)
+        return store_table(add_attributed_events(rest, table, delivery=1), f"{folder}/handovers")
 
 
 def _first_load_and_rest(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

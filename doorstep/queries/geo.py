@@ -8,8 +8,8 @@ from doorstep.operators.nearby import nearest_listings
 from doorstep.queries.inputs import read_catalog
 from doorstep.sources.csv_files import write_feed, write_sorted_csv
 from doorstep.sources.geo_cache import load_cache, read_cache_csv, save_cache
-from doorstep.sources.tables import read_input
-from doorstep.sources.workspace import materialize, new_folder
+from doorstep.sources.tables import read_input, store_table
+from doorstep.sources.workspace import result_folder, scratch_folder
 
 
 def flatten_geo_responses(spark: SparkSession, tables: str) -> DataFrame:
@@ -18,29 +18,33 @@ def flatten_geo_responses(spark: SparkSession, tables: str) -> DataFrame:
     return flat.select("response_id", "requested_cep", "succeeded", "cep", *GEO_VALUES)
 
 
-def geo_cache_misses(spark: SparkSession, tables: str) -> DataFrame:
+def geo_cache_misses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The codes that listings need and the cache lacks, also exported as CSV for the geocoder."""
-    misses = materialize(geocoding.cache_misses(_addresses(spark, tables), read_input(spark, tables, "cep_cache")))
-    write_sorted_csv(misses, new_folder(spark, "geocoder-requests"), "cep")
-    return misses
+    misses = geocoding.cache_misses(_addresses(spark, tables), read_input(spark, tables, "cep_cache"))
+    with result_folder(spark, output, "geocoder-requests") as folder:
+        stored = store_table(misses, f"{folder}/misses")
+        write_sorted_csv(stored, f"{folder}/export", "cep")
+    return stored
 
 
-def refresh_geo_cache(spark: SparkSession, tables: str) -> DataFrame:
+def refresh_geo_cache(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The CSV cache after adding the answers, or remembered failures, for the codes that listings were missing."""
-    folder = new_folder(spark, "geo")
-    write_feed(read_input(spark, tables, "cep_cache"), f"{folder}/seed")
-    cache = read_cache_csv(spark, f"{folder}/seed")
-    refreshed = geocoding.refresh_cache(cache, _addresses(spark, tables), read_input(spark, tables, "cep_responses"))
-    save_cache(refreshed, f"{folder}/cache")
-    return load_cache(spark, f"{folder}/cache")
+    responses = read_input(spark, tables, "cep_responses")
+    with result_folder(spark, output, "geo-cache") as folder:
+        seed = scratch_folder(spark, "seed")
+        write_feed(read_input(spark, tables, "cep_cache"), seed)
+        save_cache(geocoding.refresh_cache(read_cache_csv(spark, seed), _addresses(spark, tables), responses), folder)
+    return load_cache(spark, folder)
 
 
-def upsert_geo_cache(spark: SparkSession, tables: str) -> DataFrame:
+def upsert_geo_cache(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The saved cache after merging every response into it, with what happened to each code."""
     answers = geocoding.best_answers(read_input(spark, tables, "cep_responses"))
-    merged = materialize(geocoding.merge_answers(read_input(spark, tables, "cep_cache"), answers), "merged")
-    save_cache(merged, new_folder(spark, "geo-cache"))
-    return merged.drop("raw_data_json")
+    merged = geocoding.merge_answers(read_input(spark, tables, "cep_cache"), answers)
+    with result_folder(spark, output, "geo-cache") as folder:
+        stored = store_table(merged, f"{folder}/outcomes")
+        save_cache(stored, folder)
+    return stored.drop("raw_data_json")
 
 
 def geocode_with_fallback(spark: SparkSession, tables: str) -> DataFrame:

@@ -61,8 +61,9 @@ def row_counts(spark: SparkSession, tables: str) -> DataFrame:
         "catalog": read_catalog(spark, tables, "dt"),
         "identities": identity.resolve_identities(events),
     }
-    key_maps = keys.distinct_ids(events, ID_KINDS).groupBy(F.concat("kind", F.lit("_keys"))).count()
-    return reports.row_counts(whole_tables).union(key_maps)
+    sizes = (F.count_if(F.col("kind") == kind).alias(f"{kind}_keys") for kind in ID_KINDS)
+    key_maps = keys.distinct_ids(events, ID_KINDS).agg(*sizes).unpivot([], None, "table_name", "n_rows")
+    return reports.row_counts(whole_tables).unionByName(key_maps)
 
 
 def ordered_preview(spark: SparkSession, tables: str, days: int = 150) -> DataFrame:

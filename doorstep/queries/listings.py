@@ -12,15 +12,16 @@ from doorstep.plans.incremental import catalog_outcomes, catalog_table, merge_li
 from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_catalog
 from doorstep.sources.tables import read_input, store_table
 from doorstep.sources.versioned import VersionedTable
-from doorstep.sources.workspace import new_folder
+from doorstep.sources.workspace import result_folder
 
 EXAMPLE_LISTING = "1058412A7EE7FA3F8932BD4E72E110F73B99247A38A50271F6F86711AD24EDD2"
 CATALOG_SUMMARY = (LISTING, "dt", "updated_at", "city", "cep", "price", "usable_areas", "bedrooms")
 
 
-def standardize_listings(spark: SparkSession, tables: str) -> DataFrame:
+def standardize_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every listing version with typed numbers, dates and times, from its stored copy."""
-    stored = store_table(listings.standardize_listings(_versions(spark, tables)), new_folder(spark, "listings"))
+    with result_folder(spark, output, "listings") as folder:
+        stored = store_table(listings.standardize_listings(_versions(spark, tables)), folder)
     return stored.select(LISTING, "status", "dt", "created_at", "updated_at", *MEASURES, *COUNTS)
 
 
@@ -82,27 +83,30 @@ def current_listings(spark: SparkSession, tables: str) -> DataFrame:
     return read_catalog(spark, tables)
 
 
-def upsert_listings(spark: SparkSession, tables: str) -> DataFrame:
+def upsert_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the catalog as of the cutoff, merge the other versions into it, and show each listing's outcome."""
-    versions, catalog = _versions(spark, tables), catalog_table(spark, new_folder(spark, "catalog"))
-    in_first_load = F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
-    merge_listings(versions.where(in_first_load), catalog)
-    before = catalog.read()
-    merge_listings(versions.where(~in_first_load), catalog)
+    versions, in_first_load = _versions(spark, tables), F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
+    with result_folder(spark, output, "catalog") as folder:
+        catalog = catalog_table(spark, folder)
+        merge_listings(versions.where(in_first_load), catalog)
+        before = catalog.read()
+        merge_listings(versions.where(~in_first_load), catalog)
     return catalog_outcomes(before, catalog.read()).select(*CATALOG_SUMMARY, "outcome")
 
 
-def extend_listing_keys(spark: SparkSession, tables: str) -> DataFrame:
+def extend_listing_keys(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored key map of an earlier run, extended by new listings without changing any number."""
     prior, active = read_input(spark, tables, "prior_listing_keys"), listings.active_versions(_versions(spark, tables))
-    key_map = VersionedTable(spark, new_folder(spark, "listing-keys"), [LISTING])
-    key_map.replace(keys.extend_key_map(prior, active, LISTING, LISTING_KEY))
+    with result_folder(spark, output, "listing-keys") as folder:
+        key_map = VersionedTable(spark, folder, [LISTING], part="'all'")
+        key_map.replace_parts(keys.extend_key_map(prior, active, LISTING, LISTING_KEY))
     return key_map.read()
 
 
-def listing_history(spark: SparkSession, tables: str) -> DataFrame:
+def listing_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored validity intervals of the listings' active versions."""
-    return store_table(history.listing_history(_versions(spark, tables)), new_folder(spark, "history"))
+    with result_folder(spark, output, "history") as folder:
+        return store_table(history.listing_history(_versions(spark, tables)), folder)
 
 
 def price_changes(spark: SparkSession, tables: str) -> DataFrame:

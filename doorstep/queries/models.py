@@ -5,59 +5,69 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING
 from doorstep.models import embeddings, prices, segments
-from doorstep.models.attention import AttentionRanker
+from doorstep.models.attention import AttentionRecommender
 from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.models.user_taste import TasteModel
 from doorstep.operators import features, sessions
 from doorstep.queries.inputs import CUTOFF, read_catalog, read_events
 from doorstep.sources.tables import store_table
-from doorstep.sources.workspace import materialize, new_folder
+from doorstep.sources.workspace import materialize, result_folder
 
 
-def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each listing's scaled numbers and one-hot categories as a vector, under a stored layout."""
     catalog = materialize(read_catalog(spark, tables, *features.SCALED, *features.ONE_HOT), "catalog")
-    return features.encode(catalog, store_table(features.fit_slots(catalog), new_folder(spark, "slots")))
+    with result_folder(spark, output, "slots") as folder:
+        slots = store_table(features.fit_slots(catalog), folder)
+    return features.encode(catalog, slots)
 
 
-def next_listing_model(spark: SparkSession, tables: str) -> DataFrame:
+def next_listing_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Ten guesses at the last listing of each later session, learned from the earlier sessions."""
-    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
-    model = NextListingModel.train(steps.where("split_name = 'train'"), new_folder(spark, "next-listing"))
-    return evaluate(model, steps.where("split_name = 'test'"))
+    with result_folder(spark, output, "next-listing") as folder:
+        earlier, later = _split_steps(spark, tables)
+        return store_table(evaluate(NextListingModel.train(earlier, folder), later), f"{folder}/evaluation")
 
 
-def train_neural_recommender(spark: SparkSession, tables: str) -> DataFrame:
-    """The same task as :func:`next_listing_model`, with candidates ranked by attention over listing vectors."""
-    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
-    folder = new_folder(spark, "attention")
-    model = AttentionRanker.train(steps.where("split_name = 'train'"), read_catalog(spark, tables), folder)
-    return evaluate(model, steps.where("split_name = 'test'"))
+def train_neural_recommender(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The same task as :func:`next_listing_model`, by a network that learns which of a session's steps to attend to."""
+    with result_folder(spark, output, "attention") as folder:
+        earlier, later = _split_steps(spark, tables)
+        model = AttentionRecommender.train(earlier, read_catalog(spark, tables), folder)
+        return store_table(evaluate(model, later), f"{folder}/evaluation")
 
 
-def user_listing_recommender(spark: SparkSession, tables: str) -> DataFrame:
+def user_listing_recommender(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Ten unseen listings for each user who logged in before the cutoff."""
     earlier = read_events(spark, tables).where(F.col("event_ts") < CUTOFF)
-    return TasteModel.train(earlier, new_folder(spark, "taste")).recommend()
+    with result_folder(spark, output, "taste") as folder:
+        return store_table(TasteModel.train(earlier, folder).recommend(), f"{folder}/recommendations")
 
 
-def listing_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+def listing_embeddings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A stored vector for each listing in five or more earlier sessions."""
-    earlier = sessions.split_steps(read_events(spark, tables), CUTOFF).where("split_name = 'train'")
-    return store_table(embeddings.listing_embeddings(earlier), new_folder(spark, "embeddings"))
+    with result_folder(spark, output, "embeddings") as folder:
+        earlier, _ = _split_steps(spark, tables)
+        return store_table(embeddings.listing_embeddings(earlier), folder)
 
 
-def listing_segments(spark: SparkSession, tables: str) -> DataFrame:
+def listing_segments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each listing's market segment, one of eight by price and size."""
-    catalog = materialize(read_catalog(spark, tables, "price", "usable_areas", "bedrooms", "bathrooms"), "catalog")
-    folder = new_folder(spark, "segments")
-    segments.train_segments(catalog, folder)
-    return segments.assign_segments(catalog, folder)
+    with result_folder(spark, output, "segments") as folder:
+        catalog = materialize(read_catalog(spark, tables, "price", "usable_areas", "bedrooms", "bathrooms"), "catalog")
+        segments.train_segments(catalog, f"{folder}/model")
+        return store_table(segments.assign_segments(catalog, f"{folder}/model"), f"{folder}/segments")
 
 
-def estimate_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
+def estimate_listing_prices(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """An estimated price for every listing, learned without the held-out ones."""
-    catalog = materialize(read_catalog(spark, tables).withColumn("split_name", prices.holdout_split()), "catalog")
-    folder = new_folder(spark, "prices")
-    prices.train_prices(catalog.where("split_name = 'train'"), folder)
-    return prices.estimate_prices(catalog, folder).select(LISTING, "split_name", "price", "estimated_price")
+    with result_folder(spark, output, "prices") as folder:
+        catalog = materialize(read_catalog(spark, tables).withColumn("split_name", prices.holdout_split()), "catalog")
+        prices.train_prices(catalog.where("split_name = 'train'"), folder)
+        estimates = prices.estimate_prices(catalog, folder).select(LISTING, "split_name", "price", "estimated_price")
+        return store_table(estimates, f"{folder}/estimates")
+
+
+def _split_steps(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
+    return steps.where("split_name = 'train'"), steps.where("split_name = 'test'")

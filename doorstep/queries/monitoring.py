@@ -7,7 +7,7 @@ from doorstep.columns import ADDRESS
 from doorstep.operators import audits, history, sketches
 from doorstep.queries.inputs import read_catalog, read_events
 from doorstep.sources.tables import read_input, store_table
-from doorstep.sources.workspace import new_folder
+from doorstep.sources.workspace import result_folder
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,10 +45,12 @@ def approx_session_stats(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.distinct_ids_by_day(read_events(spark, tables))
 
 
-def approx_rolling_reach(spark: SparkSession, tables: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each city's estimated visitors over the trailing week, from stored daily sketches."""
-    daily = sketches.daily_reach_sketches(read_events(spark, tables), read_catalog(spark, tables, "state", "city"))
-    return sketches.rolling_reach(store_table(daily, new_folder(spark, "reach-sketches")))
+    events, catalog = read_events(spark, tables), read_catalog(spark, tables, "state", "city")
+    with result_folder(spark, output, "reach-sketches") as folder:
+        daily = store_table(sketches.daily_reach_sketches(events, catalog), folder)
+    return sketches.rolling_reach(daily)
 
 
 def approx_viewed_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,104 +1,138 @@
 """The preparation job, stage by stage, and the figures of what it stores."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doorstep.columns import ADDRESS, LISTING, LISTING_KEY, SESSION
+from doorstep.columns import ENRICHED_FIELDS, EVENT_FIELDS, LISTING, LISTING_KEY, PLACE_FIELDS, PROPERTY_FIELDS, SESSION
+from doorstep.functions.times import parse_day
 from doorstep.operators import reports
 from doorstep.operators.event_table import attributed_visits, key_events
 from doorstep.operators.events import between_days
 from doorstep.operators.listings import has_address
 from doorstep.plans import dataset
-from doorstep.plans.prepare import Preparation
+from doorstep.plans.prepare import Preparation, require_finished
+from doorstep.plans.report import report_prepared
+from doorstep.plans.update import add_delivery
 from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_known_events, read_listing_keys
+from doorstep.queries.listings import EXAMPLE_LISTING
 from doorstep.session import run_together
 from doorstep.sources.csv_files import write_sorted_csv
 from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
-from doorstep.sources.tables import read_input, read_table, write_by_day, write_table
-from doorstep.sources.workspace import materialize, new_folder
-
-_KEY_FIELDS = ("listing_id", "user_id", "session_id")
-_EVENT_FIELDS = (*_KEY_FIELDS, "event_type", "dt", "collector_timestamp", "platform", "event_ts")
-_PROPERTY_FIELDS = (
-    "price",
-    "usable_areas",
-    "total_areas",
-    "bathrooms",
-    "bedrooms",
-    "suites",
-    "parking_spaces",
-    "amenities",
-    "unit_type",
-)
-_PLACE_FIELDS = ("cep", *ADDRESS, "street", "longitude", "latitude")
-
-
-def prepare_listings(spark: SparkSession, tables: str) -> DataFrame:
+from doorstep.sources.tables import read_input, read_table, store_table, write_by_day, write_table
+from doorstep.sources.workspace import result_folder, scratch_folder
+
+
+def prepare_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored listing table: latest active versions with an integer key and the address of their postal code."""
-    job = _job(_as_files(spark, tables, events=False))
-    job.run(["listings"])
+    with result_folder(spark, output, "prepared") as folder:
+        Preparation(_as_files(RawTables(spark, tables), events=False), folder).run(["listings"])
     identity = (LISTING, LISTING_KEY, "dt", "created_at", "updated_at")
-    return read_table(spark, job.output("listings")).select(*identity, *_PROPERTY_FIELDS, "description", *_PLACE_FIELDS)
+    return read_table(spark, f"{folder}/listings").select(*identity, *PROPERTY_FIELDS, "description", *PLACE_FIELDS)
 
 
-def prepare_events(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored event table: events on known listings, tied to users, with integer keys, partitioned by day.
 
     The stage only needs to know which listings exist, so they are stored without a postal lookup.
     """
-    delivered, listings = run_together(
-        spark, lambda: _as_files(spark, tables, listings=False), lambda: read_listing_keys(spark, tables)
-    )
-    job = _job(delivered)
-    run_together(
-        spark,
-        lambda: write_table(listings.select(LISTING, LISTING_KEY), job.output("listing_keys")),
-        lambda: write_table(listings.where(has_address()), job.output("listings")),
-    )
-    job.run(["events"])
-    return read_table(spark, job.output("events")).select(*_EVENT_FIELDS)
-
-
-def merge_enriched_events(spark: SparkSession, tables: str) -> DataFrame:
+    with result_folder(spark, output, "prepared") as folder:
+
+        def store_listings() -> None:
+            listings = read_listing_keys(spark, tables)
+            write_table(listings.select(LISTING, LISTING_KEY), f"{folder}/listing_keys")
+            write_table(listings.where(has_address()), f"{folder}/listings")
+
+        delivered, _ = run_together(spark, lambda: _as_files(RawTables(spark, tables), listings=False), store_listings)
+        Preparation(delivered, folder).run(["events"])
+    return read_table(spark, f"{folder}/events").select(*EVENT_FIELDS)
+
+
+def merge_enriched_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored enriched table: every prepared event with its listing's latest attributes."""
-    return _enriched_events(RawTables(spark, tables)).select(*_EVENT_FIELDS, *_PROPERTY_FIELDS, *_PLACE_FIELDS)
+    with result_folder(spark, output, "prepared") as folder:
+        Preparation(RawTables(spark, tables), folder).run()
+    return read_table(spark, f"{folder}/enriched_events").select(*ENRICHED_FIELDS)
 
 
-def prepare_data(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_data(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the whole job from gzip CSV files, and summarize the enriched table per day."""
-    return reports.enriched_summary(_enriched_events(_as_files(spark, tables)))
+    with result_folder(spark, output, "prepared") as folder:
+        Preparation(_as_files(RawTables(spark, tables)), folder).run()
+    return reports.enriched_summary(read_table(spark, f"{folder}/enriched_events"))
+
+
+def update_prepared_data(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The enriched table after preparing what was delivered before the cutoff and then adding the rest.
+
+    Every id of the first load keeps its key, although its events may change user, attributes or membership.
+    """
+    in_first_load = F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
+    with result_folder(spark, output, "prepared") as folder:
+        for name, rows in (("first-load", in_first_load), ("rest", ~in_first_load)):
+            add_delivery(Preparation(_as_files(RawTables(spark, tables, rows)), folder), name)
+    return read_table(spark, f"{folder}/enriched_events").select(*ENRICHED_FIELDS)
+
+
+def report_prepared_data(
+    spark: SparkSession,
+    tables: str | None,
+    output: str | None = None,
+    prepared: str | None = None,
+    days: tuple[datetime.date, datetime.date] = (FIRST_REPORT_DAY, LAST_REPORT_DAY),
+    day: datetime.date = LAST_REPORT_DAY,
+    listing_id: str = EXAMPLE_LISTING,
+) -> DataFrame:
+    """Table sizes, users and sessions, daily volumes, one day's nulls and one listing of a ``prepared`` folder.
+
+    Only if no such folder is given are the raw tables read, to prepare one.
+    """
+    with result_folder(spark, output, "report") as folder:
+        if prepared is None:
+            prepared = f"{folder}/prepared"
+            Preparation(_as_files(RawTables(spark, tables)), prepared).run()
+    return report_prepared(spark, prepared, folder, *days, day, listing_id)
 
 
-def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Prepared events per day of the report period, read from only those days' files and exported as CSV."""
-    folder = new_folder(spark, "daily-counts")
-    write_by_day(key_events(read_known_events(spark, tables)).events, f"{folder}/events")
-    in_period = between_days(read_table(spark, f"{folder}/events"), FIRST_REPORT_DAY, LAST_REPORT_DAY)
-    counts = materialize(reports.daily_counts(in_period), "counts")
-    write_sorted_csv(counts, f"{folder}/export", "dt")
+def daily_event_counts(
+    spark: SparkSession, tables: str | None, output: str | None = None, prepared: str | None = None
+) -> DataFrame:
+    """Prepared events per day of the report period, read from only those days' files and exported as CSV.
+
+    Given a ``prepared`` folder, it counts that folder's events and reads no raw table.
+    """
+    with result_folder(spark, output, "daily-counts") as folder:
+        if prepared is None:
+            write_by_day(key_events(read_known_events(spark, tables)).events, f"{folder}/events")
+        in_period = between_days(_stored_events(spark, prepared or folder), FIRST_REPORT_DAY, LAST_REPORT_DAY)
+        counts = store_table(reports.daily_counts(in_period), f"{folder}/counts")
+        write_sorted_csv(counts, f"{folder}/export", "dt")
     return counts
 
 
-def session_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The prepared events' numbers of sessions and users. Keys stand for ids one to one, so ids are counted."""
+def session_stats(spark: SparkSession, tables: str | None, prepared: str | None = None) -> DataFrame:
+    """The prepared events' numbers of sessions and users, from a ``prepared`` folder if one is given.
+
+    Keys stand for ids one to one, so from raw tables the ids are counted and no key is made.
+    """
+    if prepared is not None:
+        return reports.session_stats(_stored_events(spark, prepared))
     visits, _ = attributed_visits(read_known_events(spark, tables))
     return reports.session_stats(visits.dropna(subset=[SESSION]), SESSION, "unified_user_id", weight="n_listed")
 
 
-def build_sequence_dataset(spark: SparkSession, tables: str) -> DataFrame:
+def build_sequence_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored training dataset: keyed session sequences with point-in-time prices, split by time."""
     raw_events, raw_listings = (read_input(spark, tables, name) for name in ("raw_events", "raw_listings"))
-    return dataset.build_sequence_dataset(raw_events, raw_listings, new_folder(spark, "dataset"), CUTOFF)
-
-
-def _job(inputs: DeliveredFiles | RawTables) -> Preparation:
-    return Preparation(inputs, new_folder(inputs.spark, "prepared"))
+    with result_folder(spark, output, "dataset") as folder:
+        return dataset.build_sequence_dataset(raw_events, raw_listings, folder, CUTOFF)
 
 
-def _as_files(spark: SparkSession, tables: str, **feeds: bool) -> DeliveredFiles:
-    return RawTables(spark, tables).export(new_folder(spark, "delivered"), **feeds)
+def _as_files(raw: RawTables, **feeds: bool) -> DeliveredFiles:
+    return raw.export(scratch_folder(raw.spark, "delivered"), **feeds)
 
 
-def _enriched_events(inputs: DeliveredFiles | RawTables) -> DataFrame:
-    job = _job(inputs)
-    job.run()
-    return read_table(job.spark, job.output("enriched_events"))
+def _stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    require_finished(spark, folder, ["events"])
+    return read_table(spark, f"{folder}/events")

@@ -6,7 +6,7 @@ from doorstep.columns import LISTING, SESSION, USER
 from doorstep.operators import co_views, graph, identity, reports, sessions
 from doorstep.queries.inputs import CUTOFF, read_catalog, read_events
 from doorstep.sources.tables import store_table
-from doorstep.sources.workspace import new_folder
+from doorstep.sources.workspace import result_folder
 
 
 def session_sequences(spark: SparkSession, tables: str) -> DataFrame:
@@ -14,16 +14,17 @@ def session_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.session_sequences(read_events(spark, tables))
 
 
-def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
+def user_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each user's numbered history of sessions, anonymous visits included, from its stored copy."""
-    history = sessions.user_sessions(identity.unify_users(read_events(spark, tables)))
-    return store_table(history, new_folder(spark, "user-sessions"))
+    with result_folder(spark, output, "user-sessions") as folder:
+        return store_table(sessions.user_sessions(identity.unify_users(read_events(spark, tables))), folder)
 
 
-def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+def train_test_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Events stored in a training and a test folder by the start of their session."""
     events = read_events(spark, tables).select(SESSION, LISTING, USER, "event_type", "event_ts")
-    return store_table(sessions.split_by_session(events, CUTOFF), new_folder(spark, "splits"), "split_name")
+    with result_folder(spark, output, "splits") as folder:
+        return store_table(sessions.split_by_session(events, CUTOFF), folder, "split_name")
 
 
 def session_sample(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import datetime
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.queries.definitions import definition
 
@@ -41,6 +43,26 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran within it."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    plans, mode = [], spark.conf.get("spark.sql.ui.explainMode")
+    last_before = max((run.executionId() for run in executions()), default=-1)
+    spark.conf.set("spark.sql.ui.explainMode", "formatted")
+    try:
+        yield plans
+    finally:
+        spark.conf.set("spark.sql.ui.explainMode", mode)
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last_before]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Both hold the same rows equally often, with the same columns in the same order and nearly equal floats."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"

@@ -63,15 +63,23 @@ def like_a_cluster(configured) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
+def sample_folder() -> str:
+    """The folder that holds the sample tables of every size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(sample_folder) -> str:
     """The smallest folder of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{sample_folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
+def medium_tables(sample_folder) -> str:
     """Sample tables that are large enough to judge a model or an estimate."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -2,15 +2,16 @@
 
 import gzip
 import json
+import re
 from datetime import date
 
 import pytest
 
 from doorstep import cli
 from doorstep.plans.prepare import Preparation
-from doorstep.sources.raw_inputs import DeliveredFiles
+from doorstep.sources.raw_inputs import DeliveredFiles, RawTables
 from doorstep.sources.tables import UnfinishedTableError, read_table
-from tests.compare import rows_of, tuples_of
+from tests.compare import executed_plans, rows_of, tuples_of
 
 LISTING_HEADER = "anonymized_listing_id,status,updated_at,state,city,neighborhood,price,source\n"
 EVENT_HEADER = "anonymized_listing_id,anonymized_user_id,anonymized_anonymous_id,anonymized_session_id,event_type,dt"
@@ -61,6 +62,25 @@ def test_the_job_end_to_end_and_again_without_the_listing_stage(spark, job, caps
         job.run(["merge"])
 
 
+def test_the_job_runs_on_storage_that_only_spark_can_reach_and_passes_appended_columns_on(spark, job, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    mounted = Preparation(DeliveredFiles(spark, "viewfs://mounted/data/in"), "viewfs://mounted/data/out")
+    mounted.run(["listings", "events"])
+    wider = read_table(spark, mounted.output("events")).dropna(subset=["dt"]).selectExpr("*", "'x' AS campaign")
+    wider.write.parquet(mounted.output("events"), "append", partitionBy="dt")
+    mounted.run(["merge"])
+    assert tuples_of(read_table(spark, job.output("enriched_events")).select("campaign")) == [(None,), (None,), ("x",)]
+
+
+def test_raw_events_are_joined_once_and_never_shuffled_with_a_description(spark, like_a_cluster, small_tables, tmp_path):
+    with executed_plans(spark) as plans:
+        Preparation(RawTables(spark, small_tables), str(tmp_path)).run()
+    shuffled = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput .*", plan)]
+    assert sum("raw_events.parquet" in plan for plan in plans) == 1
+    assert any("event_type#" in columns for columns in shuffled)
+    assert not [columns for columns in shuffled if "event_type#" in columns and "description#" in columns]
+
+
 def test_a_stopped_stage_is_not_taken_as_finished(job, monkeypatch):
     def stop(*_):
         raise InterruptedError
