@@ -1,112 +1,232 @@
-"""A neural ranker that attends to a session's recent listings.
+"""A recommender that learns which of a session's steps to attend to.
 
-It reorders the candidates of a :class:`~doorstep.models.next_listing.NextListingModel`. Each candidate attends to the
-session's last steps, more to those that are recent and whose listing vector is close to its own, as in the Deep
-Interest Network (Zhou and others, 2018). A multilayer perceptron then judges the candidate from its attention-weighted
-differences to those steps and from its browsing score. The attention has no learned weights, which lets the whole
-model run as Spark joins and MLlib, without a deep-learning runtime.
+Every step points to further listings in several ways, the *heads*: where others went next, where they came from, the
+step's own listing again, its neighborhood, and whatever is popular. A small network looks at each step, its age and how
+its listing's vector differs from the current one, and gives it a weight per head. One softmax over all steps and heads
+mixes their pointers into a distribution of the next listing, as in pointer networks for repeat-aware recommendation
+(Ren and others, "RepeatNet", 2019).
+
+The network is fitted by maximum likelihood. Each task runs Adam on its own examples, and after each round Spark
+averages the tasks' weights.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import cycle, islice
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
-from doorstep.frames import top_per_group
-from doorstep.models.next_listing import NextListingModel, hide_last_step
-from doorstep.sources.tables import read_table, store_table
+from doorstep.frames import cached
+from doorstep.models.neighbors import LINKS_PER_LISTING, score_candidates, strongest_links
+from doorstep.models.next_listing import as_lists, listing_reach
+from doorstep.operators.joins import join_lookup
+from doorstep.operators.ordering import with_preceding
+from doorstep.session import run_together
+from doorstep.sources.tables import read_table, store_table, write_table
 from doorstep.sources.workspace import materialize, scratch_scope
 
-_CANDIDATES_PER_SESSION = 25
-_HIDDEN_UNITS = 12
-_MAX_ITERATIONS = 40
+# For each head: what a step points from, and the source and candidate of the link that a training step is evidence of.
+_HEADS = {
+    "onward": (LISTING, LISTING, "next_id"),
+    "backward": (LISTING, "next_id", LISTING),
+    "again": (LISTING, LISTING, LISTING),
+    "nearby": ("place", "place", LISTING),
+    "popular": ("''", "''", LISTING),
+}
+_POINTERS = f"posexplode(array({', '.join(source for source, _, _ in _HEADS.values())})) AS (head, source)"
 
 # A listing's vector. Numbers are scaled so that 1 is a large difference; categories are hashed to whole numbers, so
 # that two of them differ by either nothing or at least 1.
-_AXES = {
-    "price": "ln(price)",
-    "area": "ln(usable_areas)",
-    "bedrooms": "bedrooms / 3",
-    "bathrooms": "bathrooms / 3",
-    "unit_type": "hash(unit_type)",
-    "city": "hash(state, city)",
-    "neighborhood": "hash(state, city, neighborhood)",
-}
+_AXES = (
+    "ln(price)",
+    "ln(usable_areas)",
+    "bedrooms / 3",
+    "hash(unit_type)",
+    "hash(state, city)",
+    "hash(state, city, neighborhood)",
+)
+# What the network sees of a step. A difference is at most 1, which is also what an unknown value counts as.
+_INPUTS = (
+    "1D",
+    "ln(age)",
+    "double(age = 1)",
+    "double(age = 2)",
+    f"double({LISTING} = current.id)",
+    *(f"least(abs(vector[{axis}] - current.vector[{axis}]), 1D)" for axis in range(len(_AXES))),
+)
+_INPUT_ARRAY = f"array({', '.join(_INPUTS)})"
+
+_EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_UPDATE = 256
+_LEAST_UPDATES = 40
+# Keeps the likelihood above zero where no pointer leads to the listing that came next.
+_UNEXPLAINED = 1e-6
 
 
 @dataclass(frozen=True)
-class AttentionRanker:
-    """The ``base`` model that proposes candidates, the listing ``vectors``, and the ``network`` that ranks them.
-
-    Without any candidate that was right in training there is nothing to learn, and the base model's order stands.
+class Training:
+    """How the model is trained. Every move of every session is an example.
+
+    Sessions are dealt into ``folds``, and an example sees only the links that the other folds give, so the network
+    learns how far links can be trusted on sessions that they do not stem from. For training, a session is cut into
+    stretches of ``window`` steps, and a move sees the steps before it in its stretch; scoring attends to all steps.
+    ``links_per_source`` is the size of the link table, and ``None`` keeps every link. With no ``rounds`` the attention
+    stays uniform.
     """
 
-    base: NextListingModel
+    folds: int = 5
+    window: int = 24
+    links_per_source: int | None = LINKS_PER_LISTING
+    hidden_units: int = 8
+    rounds: int = 5
+    learning_rate: float = 0.03
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class AttentionRecommender:
+    """The listings' ``vectors`` and ``reach``, each head's ``links``, and the network's ``weights``."""
+
     vectors: DataFrame
-    network: MultilayerPerceptronClassificationModel | None
+    reach: DataFrame
+    links: DataFrame
+    weights: np.ndarray
 
     @classmethod
-    def train(cls, steps: DataFrame, catalog: DataFrame, folder: str, seed: int = 42) -> "AttentionRanker":
-        """Learn from the steps of training sessions and store the model in ``folder``.
-
-        The network has to see the base model err, so it learns from a fifth of the sessions that a trial base model,
-        trained on the rest, has not seen. The base model that is stored is trained on all of them.
-        """
+    def train(
+        cls, steps: DataFrame, catalog: DataFrame, folder: str, settings: Training = Training()
+    ) -> "AttentionRecommender":
+        """Learn from the steps of training sessions and store the model in ``folder``."""
         spark = steps.sparkSession
+        vector = f"array({', '.join(f'double({axis})' for axis in _AXES)}) AS vector"
+        described = catalog.selectExpr(LISTING, vector, "concat(state, '/', city, '/', neighborhood) AS place")
         with scratch_scope(spark):
-            vector = f"array({', '.join(f'double({axis})' for axis in _AXES.values())}) AS vector"
-            vectors = store_table(catalog.selectExpr(LISTING, vector), f"{folder}/vectors")
-            NextListingModel.train(steps, f"{folder}/base")
-
-            for_network = F.xxhash64(SESSION, F.lit(seed)) / 2.0**63 < -0.6
-            trial = cls(NextListingModel.fit(steps.where(~for_network)), vectors, None)
-            history, targets = hide_last_step(steps.where(for_network))
-            labeled = trial._describe_candidates(history).join(targets, SESSION)
-            examples = materialize(labeled.selectExpr("features", "double(candidate = target_id) AS label"), "examples")
-
-            summary = store_table(examples.agg(F.sum("label").alias("n_right")), f"{folder}/training")
-            if summary.first().n_right:
-                layers = [len(examples.first().features), _HIDDEN_UNITS, 2]
-                learner = MultilayerPerceptronClassifier(layers=layers, maxIter=_MAX_ITERATIONS, seed=seed)
-                learner.fit(examples).write().overwrite().save(f"{folder}/network")
+            vectors = store_table(described, f"{folder}/vectors")
+            numbered = with_preceding(steps, [SESSION], ["event_ts", LISTING], sums={"number": F.lit(1)})
+            placed = materialize(numbered.join(vectors, LISTING, "left"), "steps")
+            weights, *_ = run_together(
+                spark,
+                lambda: _fit(_examples(placed, settings), settings),
+                lambda: write_table(_links(placed, [], settings), f"{folder}/links"),
+                lambda: write_table(listing_reach(placed), f"{folder}/reach"),
+            )
+            write_table(spark.range(1).select(F.lit(weights.tolist()).alias("weights")), f"{folder}/network")
         return cls.load(spark, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "AttentionRanker":
+    def load(cls, spark: SparkSession, folder: str) -> "AttentionRecommender":
         """The model that :meth:`train` stored."""
-        learned = read_table(spark, f"{folder}/training").first().n_right
-        return cls(
-            NextListingModel.load(spark, f"{folder}/base"),
-            read_table(spark, f"{folder}/vectors"),
-            MultilayerPerceptronClassificationModel.load(f"{folder}/network") if learned else None,
-        )
+        tables = (read_table(spark, f"{folder}/{name}") for name in ("vectors", "reach", "links"))
+        return cls(*tables, np.array(read_table(spark, f"{folder}/network").first().weights))
 
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
-        """For each session's last steps, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
-        if self.network is None:
-            return self.base.recommend(history, k)
-        judged = self.network.transform(self._describe_candidates(history))
-        return self.base.as_lists(judged.withColumn("score", vector_to_array("probability")[1]), history, k)
-
-    def _describe_candidates(self, history: DataFrame) -> DataFrame:
-        """The network's input, ``features``, for each session and candidate."""
-        by_score = [F.desc("score"), "candidate"]
-        shortlist = top_per_group(self.base.score(history), [SESSION], by_score, _CANDIDATES_PER_SESSION)
-        candidates = shortlist.join(self.vectors.toDF("candidate", "own"), "candidate", "left")
-        pairs = candidates.join(history.join(self.vectors, LISTING, "left"), SESSION)
-
-        # A difference is at most 1, which is also what an unknown value counts as.
-        gaps = [f"least(abs(own[{index}] - vector[{index}]), 1D)" for index in range(len(_AXES))]
-        attended = pairs.selectExpr("*", f"exp(-age / 2 - ({' + '.join(gaps)})) AS attention")
-        inputs = (
-            *(f"sum(attention * {gap}) / sum(attention)" for gap in gaps),
-            f"max(if({LISTING} = candidate, 2 / age, 0))",
-            "ln(max(score) / 1e9) / 4",
-            "1 / sqrt(max(rank))",
-            "1 / count(*)",
-        )
-        features = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
-        return attended.groupBy(SESSION, "candidate").agg(features)
+        """For each session's aged steps, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
+        weights = self.weights
+
+        @F.arrow_udf("array<double>")
+        def step_logits(inputs: pa.Array) -> pa.Array:
+            logits, _ = _forward(weights, inputs.flatten().to_numpy().reshape(-1, len(_INPUTS)))
+            return pa.ListArray.from_arrays(np.arange(len(inputs) + 1, dtype=np.int32) * len(_HEADS), logits.ravel())
+
+        steps = history.join(self.vectors, LISTING, "left")
+        current = steps.where("age = 1").selectExpr(SESSION, f"struct({LISTING} AS id, vector) AS current")
+        judged = join_lookup(steps, current, SESSION).withColumn("logits", step_logits(F.expr(_INPUT_ARRAY)))
+        attended = materialize(judged.select(SESSION, LISTING, "place", "logits"), "attention")
+        # A ranking needs the softmax only up to a factor per session.
+        peaks = attended.groupBy(SESSION).agg(F.max(F.array_max("logits")).alias("peak"))
+        pointers = join_lookup(attended, peaks, SESSION).selectExpr("*", _POINTERS)
+        weighted = pointers.groupBy(SESSION, "head", "source").agg(F.expr("sum(exp(logits[head] - peak)) AS weight"))
+        return as_lists(score_candidates(weighted, self.links, SESSION, ["head", "source"]), history, self.reach, k)
+
+
+def _links(steps: DataFrame, per: Sequence[str], settings: Training) -> DataFrame:
+    rows = ", ".join(f"{head}, {source}, {candidate}" for head, (_, source, candidate) in enumerate(_HEADS.values()))
+    evidence = steps.selectExpr(*per, f"stack({len(_HEADS)}, {rows}) AS (head, source, candidate)", "1D AS weight")
+    return strongest_links(evidence.dropna(), [*per, "head", "source"], settings.links_per_source)
+
+
+def _examples(steps: DataFrame, settings: Training) -> DataFrame:
+    """One row per move: for each step before it, the network's inputs and each head's chance of the right listing."""
+    own_fold = f"int(pmod(xxhash64({SESSION}, {settings.seed}), {settings.folds}))"
+    lent = steps.selectExpr("*", f"explode(array_remove(sequence(0, {settings.folds - 1}), {own_fold})) AS fold")
+    links = _links(lent, ["fold"], settings)
+
+    stretch = f"number DIV {settings.window} AS stretch"
+    moves = steps.where("next_id IS NOT NULL").selectExpr(
+        SESSION, stretch, "number AS move", "next_id AS candidate", f"struct({LISTING} AS id, vector) AS current"
+    )
+    before = steps.selectExpr("*", stretch).join(moves, [SESSION, "stretch"]).where("number <= move")
+    aged = before.selectExpr("*", f"xxhash64({SESSION}, move) AS example", "move - number + 1 AS age")
+    pointers = aged.selectExpr(
+        "example", "age", f"{_INPUT_ARRAY} AS inputs", f"{own_fold} AS fold", "candidate", _POINTERS
+    )
+    chances = (f"max(if(head = {head}, ifnull(affinity, 0), 0))" for head in range(len(_HEADS)))
+    inputs_once = pointers.withColumn("inputs", F.when(F.col("head") == 0, F.col("inputs")))
+    valued = join_lookup(inputs_once, links, ["fold", "head", "source", "candidate"], "left").repartition("example")
+    per_step = valued.groupBy("example", "age").agg(F.expr(f"concat(max(inputs), array({', '.join(chances)})) AS step"))
+    return materialize(per_step.groupBy("example").agg(F.sort_array(F.collect_list("step")).alias("steps")), "examples")
+
+
+def _fit(examples: DataFrame, settings: Training) -> np.ndarray:
+    """The network's weights. Its output layer starts at zero, which is uniform attention."""
+    first_layer = np.random.default_rng(settings.seed).normal(0, 0.5, len(_INPUTS) * settings.hidden_units)
+    weights = np.concatenate([first_layer, np.zeros((len(_INPUTS) + settings.hidden_units) * len(_HEADS))])
+    size = examples.count()
+    shards = examples.repartition(size // _EXAMPLES_PER_TASK + 1, "example").sortWithinPartitions("example")
+    with cached(shards):
+        for _ in range(settings.rounds if size else 0):
+            trained = shards.mapInArrow(partial(_descend, weights, settings), "size long, weights array<double>")
+            spread = trained.select("size", F.posexplode("weights").alias("position", "weight"))
+            averages = spread.groupBy("position").agg(F.expr("sum(size * weight) / sum(size)"))
+            weights = np.array([weight for _, weight in sorted(averages.collect())])
+    return weights
+
+
+def _descend(start: np.ndarray, settings: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's weights after Adam has gone through its examples, more than once if they are few."""
+    weights, mean, square, updates, size = start.copy(), 0.0, 0.0, 0, 0
+    for batch in batches:
+        size += len(batch)
+        firsts = range(0, len(batch), _EXAMPLES_PER_UPDATE)
+        for first in islice(cycle(firsts), max(len(firsts), _LEAST_UPDATES - updates)):
+            gradient = _gradient(weights, batch["steps"][first : first + _EXAMPLES_PER_UPDATE])
+            mean, square, updates = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2, updates + 1
+            scale = np.sqrt(square / (1 - 0.99**updates)) + 1e-8
+            weights -= settings.learning_rate * mean / (1 - 0.9**updates) / scale
+    yield pa.record_batch({"size": [size], "weights": [weights]})
+
+
+def _gradient(weights: np.ndarray, examples: pa.Array) -> np.ndarray:
+    """The gradient of the examples' mean negative log-likelihood."""
+    rows = examples.flatten().flatten().to_numpy().reshape(-1, len(_INPUTS) + len(_HEADS))
+    inputs, chances = np.hsplit(rows, [len(_INPUTS)])
+    example = np.repeat(np.arange(len(examples)), examples.value_lengths().to_numpy())
+
+    def example_totals(values: np.ndarray) -> np.ndarray:
+        return np.bincount(example, values.sum(axis=1))[example, None]
+
+    logits, hidden = _forward(weights, inputs)
+    attention = np.exp(logits - logits.max())
+    attention /= example_totals(attention)
+    explained = attention * (chances + _UNEXPLAINED)
+    by_logit = (attention - explained / example_totals(explained)) / len(examples)
+    by_hidden = by_logit @ _layers(weights)[1][len(_INPUTS) :].T * (1 - hidden**2)
+    return np.concatenate([(inputs.T @ by_hidden).ravel(), (np.hstack([inputs, hidden]).T @ by_logit).ravel()])
+
+
+def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each step's logit per head, and its hidden units. The output layer also sees the inputs directly."""
+    first_layer, output_layer = _layers(weights)
+    hidden = np.tanh(inputs @ first_layer)
+    return np.hstack([inputs, hidden]) @ output_layer, hidden
+
+
+def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden_units = (len(weights) - len(_INPUTS) * len(_HEADS)) // (len(_INPUTS) + len(_HEADS))
+    first_layer, output_layer = np.split(weights, [len(_INPUTS) * hidden_units])
+    return first_layer.reshape(len(_INPUTS), hidden_units), output_layer.reshape(-1, len(_HEADS))

@@ -1,4 +1,6 @@
-"""What both recommenders are made of: the listings browsed next to each other, and scoring through them."""
+"""What the recommenders are made of: the listings browsed next to each other, and scoring through them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,27 +9,34 @@ from doorstep.columns import LISTING
 from doorstep.frames import top_per_group
 from doorstep.sources.workspace import materialize
 
+# How many links a model keeps per listing unless told otherwise. A listing that everyone visits is linked to most of
+# the catalog, so with all links the cost of scoring would grow with visitors times listings.
+LINKS_PER_LISTING = 100
 
-def browsing_neighbors(moves: DataFrame, per_listing: int, backward_weight: float) -> DataFrame:
-    """For each listing, its strongest ``candidate`` listings and their ``affinity``, a share of its moves.
 
-    A move also speaks for the way back, with ``backward_weight``. ``per_listing`` is the size of the model.
-    """
+def strongest_links(evidence: DataFrame, source: Sequence[str], per_source: int | None) -> DataFrame:
+    """Each source's ``per_source`` heaviest ``candidate`` listings, or all, with their share of its ``weight``."""
+    weights = materialize(evidence.groupBy(*source, "candidate").agg(F.sum("weight").alias("weight")), "weights")
+    totals = weights.groupBy(*source).agg(F.sum("weight").alias("total"))
+    if per_source is not None:
+        weights = top_per_group(weights, source, [F.desc("weight"), "candidate"], per_source)
+    return weights.join(totals, list(source)).selectExpr(*source, "candidate", "weight / total AS affinity")
+
+
+def browsing_neighbors(moves: DataFrame, per_listing: int | None, backward_weight: float) -> DataFrame:
+    """Each listing's :func:`strongest_links` by moves. A move also speaks for the way back, with ``backward_weight``."""
     both_ways = moves.selectExpr(
         f"stack(2, from_id, to_id, 1D, to_id, from_id, {backward_weight!r}D) AS ({LISTING}, candidate, weight)"
     )
-    weights = materialize(both_ways.groupBy(LISTING, "candidate").agg(F.sum("weight").alias("weight")), "weights")
-    totals = weights.groupBy(LISTING).agg(F.sum("weight").alias("total"))
-    strongest = top_per_group(weights, [LISTING], [F.desc("weight"), "candidate"], per_listing)
-    return strongest.join(totals, LISTING).selectExpr(LISTING, "candidate", "weight / total AS affinity")
+    return strongest_links(both_ways, [LISTING], per_listing)
 
 
-def score_candidates(history: DataFrame, neighbors: DataFrame, owner: str) -> DataFrame:
+def score_candidates(history: DataFrame, neighbors: DataFrame, owner: str, on: Sequence[str] = (LISTING,)) -> DataFrame:
     """Each owner's candidates, scored by their affinity to the owner's listings times those listings' ``weight``.
 
     Votes are added as whole numbers, so a ranking never depends on the order in which tasks finish.
     """
-    votes = history.join(neighbors, LISTING)
+    votes = history.join(neighbors, list(on))
     return votes.groupBy(owner, "candidate").agg(F.expr("sum(ceil(weight * affinity * 1e9)) AS score"))
 
 

@@ -1,4 +1,4 @@
-"""Which listing a session goes to next, judged from its last few steps."""
+"""Which listing a session goes to next, judged from all its steps so far."""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -7,103 +7,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
-from doorstep.frames import top_per_group
-from doorstep.models.neighbors import best_candidates, browsing_neighbors, score_candidates
+from doorstep.models.neighbors import LINKS_PER_LISTING, best_candidates, browsing_neighbors, score_candidates
+from doorstep.operators.ordering import with_preceding
 from doorstep.operators.sessions import as_moves
 from doorstep.session import run_together
-from doorstep.sources.tables import read_table, write_table
+from doorstep.sources.tables import read_table, store_table, write_table
 from doorstep.sources.workspace import materialize, scratch_scope
 
-HISTORY_STEPS = 5
 DECAY_PER_STEP = 0.6
 # Visitors often go back to a listing that they saw a moment ago.
 REVISIT_AFFINITY = 0.15
 
-_NEIGHBORS_PER_LISTING = 20
-_POPULAR_LISTINGS = 100
-
 
 class SessionRecommender(Protocol):
-    """A model that recommends from a session's :func:`last_steps`."""
+    """A model that recommends from a session's :func:`aged_steps`."""
 
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
         """For each session its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
 
 
-def last_steps(steps: DataFrame, n: int = HISTORY_STEPS) -> DataFrame:
-    """The last ``n`` of each session's :func:`~doorstep.operators.sessions.steps`, with their ``age`` from 1."""
-    latest_first = [F.desc("event_ts"), F.desc(LISTING)]
-    return top_per_group(steps, [SESSION], latest_first, n, "age").select(SESSION, LISTING, "age")
-
-
-def hide_last_step(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each session's :func:`last_steps` as they were one step before its end, and the hidden step as ``target_id``."""
-    recent = materialize(last_steps(steps, HISTORY_STEPS + 1), "recent")
-    history = recent.where("age > 1").withColumn("age", F.col("age") - 1)
-    return history, recent.where("age = 1").select(SESSION, F.col(LISTING).alias("target_id"))
+def aged_steps(steps: DataFrame) -> DataFrame:
+    """Each session's :func:`~doorstep.operators.sessions.steps` with their ``age``, which is 1 for the last."""
+    counted = with_preceding(steps, [SESSION], [F.desc("event_ts"), F.desc(LISTING)], sums={"later": F.lit(1)})
+    return materialize(counted.selectExpr(SESSION, LISTING, "later + 1 AS age"), "aged-steps")
 
 
 def evaluate(model: SessionRecommender, steps: DataFrame, k: int = 10) -> DataFrame:
     """For each session with two or more steps, whether the model's recommendations ``hit`` the hidden last one."""
-    history, targets = hide_last_step(steps)
-    judged = model.recommend(history, k).join(targets, SESSION)
-    return judged.selectExpr(
+    aged = aged_steps(steps)
+    history = aged.where("age > 1").withColumn("age", F.col("age") - 1)
+    targets = aged.where("age = 1").select(SESSION, F.col(LISTING).alias("target_id"))
+    return model.recommend(history, k).join(targets, SESSION).selectExpr(
         SESSION, "last_seen_id", "target_id", "recommended_ids", "array_contains(recommended_ids, target_id) AS hit"
     )
 
 
+def listing_reach(steps: DataFrame) -> DataFrame:
+    """Each listing's ``n_sessions``."""
+    return steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
+
+
+def as_lists(scored: DataFrame, history: DataFrame, reach: DataFrame, k: int) -> DataFrame:
+    """Each session's best ``k`` scored candidates but the listing that it is on, filled up with popular listings."""
+    sessions = history.where("age = 1").select(SESSION, F.col(LISTING).alias("last_seen_id"))
+    elsewhere = scored.join(sessions.toDF(SESSION, "candidate"), [SESSION, "candidate"], "left_anti")
+    popular = [row[LISTING] for row in reach.orderBy(F.desc("n_sessions"), LISTING).take(k)]
+    filled = F.concat(F.coalesce("recommended_ids", F.array()), F.lit(popular).cast("array<string>"))
+    lists = sessions.join(best_candidates(elsewhere, SESSION, k), SESSION, "left")
+    return lists.withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
+
+
 @dataclass(frozen=True)
 class NextListingModel:
-    """Each listing's browsing ``neighbors``, and the ``popular`` listings that fill up a short list."""
+    """Each listing's browsing ``neighbors``, and the ``reach`` by which popular listings fill up a short list."""
 
     neighbors: DataFrame
-    popular: DataFrame
+    reach: DataFrame
 
     @classmethod
-    def fit(cls, steps: DataFrame) -> "NextListingModel":
-        """Learn from the steps of training sessions."""
-        reach, onward = run_together(
-            steps.sparkSession,
-            lambda: materialize(steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions")), "reach"),
-            lambda: browsing_neighbors(as_moves(steps), _NEIGHBORS_PER_LISTING, backward_weight=0.5),
-        )
-        revisits = reach.selectExpr(LISTING, f"{LISTING} AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
-        return cls(onward.unionByName(revisits), reach.orderBy(F.desc("n_sessions"), LISTING).limit(_POPULAR_LISTINGS))
+    def train(
+        cls, steps: DataFrame, folder: str, links_per_listing: int | None = LINKS_PER_LISTING
+    ) -> "NextListingModel":
+        """Learn from the steps of training sessions and store the model in ``folder``.
 
-    @classmethod
-    def train(cls, steps: DataFrame, folder: str) -> "NextListingModel":
-        """:meth:`fit` a model and store it in ``folder``."""
+        ``links_per_listing`` is the size of the model; ``None`` keeps every link.
+        """
         spark = steps.sparkSession
         with scratch_scope(spark):
-            model = cls.fit(steps)
-            run_together(
+            reach, onward = run_together(
                 spark,
-                lambda: write_table(model.neighbors, f"{folder}/neighbors"),
-                lambda: write_table(model.popular, f"{folder}/popular"),
+                lambda: store_table(listing_reach(steps), f"{folder}/reach"),
+                lambda: browsing_neighbors(as_moves(steps), links_per_listing, backward_weight=0.5),
             )
+            revisits = reach.selectExpr(LISTING, f"{LISTING} AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
+            write_table(onward.unionByName(revisits), f"{folder}/neighbors")
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NextListingModel":
         """The model that :meth:`train` stored."""
-        return cls(read_table(spark, f"{folder}/neighbors"), read_table(spark, f"{folder}/popular"))
+        return cls(read_table(spark, f"{folder}/neighbors"), read_table(spark, f"{folder}/reach"))
 
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
-        """For each session of :func:`last_steps`, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
-        return self.as_lists(self.score(history), history, k)
-
-    def score(self, history: DataFrame) -> DataFrame:
-        """The ``score`` of every ``candidate`` that a session's steps lead to, other than the listing that it is on."""
-        weighted = history.withColumn("weight", F.pow(F.lit(DECAY_PER_STEP), F.col("age") - 1))
-        current = history.where("age = 1").select(SESSION, F.col(LISTING).alias("candidate"))
-        return score_candidates(weighted, self.neighbors, SESSION).join(current, [SESSION, "candidate"], "left_anti")
-
-    def as_lists(self, scored: DataFrame, history: DataFrame, k: int) -> DataFrame:
-        """Each session's best ``k`` scored candidates, filled up with popular listings."""
-        if k > _POPULAR_LISTINGS:
-            raise ValueError(f"k must be at most {_POPULAR_LISTINGS}, not {k}")
-        popular = [row[LISTING] for row in self.popular.orderBy(F.desc("n_sessions"), LISTING).take(k)]
-        filled = F.concat(F.coalesce("recommended_ids", F.array()), F.lit(popular).cast("array<string>"))
-        sessions = history.where("age = 1").select(SESSION, F.col(LISTING).alias("last_seen_id"))
-        lists = sessions.join(best_candidates(scored, SESSION, k), SESSION, "left")
-        return lists.withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
+        """For each session of :func:`aged_steps`, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
+        weight = F.sum(F.pow(F.lit(DECAY_PER_STEP), F.col("age") - 1)).alias("weight")
+        scored = score_candidates(history.groupBy(SESSION, LISTING).agg(weight), self.neighbors, SESSION)
+        return as_lists(scored, history, self.reach, k)

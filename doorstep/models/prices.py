@@ -1,29 +1,36 @@
 """Asking prices estimated from size, type, amenities and place.
 
-The log of the price is a linear function of size, type and amenities, plus an offset for the city and another for the
-neighborhood. Places are too many for a vector of coefficients, so their offsets are tables: the median of what is
-left unexplained there, pulled toward zero where listings are few.
+The log of the price is a linear function of size, type and amenities, plus an offset for the city and another for
+the neighborhood. Places are too many for a vector of coefficients, so their offsets are tables: the median of what is
+left unexplained there, pulled toward the wider place where listings are few. The two parts are fitted in turns.
+
+Typing errors, such as a price that lost its thousands, are not filtered out by limits, which would also shut out a
+truly dear or cheap market. Every listing takes part, under a Cauchy loss: the further its price lies from what its own
+place and attributes explain, the less it weighs.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.columns import LISTING
-from doorstep.sources.tables import read_table, store_table
+from doorstep.columns import ADDRESS, LISTING
+from doorstep.sources.tables import read_table, store_table, write_table
+from doorstep.sources.workspace import materialize, scratch_scope
 
-_PLACES = {"city": ["state", "city"], "neighborhood": ["state", "city", "neighborhood"]}
+_PLACES = {"city": ["state", "city"], "neighborhood": list(ADDRESS)}
 _AREAS = ("usable_areas", "total_areas")
 _ROOMS = ("bedrooms", "bathrooms", "suites", "parking_spaces")
 
-# Values outside these limits are typing errors, such as a price that lost its thousands, and teach nothing.
-_AREA_LIMITS_M2 = (10, 5_000)
-_ROOM_LIMITS = (0, 12)
-_MAX_LOG_DISTANCE_FROM_MEDIAN = 3.0
-
-_TOKEN_SLOTS = 256
+# For each turn, the error in the log of the price at which a listing's weight is halved. It starts wide, because at first
+# an unusual home is as unexplained as a typing error.
+_LOSS_SCALES = (1.5, 0.5, 0.3)
+_TOKEN_SLOTS = 512
 _PRIOR_LISTINGS = 2
+# The logs between which a double is finite and above zero.
+_LOG_RANGE = (-700.0, 700.0)
 
 
 def holdout_split() -> Column:
@@ -32,55 +39,67 @@ def holdout_split() -> Column:
 
 
 def train_prices(catalog: DataFrame, folder: str) -> None:
-    """Learn from the listings that have a price and store the model in ``folder``."""
-    priced = catalog.where("price > 0 AND price < double('inf')").withColumn("log_price", F.ln("price"))
-    median = F.percentile_approx("log_price", 0.5).alias("median")
-    typical = store_table(priced.agg(median), f"{folder}/typical").first().median
-    if typical is None:
-        return
-
-    plausible = _with_features(priced.where(F.abs(F.col("log_price") - typical) <= _MAX_LOG_DISTANCE_FROM_MEDIAN))
-    regression = LinearRegression(labelCol="log_price", predictionCol="estimate", regParam=0.01, solver="normal")
-    fitted = regression.fit(plausible)
-    fitted.write().overwrite().save(f"{folder}/regression")
-
-    residuals = fitted.transform(plausible).selectExpr(*_PLACES["neighborhood"], "log_price - estimate AS residual")
-    coarser = []
-    for name, place in _PLACES.items():
-        summary = (F.percentile_approx("residual", 0.5).alias("median"), F.count("*").alias("n"))
-        places = residuals.dropna(subset=place).groupBy(*place).agg(*summary).withColumn("estimate", F.lit(0.0))
-        for offsets, wider_place in coarser:
-            places = _add_offsets(places, offsets, wider_place)
-        offset = f"(median - estimate) * n / (n + {_PRIOR_LISTINGS}) AS offset"
-        coarser.append((store_table(places.selectExpr(*place, offset), f"{folder}/{name}"), place))
+    """Learn from all listings that have a price and store the model in ``folder``."""
+    described = _with_features(catalog.where("price > 0 AND price < double('inf')"))
+    regression = LinearRegression(labelCol="label", weightCol="weight", regParam=0.002, solver="normal")
+    with scratch_scope(catalog.sparkSession):
+        priced = materialize(described.select(*ADDRESS, "features", F.ln("price").alias("log_price")), "priced")
+        median = F.percentile_approx("log_price", 0.5).alias("median")
+        if (typical := store_table(priced.agg(median), f"{folder}/typical").first().median) is None:
+            return
+        explained = priced.withColumn("prediction", F.lit(typical))
+        offsets = _fit_offsets(explained)
+        for scale in _LOSS_SCALES:
+            labeled = _with_offset(explained, offsets).withColumn("label", F.expr("log_price - offset"))
+            weight = F.expr(f"1 / (1 + pow((label - prediction) / {scale}, 2))")
+            fitted = regression.fit(labeled.select("features", "label", weight.alias("weight")))
+            explained = fitted.transform(priced)
+            offsets = _fit_offsets(explained)
+        fitted.write().overwrite().save(f"{folder}/regression")
+        for name, table in offsets.items():
+            write_table(table, f"{folder}/{name}")
 
 
 def estimate_prices(catalog: DataFrame, folder: str) -> DataFrame:
     """Add a finite, positive ``estimated_price`` to every listing; null only if the model had nothing to learn from."""
     spark = catalog.sparkSession
-    typical = read_table(spark, f"{folder}/typical").first().median
-    if typical is None:
+    if read_table(spark, f"{folder}/typical").first().median is None:
         return catalog.withColumn("estimated_price", F.lit(None).cast("double"))
-    estimated = LinearRegressionModel.load(f"{folder}/regression").transform(_with_features(catalog))
-    for name, place in _PLACES.items():
-        estimated = _add_offsets(estimated, read_table(spark, f"{folder}/{name}"), place)
-    lowest, highest = (F.lit(typical + sign * _MAX_LOG_DISTANCE_FROM_MEDIAN) for sign in (-1, 1))
-    price = F.exp(F.greatest(lowest, F.least(highest, "estimate")))
-    return estimated.select(*catalog.columns, price.alias("estimated_price"))
+    offsets = {name: read_table(spark, f"{folder}/{name}") for name in _PLACES}
+    explained = LinearRegressionModel.load(f"{folder}/regression").transform(_with_features(catalog))
+    lowest, highest = map(F.lit, _LOG_RANGE)
+    price = F.exp(F.greatest(lowest, F.least(highest, F.expr("prediction + offset"))))
+    return _with_offset(explained, offsets).select(*catalog.columns, price.alias("estimated_price"))
 
 
 def _with_features(listings: DataFrame) -> DataFrame:
-    """Add ``features``: each number or 0, a flag for each that is missing, and hashed type and amenity tokens."""
-    values = {name: F.when(F.col(name).between(*_AREA_LIMITS_M2), F.ln(name)) for name in _AREAS}
-    values |= {name: F.when(F.col(name).between(*_ROOM_LIMITS), F.col(name)) for name in _ROOMS}
-    numbers = {f"value_{name}": F.zeroifnull(value) for name, value in values.items()}
-    numbers |= {f"lacks_{name}": F.isnull(value) for name, value in values.items()}
-    tokens = F.array_append("amenities", F.concat_ws("=", F.lit("type"), "unit_type"))
-    described = listings.withColumns({**numbers, "tokens": tokens})
+    """Add ``features``: the log of each area or 0, and hashed tokens for type, amenities and each number's magnitude.
+
+    As every magnitude has a coefficient of its own, an absurd number cannot tilt the estimates for ordinary ones.
+    """
+    logs = {f"log_{name}": F.expr(f"ifnull(ln(nullif({name}, double('inf'))), 0)") for name in _AREAS}
+    magnitudes = {name: f"floor(log2({name}))" for name in _AREAS} | {name: f"floor(4 * log1p({name}))" for name in _ROOMS}
+    labels = (f"concat_ws('=', '{name}', {value})" for name, value in {**magnitudes, "type": "unit_type"}.items())
+    tokens = F.expr(f"concat(amenities, array({', '.join(labels)}))")
+    described = listings.withColumns({**logs, "tokens": tokens})
     hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_TOKEN_SLOTS).transform(described)
-    return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
+    return VectorAssembler(inputCols=[*logs, "hashed"], outputCol="features").transform(hashed)
 
 
-def _add_offsets(estimated: DataFrame, offsets: DataFrame, place: list[str]) -> DataFrame:
-    shifted = estimated.join(offsets, place, "left").withColumn("estimate", F.expr("estimate + coalesce(offset, 0)"))
-    return shifted.drop("offset")
+def _fit_offsets(explained: DataFrame) -> dict[str, DataFrame]:
+    """Each place's ``step`` from the wider place that it lies in."""
+    summary = F.expr("percentile_approx(log_price - prediction, 0.5) AS median"), F.count("*").alias("n")
+    offsets = {}
+    for name, place in _PLACES.items():
+        places = _with_offset(explained.dropna(subset=place).groupBy(*place).agg(*summary), offsets)
+        step = f"(median - offset) * n / (n + {_PRIOR_LISTINGS}) AS step"
+        offsets[name] = materialize(places.selectExpr(*place, step), "offsets")
+    return offsets
+
+
+def _with_offset(rows: DataFrame, offsets: Mapping[str, DataFrame]) -> DataFrame:
+    rows = rows.withColumn("offset", F.lit(0.0))
+    for name, steps in offsets.items():
+        rows = rows.join(steps, _PLACES[name], "left").withColumn("offset", F.expr("offset + ifnull(step, 0)"))
+        rows = rows.drop("step")
+    return rows

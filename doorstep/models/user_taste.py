@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, USER
-from doorstep.models.neighbors import best_candidates, browsing_neighbors, score_candidates
+from doorstep.models.neighbors import LINKS_PER_LISTING, best_candidates, browsing_neighbors, score_candidates
 from doorstep.operators.ordering import number_rows
 from doorstep.operators.sessions import as_moves, steps
 from doorstep.sources.tables import read_table, store_table, write_table
 from doorstep.sources.workspace import materialize
 
-_NEIGHBORS_PER_LISTING = 30
 _RANKS_PER_PAGE = 1_000
 
 
@@ -25,11 +24,14 @@ class TasteModel:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, events: DataFrame, folder: str) -> "TasteModel":
-        """Learn from standardized events, across each user's sessions, and store the model in ``folder``."""
+    def train(cls, events: DataFrame, folder: str, links_per_listing: int | None = LINKS_PER_LISTING) -> "TasteModel":
+        """Learn from standardized events, across each user's sessions, and store the model in ``folder``.
+
+        ``links_per_listing`` is the size of the model; ``None`` keeps every link.
+        """
         visits = materialize(steps(events, USER), "visits")
         seen = store_table(visits.groupBy(USER, LISTING).agg(F.count("*").alias("n_visits")), f"{folder}/seen")
-        neighbors = browsing_neighbors(as_moves(visits), _NEIGHBORS_PER_LISTING, backward_weight=1.0)
+        neighbors = browsing_neighbors(as_moves(visits), links_per_listing, backward_weight=1.0)
         write_table(neighbors, f"{folder}/neighbors")
         reach = seen.groupBy(F.col(LISTING).alias("candidate")).agg(F.count("*").alias("n_users"))
         write_table(number_rows(reach, [F.desc("n_users"), "candidate"], "place"), f"{folder}/popularity")

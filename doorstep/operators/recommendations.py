@@ -1,7 +1,5 @@
 """Judging the lists that a recommender showed: ``list_id``, ``model``, ``base_id`` and ``recommended_ids``."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from doorstep.operators.sessions import as_moves, steps
 from doorstep.operators.similarity import Scorer, score_steps
 from doorstep.sources.workspace import materialize
 
-MAX_PROFILES = 1_000
 MEMBERS_PER_TILE = 64
 
 
@@ -42,26 +39,20 @@ def rank_recommendations(lists: DataFrame, scorer: Scorer) -> DataFrame:
 def score_under_profiles(lists: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each recommended pair under every profile (``profile_name`` and a ``w_<feature>`` per feature).
 
-    Terms are computed once per pair. Profiles are hand-written settings, so they become a constant of the plan; a
-    null, NaN or infinite weight leaves its feature out.
+    A null, NaN or infinite weight leaves its feature out. Terms are computed once per pair. Pairs are dealt into
+    lanes, and each lane meets its own copy of the profiles, so any number of either spreads over tasks.
     """
-    settings = profiles.take(MAX_PROFILES + 1)
-    if len(settings) > MAX_PROFILES:
-        raise ValueError(f"Score at most {MAX_PROFILES} weight profiles in one run.")
     scorer = Scorer.fit(catalog, {name[2:]: 1.0 for name in profiles.columns if name.startswith("w_")})
-
-    def as_constant(setting) -> Column:
-        given = (setting[f"w_{name}"] for name in scorer.weights)
-        weights = [float(weight) if weight is not None and math.isfinite(weight) else 0.0 for weight in given]
-        parts = {"profile_name": setting.profile_name, "weights": weights, "total": math.fsum(weights)}
-        return F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
-
-    layout = "array<struct<profile_name: string, weights: array<double>, total: double>>"
-    weighted = " + ".join(f"weights[{index}] * {name}_term" for index, name in enumerate(scorer.weights)) or "0"
-    pairs = score_recommended_pairs(lists, scorer)
-    return pairs.select("*", F.inline(F.array(*map(as_constant, settings)).cast(layout))).selectExpr(
-        "profile_name", "base_id", "recommended_id", f"if(total > 0, ({weighted}) / total, 0D) AS similarity_score"
-    )
+    lanes = 4 * lists.sparkSession.sparkContext.defaultParallelism
+    finite = (f"if(abs(w_{name}) < double('inf'), w_{name}, 0D) AS w_{name}" for name in scorer.weights)
+    copies = profiles.selectExpr("profile_name", *finite, f"explode(sequence(0, {lanes - 1})) AS lane")
+    lane = F.pmod(F.hash("base_id", "recommended_id"), lanes)
+    scored = join_lookup(score_recommended_pairs(lists, scorer).withColumn("lane", lane), copies, "lane")
+
+    total = " + ".join(f"w_{name}" for name in scorer.weights) or "0"
+    weighted = " + ".join(f"w_{name} * {name}_term" for name in scorer.weights) or "0"
+    score = f"if({total} > 0, ({weighted}) / ({total}), 0D) AS similarity_score"
+    return scored.selectExpr("profile_name", "base_id", "recommended_id", score)
 
 
 def model_quality(lists: DataFrame, scorer: Scorer) -> DataFrame:

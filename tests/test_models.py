@@ -4,18 +4,25 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from doorstep.columns import EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, USER
+from doorstep.models import attention, prices
+from doorstep.models.attention import AttentionRecommender
+from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.operators import features
 from doorstep.operators.listings import current_listings
+from doorstep.operators.sessions import steps as steps_of
 from doorstep.queries import models, monitoring, sessions, similarity
 from doorstep.queries.inputs import CUTOFF
+from doorstep.sources.workspace import materialize
 from tests.compare import defined_rows, rows_of, tuples_of
-from tests.tables import raw_listings, write_text_table
+from tests.tables import frame, raw_listings, write_text_table
 
 NAIVE_CUTOFF = CUTOFF.replace(tzinfo=None)
 
@@ -76,6 +83,45 @@ def test_session_models_offer_every_training_listing_if_there_are_few(spark, tin
     assert tuples_of(query(spark, tiny_tables)) == [("late", "d", "c", ["a", "b", "c"], True)]
 
 
+def browsing_steps(spark, walks):
+    rows = [(str(number), listing, time) for number, walk in enumerate(walks) for time, listing in enumerate(walk)]
+    views = frame(spark, rows, f"{SESSION} string, {LISTING} string, time int")
+    return materialize(steps_of(views.selectExpr("*", "timestamp_seconds(time) AS event_ts")))
+
+
+def test_an_old_step_counts_and_any_number_of_listings_can_be_asked_for(spark, tmp_path):
+    earlier = browsing_steps(spark, [["first", "linked"], *([f"a{number:03}"] for number in range(150))])
+    later = browsing_steps(spark, [["first", *(f"new{number}" for number in range(9)), "linked"]])
+    recommended = evaluate(NextListingModel.train(earlier, str(tmp_path)), later, k=120).first().recommended_ids
+    assert recommended[:3] == ["linked", "first", "a000"] and len(set(recommended)) == 120
+
+
+def test_attention_learns_which_step_tells_the_next_listing(spark, tmp_path):
+    rng, walks = random.Random(10), []
+    for _ in range(500):
+        # After every two new listings, a visitor goes back to the first of them.
+        fresh = iter(rng.sample(range(300), 8))
+        walks.append([str(listing) for first, second in zip(fresh, fresh) for listing in (first, second, first)])
+    earlier, later = browsing_steps(spark, walks[:400]), browsing_steps(spark, walks[400:])
+    model = AttentionRecommender.train(earlier, current_listings(raw_listings(spark, [])), str(tmp_path))
+    uniform = replace(model, weights=np.zeros_like(model.weights))
+    assert evaluate(model, later, k=1).where("hit").count() >= 95
+    assert evaluate(uniform, later, k=1).where("hit").count() <= 30
+
+
+def test_the_attention_gradient_equals_finite_differences():
+    rng, n_inputs, n_heads = np.random.default_rng(11), len(attention._INPUTS), len(attention._HEADS)
+    examples = [rng.random((length, n_inputs + n_heads)) for length in (1, 3, 6)]
+    weights = rng.normal(size=n_inputs * 2 + (n_inputs + 2) * n_heads)
+
+    def loss(at):
+        shares = [np.exp(attention._forward(at, rows[:, :n_inputs])[0]) for rows in examples]
+        return -np.mean([np.log(np.average(rows[:, n_inputs:], weights=share)) for rows, share in zip(examples, shares)])
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert attention._gradient(weights, pa.array([rows.tolist() for rows in examples])) == pytest.approx(slopes, abs=1e-4)
+
+
 def test_user_recommendations_beat_popularity(spark, medium_tables):
     seen, seen_later = defaultdict(set), defaultdict(set)
     for row in defined_rows(medium_tables, "standardize_events"):
@@ -145,6 +191,21 @@ def test_estimated_prices_beat_the_median_price(spark, medium_tables):
     assert error <= 0.5 * statistics.median(abs(math.log(typical / row["price"])) for row in held_out)
 
 
+def test_a_very_dear_city_and_very_large_homes_are_priced_despite_typing_errors(spark, tmp_path):
+    rng, rows, fair = random.Random(12), [], {}
+    for number in range(400):
+        city, area = "dear" if number % 10 == 0 else "usual", rng.choice([40, 55, 70, 100, 150, 9_000])
+        fair[str(number)] = area * (250_000 if city == "dear" else 5_000)
+        # Some prices are corrupted on purpose: they have lost their thousands.
+        price = fair[str(number)] // (1_000 if number % 13 == 0 else 1)
+        place = {"state": "s", "city": city, "neighborhood": "n"}
+        rows.append({LISTING: str(number), **place, "usable_areas": str(area), "price": str(price)})
+    catalog = materialize(current_listings(raw_listings(spark, rows)))
+    prices.train_prices(catalog, str(tmp_path))
+    estimates = prices.estimate_prices(catalog, str(tmp_path)).select(LISTING, "estimated_price")
+    assert dict(tuples_of(estimates)) == pytest.approx(fair, rel=0.1)
+
+
 def test_a_listing_without_attributes_gets_a_price(spark, tiny_tables):
     estimates = tuples_of(models.estimate_listing_prices(spark, tiny_tables).drop("price"))
     assert estimates == [(*row, pytest.approx(100)) for row in (("b", "train"), ("c", "train"), ("d", "missing"))]
