@@ -2,28 +2,30 @@
 
 Pairs are listed only for sessions of ordinary length. A long session, such as an unflagged crawler's, would give the
 square of its length. Listings that lie in exactly the same long sessions are interchangeable as far as those sessions
-go, so they form a *cohort*, and long sessions are counted between cohorts. The result is exact.
+go, so they form a *cohort*. Cohorts meet block by block within tasks, which count what they share and keep only each
+one's best few, so no table of their pairs is ever shuffled or stored. The result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.frames import prefixed, top_per_group
 from doorstep.operators.events import not_a_bot
 from doorstep.operators.joins import join_lookup
-from doorstep.operators.ordering import with_sort_position
+from doorstep.operators.ordering import number_rows, with_sort_position
 from doorstep.sources.workspace import materialize
 
 LONG_SESSION = 128
+BLOCK_SIZE = 512
 
 
 def co_viewed_listings(
-    events: DataFrame, k: int = 10, min_shared: int = 2, long_session: int = LONG_SESSION
+    events: DataFrame, k: int = 10, min_shared: int = 2, long_session: int = LONG_SESSION, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each listing, the ``k`` others that share the most sessions with it, at least ``min_shared``.
 
-    Known bots are left out. Ties go to the smaller id. ``long_session`` affects speed, never results.
+    Known bots are left out. Ties go to the smaller id. ``long_session`` and ``block_size`` affect speed, never results.
     """
     human = events.where(not_a_bot() & (F.trim(SESSION) != "") & F.isnotnull(LISTING))
     seen = materialize(human.select(SESSION, LISTING).distinct(), "views")
@@ -40,10 +42,10 @@ def co_viewed_listings(
     pairs = baskets.selectExpr("explode(items) AS item", "items").selectExpr("item", "explode(items) AS other_item")
     shared = pairs.where("item != other_item").groupBy("item", "other_item").agg(F.count("*").alias("n_shared"))
     if not long_sessions.isEmpty():
-        shared = _add_long_sessions(shared, long_views, k, min_shared, long_session)
+        shared = _add_long_sessions(shared, long_views, k, min_shared, block_size)
 
     frequent = shared.where(F.col("n_shared") >= min_shared)
-    best = top_per_group(frequent, ["item"], [F.desc("n_shared"), "other_item"], k, "pair_rank")
+    best = top_per_group(frequent, ["item"], _best_first(), k, "pair_rank")
     return best.join(listings, "item").join(prefixed(listings, "other_"), "other_item").selectExpr(
         f"{LISTING} AS base_id",
         "pair_rank",
@@ -53,35 +55,67 @@ def co_viewed_listings(
     )
 
 
-def _add_long_sessions(shared: DataFrame, views: DataFrame, k: int, min_shared: int, tile_size: int) -> DataFrame:
+def _add_long_sessions(shared: DataFrame, views: DataFrame, k: int, min_shared: int, block_size: int) -> DataFrame:
     """Add the long sessions to the counted pairs, and add the pairs that can be among the best by them alone."""
+    views = materialize(views, "long-views")
     # Two independent 64-bit digests of a listing's set of long sessions identify that set without collecting it.
     digests = ", ".join(f"bit_xor(xxhash64({seed}, {SESSION})) AS digest_{seed}" for seed in (1, 2))
-    members = materialize(views.groupBy("item").agg(F.expr(f"struct({digests}) AS cohort")), "cohorts")
-    cohort_views = materialize(views.join(members, "item").select(SESSION, "cohort").distinct(), "cohort-views")
-    overlaps = materialize(_cohort_overlaps(cohort_views, tile_size), "overlaps")
-
-    placed = shared.join(members, "item", "left").join(prefixed(members, "other_"), "other_item", "left")
-    topped_up = placed.join(overlaps, ["cohort", "other_cohort"], "left").selectExpr(
-        "item", "other_item", "n_shared + coalesce(n_long, 0) AS n_shared"
+    profiles = views.groupBy("item").agg(F.expr(f"struct({digests}) AS cohort"), F.count("*").alias("n_long"))
+    members = materialize(profiles, "cohorts")
+
+    # For a counted pair, the long sessions of the listing that has fewer are looked up among those of the other.
+    placed = shared.join(members, "item").join(prefixed(members, "other_"), "other_item")
+    probes = placed.selectExpr(
+        "item AS base",
+        "other_item",
+        "if(n_long <= other_n_long, item, other_item) AS item",
+        "if(n_long <= other_n_long, other_item, item) AS busier",
     )
+    in_both = probes.join(views, "item").join(views.toDF(SESSION, "busier"), [SESSION, "busier"], "left_semi")
+    all_sessions = shared.union(in_both.select("base", "other_item", F.lit(1)))
+    topped_up = all_sessions.groupBy("item", "other_item").agg(F.sum("n_shared").alias("n_shared"))
+
+    favorites = _cohort_favorites(members.where(F.col("n_long") >= min_shared), views, k + 1, block_size)
+    by_long_alone = join_lookup(members, favorites, "cohort").where("item != other_item").select(topped_up.columns)
+    return topped_up.union(by_long_alone).groupBy("item", "other_item").agg(F.max("n_shared").alias("n_shared"))
+
+
+def _cohort_favorites(members: DataFrame, views: DataFrame, count: int, block_size: int) -> DataFrame:
+    """For each cohort, the ``count`` listings that share the most long sessions with it, its own members included.
+
+    Blocks are ordered by their listings' numbers of long sessions. What a cohort finds in the first and busiest block
+    is a floor, and it visits no further block whose listings have too few sessions to reach that.
+    """
+    # Without a short session to tell them apart, the members of a cohort rank by id, so its first few suffice.
+    leaders = number_rows(top_per_group(members, ["cohort"], ["item"], count), [F.desc("n_long"), "item"], "place")
+    placed = views.join(leaders.withColumn("block", F.expr(f"(place - 1) DIV {block_size}")), "item")
+    hosts = placed.groupBy(SESSION, "block").agg(F.collect_list("item").alias("items"), F.max("n_long").alias("most"))
+    hosts = materialize(prefixed(hosts, "other_", keep=[SESSION]), "hosts")
+    visitors = placed.where("rank = 1")
+
+    among_busiest = _best_shared(visitors.withColumn("floor", F.lit(0)), hosts.where("other_block = 0"), count)
+    first = materialize(among_busiest, "first-favorites")
+    floors = first.where(F.col("rank") == count).selectExpr("item", "n_shared AS floor")
+    rest = _best_shared(visitors.join(floors, "item", "left").fillna(0), hosts.where("other_block > 0"), count)
+    best = top_per_group(first.union(rest), ["item"], _best_first(), count)
+    return best.join(leaders.select("item", "cohort"), "item").select("cohort", "other_item", "n_shared")
+
 
-    # Without a short session to tell them apart, the members of a cohort rank by id, so its first k + 1 suffice.
-    leaders = prefixed(top_per_group(members, ["cohort"], ["item"], k + 1).drop("rank"), "other_")
-    contenders = overlaps.where(F.col("n_long") >= min_shared).join(leaders, "other_cohort")
-    favorites = top_per_group(contenders, ["cohort"], [F.desc("n_long"), "other_item"], k + 1)
-    by_long_alone = members.join(materialize(favorites, "favorites"), "cohort").where("item != other_item")
-
-    both = topped_up.unionByName(by_long_alone.selectExpr("item", "other_item", "n_long AS n_shared"))
-    return both.groupBy("item", "other_item").agg(F.max("n_shared").alias("n_shared"))
-
-
-def _cohort_overlaps(cohort_views: DataFrame, tile_size: int) -> DataFrame:
-    """The number of long sessions that two cohorts share. A session with many cohorts is spread over tiles."""
-    tilings = cohort_views.groupBy(SESSION).agg(F.expr(f"count(*) DIV {tile_size} + 1 AS n_tiles"))
-    tiled = join_lookup(cohort_views, tilings, SESSION)
-    visitors = tiled.selectExpr(SESSION, "cohort", "explode(sequence(0L, n_tiles - 1)) AS tile")
-    hosts = tiled.selectExpr(SESSION, "cohort AS other_cohort", "pmod(xxhash64(cohort), n_tiles) AS tile")
-    # A broadcast join would leave all of a session's tiles in the task that read it.
-    meetings = visitors.join(hosts.hint("merge"), [SESSION, "tile"])
-    return meetings.groupBy("cohort", "other_cohort").agg(F.count("*").alias("n_long"))
+def _best_shared(visitors: DataFrame, hosts: DataFrame, count: int) -> DataFrame:
+    """Each visitor's best ``count`` hosts. Only lists move to a task, which unfolds, counts and cuts their pairs.
+
+    A host that is skipped in one session may be undercounted, but it could not have reached the visitor's floor anyway.
+    """
+    parties = visitors.groupBy(SESSION, "block").agg(F.collect_list(F.struct("item", "floor")).alias("party"))
+    hopeful = "filter(party, visitor -> visitor.floor <= other_most).item AS items"
+    meetings = parties.join(hosts, SESSION).selectExpr("block", "other_block", hopeful, "other_items")
+    # The lists are small beside the work that they stand for, so adaptive execution must not merge their tasks.
+    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = meetings.where("size(items) > 0").repartition(tasks, "block", "other_block")
+    pairs = tiles.withColumn("item", F.explode("items")).withColumn("other_item", F.explode("other_items"))
+    shared = pairs.groupBy("block", "other_block", "item", "other_item").agg(F.count("*").alias("n_shared"))
+    return top_per_group(shared.select("item", "other_item", "n_shared"), ["item"], _best_first(), count)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("n_shared"), F.asc("other_item")]

@@ -3,9 +3,10 @@
 The exact searches sort each group of listings so that similar ones lie together, cut the result into blocks, and
 nest the blocks into a tree. The extremes of a block's features bound the score that any of its members can reach, so
 a listing is only sent to the blocks that could hold a good enough match. Each level of the tree is one equi-join.
+What is good enough comes from a first look into the few most promising blocks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from doorstep.columns import ADDRESS, LISTING
 from doorstep.frames import file_count, prefixed, top_per_group
 from doorstep.functions.text import fingerprint
 from doorstep.operators.graph import connected_components
+from doorstep.operators.joins import join_lookup
 from doorstep.operators.ordering import number_rows
 from doorstep.operators.similarity import (
     DEFAULT_WEIGHTS,
@@ -29,10 +31,14 @@ from doorstep.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class TreeShape:
-    """Listings per block, and blocks per node of the next level. It affects speed, never results."""
+    """Listings per block, blocks per node of the next level, and the nodes per level that a first look follows.
 
-    block_size: int = 64
-    fan_out: int = 16
+    It affects speed, never results.
+    """
+
+    block_size: int = 16
+    fan_out: int = 8
+    beam: int = 8
 
 
 DEFAULT_SHAPE = TreeShape()
@@ -53,20 +59,15 @@ def most_similar(
     grouped = catalog.withColumn("group", F.when(placed, fingerprint(*within)))
     scorer = Scorer.fit(grouped, weights, keep=["group"], serial_by=[LISTING]).packed()
     listings = scorer.listings.where(F.isnotnull("group")).drop(LISTING)
-    own = scorer.features()
+    listings = listings.withColumn("twins", fingerprint("group", *scorer.columns))
 
-    # Of many identical listings, only the first k + 1 can be among anyone's best k.
-    distinctive = top_per_group(listings, ["group", *scorer.columns], ["serial"], k + 1).drop("rank")
-    candidates = _spread(_in_blocks(distinctive, ["group", *scorer.columns, "serial"], shape.block_size))
-
-    # The k-th best score in a listing's own block is a floor for its final k-th best. A listing that is no candidate
-    # has k identical ones, and nothing scores higher than those.
-    in_block = _scored(candidates, candidates, ["group", "block"], scorer)
-    kth_best = F.get(F.sort_array(F.collect_list("steps"), asc=False), k).alias("floor")
-    floors = in_block.groupBy("serial").agg(kth_best).fillna(0)
-    floor = F.coalesce("floor", score_steps(scorer.score(own, own)))
-    probes = listings.join(floors, "serial", "left").withColumn("floor", floor)
-    return _best_with_ids(_search(probes, candidates, scorer, shape), scorer, k)
+    # Of many identical listings, one searches for all, and only the first k + 1 can be among anyone's best k.
+    distinctive = top_per_group(listings, ["twins"], ["serial"], k + 1, "twin")
+    candidates = _in_blocks(distinctive, ["group", *scorer.columns, "serial"], shape.block_size)
+    probes = candidates.where("twin = 1").select("serial", "group", *scorer.columns)
+    matches = _best_matches(probes, _Tree.over(candidates, scorer, shape), k + 1)
+    of_twins = matches.join(candidates.select("serial", "twins"), "serial").drop("serial")
+    return _best_with_ids(join_lookup(listings.select("serial", "twins"), of_twins, "twins"), scorer, k)
 
 
 def approximately_most_similar(
@@ -122,14 +123,11 @@ def lookalike_groups(
     flanked = placed.join(cheaper, ["series", "position"], "left").join(dearer, ["series", "position"], "left")
     candidates = materialize(flanked.fillna({"cheaper": -1, "dearer": 2**63 - 1}).drop("series"), "candidates")
 
-    links = _search(
-        candidates.drop("position", "block").withColumn("floor", score_steps(F.lit(threshold))),
-        candidates,
-        scorer,
-        shape,
-        extremes=["serial", "cheaper"],
-        worth_entering="min_cheaper <= serial AND serial < max_serial AND min_serial <= dearer",
-    ).where("other_cheaper <= serial AND serial < other_serial AND other_serial <= dearer")
+    probes = candidates.drop("position", "block").withColumn("floor", score_steps(F.lit(threshold)))
+    adjacent = F.expr("min_cheaper <= serial AND serial < max_serial AND min_serial <= dearer")
+    tree = _Tree.over(candidates, scorer, shape, extremes=["serial", "cheaper"])
+    close = tree.search(probes, lambda met: met.where(adjacent).where("bound >= floor")).where("steps >= floor")
+    links = close.where("other_cheaper <= serial AND serial < other_serial AND other_serial <= dearer")
 
     groups = connected_components(links, LISTING, f"other_{LISTING}").toDF(LISTING, "group_id", "group_size")
     members = scorer.listings.select(LISTING).join(groups, LISTING, "left")
@@ -138,42 +136,64 @@ def lookalike_groups(
     )
 
 
-def _search(
-    probes: DataFrame,
-    candidates: DataFrame,
-    scorer: Scorer,
-    shape: TreeShape,
-    extremes: Sequence[str] = (),
-    worth_entering: str = "true",
-) -> DataFrame:
-    """Pair each probe with the candidates of its group whose score reaches the probe's ``floor``.
-
-    ``worth_entering`` is a further SQL condition on a probe and a node. It can use ``min_<name>`` and ``max_<name>``
-    of the columns named in ``extremes``.
-    """
-    if min(scorer.weights.values(), default=0) < 0:
-        raise ValueError("A search cannot bound scores that have negative weights.")
-    spans = candidates.groupBy("group").agg(F.expr("max(block) - min(block) + 1 AS n_blocks"))
-    most_blocks = spans.agg(F.max("n_blocks")).first()[0] or 1
-    widths = [1]
-    while widths[0] * shape.fan_out < most_blocks:
-        widths.insert(0, widths[0] * shape.fan_out)
-
-    bounded = [*scorer.ranges, *scorer.categorical, "n_amenities", *extremes]
-    summaries = [f"{extreme}({name}) AS {extreme}_{name}" for name in bounded for extreme in ("min", "max")]
-    summaries += ["bit_or(amenity_bits) AS any_bits", "bit_and(amenity_bits) AS all_bits"]
-    summaries += ["max(size(amenities)) AS max_unpacked"]
-    promising = (score_steps(_best_possible(scorer)) >= F.col("floor")) & F.expr(worth_entering)
-
-    carried = probes.columns
-    probes = _spread(probes).withColumn("parent", F.expr("0L"))
-    for width in widths:
-        parent = "0L" if width == widths[0] else f"node DIV {shape.fan_out}"
-        nodes = candidates.groupBy("group", F.expr(f"block DIV {width} AS node")).agg(*map(F.expr, summaries))
-        entered = probes.join(nodes.withColumn("parent", F.expr(parent)), ["group", "parent"]).where(promising)
-        probes = entered.selectExpr(*carried, "node AS parent")
-    pairs = _scored(probes.withColumnRenamed("parent", "block"), candidates, ["group", "block"], scorer)
-    return pairs.where("steps >= floor")
+@dataclass(frozen=True)
+class _Tree:
+    """Candidates in blocks, and the extremes of their features per node, in ``levels`` from the top down."""
+
+    candidates: DataFrame
+    levels: Sequence[DataFrame]
+    scorer: Scorer
+    shape: TreeShape
+
+    @classmethod
+    def over(cls, candidates: DataFrame, scorer: Scorer, shape: TreeShape, extremes: Sequence[str] = ()) -> "_Tree":
+        """Summarize the blocks. Nodes also get ``min_<name>`` and ``max_<name>`` of the columns in ``extremes``."""
+        if min(scorer.weights.values(), default=0) < 0:
+            raise ValueError("A search cannot bound scores that have negative weights.")
+        spans = candidates.groupBy("group").agg(F.expr("max(block) - min(block) + 1 AS n_blocks"))
+        most_blocks = spans.agg(F.max("n_blocks")).first()[0] or 1
+        widths = [1]
+        while widths[0] * shape.fan_out < most_blocks:
+            widths.insert(0, widths[0] * shape.fan_out)
+
+        bounded = [*scorer.ranges, *scorer.categorical, "n_amenities", *extremes]
+        summaries = [f"{extreme}({name}) AS {extreme}_{name}" for name in bounded for extreme in ("min", "max")]
+        summaries += ["bit_or(amenity_bits) AS any_bits", "bit_and(amenity_bits) AS all_bits"]
+        summaries += ["max(size(amenities)) AS max_unpacked"]
+        on_levels = candidates.withColumn("width", F.explode(F.lit(widths)))
+        nodes = on_levels.groupBy("width", "group", F.expr("block DIV width AS node")).agg(*map(F.expr, summaries))
+        parent = F.expr(f"if(width = {widths[0]}, 0L, node DIV {shape.fan_out})")
+        stored = materialize(nodes.withColumn("parent", parent), "nodes")
+        return cls(candidates, [stored.where(F.col("width") == width) for width in widths], scorer, shape)
+
+    def search(self, probes: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Score each probe against the candidates of its group in the blocks that it reaches.
+
+        On each level ``choose`` gets the probes beside the nodes that they have come to, with the ``bound`` of their
+        score there, and returns the meetings that go on.
+        """
+        carried = probes.columns
+        probes = _spread(probes).withColumn("parent", F.expr("0L"))
+        for nodes in self.levels:
+            met = probes.join(nodes, ["group", "parent"]).withColumn("bound", score_steps(_best_possible(self.scorer)))
+            probes = choose(met).selectExpr(*carried, "node AS parent")
+        return _scored(probes.withColumnRenamed("parent", "block"), self.candidates, ["group", "block"], self.scorer)
+
+
+def _best_matches(probes: DataFrame, tree: _Tree, count: int) -> DataFrame:
+    """Each probe's best ``count`` candidates, which may include itself."""
+
+    def most_promising(met: DataFrame) -> DataFrame:
+        narrow = met.select(*probes.columns, "node", "bound")
+        return top_per_group(narrow, ["serial"], [F.desc("bound"), "node"], tree.shape.beam)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        narrow = pairs.select("serial", "other_serial", "score", "steps")
+        return top_per_group(narrow, ["serial"], [F.desc("steps"), "other_serial"], count)
+
+    floors = best(tree.search(probes, most_promising)).where(F.col("rank") == count).selectExpr("serial", "steps AS floor")
+    informed = join_lookup(probes, floors, "serial", "left").fillna({"floor": 0})
+    return best(tree.search(informed, lambda met: met.where("bound >= floor")).where("steps >= floor")).drop("rank")
 
 
 def _best_possible(scorer: Scorer) -> Column:
@@ -184,8 +204,10 @@ def _best_possible(scorer: Scorer) -> Column:
     }
     for name in scorer.categorical:
         terms[name] = categorical_term(F.expr(f"min_{name} <= {name} AND {name} <= max_{name}"))
-    most_shared = "(bit_count(amenity_bits & any_bits) + least(size(amenities), max_unpacked))"
-    fewest_foreign = f"greatest(bit_count(all_bits & ~amenity_bits), min_n_amenities - {most_shared})"
+    always_foreign = "bit_count(all_bits & ~amenity_bits)"
+    on_offer = "bit_count(amenity_bits & any_bits) + least(size(amenities), max_unpacked)"
+    most_shared = f"least({on_offer}, max_n_amenities - {always_foreign})"
+    fewest_foreign = f"greatest({always_foreign}, min_n_amenities - {most_shared})"
     terms["amenities"] = jaccard_term(F.expr(most_shared), F.expr(f"n_amenities + {fewest_foreign}"))
     return scorer.combine(terms)
 

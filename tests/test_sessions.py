@@ -1,10 +1,13 @@
-"""Sessions that are long, tied or spread over many time slices."""
+"""Sessions that are long, tied or spread over many tasks."""
 
 import random
 from datetime import UTC, datetime
 from itertools import groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.columns import EVENT_COLUMNS, LISTING, SESSION
 from doorstep.operators import co_views, sessions
@@ -39,8 +42,8 @@ def test_a_session_that_runs_across_the_cutoff_is_wholly_in_training(spark):
     assert tuples_of(steps.groupBy(SESSION, "split_name").count()) == expected
 
 
-@pytest.mark.parametrize("long_session", [1, 10])
-def test_long_sessions_count_exactly_like_short_ones(spark, tmp_path, long_session):
+@pytest.mark.parametrize("long_session, block_size", [(1, 512), (1, 16), (10, 7)])
+def test_long_sessions_count_exactly_like_short_ones(spark, tmp_path, long_session, block_size):
     rng = random.Random(4)
     lengths = [80, 70, 40, 40, 25, *(rng.randrange(1, 9) for _ in range(60))]
     rows = [
@@ -49,10 +52,32 @@ def test_long_sessions_count_exactly_like_short_ones(spark, tmp_path, long_sessi
         for listing in rng.sample(range(90), length)
     ]
     write_text_table(tmp_path, "raw_events", rows + rows[:30], EVENT_COLUMNS)
-    found = co_views.co_viewed_listings(read_events(spark, str(tmp_path)), long_session=long_session)
+    events = read_events(spark, str(tmp_path))
+    found = co_views.co_viewed_listings(events, long_session=long_session, block_size=block_size)
     assert_same_rows(rows_of(found), defined_rows(str(tmp_path), "co_viewed_listings"))
 
 
+def test_overlapping_long_sessions_store_no_table_of_pairs(spark):
+    shared, stored = Path(spark.conf.get("spark.checkpoint.dir")), []
+    for length in (300, 1_200):
+        views = spark.range(40 * length).where("hash(id) > 0")
+        events = views.selectExpr(f"string(id % 20) AS {SESSION}", f"string(id DIV 20) AS {LISTING}", "false AS is_bot")
+        before = set(shared.glob("*/*"))
+        assert co_views.co_viewed_listings(events).count() == 20 * length
+        written = (file for folder in set(shared.glob("*/*")) - before for file in folder.glob("*.parquet"))
+        stored.append(sum(pq.read_metadata(file).num_rows for file in written))
+    assert stored[1] < 4.5 * stored[0]
+
+
+def test_a_burst_of_one_session_spreads_over_tasks_and_slices(spark, like_a_cluster):
+    burst = spark.range(8_000).selectExpr(f"'hot' AS {SESSION}", "timestamp(0) AS event_ts", f"md5(string(id)) AS {LISTING}")
+    per_task = sessions.sorted_runs(burst, SESSION, [LISTING]).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) < 2_000
+    slices = tuples_of(sessions.sequence_slices(burst, SESSION, [LISTING], 3_000).select("slice", f"entries.{LISTING}"))
+    assert [len(listings) for _, listings in slices] == [3_000, 3_000, 2_000]
+    assert [(listing,) for _, listings in slices for listing in listings] == tuples_of(burst.select(LISTING))
+
+
 def test_a_larger_sample_contains_a_smaller_one(spark):
     events = raw_events(spark, [{SESSION: str(number)} for number in range(300)] + [{}])
     none, few, many, every = (set(tuples_of(sessions.sample_sessions(events, share, 1))) for share in (0, 0.1, 0.5, 1))
