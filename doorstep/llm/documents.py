@@ -7,6 +7,7 @@ from doorstep.frames import ColumnOrName, as_column
 from doorstep.sources.workspace import materialize
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -24,11 +25,12 @@ def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     return F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col].cast("string")).alias("text_hash"))
 
 
-def stored_lookup(rows: DataFrame, label: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Store narrow ``rows`` for a join, and have them broadcast if a count shows that they are few.
+def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows`` for a join, and have them broadcast if both their number and their bytes prove to be small.
 
-    The texts on the other side then stay where they are. Beyond ``broadcast_rows`` the join shuffles, and adaptive
-    execution splits its hot keys.
+    The texts on the other side then stay where they are. Beyond those bounds the join shuffles, and adaptive execution
+    splits its hot keys.
     """
     stored = materialize(rows, label)
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if file_bytes <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS else stored

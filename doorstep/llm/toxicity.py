@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.frames import top_per_group
 from doorstep.llm.documents import lower_case_words, row_key, stored_lookup
 from doorstep.sources.workspace import materialize
 
@@ -99,7 +100,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by id, as toxic (1) or ordinary (0).
 
-    Other labels, null ids and null texts are ignored. Copies of a text count once per label. If only one class has
+    Other labels, null ids and null texts are ignored. Copies and near copies count once. If only one class has
     examples, every text gets the same score; if none has, nothing is called toxic.
     """
     sample = materialize(_training_sample(docs, labels, settings.max_class_bytes, id_col, text_col, label_col), "sample")
@@ -134,7 +135,22 @@ def _training_sample(
     in_sample = F.when(F.col("toxic") == 1, F.col("band").isin(chosen[1])).otherwise(F.col("band").isin(chosen[0]))
     picks = stored_lookup(banded.where(in_sample).select("row", F.struct("text_hash", "toxic").alias("key")), "picks")
     picked = docs.select(key.alias("row"), text.alias("text")).join(picks, "row")
-    return picked.select("key", "text").distinct()
+    return _without_near_copies(picked.select("key", "text"))
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text per class of those that share their least or their greatest hash of six words in a row.
+
+    Thousands of variants of one page would otherwise make each of its words look typical of its class.
+    """
+    starts = "sequence(1, greatest(size(words) - 5, 1))"
+    shingled = sample.withColumn("words", _word_hashes()).selectExpr(
+        "key", "text", f"transform({starts}, start -> xxhash64(slice(words, start, 6))) AS shingles"
+    )
+    signed = shingled.selectExpr("key", "text", "array_min(shingles) AS least", "array_max(shingles) AS greatest")
+    for signature in ("least", "greatest"):
+        signed = top_per_group(signed, ["key.toxic", signature], ["key"], 1)
+    return signed.select("key", "text")
 
 
 def _fit_models(sample: DataFrame, toxic_share: float, settings: KneserNey) -> LanguageModels:
@@ -181,12 +197,16 @@ def _fit_models(sample: DataFrame, toxic_share: float, settings: KneserNey) -> L
 
 def _word_pairs(texts: DataFrame) -> DataFrame:
     """Each ``word`` of each text, hashed, with the ``previous`` one, which is 0 at the start."""
-    hashed = texts.select("key", F.transform(lower_case_words("text"), lambda word: F.xxhash64(word)).alias("words"))
+    hashed = texts.select("key", _word_hashes().alias("words"))
     # From a plain posexplode the optimizer would infer a filter that splits each text again.
     placed = hashed.select("*", F.posexplode_outer("words").alias("place", "word")).where("place IS NOT NULL")
     return placed.selectExpr("key", "ifnull(get(words, place - 1), 0L) AS previous", "word")
 
 
+def _word_hashes() -> Column:
+    return F.transform(lower_case_words("text"), lambda word: F.xxhash64(word))
+
+
 def _per_class(template: str) -> list[Column]:
     return [F.expr(template.format(name)) for name in CLASSES]
 
