@@ -4,8 +4,8 @@ A seed is the hash of the words that a fixed mask selects from a short stretch o
 hold anything, so a passage still shares seeds with its source after some words were replaced. Each shared seed is then
 verified on the words around it (Burkhardt and Kärkkäinen, "Better filtering with gapped q-grams", 2003).
 
-The corpus is read once and its texts are not shuffled. A Bloom filter of the benchmark's seeds, whose size has a fixed
-bound however large the benchmark is, discards nearly all seeds where they are made.
+The search is one pass over the corpus and shuffles no text. A Bloom filter of the benchmark's seeds, whose size has a
+fixed bound however large the benchmark is, discards nearly all seeds where they are made.
 """
 
 from dataclasses import dataclass
@@ -45,7 +45,9 @@ class SpacedSeeds:
         if not (self.masks and max(map(len, self.masks)) <= self.window <= 32 and self.substitutions < self.window):
             raise ValueError("masks and substitutions must fit in the window, which has at most 32 words")
         placements = [
-            {start + at for at in _selected(mask)} for mask in self.masks for start in range(self.window - len(mask) + 1)
+            {start + at for at in _selected(mask)}
+            for mask in self.masks
+            for start in range(self.window - len(mask) + 1)
         ]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
@@ -69,7 +71,7 @@ def flag_contaminated(
 
     Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. Null and empty texts, on
     either side, overlap with nothing, and an empty benchmark leaves every document clean. Texts of any length are
-    searched whole. Repeated benchmark items count once, and rows with null or repeated ids are judged by their own text.
+    searched whole. Repeated benchmark items count once, and rows with null or repeated ids are judged by their text.
     """
     key = row_key(docs, id_col, text_col)
     found = stored_lookup(_overlaps(docs, key, text_col, benchmark, benchmark_col, seeds), "overlaps")
@@ -110,7 +112,8 @@ def _overlaps(
     windows = ", ".join(f"{((1 << seeds.window) - 1) << at}L" for at in places[: len(places) - seeds.window + 1])
     compared = hits.selectExpr("key", "place", "needed", f"{equal} AS equal")
     verified = compared.selectExpr("*", f"explode(array({windows})) AS span").where("bit_count(equal & span) >= needed")
-    matched = verified.selectExpr("*", f"explode(sequence(0, {places[-1]})) AS at").where("getbit(equal & span, at) = 1")
+    spread = verified.selectExpr("*", f"explode(sequence(0, {places[-1]})) AS at")
+    matched = spread.where("getbit(equal & span, at) = 1")
     return matched.groupBy("key").agg(F.count_distinct(F.col("place") + F.col("at")).alias("matched_words"))
 
 

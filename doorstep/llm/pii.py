@@ -26,11 +26,11 @@ CONTEXT_WEIGHT = 0.3
 # Words that speak for a kind of personal data, or against it, in English, Portuguese, Spanish, French and German.
 _EMAIL_WORDS = frozenset({"email", "mail", "contact", "contato", "correo", "courriel", "kontakt"})
 _NETWORK_WORDS = frozenset({"ip", "address", "host", "client", "login", "endereço", "dirección", "adresse"})
-_CARD_WORDS = frozenset({"card", "credit", "debit", "visa", "mastercard", "amex", "cartão", "tarjeta", "carte", "karte"})
+_CARD_WORDS = frozenset({"card", "credit", "debit", "visa", "mastercard", "cartão", "tarjeta", "carte", "karte"})
 _PHONE_WORDS = frozenset({"phone", "tel", "call", "mobile", "fax", "telefone", "teléfono", "téléphone", "telefon"})
 _BANK_WORDS = frozenset({"iban", "account", "bank", "transfer", "conta", "cuenta", "compte", "konto"})
 _PERSON_WORDS = frozenset({"ssn", "social", "security", "taxpayer", "cpf", "contribuinte"})
-_OTHER_NUMBER_WORDS = frozenset({"version", "build", "section", "order", "invoice", "serial", "isbn", "sku", "tracking"})
+_OTHER_NUMBER_WORDS = frozenset({"version", "build", "section", "order", "invoice", "serial", "isbn", "tracking"})
 
 # Every recognizer needs an at sign, nine digits in a run of number characters, a dotted quad or two close colons.
 _HINT = r"@|(?:[0-9][ ().-]*){9}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[A-Z]{2}[0-9]{2}|:[0-9A-Fa-f]{0,4}:"

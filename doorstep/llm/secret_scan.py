@@ -1,7 +1,7 @@
 """Finding credentials, and telling live-looking ones from copied examples by who holds them.
 
 A real credential belongs to one owner. A value that turns up under many owners, or in very many repositories, was
-copied from a manual, a test or a template. Only hashes of the values leave the scan, so no secret is shuffled or stored.
+copied from a manual, a test or a template. Only hashes of the values leave the scan, so no secret is ever stored.
 """
 
 import hashlib
@@ -34,7 +34,7 @@ _PATTERNS = {
 }
 # Checked after the match and not by the pattern, so that no second assignment is sought inside a short value.
 _LEAST_ASSIGNED_CHARS = 12
-_PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|\$\{|\{\{", re.IGNORECASE)
+_PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|\$\{|\{\{")
 _CANDIDATE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_hash": pa.binary(), "random": pa.bool_()}
 )
@@ -140,8 +140,11 @@ def _ownership(scanned: DataFrame, rule: OwnershipRule) -> DataFrame:
 
 def _in_order(spans: Column) -> Column:
     kinds = F.lit([*BASE_KINDS, LIVE])
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("s")))
-    return F.sort_array(keyed)["s"]
+
+    def with_order(span: Column) -> Column:
+        return F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span"))
+
+    return F.sort_array(F.transform(spans, with_order))["span"]
 
 
 def _candidates(text: str, min_entropy: float) -> list[tuple]:
@@ -155,7 +158,8 @@ def _candidates(text: str, min_entropy: float) -> list[tuple]:
             if kind in BASE_KINDS:
                 found.append((kind, *match.span(), None, None))
     for (start, end), value in values.items():
-        found.append(("value", start, end, hashlib.sha256(value.encode()).digest(), _looks_generated(value, min_entropy)))
+        digest = hashlib.sha256(value.encode()).digest()
+        found.append(("value", start, end, digest, _looks_generated(value, min_entropy)))
     return found
 
 

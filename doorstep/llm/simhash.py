@@ -70,7 +70,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``radius`` bits, and the component id is the smallest id that links lead
     to. Rows with null or repeated ids link by their texts like any others; a component of only null ids has a null id.
     """
-    prints = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, settings).alias("bits")), "prints")
+    bits = fingerprint(text_col, settings).alias("bits")
+    prints = materialize(docs.select(F.col(id_col).alias("id"), bits), "prints")
     return prints.join(_groups(prints, settings), "bits", "left").select(
         F.col("id").alias(id_col),
         F.col("bits").alias("fingerprint"),

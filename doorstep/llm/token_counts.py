@@ -37,7 +37,8 @@ def count_tokens(
     """
     ranks, specials = _read_merges(path)
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-    counter = docs.sparkSession.sparkContext.broadcast(SegmentMemo(partial(_count_segment, splitter, ranks), pa.int64()))
+    memo = SegmentMemo(partial(_count_segment, splitter, ranks), pa.int64())
+    counter = docs.sparkSession.sparkContext.broadcast(memo)
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
@@ -100,7 +101,7 @@ def _read_merges(path: str | Path) -> tuple[Ranks, list[str]]:
     """A file's merge ranks and special strings. Settings under which the counts would be wrong are refused."""
     definition = json.loads(read_vocabulary(path))
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    byte_level = (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
+    byte_level = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     extras = [
         definition["normalizer"],
         splitter.get("add_prefix_space"),

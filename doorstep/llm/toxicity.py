@@ -103,7 +103,8 @@ def fit_toxicity(
     Other labels, null ids and null texts are ignored. Copies and near copies count once. If only one class has
     examples, every text gets the same score; if none has, nothing is called toxic.
     """
-    sample = materialize(_training_sample(docs, labels, settings.max_class_bytes, id_col, text_col, label_col), "sample")
+    drawn = _training_sample(docs, labels, settings.max_class_bytes, id_col, text_col, label_col)
+    sample = materialize(drawn, "sample")
     sizes = dict(sample.groupBy("key.toxic").count().collect())
     models = _fit_models(sample, (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1), settings)
     ratios = models.log_likelihoods(sample).selectExpr("toxic - ordinary", "key.toxic").toArrow()

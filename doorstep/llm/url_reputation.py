@@ -90,9 +90,8 @@ def judge_urls(
     judged = join_lookup(ruled, host_reputation(ruled.select("host"), outcomes, settings), "host", "left")
     by_reputation = F.when(F.col("bad_rate_bound") > settings.max_bad_rate, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule.verdict", by_reputation).alias("verdict")
-    return judged.select(
-        F.col("id").alias(id_col), "host", "path", F.col("rule.name").alias("rule"), verdict, "bad_rate", "bad_rate_bound"
-    )
+    rule, reputation = F.col("rule.name").alias("rule"), ("bad_rate", "bad_rate_bound")
+    return judged.select(F.col("id").alias(id_col), "host", "path", rule, verdict, *reputation)
 
 
 def host_reputation(hosts: DataFrame, outcomes: DataFrame, settings: Reputation = Reputation()) -> DataFrame:

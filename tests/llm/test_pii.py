@@ -16,7 +16,7 @@ from doorstep.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_texts
 
 CARD = "4111111111111111"
-PARTS = [*"ab@.-+_ ()0159:é\n", "a@b.c", "1.2.3.4", "256", CARD, "4111 1111 ", "+1 (202) 555-0147", "tel ", "2001:db8::1"]
+PARTS = [*"ab@.-+_ ()0159:é\n", "a@b.c", "1.2.3.4", "256", CARD, "4111 1111 ", "+1 (202) 555-0147", "tel ", "2001:d::1"]
 
 
 def digits_of(value: str) -> list[int]:

@@ -21,7 +21,7 @@ PER_DOCUMENT = [
     queries.personal_data_spans,
 ]
 # Names that the operators use for their own columns.
-CLASHING = ["id", "key", "row", "bits", "count", "rank", "words", "seed", "spans", "ids", "kept", "score", "toxic", "a.b"]
+CLASHING = "id key row bits count rank words seed spans ids kept score toxic a.b".split()
 
 
 @pytest.fixture(scope="module", params=["odd", "empty"])
@@ -59,7 +59,8 @@ def test_every_stage_takes_any_table(spark, tables, stage, n_kept):
 def test_only_clean_documents_reach_the_end_with_their_personal_data_masked(spark, tmp_path):
     # The address is made up for the test.
     clean, private = " ".join(prose(1, 3_000)), " ".join(prose(2, 30))
-    texts = [clean, "spam " * 50, "too short", clean.upper() + " more", f"{private} {ITEM}", f"ann@example.com {private}"]
+    rejected = ["spam " * 50, "too short", clean.upper() + " more", f"{private} {ITEM}"]
+    texts = [clean, *rejected, f"ann@example.com {private}"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [ITEM]).write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = by_id(corpus_pipeline.run(spark, str(tmp_path)))

@@ -19,7 +19,12 @@ PLAIN = {
 
 
 def plain_spans(text: str) -> list[str]:
-    matches = [(m, kind) for kind, (shape, part, least) in PLAIN.items() for m in re.finditer(shape, text) if len(m[part]) >= least]
+    matches = [
+        (match, kind)
+        for kind, (pattern, group, least) in PLAIN.items()
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    ]
     return [f"{kind}:{m.start()}:{m.end()}" for m, kind in sorted(matches, key=lambda found: found[0].start())]
 
 
@@ -54,7 +59,8 @@ def test_a_value_is_live_if_one_owner_holds_it_and_it_looks_generated(spark, lik
     ]
     docs, rule = frame(spark, rows, FILES), OwnershipRule(max_repositories=2)
     scanned = by_id(scan_secrets(docs, "owner", "repository", rule))
-    assert [(row["n_live"], row["n_copied"]) for row in scanned] == [(1, 0)] * 3 + [(0, 1)] * 5 + [(0, 0)] + [(1, 0)] * 2
+    live, spread, neither = [(1, 0)], [(0, 1)], [(0, 0)]
+    assert [(row["n_live"], row["n_copied"]) for row in scanned] == live * 3 + spread * 5 + neither + live * 2
     assert [tuple(span.values()) for span in scanned[0]["spans"]] == [("assign", 0, 32), ("live", 8, 32)]
     assert [tuple(span.values()) for span in scanned[2]["spans"]] == [("live", 7, 31)]
     assert [span["kind"] for span in scanned[3]["spans"]] == ["assign"]

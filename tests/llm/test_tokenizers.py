@@ -62,7 +62,7 @@ def test_offsets_equal_those_of_the_library(spark, corpus, tokenizer):
 
 def test_a_split_character_is_joined_and_a_fragment_is_replaced(spark, tokenizer):
     encoded = tokenizer.encode(documents(spark, ["a\U0001f3e0"]))
-    decoded = encoded.select(tokenizer.decode("ids").alias("whole"), tokenizer.decode(F.slice("ids", 1, 2)).alias("cut"))
+    decoded = encoded.select(tokenizer.decode("ids"), tokenizer.decode(F.slice("ids", 1, 2))).toDF("whole", "cut")
     assert tuples_of(decoded) == [("a\U0001f3e0", "a\ufffd")]
 
 

@@ -95,10 +95,11 @@ def test_a_long_conversation_of_random_dependencies_is_ordered_across_tasks_and_
 def test_nulls_ties_long_texts_and_clashing_columns(spark):
     rows = [{}, {"turn": 1, "text": "x" * 300_000}, {"turn": 1, "text": ""}, {"turn": 0, "tool_calls": [None, {}]}]
     clashes = dict.fromkeys(["key", "at", "position", "json", "problems", "content"], F.lit(1))
-    one, other = (format_messages(frame(spark, given, MESSAGES).withColumns(clashes), TOOLS) for given in (rows, rows[::-1]))
-    assert tuples_of(one) == tuples_of(other)
-    assert [(row[1], row[-1]) for row in tuples_of(one)] == [(0, ["missing_id", "unknown_tool"]), (1, []), (2, []), (3, [])]
-    assert tuples_of(one)[-1][3] == '{"content":null,"role":null}'
+    tables = (frame(spark, given, MESSAGES).withColumns(clashes) for given in (rows, rows[::-1]))
+    one, other = (tuples_of(format_messages(table, TOOLS)) for table in tables)
+    assert one == other
+    assert [(row[1], row[-1]) for row in one] == [(0, ["missing_id", "unknown_tool"]), (1, []), (2, []), (3, [])]
+    assert one[-1][3] == '{"content":null,"role":null}'
 
 
 def test_tables_without_tool_columns_or_without_rows(spark):
@@ -109,7 +110,11 @@ def test_tables_without_tool_columns_or_without_rows(spark):
         format_messages(plain, {"add": {"properties": {"n": {"oneOf": []}}}})
 
 
-@pytest.mark.parametrize("text", ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 200 + "]" * 200, "[" * 99_999])
+@pytest.mark.parametrize(
+    "text",
+    ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 200 + "]" * 200, "[" * 99_999],
+    ids=lambda text: text[:15],
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse_json(text)

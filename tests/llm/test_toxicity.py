@@ -22,7 +22,9 @@ LABELS = "doc_id bigint, toxic int"
 
 def textbook_models(examples: list[tuple[str, int]], discount: float = 0.75):
     """Interpolated Kneser-Ney for each class, over a shared level that counts the classes which have a word."""
-    pairs = [Counter(p for text, label in examples if label == k for p in pairwise(["^", *text.split()])) for k in (0, 1)]
+    pairs = [Counter(), Counter()]
+    for text, label in examples:
+        pairs[label].update(pairwise(["^", *text.split()]))
     continuations = [Counter(word for _, word in counts) for counts in pairs]
     shared = Counter(word for counts in continuations for word in counts)
 
@@ -49,21 +51,30 @@ def fitted(spark, examples, **settings):
     return fit_toxicity(documents(spark, [text for text, _ in examples]), labels, KneserNey(**settings))
 
 
+def likelihoods(spark, models, texts: list[str]) -> dict[str, list[float]]:
+    keyed = frame(spark, list(zip(texts, texts)), "key string, text string")
+    return {text: means for text, *means in tuples_of(models.log_likelihoods(keyed))}
+
+
 def test_without_pruning_the_models_are_the_textbook_ones(spark, examples):
-    texts, probability = ["a b x y", "e e new a", "new"], textbook_models(examples)
-    models = fitted(spark, examples, min_evidence=0).models
-    for text, *means in tuples_of(models.log_likelihoods(frame(spark, list(zip(texts, texts)), "key string, text string"))):
+    # Distinct texts of five words share no run of six, so none is left out as a near copy.
+    short = sorted({(text[:9], label) for text, label in examples})
+    texts, probability = ["a b x y", "e e new a", "new"], textbook_models(short)
+    models = fitted(spark, short, min_evidence=0).models
+    for text, means in likelihoods(spark, models, texts).items():
         steps = list(pairwise(["^", *text.split()]))
-        assert means == pytest.approx([sum(math.log(probability(k, *step)) for step in steps) / len(steps) for k in (0, 1)])
+        totals = [sum(math.log(probability(label, *step)) for step in steps) for label in (0, 1)]
+        assert means == pytest.approx([total / len(steps) for total in totals])
 
 
 def test_pruned_models_still_add_up_to_one_and_scores_depend_on_the_text_alone(spark, examples):
     model = fitted(spark, [*examples, (None, 1), ("x x x", None), ("", 0), examples[0]])
-    texts = [(f"{start}{word}",) * 2 for start in ("", "x ") for word in [*"abcdexy", "new"]]
-    means = {key: row for key, *row in tuples_of(model.models.log_likelihoods(frame(spark, texts, "key string, text string")))}
+    texts = [f"{start}{word}" for start in ("", "x ") for word in [*"abcdexy", "new"]]
+    means = likelihoods(spark, model.models, texts)
     for k in range(len(CLASSES)):
         assert sum(math.exp(row[k]) for text, row in means.items() if " " not in text) == pytest.approx(1)
-        assert sum(math.exp(2 * row[k] - means["x"][k]) for text, row in means.items() if " " in text) == pytest.approx(1)
+        after_x = (2 * row[k] - means["x"][k] for text, row in means.items() if " " in text)
+        assert sum(map(math.exp, after_x)) == pytest.approx(1)
 
     rows = by_id(model.score(documents(spark, ["A, x! b Y", "a x b y", "a e b e", "a e " * 40_000, *ODD_TEXTS])))
     assert [row["predicted"] for row in rows[:4]] == [1, 1, 0, 0] and rows[0]["score"] == rows[1]["score"]
@@ -97,6 +108,13 @@ def test_the_sample_keeps_its_bound_in_each_class(spark):
     assert 35_000 < ordinary <= 40_000 and toxic == 10 * 399
 
 
+def test_a_group_of_near_copies_is_learned_from_once_or_so(spark):
+    page = prose(1, 400)
+    docs = documents(spark, [" ".join([*page, f"variant{number}"]) for number in range(200)])
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    assert 1 <= toxicity._training_sample(docs, labels, 10**9, "doc_id", "text", "toxic").count() <= 2
+
+
 @pytest.mark.parametrize("label", [0, None])
 def test_without_toxic_examples_nothing_is_toxic(spark, label):
     scores = fitted(spark, [("a b", label), ("c d", label)]).score(documents(spark, ["a b", "x"]))

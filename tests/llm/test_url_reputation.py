@@ -20,8 +20,10 @@ def pages(spark, urls):
 
 def outcomes(spark, records: dict[str, tuple[int, int]]):
     """Labelled pages from each host's numbers of bad and of good ones."""
-    rows = [(f"http://{host}/", label) for host, (bad, good) in records.items() for label in [True] * bad + [False] * good]
-    return frame(spark, [*rows, (None, True), ("no host", True), ("http://unlabelled.net/", None)], "url string, bad boolean")
+    rows = [(None, True), ("no host", True), ("http://unlabelled.net/", None)]
+    for host, (bad, good) in records.items():
+        rows += [(f"http://{host}/", label) for label in [True] * bad + [False] * good]
+    return frame(spark, rows, "url string, bad boolean")
 
 
 def test_hosts_paths_and_rules_of_odd_urls(spark, tmp_path):
@@ -81,7 +83,8 @@ def test_shrunk_rates_are_closer_to_the_truth_than_raw_ones_and_the_bound_holds(
             truth[host], seen = rng.betavariate(30 * typical, 30 * (1 - typical)), rng.randrange(1, 12)
             bad = sum(rng.random() < truth[host] for _ in range(seen))
             records[host] = bad, seen - bad
-    rated = tuples_of(host_reputation(frame(spark, [], "host string"), outcomes(spark, records)).where("host LIKE 'h%'"))
+    reputation = host_reputation(frame(spark, [], "host string"), outcomes(spark, records))
+    rated = tuples_of(reputation.where("host LIKE 'h%'"))
     shrunk_error = sum((rate - truth[host]) ** 2 for host, rate, _ in rated)
     raw_error = sum((bad / (bad + good) - truth[host]) ** 2 for host, (bad, good) in records.items())
     assert shrunk_error < raw_error / 3
@@ -97,7 +100,8 @@ def test_the_bound_is_close_to_the_beta_quantile(spark, alpha, beta):
 
 def test_without_outcomes_only_rules_block_and_a_tie_blocks(spark):
     rules = [UrlRule(ALLOW, "a.net", "/x"), UrlRule(BLOCK, "a.net", "/x")]
-    urls = frame(spark, [(1, "http://a.net/x"), (1, "http://a.net/x"), (None, "http://a.net/y")], "page_id int, url string")
+    rows = [(1, "http://a.net/x"), (1, "http://a.net/x"), (None, "http://a.net/y")]
+    urls = frame(spark, rows, "page_id int, url string")
     clashing = urls.withColumns(dict.fromkeys(["host", "path", "rule", "verdict", "id"], F.lit(0)))
     judged = judge_urls(clashing, outcomes(spark, {}), rules)
     assert tuples_of(judged.select("page_id", "verdict")) == [(None, ALLOW), (1, BLOCK), (1, BLOCK)]
