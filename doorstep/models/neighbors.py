@@ -24,7 +24,7 @@ def strongest_links(evidence: DataFrame, source: Sequence[str], per_source: int
 
 
 def browsing_neighbors(moves: DataFrame, per_listing: int | None, backward_weight: float) -> DataFrame:
-    """Each listing's :func:`strongest_links` by moves. A move also speaks for the way back, with ``backward_weight``."""
+    """Each listing's :func:`strongest_links` by moves. A move speaks for the way back with ``backward_weight``."""
     both_ways = moves.selectExpr(
         f"stack(2, from_id, to_id, 1D, to_id, from_id, {backward_weight!r}D) AS ({LISTING}, candidate, weight)"
     )

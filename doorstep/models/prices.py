@@ -24,7 +24,7 @@ _PLACES = {"city": ["state", "city"], "neighborhood": list(ADDRESS)}
 _AREAS = ("usable_areas", "total_areas")
 _ROOMS = ("bedrooms", "bathrooms", "suites", "parking_spaces")
 
-# For each turn, the error in the log of the price at which a listing's weight is halved. It starts wide, because at first
+# For each turn, the error in the log of the price at which a listing's weight is halved. It starts wide, since at first
 # an unusual home is as unexplained as a typing error.
 _LOSS_SCALES = (1.5, 0.5, 0.3)
 _TOKEN_SLOTS = 512
@@ -78,7 +78,8 @@ def _with_features(listings: DataFrame) -> DataFrame:
     As every magnitude has a coefficient of its own, an absurd number cannot tilt the estimates for ordinary ones.
     """
     logs = {f"log_{name}": F.expr(f"ifnull(ln(nullif({name}, double('inf'))), 0)") for name in _AREAS}
-    magnitudes = {name: f"floor(log2({name}))" for name in _AREAS} | {name: f"floor(4 * log1p({name}))" for name in _ROOMS}
+    magnitudes = {name: f"floor(log2({name}))" for name in _AREAS}
+    magnitudes |= {name: f"floor(4 * log1p({name}))" for name in _ROOMS}
     labels = (f"concat_ws('=', '{name}', {value})" for name, value in {**magnitudes, "type": "unit_type"}.items())
     tokens = F.expr(f"concat(amenities, array({', '.join(labels)}))")
     described = listings.withColumns({**logs, "tokens": tokens})

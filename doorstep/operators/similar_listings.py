@@ -191,7 +191,8 @@ def _best_matches(probes: DataFrame, tree: _Tree, count: int) -> DataFrame:
         narrow = pairs.select("serial", "other_serial", "score", "steps")
         return top_per_group(narrow, ["serial"], [F.desc("steps"), "other_serial"], count)
 
-    floors = best(tree.search(probes, most_promising)).where(F.col("rank") == count).selectExpr("serial", "steps AS floor")
+    first_look = best(tree.search(probes, most_promising))
+    floors = first_look.where(F.col("rank") == count).selectExpr("serial", "steps AS floor")
     informed = join_lookup(probes, floors, "serial", "left").fillna({"floor": 0})
     return best(tree.search(informed, lambda met: met.where("bound >= floor")).where("steps >= floor")).drop("rank")
 

@@ -28,7 +28,7 @@ def report_prepared(
     day: datetime.date | None = None,
     listing_id: str | None = None,
 ) -> DataFrame:
-    """The exact ``figure`` of each ``section`` and ``item``, with CSV files for people under ``exports``.
+    """The exact ``figure`` of each ``section`` and ``item``, with CSV files in the new folder ``exports``.
 
     ``rows`` counts the stored tables. Of the enriched table, ``distinct`` counts the listings, users and sessions,
     ``daily`` the events of each day from ``first_day`` to ``last_day``, and ``day_nulls`` each column's nulls on

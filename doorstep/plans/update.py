@@ -35,7 +35,7 @@ def add_delivery(job: Preparation, name: str) -> dict[str, int]:
         raise ValueError(f"A delivery's name may hold letters, digits, '-' and '_'; got {name!r}.")
     received = _Received(job.inputs, job.output("received"))
     if not received.table("events").has() and files.exists(job.spark, job.output("listing_keys")):
-        raise FileExistsError(f"{job.output_folder} was prepared without a delivery name, so it has not kept its input.")
+        raise FileExistsError(f"{job.output_folder} was prepared without a delivery name and has not kept its input.")
 
     def receive(feed: str, read: Callable[[], DataFrame]) -> None:
         if not (table := received.table(feed)).has(name):

@@ -58,7 +58,7 @@ def _read_archived_feed(spark: SparkSession, tables: str, feed: str, columns: Se
 
 def _convert_archive(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
     archive = read_input(spark, tables, "landing_files")
-    with result_folder(spark, output, "converted") as folder:
+    with result_folder(spark, output, "converted", reuse=True) as folder:
         landing = scratch_folder(spark, "landing")
         unpack_archive(archive, landing)
         manifest = convert_to_parquet(spark, landing, folder)

@@ -76,7 +76,7 @@ def build_key_maps(spark: SparkSession, tables: str, output: str | None = None)
 
 def append_late_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Add a delivery with late events to a table partitioned by event day, and count each day before and after."""
-    with result_folder(spark, output, "events") as folder:
+    with result_folder(spark, output, "events", reuse=True) as folder:
         for number, delivery in enumerate(_first_load_and_rest(spark, tables)):
             add_delivery(delivery, folder, number, day="event_date")
     return read_table(spark, folder).groupBy("event_date").agg(

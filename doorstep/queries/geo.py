@@ -30,7 +30,7 @@ def geo_cache_misses(spark: SparkSession, tables: str, output: str | None = None
 def refresh_geo_cache(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The CSV cache after adding the answers, or remembered failures, for the codes that listings were missing."""
     responses = read_input(spark, tables, "cep_responses")
-    with result_folder(spark, output, "geo-cache") as folder:
+    with result_folder(spark, output, "geo-cache", reuse=True) as folder:
         seed = scratch_folder(spark, "seed")
         write_feed(read_input(spark, tables, "cep_cache"), seed)
         save_cache(geocoding.refresh_cache(read_cache_csv(spark, seed), _addresses(spark, tables), responses), folder)

@@ -86,7 +86,7 @@ def current_listings(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the catalog as of the cutoff, merge the other versions into it, and show each listing's outcome."""
     versions, in_first_load = _versions(spark, tables), F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
-    with result_folder(spark, output, "catalog") as folder:
+    with result_folder(spark, output, "catalog", reuse=True) as folder:
         catalog = catalog_table(spark, folder)
         merge_listings(versions.where(in_first_load), catalog)
         before = catalog.read()
@@ -97,7 +97,7 @@ def upsert_listings(spark: SparkSession, tables: str, output: str | None = None)
 def extend_listing_keys(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored key map of an earlier run, extended by new listings without changing any number."""
     prior, active = read_input(spark, tables, "prior_listing_keys"), listings.active_versions(_versions(spark, tables))
-    with result_folder(spark, output, "listing-keys") as folder:
+    with result_folder(spark, output, "listing-keys", reuse=True) as folder:
         key_map = VersionedTable(spark, folder, [LISTING], part="'all'")
         key_map.replace_parts(keys.extend_key_map(prior, active, LISTING, LISTING_KEY))
     return key_map.read()

@@ -26,7 +26,7 @@ from doorstep.sources.workspace import result_folder, scratch_folder
 
 def prepare_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored listing table: latest active versions with an integer key and the address of their postal code."""
-    with result_folder(spark, output, "prepared") as folder:
+    with result_folder(spark, output, "prepared", reuse=True) as folder:
         Preparation(_as_files(RawTables(spark, tables), events=False), folder).run(["listings"])
     identity = (LISTING, LISTING_KEY, "dt", "created_at", "updated_at")
     return read_table(spark, f"{folder}/listings").select(*identity, *PROPERTY_FIELDS, "description", *PLACE_FIELDS)
@@ -51,14 +51,14 @@ def prepare_events(spark: SparkSession, tables: str, output: str | None = None)
 
 def merge_enriched_events(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The stored enriched table: every prepared event with its listing's latest attributes."""
-    with result_folder(spark, output, "prepared") as folder:
+    with result_folder(spark, output, "prepared", reuse=True) as folder:
         Preparation(RawTables(spark, tables), folder).run()
     return read_table(spark, f"{folder}/enriched_events").select(*ENRICHED_FIELDS)
 
 
 def prepare_data(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the whole job from gzip CSV files, and summarize the enriched table per day."""
-    with result_folder(spark, output, "prepared") as folder:
+    with result_folder(spark, output, "prepared", reuse=True) as folder:
         Preparation(_as_files(RawTables(spark, tables)), folder).run()
     return reports.enriched_summary(read_table(spark, f"{folder}/enriched_events"))
 
@@ -69,7 +69,7 @@ def update_prepared_data(spark: SparkSession, tables: str, output: str | None =
     Every id of the first load keeps its key, although its events may change user, attributes or membership.
     """
     in_first_load = F.coalesce(parse_day("dt") < CUTOFF.date(), F.lit(False))
-    with result_folder(spark, output, "prepared") as folder:
+    with result_folder(spark, output, "prepared", reuse=True) as folder:
         for name, rows in (("first-load", in_first_load), ("rest", ~in_first_load)):
             add_delivery(Preparation(_as_files(RawTables(spark, tables, rows)), folder), name)
     return read_table(spark, f"{folder}/enriched_events").select(*ENRICHED_FIELDS)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from doorstep.frames import empty_frame, spread_few_files
 from doorstep.sources import files
-from doorstep.sources.tables import require_replaceable
 from doorstep.sources.workspace import materialize
 
 FEED_SUFFIX = ".csv.gz"
@@ -104,9 +103,8 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 
 def write_sorted_csv(rows: DataFrame, folder: str, *order: str) -> None:
-    """Replace an export by CSV files that, taken in name order, are sorted by the given columns, if any."""
-    require_replaceable(rows.sparkSession, folder)
-    (rows.orderBy(*order) if order else rows).write.options(**DIALECT).csv(folder, mode="overwrite")
+    """Write a new folder of CSV files that, taken in name order, are sorted by the given columns, if any."""
+    (rows.orderBy(*order) if order else rows).write.options(**DIALECT).csv(folder)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -123,7 +121,8 @@ def _single_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     """The ``text`` of the headers and of the records. The records are not shuffled."""
     filled = _lines(spark, folder).where(F.col("line").rlike(r"[^\x00-\x20]"))
     # The set is there to make Spark aggregate in a hash table. With text alone it would sort all lines first.
-    firsts = filled.groupBy(SOURCE_FILE).agg(F.min_by("line", "place").alias("line"), F.collect_set(F.lit(0)).alias("_"))
+    first_line, any_set = F.min_by("line", "place").alias("line"), F.collect_set(F.lit(0)).alias("unused")
+    firsts = filled.groupBy(SOURCE_FILE).agg(first_line, any_set)
     # Without quotes, and with a separator that no line can hold, the CSV reader only skips headers and blank lines.
     rest = _reader(spark).csv(folder, "line string", header=True, sep="\0\1\0", quote="")
     records = rest.selectExpr(f"_metadata.file_path AS {SOURCE_FILE}", "line")

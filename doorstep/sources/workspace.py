@@ -83,8 +83,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def result_folder(spark: SparkSession, output: str | None, label: str) -> Iterator[str]:
-    """A :func:`scratch_scope` for work that stores its result in ``output``, or else in a new folder that is logged."""
+def result_folder(spark: SparkSession, output: str | None, label: str, reuse: bool = False) -> Iterator[str]:
+    """A :func:`scratch_scope` for work that stores its result in ``output``, or else in a new folder that is logged.
+
+    ``output`` must be new or empty, unless the work is of a kind that can ``reuse`` what an earlier run left there.
+    """
+    if output and not reuse and files.list_names(spark, output):
+        raise FileExistsError(f"{output} is not empty.")
     folder = output or new_folder(spark, label)
     _log.info("Storing %s in %s", label, folder)
     with scratch_scope(spark):

@@ -116,10 +116,12 @@ def test_the_attention_gradient_equals_finite_differences():
 
     def loss(at):
         shares = [np.exp(attention._forward(at, rows[:, :n_inputs])[0]) for rows in examples]
-        return -np.mean([np.log(np.average(rows[:, n_inputs:], weights=share)) for rows, share in zip(examples, shares)])
+        chances = [np.average(rows[:, n_inputs:], weights=share) for rows, share in zip(examples, shares)]
+        return -np.log(chances).mean()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert attention._gradient(weights, pa.array([rows.tolist() for rows in examples])) == pytest.approx(slopes, abs=1e-4)
+    gradient = attention._gradient(weights, pa.array([rows.tolist() for rows in examples]))
+    assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
 def test_user_recommendations_beat_popularity(spark, medium_tables):

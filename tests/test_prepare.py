@@ -72,7 +72,7 @@ def test_the_job_runs_on_storage_that_only_spark_can_reach_and_passes_appended_c
     assert tuples_of(read_table(spark, job.output("enriched_events")).select("campaign")) == [(None,), (None,), ("x",)]
 
 
-def test_raw_events_are_joined_once_and_never_shuffled_with_a_description(spark, like_a_cluster, small_tables, tmp_path):
+def test_events_are_joined_once_and_never_shuffled_with_a_description(spark, like_a_cluster, small_tables, tmp_path):
     with executed_plans(spark) as plans:
         Preparation(RawTables(spark, small_tables), str(tmp_path)).run()
     shuffled = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput .*", plan)]

@@ -70,7 +70,8 @@ def test_overlapping_long_sessions_store_no_table_of_pairs(spark):
 
 
 def test_a_burst_of_one_session_spreads_over_tasks_and_slices(spark, like_a_cluster):
-    burst = spark.range(8_000).selectExpr(f"'hot' AS {SESSION}", "timestamp(0) AS event_ts", f"md5(string(id)) AS {LISTING}")
+    columns = f"'hot' AS {SESSION}", "timestamp(0) AS event_ts", f"md5(string(id)) AS {LISTING}"
+    burst = spark.range(8_000).selectExpr(*columns)
     per_task = sessions.sorted_runs(burst, SESSION, [LISTING]).groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in per_task.collect()) < 2_000
     slices = tuples_of(sessions.sequence_slices(burst, SESSION, [LISTING], 3_000).select("slice", f"entries.{LISTING}"))

@@ -141,14 +141,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("query", [geo.geo_cache_misses, preparation.prepare_listings, sessions.user_sessions])
+@pytest.mark.parametrize("query", [geo.geo_cache_misses, preparation.prepare_events, sessions.user_sessions])
 def test_a_query_stores_in_its_output_folder_and_leaves_no_scratch(spark, small_tables, tmp_path, query):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*"))
-    first = query(spark, small_tables, str(tmp_path)).count()
-    again = query(spark, small_tables, str(tmp_path))
-    assert again.count() == first > 0 and all(str(tmp_path) in file for file in again.inputFiles())
+    result = query(spark, small_tables, str(tmp_path))
     assert set(shared.glob("*/*")) == before
+    with pytest.raises(FileExistsError, match="not empty"):
+        query(spark, small_tables, str(tmp_path))
+    assert result.count() > 0 and all(str(tmp_path) in file for file in result.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():

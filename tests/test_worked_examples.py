@@ -27,10 +27,11 @@ def event(listing, user, device, session, day, hour, **others) -> dict:
 
 def version(listing, day, price, **others) -> dict:
     place = {"state": "SP", "city": "Rio ", "neighborhood": "N"}
-    return {LISTING: listing, "status": "ACTIVE", "dt": str(day), "updated_at": str(day), "price": price, **place, **others}
+    times = {"dt": str(day), "updated_at": str(day)}
+    return {LISTING: listing, "status": "ACTIVE", "price": price, **times, **place, **others}
 
 
-# The catalog is a, b, c and x, with the keys 1 to 4. Prices span 400 and bedrooms never vary, so with the default weights
+# The catalog is a, b, c and x, with the keys 1 to 4. Prices span 400 and bedrooms never vary, so by default
 # a and b score (2 * 0.5 + 1 + 1 + 4 * 0.5) / 8 = 0.625, a and c score 0.25, and b and c score 0.125.
 VERSIONS = [
     version("a", MON, "100"),
@@ -175,7 +176,8 @@ def results(spark, tmp_path_factory):
     write_text_table(folder, "cep_cache", CACHE, GEO_COLUMNS)
     shown = [(*row[:3], row[3].replace(tzinfo=UTC), *row[4:]) for row in LISTS]
     layout = f"list_id long, model string, {SESSION} string, served_at timestamp, base_id string"
-    frame(spark, shown, f"{layout}, recommended_ids array<string>").write.parquet(f"{folder}/recommendation_lists.parquet")
+    lists = frame(spark, shown, f"{layout}, recommended_ids array<string>")
+    lists.write.parquet(f"{folder}/recommendation_lists.parquet")
     profiles = frame(spark, PROFILES, "profile_name string, w_price double, w_amenities double")
     profiles.write.parquet(f"{folder}/weight_profiles.parquet")
     with ThreadPoolExecutor(4) as pool:
