@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
-from doorstep.functions.text import blank_to_null, fingerprint
+from doorstep.functions.text import blank_to_null
 from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners
 from doorstep.operators.joins import join_lookup, rename_clashes
@@ -69,9 +69,12 @@ def key_events(known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: N
     session_keys = one_key_map(maps, "session", SESSION, "session_id")
 
     keyed_visits = visits.join(user_keys, "unified_user_id").join(session_keys, SESSION)
-    visit = fingerprint(*_VISIT).alias("_visit")
-    listed = known.dropna(subset=["listing_id", SESSION]).select("*", visit).drop(*_VISIT)
-    events = join_lookup(listed, keyed_visits.select(visit, "user_id", "session_id"), "_visit").drop("_visit")
+    # No standardized id is empty, so empty text can stand for null, which the hash would skip.
+    ids = ", ".join(f"ifnull({name}, '')" for name in _VISIT)
+    visit = F.expr(f"xxhash64(1, {ids}) AS _visit_1"), F.expr(f"xxhash64(2, {ids}) AS _visit_2")
+    listed = known.dropna(subset=["listing_id", SESSION]).select("*", *visit).drop(*_VISIT)
+    lookup = keyed_visits.select(*visit, "user_id", "session_id")
+    events = join_lookup(listed, lookup, ["_visit_1", "_visit_2"]).drop("_visit_1", "_visit_2")
     leading = [name for name in _LEADING_COLUMNS if name in events.columns]
     layout = [*leading, *(name for name in events.columns if name not in leading)]
     return KeyedEvents(events.selectExpr(*map(quoted, layout)), user_keys, session_keys, evidence)

@@ -53,13 +53,14 @@ class Feed(NamedTuple):
         empty lines between records are skipped. Without it each line is a record, so a broken quote spoils only its
         own line, and lines without any character above the space are skipped.
         """
-        if files.exists(spark, folder):
-            headers, records = (_multi_line_texts if multi_line else _single_line_texts)(spark, folder)
-        else:
-            headers = records = empty_frame(spark, StructType.fromDDL(f"{SOURCE_FILE} string, text string"))
+        if not files.exists(spark, folder):
+            nothing = empty_frame(spark, StructType.fromDDL(f"{SOURCE_FILE} string, header array<string>"))
+            return cls(nothing, nothing.toDF(SOURCE_FILE, "fields"))
+        first_records, records = (_multi_line_texts if multi_line else _single_line_texts)(spark, folder)
         names = F.transform(_fields(F.col("text")), lambda field: F.coalesce(field_value(field), F.lit("")))
+        headers = first_records.withColumn("text", names).withColumn("header", _usable_names(F.col("text")))
         return cls(
-            headers.select(SOURCE_FILE, names.alias("header")).withColumn("header", _usable_names(F.col("header"))),
+            materialize(headers.drop("text"), "headers").select(SOURCE_FILE, "header"),
             records.select(SOURCE_FILE, _fields(F.col("text")).alias("fields")),
         )
 
@@ -127,7 +128,7 @@ def _single_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     rest = _reader(spark).csv(folder, "line string", header=True, sep="\0\1\0", quote="")
     records = rest.selectExpr(f"_metadata.file_path AS {SOURCE_FILE}", "line")
     text = _without_final_cr(F.col("line")).alias("text")
-    return materialize(firsts, "headers").select(SOURCE_FILE, text), records.select(SOURCE_FILE, text)
+    return firsts.select(SOURCE_FILE, "unused", text), records.select(SOURCE_FILE, text)
 
 
 def _multi_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -111,10 +111,13 @@ def _write_layout(records: DataFrame, names: Sequence[str], target: str) -> None
 
 
 def _write_schemas(headers: DataFrame, layouts: Sequence[tuple[str, list[str]]], target: str) -> None:
-    forms = [(layout, ".ddl", ", ".join(f"{quoted(name)} STRING" for name in names)) for layout, names in layouts]
-    forms += [(layout, ".json", text_schema(names).json()) for layout, names in layouts]
-    schemas = headers.sparkSession.createDataFrame(forms, "layout string, suffix string, text string")
-    files.write_texts(headers.join(schemas, "layout").select(F.concat(_stem(), "suffix").alias("name"), "text"), target)
+    for_layout = []
+    for layout, names in layouts:
+        ddl, json = ", ".join(f"{quoted(name)} STRING" for name in names), text_schema(names).json()
+        for_layout += F.lit(layout), F.create_map(*map(F.lit, (".ddl", ddl, ".json", json)))
+    if for_layout:
+        schemas = headers.select("*", F.explode(F.create_map(*for_layout)[F.col("layout")]).alias("suffix", "text"))
+        files.write_texts(schemas.select(F.concat(_stem(), "suffix").alias("name"), "text"), target)
 
 
 def _stem() -> Column:
