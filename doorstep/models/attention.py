@@ -6,7 +6,7 @@ its listing's vector differs from the current one, and gives it a weight per hea
 mixes their pointers into a distribution of the next listing, as in pointer networks for repeat-aware recommendation
 (Ren and others, "RepeatNet", 2019).
 
-The network is fitted by maximum likelihood. Each task runs Adam on its own examples, and after each round Spark
+The network is fitted by maximum likelihood. Each task runs Adam on its own examples, and after each epoch Spark
 averages the tasks' weights.
 """
 
@@ -75,7 +75,7 @@ class Training:
     Sessions are dealt into ``folds``, and an example sees only the links that the other folds give, so the network
     learns how far links can be trusted on sessions that they do not stem from. For training, a session is cut into
     stretches of ``window`` steps, and a move sees the steps before it in its stretch; scoring attends to all steps.
-    ``links_per_source`` is the size of the link table, and ``None`` keeps every link. With no ``rounds`` the attention
+    ``links_per_source`` is the size of the link table, and ``None`` keeps every link. With no ``epochs`` the attention
     stays uniform.
     """
 
@@ -83,7 +83,7 @@ class Training:
     window: int = 24
     links_per_source: int | None = LINKS_PER_LISTING
     hidden_units: int = 8
-    rounds: int = 5
+    epochs: int = 5
     learning_rate: float = 0.03
     seed: int = 42
 
@@ -179,7 +179,7 @@ def _fit(examples: DataFrame, settings: Training) -> np.ndarray:
     size = examples.count()
     shards = examples.repartition(size // _EXAMPLES_PER_TASK + 1, "example").sortWithinPartitions("example")
     with cached(shards):
-        for _ in range(settings.rounds if size else 0):
+        for _ in range(settings.epochs if size else 0):
             trained = shards.mapInArrow(partial(_descend, weights, settings), "size long, weights array<double>")
             spread = trained.select("size", F.posexplode("weights").alias("position", "weight"))
             averages = spread.groupBy("position").agg(F.expr("sum(size * weight) / sum(size)"))

@@ -22,6 +22,7 @@ from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import scratch_scope
 
 _DELIVERY = "_delivery"
+_FINISHED_DELIVERIES = "_finished_deliveries"
 
 
 def add_delivery(job: Preparation, name: str) -> dict[str, int]:
@@ -29,13 +30,17 @@ def add_delivery(job: Preparation, name: str) -> dict[str, int]:
 
     The first delivery gives the tables of :meth:`Preparation.run`. After a later one they hold the rows that one run
     over all deliveries would give, but every id keeps its number and new ids follow on in ascending order. Deliveries
-    may come in any order. One whose name is known is not read again, so a stopped call can simply be repeated.
+    may come in any order. One whose name is known is not read again, so a stopped call can simply be repeated, and
+    repeating a finished one touches no file and returns no counts.
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"A delivery's name may hold letters, digits, '-' and '_'; got {name!r}.")
     received = _Received(job.inputs, job.output("received"))
     if not received.table("events").has() and files.exists(job.spark, job.output("listing_keys")):
         raise FileExistsError(f"{job.output_folder} was prepared without a delivery name and has not kept its input.")
+    finished = (files.read_text(job.spark, job.output(_FINISHED_DELIVERIES)) or "").split("\n")[:-1]
+    if name in finished:
+        return {}
 
     def receive(feed: str, read: Callable[[], DataFrame]) -> None:
         if not (table := received.table(feed)).has(name):
@@ -45,7 +50,9 @@ def add_delivery(job: Preparation, name: str) -> dict[str, int]:
         feeds = {"listings": job.inputs.listings, "events": job.inputs.events}
         run_together(job.spark, *(partial(receive, feed, read) for feed, read in feeds.items()))
     ledger = _KeyLedger(job.spark, job.output(KEY_LEDGER))
-    return replace(job, inputs=received, numbering=ledger.key_maps).run()
+    counts = replace(job, inputs=received, numbering=ledger.key_maps).run()
+    files.write_text(job.spark, job.output(_FINISHED_DELIVERIES), "".join(f"{done}\n" for done in (*finished, name)))
+    return counts
 
 
 @dataclass(frozen=True)

@@ -13,15 +13,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Left alone, Spark starts a task for every folder that it lists, which takes longer than reading small ones.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    # Left alone, Spark starts a task for every folder that it lists, which takes longer than reading small ones.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(32, 4 * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -37,6 +37,10 @@ DELIVERIES = {
 }
 
 
+def modification_times(folder: str) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*")}
+
+
 @pytest.fixture(scope="module")
 def jobs(spark, tmp_path_factory) -> dict[str, Preparation]:
     """A job per delivery, all with the same output folder."""
@@ -78,6 +82,12 @@ def test_earlier_events_change_leave_and_enter_but_every_key_stays(spark, prepar
     assert tuples_of(enriched) == [(1, 2, 1, 2.0), (1, 2, 3, 2.0), (3, 2, 4, 3.0)]
 
 
+def test_a_repeated_delivery_touches_no_file(jobs, prepared):
+    before = modification_times(prepared)
+    assert add_delivery(jobs["first"], "first") == {}
+    assert modification_times(prepared) == before
+
+
 def test_two_loads_give_the_rows_of_one_run_under_other_keys(spark, awkward_tables):
     updated = rows_of(preparation.update_prepared_data(spark, awkward_tables))
     at_once = defined_rows(awkward_tables, "merge_enriched_events")
@@ -100,8 +110,7 @@ def test_a_report_needs_no_raw_input_and_changes_nothing(spark, prepared, tmp_pa
     def exported(name: str) -> list[dict]:
         return [row for file in sorted((tmp_path / name).glob("*.csv")) for row in csv.DictReader(file.open())]
 
-    folder = Path(prepared)
-    before = {file: file.stat().st_mtime_ns for file in folder.rglob("*")}
+    before = modification_times(prepared)
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main([prepared, str(tmp_path), "--report", "--listing", "a"])
     report = json.loads(capsys.readouterr().out)
@@ -115,4 +124,4 @@ def test_a_report_needs_no_raw_input_and_changes_nothing(spark, prepared, tmp_pa
     assert [list(row) for row in exported("listing")] == [[row["column_name"] for row in exported("listing_columns")]]
     assert tuples_of(preparation.session_stats(spark, None, prepared=prepared)) == [(3, 3, 1, 3.0)]
     assert preparation.daily_event_counts(spark, None, prepared=prepared).isEmpty()
-    assert {file: file.stat().st_mtime_ns for file in folder.rglob("*")} == before
+    assert modification_times(prepared) == before
