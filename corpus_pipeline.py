@@ -46,7 +46,8 @@ def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Give each document's token ``ids``, their number, and the ``text`` that they decode to."""
     tokenizer = ByteBpe.from_ranks(spark, tokenizer_file(ENCODING_VOCABULARY))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return tokenizer.encode(docs).select("doc_id", "ids", n_tokens, tokenizer.decode("ids").alias("text"))
+    text = F.col("decoded").cast("string").alias("text")
+    return tokenizer.encode(docs, round_trip=True).select("doc_id", "ids", n_tokens, text)
 
 
 STAGES = [

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from doorstep.frames import ColumnOrName, as_column
@@ -50,23 +50,33 @@ class ByteBpe:
         encoder = SegmentMemo(partial(_packed_ids, tokenizer), pa.large_binary())
         return cls(spark.sparkContext.broadcast(encoder), spark.sparkContext.broadcast(spellings))
 
-    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", round_trip: bool = False
+    ) -> DataFrame:
         """One row per input row: its token ``ids``, and the ``starts`` and exclusive ``ends`` of them in code points.
 
         Tokens that share the bytes of one character all cover that character. No special tokens are added or
         recognized. A null or empty text has no tokens, texts of any length are encoded whole, and repeated rows and
         null ids are encoded like any others.
+
+        With ``round_trip`` the ids are decoded again, as the bytes ``decoded``. That gives what :meth:`decode_bytes`
+        would, but without a second Python worker for each task.
         """
         encoder, spellings = self.encoder, self.spellings
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
         lists = [StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")]
         schema = StructType([StructField(id_col, texts.schema["id"].dataType), *lists])
+        if round_trip:
+            schema.add("decoded", BinaryType())
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            token_sizes = np.array([len(spelling or "") for spelling in spellings.value])
+            tokens = _token_bytes(spellings.value)
+            token_sizes = pc.binary_length(tokens).to_numpy()
             for batch in batches:
                 for rows in text_chunks(batch["text"]):
                     columns = _encoded(batch["text"][rows], encoder.value, token_sizes)
+                    if round_trip:
+                        columns.append(_decoded(columns[0], tokens).cast(pa.binary()))
                     yield pa.record_batch([batch["id"][rows], *columns], schema.names)
 
         return texts.mapInArrow(encode_batches, schema)

@@ -26,7 +26,7 @@ _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_REMEMBERED_SEGMENTS = 500_000
+_REMEMBERED_SEGMENTS = 300_000
 _REMEMBERED_LENGTH = 32
 
 
