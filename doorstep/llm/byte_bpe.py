@@ -4,7 +4,6 @@ import base64
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +25,9 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A byte-level tokenizer, broadcast as an ``encoder`` of segments and as the ``spellings`` of its ids."""
+    """A byte-level tokenizer: an ``encoder`` of segments, and the broadcast ``spellings`` of its ids."""
 
-    encoder: Broadcast
+    encoder: SegmentMemo
     spellings: Broadcast
 
     @classmethod
@@ -47,8 +46,8 @@ class ByteBpe:
         tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         spellings = [tokenizer.id_to_token(rank) for rank in range(max(ranks.values()) + 1)]
-        encoder = SegmentMemo(partial(_packed_ids, tokenizer), pa.large_binary())
-        return cls(spark.sparkContext.broadcast(encoder), spark.sparkContext.broadcast(spellings))
+        encoder = SegmentMemo(spark, tokenizer, _packed_ids, pa.large_binary())
+        return cls(encoder, spark.sparkContext.broadcast(spellings))
 
     def encode(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", round_trip: bool = False
@@ -74,7 +73,7 @@ class ByteBpe:
             token_sizes = pc.binary_length(tokens).to_numpy()
             for batch in batches:
                 for rows in text_chunks(batch["text"]):
-                    columns = _encoded(batch["text"][rows], encoder.value, token_sizes)
+                    columns = _encoded(batch["text"][rows], encoder, token_sizes)
                     if round_trip:
                         columns.append(_decoded(columns[0], tokens).cast(pa.binary()))
                     yield pa.record_batch([batch["id"][rows], *columns], schema.names)

@@ -12,6 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from doorstep.llm.batches import cut_bytes, flat_bytes, is_among
 
@@ -67,24 +68,28 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)
 
 
-class SegmentMemo(dict):
-    """The answers of ``compute`` for a bounded number of short segments.
+class SegmentMemo:
+    """Applies ``compute(model, segment)`` in tasks, remembering the answers for a bounded number of short segments.
 
-    Broadcast it while it is empty: each Python worker then fills a copy of its own, and keeps it from task to task.
+    The memory is broadcast beside the model while it is empty. Each Python worker thus fills a copy of its own, and
+    keeps it from task to task.
     """
 
-    def __init__(self, compute: Callable[[str], Any], kind: pa.DataType) -> None:
-        super().__init__()
+    def __init__(self, spark: SparkSession, model: Any, compute: Callable[[Any, str], Any], kind: pa.DataType) -> None:
+        self._shared = spark.sparkContext.broadcast((model, {}))
         self._compute, self._kind = compute, kind
 
-    def __missing__(self, segment: str) -> Any:
-        answer = self._compute(segment)
-        if len(self) < _REMEMBERED_SEGMENTS and len(segment) <= _REMEMBERED_LENGTH:
-            self[segment] = answer
-        return answer
-
     def answers(self, segments: pa.Array) -> pa.Array:
         """The answer for each segment, looked up once per distinct one."""
+        model, remembered = self._shared.value
+
+        def learn(segment: str) -> Any:
+            answer = self._compute(model, segment)
+            if len(remembered) < _REMEMBERED_SEGMENTS and len(segment) <= _REMEMBERED_LENGTH:
+                remembered[segment] = answer
+            return answer
+
         coded = segments.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(list(map(self.__getitem__, distinct)), self._kind).take(coded.indices)
+        found = [remembered.get(segment) or learn(segment) for segment in distinct]
+        return pa.array(found, self._kind).take(coded.indices)

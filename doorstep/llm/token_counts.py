@@ -7,7 +7,6 @@ for that, not the vocabulary. Nothing is shuffled.
 import json
 import re
 from collections.abc import Mapping
-from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -37,12 +36,11 @@ def count_tokens(
     """
     ranks, specials = _read_merges(path)
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-    memo = SegmentMemo(partial(_count_segment, splitter, ranks), pa.int64())
-    counter = docs.sparkSession.sparkContext.broadcast(memo)
+    counter = SegmentMemo(docs.sparkSession, (splitter, ranks), _count_segment, pa.int64())
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        counts = [_count_texts(texts[rows], counter.value, specials) for rows in text_chunks(texts)]
+        counts = [_count_texts(texts[rows], counter, specials) for rows in text_chunks(texts)]
         return pa.array(np.concatenate(counts))
 
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
@@ -89,7 +87,8 @@ def _count_texts(texts: pa.Array, counter: SegmentMemo, specials: list[str]) ->
     return np.diff(running_total(counter.answers(segments).to_numpy())[bounds])
 
 
-def _count_segment(splitter: pre_tokenizers.PreTokenizer, ranks: Ranks, segment: str) -> int:
+def _count_segment(model: tuple[pre_tokenizers.PreTokenizer, Ranks], segment: str) -> int:
+    splitter, ranks = model
     if segment.removeprefix(" ").isalpha():
         pieces = [spelled(segment.encode())]
     else:
