@@ -47,19 +47,22 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     for schema in tools.values():
         require_supported(schema)
     rendered = materialize(_rendered(messages, dict(tools)), "messages")
-    linked = join_lookup(rendered, _link_findings(rendered), ["key"], "left").select(
-        "conv_id",
-        "role",
-        "json",
-        F.size("calls").alias("n_calls"),
-        F.array_sort(F.array_union("problems", F.coalesce("link_problems", F.array()))).alias("problems"),
-        F.coalesce("call.at", "at").alias("follows"),
+    outline = rendered.select("message").distinct().join(_link_findings(rendered), "message", "left")
+    ordered = outline.select(
+        "message",
+        "message.conv_id",
+        "link_problems",
+        F.coalesce("call.at", "message.at").alias("follows"),
         F.coalesce("call.rank", F.lit(-1)).alias("rank"),
-        "at",
     )
-    order = ["follows", "rank", "at"]
-    numbered = with_preceding(materialize(linked, "linked"), ["conv_id"], order, sums={"position": F.lit(1)})
-    return numbered.select("conv_id", "position", "role", "json", "n_calls", "problems")
+    order = ["follows", "rank", "message"]
+    numbered = with_preceding(materialize(ordered, "outline"), ["conv_id"], order, sums={"position": F.lit(1)})
+
+    # All of that was done on ids. The texts move once, here.
+    texts = rendered.select("message", "role", "json", F.size("calls").alias("n_calls"), "problems")
+    problems = F.array_sort(F.array_union("problems", F.coalesce("link_problems", F.array()))).alias("problems")
+    placed = texts.dropDuplicates(["message"]).join(numbered, "message")
+    return placed.select("conv_id", "position", "role", "json", "n_calls", problems)
 
 
 def transcripts(formatted: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -77,7 +80,7 @@ def transcripts(formatted: DataFrame, messages_per_part: int = 256) -> DataFrame
 
 
 def _rendered(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
-    """Each message's JSON and ids, with a ``key``, and with ``at``, which orders it within its conversation."""
+    """Each row's JSON and ids, and as ``message`` its conversation and ``at``, which orders it there."""
 
     @F.arrow_udf("json string, calls array<string>, needs array<string>, problems array<string>")
     def render(rows: pa.Array) -> pa.Array:
@@ -89,10 +92,10 @@ def _rendered(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
     answers = optional("tool_call_id", "string")
     content = F.struct("role", "text", optional("tool_calls", TOOL_CALLS), answers)
     packed = F.make_valid_utf8(F.to_json(content, {"ignoreNullFields": "false"})).alias("content")
-    distinct = messages.select("conv_id", "turn", "role", answers, packed).distinct()
-    key = F.unhex(F.sha2(F.to_json(F.struct("conv_id", "turn", "content")), 256)).alias("key")
-    at = F.struct(F.col("turn").isNull().alias("undated"), "turn", key).alias("at")
-    done = distinct.select("conv_id", "role", "tool_call_id", key, at, render("content").alias("done"))
+    texts = messages.select("conv_id", "turn", "role", answers, packed)
+    at = F.struct(F.col("turn").isNull().alias("undated"), "turn", F.xxhash64("content").alias("hash")).alias("at")
+    message = F.struct("conv_id", at).alias("message")
+    done = texts.select(message, "role", "tool_call_id", render("content").alias("done"))
     return done.select("*", "done.*").drop("done")
 
 
@@ -100,13 +103,14 @@ def _link_findings(rendered: DataFrame) -> DataFrame:
     """For each message that mentions an id: what is wrong with its links, and for a result the ``call`` it answers."""
     answered = "if(role = 'tool' OR tool_call_id IS NOT NULL, array(tool_call_id), array())"
     lists = rendered.selectExpr("*", f"stack(3, 'call', calls, 'need', needs, 'result', {answered}) AS (kind, ids)")
-    mentioned = lists.select("conv_id", "key", "at", "kind", F.posexplode("ids").alias("rank", "id"))
-    mentions = mentioned.where("id IS NOT NULL OR kind != 'call'").withColumn("link", F.struct("conv_id", "id"))
+    mentioned = lists.select("message.*", "kind", F.posexplode("ids").alias("rank", "id"))
+    link = F.struct("conv_id", "id").alias("link")
+    mentions = mentioned.where("id IS NOT NULL OR kind != 'call'").select(link, "at", "kind", "rank")
 
     calls = mentions.where("kind = 'call'").groupBy("link").agg(F.min(F.struct("at", "rank")).alias("call"))
     results = mentions.where("kind = 'result'").groupBy("link").agg(F.min("at").alias("result"))
     links = calls.join(results.hint("shuffle_hash"), "link", "left")
-    findings = join_lookup(mentions, links, "link", "left").groupBy("key")
+    findings = join_lookup(mentions, links, "link", "left").groupBy(F.struct("link.conv_id", "at").alias("message"))
     own_call = F.min(F.when(F.col("kind") == "result", F.col("call")))
     return findings.agg(F.collect_set(F.expr(_LINK_PROBLEM)).alias("link_problems"), own_call.alias("call"))
 
