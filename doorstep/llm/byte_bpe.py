@@ -56,7 +56,8 @@ class ByteBpe:
 
         Tokens that share the bytes of one character all cover that character. No special tokens are added or
         recognized. A null or empty text has no tokens, texts of any length are encoded whole, and repeated rows and
-        null ids are encoded like any others.
+        null ids are encoded like any others. Other columns are ignored whatever their names, and an empty table gives
+        no rows.
 
         With ``round_trip`` the ids are decoded again, as the bytes ``decoded``. That gives what :meth:`decode_bytes`
         would, but without a second Python worker for each task.

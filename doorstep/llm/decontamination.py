@@ -72,6 +72,7 @@ def flag_contaminated(
     Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. Null and empty texts, on
     either side, overlap with nothing, and an empty benchmark leaves every document clean. Texts of any length are
     searched whole. Repeated benchmark items count once, and rows with null or repeated ids are judged by their text.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     key = row_key(docs, id_col, text_col)
     found = stored_lookup(_overlaps(docs, key, text_col, benchmark, benchmark_col, seeds), "overlaps")
@@ -91,7 +92,10 @@ def drop_contaminated(
     text_col: str = "text",
     benchmark_col: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`flag_contaminated` finds clean, unchanged."""
+    """The rows that :func:`flag_contaminated` finds clean, unchanged.
+
+    All columns pass through whatever their names, and an empty table stays empty.
+    """
     key = row_key(docs, id_col, text_col)
     found = stored_lookup(_overlaps(docs, key, text_col, benchmark, benchmark_col, seeds), "overlaps")
     return docs.join(found, key == found["key"], "left_anti")

@@ -63,7 +63,7 @@ def find_personal_data(
     Spans are ordered by start, and at equal starts by the order of the recognizers. Those of different kinds may
     overlap. Beyond the base kinds, a span needs ``min_score`` and must not lie wholly within earlier finds. A null or
     empty text has no spans, texts of any length are scanned whole, and repeated rows and null ids are scanned like any
-    others.
+    others. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, score: double>>")
@@ -77,6 +77,7 @@ def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE, text_col:
     """All rows, with each span that :func:`find_personal_data` reports replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one placeholder, named after the first. Null texts stay null, and all else is unchanged.
+    All columns pass through whatever their names, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -50,7 +50,8 @@ def judge_repetition(
 
     Words are runs of anything but ASCII white space, compared as they are written. A null or empty text has zero of
     everything and fails the base rules. A share that equals its limit passes. Texts of any length are measured whole,
-    and repeated rows and null ids are judged like any others.
+    and repeated rows and null ids are judged like any others. Other columns are ignored whatever their names, and an
+    empty table gives no rows.
     """
     measured = docs.select(F.col(id_col).alias("id"), _measure(text_col, rules).alias("counts"))
     counts = F.col("counts")
@@ -66,7 +67,10 @@ def judge_repetition(
 
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text_col: str = "text") -> DataFrame:
-    """The rows that :func:`judge_repetition` keeps, unchanged."""
+    """The rows that :func:`judge_repetition` keeps, unchanged.
+
+    All columns pass through whatever their names, and an empty table stays empty.
+    """
     return docs.where(_broken_rule(_measure(text_col, rules), rules).isNull())
 
 

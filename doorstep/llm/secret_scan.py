@@ -69,7 +69,7 @@ def scan_secrets(
 
     A null or empty text has no spans, and texts of any length are scanned whole. All null owners count as one owner,
     and likewise an owner's null repositories. Repeated rows change no count, and each gets its own result, as do rows
-    with null ids.
+    with null ids. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     scanned = _scanned(docs, owner_col, repository_col, rule, id_col, text_col)
     verdicts = stored_lookup(_ownership(scanned, rule).select("value_hash", "verdict"), "verdicts")

@@ -69,6 +69,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``radius`` bits, and the component id is the smallest id that links lead
     to. Rows with null or repeated ids link by their texts like any others; a component of only null ids has a null id.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     bits = fingerprint(text_col, settings).alias("bits")
     prints = materialize(docs.select(F.col(id_col).alias("id"), bits), "prints")
@@ -85,7 +86,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, unchanged: that with the smallest id, null ids coming last.
 
-    Among rows with that id, hashes of their contents decide, so repeated rows leave one and every run the same one.
+    Among rows with that id, hashes of their contents decide, so repeated rows leave one and every run the same one. All
+    columns pass through whatever their names, and an empty table stays empty.
     """
     key = F.struct(docs[id_col].isNull().alias("nameless"), row_key(docs, id_col, text_col).alias("row"))
     prints = materialize(docs.select(key.alias("id"), fingerprint(text_col, settings).alias("bits")), "prints")

@@ -32,7 +32,8 @@ def count_tokens(
 
     ``path`` is a byte-level BPE file of the tokenizers library, and the counts equal the library's: nothing is added or
     cut off, and a special token that is spelled out in a text counts as one. A null or empty text has no bytes and no
-    tokens, texts of any length are counted whole, and repeated rows and null ids are counted like any others.
+    tokens, texts of any length are counted whole, and repeated rows and null ids are counted like any others. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     ranks, specials = _read_merges(path)
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)

@@ -42,7 +42,8 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     come last), ``unmet_dependency`` (on no earlier call), ``orphan_result`` (left in place) and ``duplicate_result``.
 
     Repeated rows are one message. Equal turns are ordered by a hash of the message, and null turns come last. Null
-    roles and texts are JSON nulls, texts are never cut, and all null conversation ids form one conversation.
+    roles and texts are JSON nulls, texts are never cut, and all null conversation ids form one conversation. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     for schema in tools.values():
         require_supported(schema)

@@ -79,8 +79,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``log_ratio`` per word.
 
-        The score depends on the text alone, which is read whole. A null text, or one without words, scores 0 and has
-        no ratio. Repeated rows and null ids are scored like any others.
+        The score depends on the text alone, which is read whole. A null text, or one without words, scores 0 and has no
+        ratio. Repeated rows and null ids are scored like any others. Other columns are ignored whatever their names,
+        and an empty table gives no rows.
         """
         texts = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(text_col).alias("text"))
         ratios = self.models.log_likelihoods(texts).selectExpr("key", "toxic - ordinary AS log_ratio")

@@ -83,8 +83,9 @@ def judge_urls(
 
     ``outcomes`` has the ``url`` of each labelled page and whether it was ``bad``. Each of its rows counts, unless it
     lacks a host or a label. The longest fitting rule wins; at equal lengths the longer host, and then a block. A URL
-    that is null or has no host is allowed and has no reputation. A bound that equals the limit allows, and without
-    any outcomes only rules block. Repeated rows and null ids are judged like any others.
+    that is null or has no host is allowed and has no reputation. A bound that equals the limit allows, and without any
+    outcomes only rules block. Repeated rows and null ids are judged like any others. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     ruled = _with_rule(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), rules)
     judged = join_lookup(ruled, host_reputation(ruled.select("host"), outcomes, settings), "host", "left")
