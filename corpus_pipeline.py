@@ -1,8 +1,8 @@
 """From raw documents to token ids: quality rules, near duplicates, benchmark passages, personal data, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, so further columns pass through up to the encoding. Null, empty and very
-short texts go in the first stage, repeated rows in the second, and a table without rows gives a result without rows.
+last return the columns that they were given, so further columns pass through up to the encoding, whatever their names.
+Every stage reads texts of any length whole, lets nulls in other columns be, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +20,34 @@ from doorstep.sources.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short or repeat themselves.
+
+    Null and empty texts go, a share that equals its limit stays, and repeated rows are each judged alone.
+    """
     return drop_repetitive(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Repeated rows leave one, null ids come last, and all null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that hold a passage of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and rows with null or repeated ids are judged by their own text.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date where the table has it."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date where the table has it.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -43,7 +55,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, their number, and the ``text`` that they decode to."""
+    """Give each document's token ``ids``, their number, and the ``text`` that they decode to.
+
+    Every row gets a result, repeated ones too, and a null or empty text has no tokens.
+    """
     tokenizer = ByteBpe.from_ranks(spark, tokenizer_file(ENCODING_VOCABULARY))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     text = F.col("decoded").cast("string").alias("text")
