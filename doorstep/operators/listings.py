@@ -138,7 +138,7 @@ def newer_than(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(f"_stored IS NULL OR {VERSION} > _stored").drop("_stored")
 
 
-def keyed_listings(raw: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def keyed_listings(raw: DataFrame, wanted: Sequence[str] = CATALOG_SOURCES) -> DataFrame:
     """The ``wanted`` columns of each listing's latest active version, with ``listing_id_numeric`` 1..N by id."""
     latest = newest_versions(active_versions(raw), wanted).drop(VERSION)
     return with_postal_code(type_columns(number_rows(latest, [LISTING], LISTING_KEY)))
