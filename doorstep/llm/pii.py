@@ -34,6 +34,7 @@ _OTHER_NUMBER_WORDS = frozenset({"version", "build", "section", "order", "invoic
 
 # Every recognizer needs an at sign, nine digits in a run of number characters, a dotted quad or two close colons.
 _HINT = r"@|(?:[0-9][ ().-]*){9}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[A-Z]{2}[0-9]{2}|:[0-9A-Fa-f]{0,4}:"
+_IBAN_GROUPS = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}"
 _WORD = regex.compile(r"\p{L}+")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 
@@ -204,9 +205,9 @@ _RECOGNIZERS = (
         _PHONE_WORDS,
     ),
     _Recognizer("phone_local", _whole(r"[0-9]{2,4}[ .-]?[0-9]{3,5}[ .-]?[0-9]{4}"), _is_phone, 0.3, _PHONE_WORDS),
-    _Recognizer(
-        "iban", _whole(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), passes_mod97, 0.7, _BANK_WORDS
-    ),
+    # A short word after an account number, such as EUR, looks like its last group, so both readings are tried.
+    _Recognizer("iban", _whole(_IBAN_GROUPS + r" ?[A-Z0-9]{1,3}"), passes_mod97, 0.7, _BANK_WORDS),
+    _Recognizer("iban", _whole(_IBAN_GROUPS), passes_mod97, 0.7, _BANK_WORDS),
     _Recognizer("cpf", _whole(r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"), passes_mod11, 0.7, _PERSON_WORDS),
     _Recognizer("ssn", _whole(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _is_ssn, 0.4, _PERSON_WORDS),
 )

@@ -65,6 +65,7 @@ def test_the_query_counts_and_digests_the_base_spans(spark, medium_tables, tmp_p
     [
         ("pay GB82 WEST 1234 5698 7654 32 now", ["iban"]),
         ("pay GB83 WEST 1234 5698 7654 32 now", []),
+        ("pay BE68 5390 0754 7034 EUR 20", ["iban"]),
         ("529.982.247-25 and 529.982.247-26", ["cpf"]),
         (f"{CARD} 5500-0000-0000-0004 4111111111111112", ["card_grouped", "card_grouped"]),
         ("+1 (202) 555-0147 192.168.100.200", ["phone_grouped", "ip"]),
