@@ -54,6 +54,7 @@ class ByteBpe:
     ) -> DataFrame:
         """One row per input row: its token ``ids``, and the ``starts`` and exclusive ``ends`` of them in code points.
 
+        ``packed`` has the same ids as little-endian unsigned 32-bit integers, the form in which training reads them.
         Tokens that share the bytes of one character all cover that character. No special tokens are added or
         recognized. A null or empty text has no tokens, texts of any length are encoded whole, and repeated rows and
         null ids are encoded like any others. Other columns are ignored whatever their names, and an empty table gives
@@ -65,7 +66,7 @@ class ByteBpe:
         encoder, spellings = self.encoder, self.spellings
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
         lists = [StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")]
-        schema = StructType([StructField(id_col, texts.schema["id"].dataType), *lists])
+        schema = StructType([StructField(id_col, texts.schema["id"].dataType), *lists]).add("packed", BinaryType())
         if round_trip:
             schema.add("decoded", BinaryType())
 
@@ -119,7 +120,8 @@ def _encoded(texts: pa.Array, encoder: SegmentMemo, token_sizes: np.ndarray) ->
     starts = chars_begun[token_bounds[:-1] + 1] - 1 - text_start
     ends = chars_begun[token_bounds[1:]] - text_start
     offsets = pa.array(id_bounds, pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (ids, starts, ends)]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (ids, starts, ends)]
+    return [*lists, cut_bytes(ids.astype("<u4"), id_bounds * ids.itemsize, pa.large_binary()).cast(pa.binary())]
 
 
 def _token_bytes(spellings: list[str | None]) -> pa.Array:

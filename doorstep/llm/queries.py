@@ -3,10 +3,7 @@
 Each applies one operator to a whole table. Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm import pii, secret_scan
@@ -52,11 +49,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document and decode it again, giving digests of both and the code points that its tokens cover."""
     tokenizer = ByteBpe.from_ranks(spark, tokenizer_file(ENCODING_VOCABULARY))
-    return tokenizer.encode(read_input(spark, tables, "documents")).select(
+    return tokenizer.encode(read_input(spark, tables, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("long").alias("covered_chars"),
     )
 
@@ -89,13 +86,3 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Find e-mail and network addresses and card, phone, account and identity numbers in every document."""
     found = pii.find_personal_data(read_input(spark, tables, "documents"))
     return found.select("doc_id", *span_summary(F.col("spans"), pii.BASE_KINDS))
-
-
-def _ids_digest(ids: str) -> Column:
-    """The SHA-256, in hex, of token ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in lists], pa.string())
-
-    return ids_digest(ids)

@@ -58,6 +58,7 @@ def test_offsets_equal_those_of_the_library(spark, corpus, tokenizer):
     for row, text in zip(by_id(tokenizer.encode(documents(spark, texts))), texts, strict=True):
         encoded = library.encode(text, add_special_tokens=False)
         assert (row["ids"], list(zip(row["starts"], row["ends"]))) == (encoded.ids, encoded.offsets)
+        assert row["packed"] == struct.pack(f"<{len(encoded)}I", *encoded.ids)
 
 
 def test_a_split_character_is_joined_and_a_fragment_is_replaced(spark, tokenizer):
