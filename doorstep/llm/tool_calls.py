@@ -2,25 +2,37 @@
 
 The input has one row per message: ``conv_id``, ``turn``, ``role`` and ``text``, and optionally ``tool_calls`` (an array
 of ``id``, ``name``, ``arguments`` as JSON text and, if wanted, the ids in ``depends_on``) and the ``tool_call_id`` that
-a result answers. No step gathers a whole conversation, so one may be of any length.
+a result answers.
+
+Conversations are measured first. One of ordinary size is gathered, in a single shuffle, and its calls and results are
+joined through hash tables within the task. A longer one is never gathered: Spark joins its ids and numbers its messages
+across tasks, so it may be of any length. Both ways give the same result.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from doorstep.llm.documents import stored_lookup
 from doorstep.llm.json_values import Schema, canonical_json, conforms, parse_json, require_supported
 from doorstep.operators.joins import join_lookup
 from doorstep.operators.ordering import with_preceding
 from doorstep.sources.workspace import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
+GATHER_BYTES = 1 << 20
+MESSAGES_PER_PART = 256
 
-_RENDERED = pa.struct({"json": pa.string()} | dict.fromkeys(("calls", "needs", "problems"), pa.list_(pa.string())))
+_TEXTS = pa.list_(pa.string())
+_WRITTEN = {"role": pa.string(), "json": pa.string(), "n_calls": pa.int32(), "problems": _TEXTS}
+_RENDERED = pa.struct(_WRITTEN | dict.fromkeys(("calls", "needs", "answers"), _TEXTS))
+_CONVERSATION = pa.list_(pa.struct(_WRITTEN))
 _LINK_PROBLEM = """CASE
     WHEN kind = 'call' AND (call.at != at OR call.rank != rank) THEN 'duplicate_call'
     WHEN kind = 'call' AND result IS NULL THEN 'missing_result'
@@ -30,7 +42,7 @@ _LINK_PROBLEM = """CASE
 END"""
 
 
-def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def format_messages(messages: DataFrame, tools: Mapping[str, Schema], gather_bytes: int = GATHER_BYTES) -> DataFrame:
     """One row per distinct message: ``conv_id``, ``position`` from 0, ``role``, ``json``, ``n_calls``, ``problems``.
 
     ``tools`` has the JSON schema of each tool's arguments. Messages keep the order of their turns, but for two things:
@@ -44,10 +56,108 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Repeated rows are one message. Equal turns are ordered by a hash of the message, and null turns come last. Null
     roles and texts are JSON nulls, texts are never cut, and all null conversation ids form one conversation. Other
     columns are ignored whatever their names, and an empty table gives no rows.
+
+    ``gather_bytes`` is the size of the largest conversation that one task takes whole. It changes only the cost.
     """
+    gathered, longer = _formatted_by_size(messages, dict(tools), gather_bytes)
+    placed = _one_row_each(gathered, F.col("messages"), "position", "message")
+    formatted = placed.select("conv_id", "position", "message.*")
+    return formatted if longer is None else formatted.unionByName(longer)
+
+
+def format_transcripts(
+    messages: DataFrame,
+    tools: Mapping[str, Schema],
+    messages_per_part: int = MESSAGES_PER_PART,
+    gather_bytes: int = GATHER_BYTES,
+) -> DataFrame:
+    """The :func:`transcripts` of :func:`format_messages`, without moving gathered conversations a second time."""
+    gathered, longer = _formatted_by_size(messages, dict(tools), gather_bytes)
+    starts = F.sequence(F.lit(1), F.size("messages"), F.lit(messages_per_part))
+    parts = F.transform(starts, lambda start: F.slice("messages", start, messages_per_part))
+    written = _documents(_one_row_each(gathered, parts, "part", "messages"))
+    return written if longer is None else written.unionByName(transcripts(longer, messages_per_part))
+
+
+def transcripts(formatted: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """Formatted messages as ``{"messages":[...]}`` documents. A long conversation goes on in further ``part`` rows."""
+    part = F.expr(f"position DIV {messages_per_part}").alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "json", "n_calls", "problems")))
+    return _documents(formatted.groupBy("conv_id", part).agg(in_order.alias("messages")))
+
+
+def _documents(parts: DataFrame) -> DataFrame:
+    written = parts.select(
+        "conv_id",
+        "part",
+        F.size("messages").cast("long").alias("n_messages"),
+        F.expr("aggregate(messages.n_calls, 0L, (total, calls) -> total + calls)").alias("n_calls"),
+        F.array_sort(F.array_distinct(F.flatten("messages.problems"))).alias("problems"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}")).alias("json"),
+    )
+    return written.withColumn("valid", F.size("problems") == 0)
+
+
+def _one_row_each(conversations: DataFrame, items: Column, number: str, name: str) -> DataFrame:
+    # From a plain posexplode the optimizer would infer a filter that formats each conversation again.
+    rows = conversations.select("conv_id", F.posexplode_outer(items).alias(number, name))
+    return rows.withColumn(number, F.col(number).cast("long"))
+
+
+def _formatted_by_size(
+    messages: DataFrame, tools: dict[str, Schema], gather_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """A row for each conversation that can be gathered and, if there are longer ones, a row for each message there."""
     for schema in tools.values():
         require_supported(schema)
-    rendered = materialize(_rendered(messages, dict(tools)), "messages")
+    packed = _packed(messages)
+    sizes = packed.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(F.octet_length("content")).alias("size"))
+    long_ids = stored_lookup(sizes.where(F.col("size") > gather_bytes).select("long_id"), "long-conversations")
+    if long_ids.isEmpty():
+        return _linked_within_tasks(packed, tools), None
+    ordinary, longer = (packed.join(long_ids, F.equal_null("conv_id", "long_id"), how) for how in ("anti", "semi"))
+    return _linked_within_tasks(ordinary, tools), _linked_across_tasks(longer, tools)
+
+
+def _packed(messages: DataFrame) -> DataFrame:
+    """Each row's ``conv_id`` and ``turn``, and all that it says as one JSON ``content``."""
+
+    def optional(name: str, kind: str) -> Column:
+        return (F.col(name) if name in messages.columns else F.lit(None).cast(kind)).alias(name)
+
+    content = F.struct("role", "text", optional("tool_calls", TOOL_CALLS), optional("tool_call_id", "string"))
+    packed = F.make_valid_utf8(F.to_json(content, {"ignoreNullFields": "false"}))
+    return messages.select("conv_id", "turn", packed.alias("content"))
+
+
+def _moment(turn: Column, content: Column) -> Column:
+    """What orders a message in its conversation, and tells it from the others there."""
+    return F.struct(turn.isNull().alias("undated"), turn.alias("turn"), F.xxhash64(content).alias("hash")).alias("at")
+
+
+def _linked_within_tasks(packed: DataFrame, tools: dict[str, Schema]) -> DataFrame:
+    """Format conversations of bounded size, each as one row with its ``messages`` in their final order."""
+
+    @F.arrow_udf(from_arrow_type(_CONVERSATION))
+    def link(conversations: pa.Array) -> pa.Array:
+        rendered = ([_render(content, tools) for content in contents.as_py()] for contents in conversations)
+        return pa.array(list(map(_linked, rendered)), _CONVERSATION)
+
+    gathered = packed.groupBy("conv_id").agg(F.collect_set(F.struct("turn", "content")).alias("said"))
+    timed = F.transform("said", lambda said: F.struct(_moment(said.turn, said.content), said.content.alias("content")))
+    return gathered.select("conv_id", link(F.sort_array(timed)["content"]).alias("messages"))
+
+
+def _linked_across_tasks(packed: DataFrame, tools: dict[str, Schema]) -> DataFrame:
+    """Format conversations of any size. They are linked and ordered by their ids alone, and the texts join last."""
+
+    @F.arrow_udf(from_arrow_type(_RENDERED))
+    def render(contents: pa.Array) -> pa.Array:
+        return pa.array([_render(content.as_py(), tools) for content in contents], _RENDERED)
+
+    message = F.struct("conv_id", _moment(F.col("turn"), F.col("content"))).alias("message")
+    done = packed.select(message, render("content").alias("done"))
+    rendered = materialize(done.select("message", "done.*"), "messages")
     outline = rendered.select("message").distinct().join(_link_findings(rendered), "message", "left")
     ordered = outline.select(
         "message",
@@ -59,51 +169,14 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     order = ["follows", "rank", "message"]
     numbered = with_preceding(materialize(ordered, "outline"), ["conv_id"], order, sums={"position": F.lit(1)})
 
-    # All of that was done on ids. The texts move once, here.
-    texts = rendered.select("message", "role", "json", F.size("calls").alias("n_calls"), "problems")
     problems = F.array_sort(F.array_union("problems", F.coalesce("link_problems", F.array()))).alias("problems")
-    placed = texts.dropDuplicates(["message"]).join(numbered, "message")
+    placed = rendered.select("message", *_WRITTEN).dropDuplicates(["message"]).join(numbered, "message")
     return placed.select("conv_id", "position", "role", "json", "n_calls", problems)
 
 
-def transcripts(formatted: DataFrame, messages_per_part: int = 256) -> DataFrame:
-    """Formatted messages as ``{"messages":[...]}`` documents. A long conversation goes on in further ``part`` rows."""
-    part = F.expr(f"position DIV {messages_per_part}").alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    problems = F.array_sort(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    parts = formatted.groupBy("conv_id", part).agg(
-        F.count("*").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        problems.alias("problems"),
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
-    )
-    return parts.withColumn("valid", F.size("problems") == 0)
-
-
-def _rendered(messages: DataFrame, tools: dict[str, Schema]) -> DataFrame:
-    """Each row's JSON and ids, and as ``message`` its conversation and ``at``, which orders it there."""
-
-    @F.arrow_udf("json string, calls array<string>, needs array<string>, problems array<string>")
-    def render(rows: pa.Array) -> pa.Array:
-        return pa.array([_render(parse_json(row.as_py()), tools) for row in rows], _RENDERED)
-
-    def optional(name: str, kind: str) -> Column:
-        return (F.col(name) if name in messages.columns else F.lit(None).cast(kind)).alias(name)
-
-    answers = optional("tool_call_id", "string")
-    content = F.struct("role", "text", optional("tool_calls", TOOL_CALLS), answers)
-    packed = F.make_valid_utf8(F.to_json(content, {"ignoreNullFields": "false"})).alias("content")
-    texts = messages.select("conv_id", "turn", "role", answers, packed)
-    at = F.struct(F.col("turn").isNull().alias("undated"), "turn", F.xxhash64("content").alias("hash")).alias("at")
-    message = F.struct("conv_id", at).alias("message")
-    done = texts.select(message, "role", "tool_call_id", render("content").alias("done"))
-    return done.select("*", "done.*").drop("done")
-
-
 def _link_findings(rendered: DataFrame) -> DataFrame:
     """For each message that mentions an id: what is wrong with its links, and for a result the ``call`` it answers."""
-    answered = "if(role = 'tool' OR tool_call_id IS NOT NULL, array(tool_call_id), array())"
-    lists = rendered.selectExpr("*", f"stack(3, 'call', calls, 'need', needs, 'result', {answered}) AS (kind, ids)")
+    lists = rendered.selectExpr("*", "stack(3, 'call', calls, 'need', needs, 'result', answers) AS (kind, ids)")
     mentioned = lists.select("message.*", "kind", F.posexplode("ids").alias("rank", "id"))
     link = F.struct("conv_id", "id").alias("link")
     mentions = mentioned.where("id IS NOT NULL OR kind != 'call'").select(link, "at", "kind", "rank")
@@ -116,7 +189,45 @@ def _link_findings(rendered: DataFrame) -> DataFrame:
     return findings.agg(F.collect_set(F.expr(_LINK_PROBLEM)).alias("link_problems"), own_call.alias("call"))
 
 
-def _render(message: dict, tools: dict[str, Schema]) -> dict:
+def _linked(messages: list[dict]) -> list[dict]:
+    """One conversation's rendered messages, given by turn, in their final order and with all their problems."""
+    calls, results = {}, {}
+    for at, message in enumerate(messages):
+        for rank, call_id in enumerate(message["calls"]):
+            if call_id is not None:
+                calls.setdefault(call_id, (at, rank))
+        for call_id in message["answers"]:
+            results.setdefault(call_id, at)
+
+    placed = {}
+    for at, message in enumerate(messages):
+        follows = next((calls[call_id] for call_id in message["answers"] if call_id in calls), (at, -1))
+        problems = {*message["problems"], *_link_problems(message, at, calls, results)}
+        placed[follows, at] = message | {"problems": sorted(problems)}
+    return [placed[place] for place in sorted(placed)]
+
+
+def _link_problems(message: dict, at: int, calls: dict[str, tuple[int, int]], results: dict[str, int]) -> Iterator[str]:
+    """What is wrong with a message's ids, given where each id is first called and first answered."""
+    for rank, call_id in enumerate(message["calls"]):
+        if call_id is None:
+            continue
+        if calls[call_id] != (at, rank):
+            yield "duplicate_call"
+        elif call_id not in results:
+            yield "missing_result"
+    for call_id in message["answers"]:
+        if call_id not in calls:
+            yield "orphan_result"
+        elif results[call_id] != at:
+            yield "duplicate_result"
+    if any(needed not in calls or calls[needed][0] > at for needed in message["needs"]):
+        yield "unmet_dependency"
+
+
+def _render(content: str, tools: dict[str, Schema]) -> dict:
+    """A message's JSON, the problems that it has by itself, and the ids that it calls, needs and answers."""
+    message = json.loads(content)
     calls, acyclic = _in_dependency_order([call or {} for call in message["tool_calls"] or ()])
     checked = [_checked(call, tools) for call in calls]
     document = {"role": message["role"], "content": message["text"]}
@@ -132,7 +243,16 @@ def _render(message: dict, tools: dict[str, Schema]) -> dict:
         problems.add("missing_id")
     if not acyclic:
         problems.add("cyclic_dependency")
-    return {"json": canonical_json(document), "calls": ids, "needs": sorted(needs), "problems": sorted(problems)}
+    is_result = message["role"] == "tool" or message["tool_call_id"] is not None
+    return {
+        "role": message["role"],
+        "json": canonical_json(document),
+        "n_calls": len(ids),
+        "problems": sorted(problems),
+        "calls": ids,
+        "needs": sorted(needs),
+        "answers": [message["tool_call_id"]] if is_result else [],
+    }
 
 
 def _in_dependency_order(calls: list[dict]) -> tuple[list[dict], bool]:

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm.json_values import canonical_json, conforms, parse_json
-from doorstep.llm.tool_calls import TOOL_CALLS, format_messages, transcripts
+from doorstep.llm.tool_calls import GATHER_BYTES, TOOL_CALLS, format_messages, format_transcripts, transcripts
 from tests.compare import rows_of, tuples_of
 from tests.tables import frame
 
 MESSAGES = f"conv_id string, turn bigint, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
 TOOLS = {"add": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
 
+gathered_or_not = pytest.mark.parametrize("gather_bytes", [GATHER_BYTES, 0], ids=["within_tasks", "across_tasks"])
+
 
 def call(call_id, *depends_on, name="add", arguments='{"n": 1}'):
     return {"id": call_id, "name": name, "arguments": arguments, "depends_on": list(depends_on)}
@@ -32,7 +34,8 @@ def conversations(spark, **talks):
     return frame(spark, random.Random(8).sample(rows, len(rows)), MESSAGES)
 
 
-def test_calls_follow_their_dependencies_and_results_their_calls(spark, like_a_cluster):
+@gathered_or_not
+def test_calls_follow_their_dependencies_and_results_their_calls(spark, like_a_cluster, gather_bytes):
     talk = [
         {"role": "user", "text": 'Olá "x"\n'},
         calling(call("b", "a", arguments=' { "z": [1e2, 0.50], "n": 2.0 } '), call("a")),
@@ -41,7 +44,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, like_a_c
         result("a"),
     ]
     messages = conversations(spark, one=talk, other=talk)
-    written = rows_of(transcripts(format_messages(messages.union(messages), TOOLS)))
+    written = rows_of(transcripts(format_messages(messages.union(messages), TOOLS, gather_bytes)))
     expected = (
         '{"messages":[{"content":"Olá \\"x\\"\\n","role":"user"},{"content":null,"role":"assistant","tool_calls":['
         '{"arguments":{"n":1},"id":"a","name":"add"},'
@@ -53,7 +56,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, like_a_c
     assert canonical_json(parse_json(expected)) == expected
 
 
-def test_each_problem_is_named_and_no_message_is_lost(spark):
+@gathered_or_not
+def test_each_problem_is_named_and_no_message_is_lost(spark, gather_bytes):
     talks = {
         "unknown_tool": [calling(call("a", name="subtract")), result("a")],
         "malformed_arguments": [calling(call("a", arguments='{"n": ')), result("a")],
@@ -67,20 +71,21 @@ def test_each_problem_is_named_and_no_message_is_lost(spark):
         "duplicate_result": [calling(call("a")), result("a"), result("a")],
     }
     sound = [calling(call("a")), result("a"), calling(call("b", "a")), result("b")]
-    written = transcripts(format_messages(conversations(spark, **talks, sound=sound), TOOLS))
+    written = transcripts(format_messages(conversations(spark, **talks, sound=sound), TOOLS, gather_bytes))
     expected = [(name, [name], len(talk)) for name, talk in talks.items()] + [("sound", [], 4)]
     assert tuples_of(written.select("conv_id", "problems", "n_messages")) == sorted(expected)
 
 
-def test_a_long_conversation_of_random_dependencies_is_ordered_across_tasks_and_parts(spark, like_a_cluster):
+@gathered_or_not
+def test_a_long_conversation_of_random_dependencies_is_ordered_across_parts(spark, like_a_cluster, gather_bytes):
     rng, talk, results = random.Random(9), [], []
     for turn in range(120):
         ids = [f"{turn}.{number}" for number in range(5)]
         calls = [call(own, *rng.sample(ids[:place], rng.randrange(place + 1))) for place, own in enumerate(ids)]
         talk.append(calling(*rng.sample(calls, 5)))
         results += map(result, ids)
-    formatted = format_messages(conversations(spark, long=talk + rng.sample(results, len(results))), TOOLS)
-    parts = rows_of(transcripts(formatted, messages_per_part=100).orderBy("part"))
+    given = conversations(spark, long=talk + rng.sample(results, len(results)))
+    parts = rows_of(format_transcripts(given, TOOLS, messages_per_part=100, gather_bytes=gather_bytes).orderBy("part"))
     assert [part["n_messages"] for part in parts] == [100] * 7 + [20] and all(part["valid"] for part in parts)
 
     messages, made = [message for part in parts for message in json.loads(part["json"])["messages"]], []
@@ -92,11 +97,30 @@ def test_a_long_conversation_of_random_dependencies_is_ordered_across_tasks_and_
             made.append(written["id"])
 
 
-def test_nulls_ties_long_texts_and_clashing_columns(spark):
+def test_the_size_up_to_which_conversations_are_gathered_changes_no_result(spark, like_a_cluster):
+    rng, ids, rows = random.Random(10), [None, *"abcdef"], []
+    for conv_id in [None, *map(str, range(60))]:
+        for _ in range(rng.randrange(1, 16)):
+            calls = [call(rng.choice(ids), *rng.sample(ids, rng.randrange(3))) for _ in range(rng.randrange(4))]
+            said = rng.choice([calling(*calls), result(rng.choice(ids)), result(rng.choice(ids)) | calling(*calls)])
+            rows.append({"conv_id": conv_id, "turn": rng.choice([None, *range(6)]), **said})
+    messages = frame(spark, rows + rows[::7], MESSAGES)
+    gathered, mixed, spread = (tuples_of(format_messages(messages, TOOLS, size)) for size in (GATHER_BYTES, 1500, 0))
+    assert gathered == mixed == spread
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_and_formatted_once(spark, capsys):
+    format_transcripts(conversations(spark, one=[calling(call("a")), result("a")]), TOOLS).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange hashpartitioning"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
+@gathered_or_not
+def test_nulls_ties_long_texts_and_clashing_columns(spark, gather_bytes):
     rows = [{}, {"turn": 1, "text": "x" * 300_000}, {"turn": 1, "text": ""}, {"turn": 0, "tool_calls": [None, {}]}]
     clashes = dict.fromkeys(["key", "at", "position", "json", "problems", "content"], F.lit(1))
     tables = (frame(spark, given, MESSAGES).withColumns(clashes) for given in (rows, rows[::-1]))
-    one, other = (tuples_of(format_messages(table, TOOLS)) for table in tables)
+    one, other = (tuples_of(format_messages(table, TOOLS, gather_bytes)) for table in tables)
     assert one == other
     assert [(row[1], row[-1]) for row in one] == [(0, ["missing_id", "unknown_tool"]), (1, []), (2, []), (3, [])]
     assert one[-1][3] == '{"content":null,"role":null}'
