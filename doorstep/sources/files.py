@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The writer option that says whether a finished job leaves a _SUCCESS file.
 SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Writer options for jobs that fill new folders with very many small files. On a local or mounted disk Hadoop would put
+# a checksum file beside each of them. Other file systems are not affected.
+SMALL_FILES = {
+    SUCCESS_MARKER: False,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -64,7 +71,7 @@ def write_texts(rows: DataFrame, folder: str, compression: str = "none") -> None
     """
     spark, drafts = rows.sparkSession, f"{folder}/_drafts-{uuid.uuid4().hex}"
     spread = rows.select("name", "text").repartition(spark.sparkContext.defaultParallelism, "name")
-    spread.write.partitionBy("name").text(drafts, compression=compression)
+    spread.write.options(**SMALL_FILES).partitionBy("name").text(drafts, compression=compression)
 
     file_system, location = locate(spark, drafts)
     hadoop_path, made = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), set()

@@ -107,7 +107,7 @@ def _write_layout(records: DataFrame, names: Sequence[str], target: str) -> None
     values = (field_value(F.get("fields", position)).alias(name) for position, name in enumerate(names))
     rows = records.select(*values, F.concat(_stem(), F.lit(".parquet")).alias(_FILE))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.option(files.SUCCESS_MARKER, False).parquet(target, partitionBy=_FILE, compression="snappy")
+    writer.options(**files.SMALL_FILES).parquet(target, partitionBy=_FILE, compression="snappy")
 
 
 def _write_schemas(headers: DataFrame, layouts: Sequence[tuple[str, list[str]]], target: str) -> None:
