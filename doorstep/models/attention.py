@@ -7,7 +7,8 @@ mixes their pointers into a distribution of the next listing, as in pointer netw
 (Ren and others, "RepeatNet", 2019).
 
 The network is fitted by maximum likelihood. Each task runs Adam on its own examples, and after each epoch Spark
-averages the tasks' weights.
+averages the tasks' weights. An example pairs a move with every step before it, so examples are far larger than the
+steps. They are never stored: a task receives whole stretches of sessions and unfolds them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,24 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
-from doorstep.frames import cached
-from doorstep.models.neighbors import LINKS_PER_LISTING, score_candidates, strongest_links
+from doorstep.frames import cached, top_per_group
+from doorstep.models.neighbors import LINKS_PER_LISTING, as_items, item_lookup
 from doorstep.models.next_listing import as_lists, listing_reach
-from doorstep.operators.joins import join_lookup
-from doorstep.operators.ordering import with_preceding
+from doorstep.operators.joins import digested, join_lookup
+from doorstep.operators.ordering import count_preceding
 from doorstep.session import run_together
 from doorstep.sources.tables import read_table, store_table, write_table
 from doorstep.sources.workspace import materialize, scratch_scope
 
 # For each head: what a step points from, and the source and candidate of the link that a training step is evidence of.
 _HEADS = {
-    "onward": (LISTING, LISTING, "next_id"),
-    "backward": (LISTING, "next_id", LISTING),
-    "again": (LISTING, LISTING, LISTING),
-    "nearby": ("place", "place", LISTING),
-    "popular": ("''", "''", LISTING),
+    "onward": ("item", "item", "next_item"),
+    "backward": ("item", "next_item", "item"),
+    "again": ("item", "item", "item"),
+    "nearby": ("place", "place", "item"),
+    "popular": ("0L", "0L", "item"),
 }
-_POINTERS = f"posexplode(array({', '.join(source for source, _, _ in _HEADS.values())})) AS (head, source)"
+_SOURCES = f"array({', '.join(source for source, _, _ in _HEADS.values())})"
+_FROM_A_LISTING = [head for head, (source, _, _) in enumerate(_HEADS.values()) if source == "item"]
+_LINK_FIELDS = ("head", "source", "chance")
 
 # A listing's vector. Numbers are scaled so that 1 is a large difference; categories are hashed to whole numbers, so
 # that two of them differ by either nothing or at least 1.
@@ -62,6 +65,7 @@ _INPUTS = (
 _INPUT_ARRAY = f"array({', '.join(_INPUTS)})"
 
 _EXAMPLES_PER_TASK = 20_000
+_EXAMPLES_PER_BATCH = 10_000
 _EXAMPLES_PER_UPDATE = 256
 _LEAST_UPDATES = 40
 # Keeps the likelihood above zero where no pointer leads to the listing that came next.
@@ -104,16 +108,24 @@ class AttentionRecommender:
         """Learn from the steps of training sessions and store the model in ``folder``."""
         spark = steps.sparkSession
         vector = f"array({', '.join(f'double({axis})' for axis in _AXES)}) AS vector"
-        described = catalog.selectExpr(LISTING, vector, "concat(state, '/', city, '/', neighborhood) AS place")
+        place = "concat(state, '/', city, '/', neighborhood)"
+        described = catalog.selectExpr(LISTING, vector, f"nvl2({place}, xxhash64({place}), NULL) AS place")
         with scratch_scope(spark):
-            vectors = store_table(described, f"{folder}/vectors")
-            numbered = with_preceding(steps, [SESSION], ["event_ts", LISTING], sums={"number": F.lit(1)})
-            placed = materialize(numbered.join(vectors, LISTING, "left"), "steps")
-            weights, *_ = run_together(
+            vectors, reach = run_together(
                 spark,
-                lambda: _fit(_examples(placed, settings), settings),
-                lambda: write_table(_links(placed, [], settings), f"{folder}/links"),
-                lambda: write_table(listing_reach(placed), f"{folder}/reach"),
+                lambda: store_table(described, f"{folder}/vectors"),
+                lambda: store_table(listing_reach(steps), f"{folder}/reach"),
+            )
+            items = item_lookup(reach)
+            listings = materialize(as_items(vectors.withColumnRenamed(LISTING, "item"), items, "item"), "vectors")
+            stretches = _stretches(steps, items, settings)
+            links = _links(stretches, listings, settings)
+            of_all_folds = links.selectExpr("head", "source", "candidate", f"affinities[{settings.folds}] AS affinity")
+            moves = stretches.where("next_item IS NOT NULL")
+            weights, _ = run_together(
+                spark,
+                lambda: _fit(_lessons(moves, listings, links), moves.count(), settings),
+                lambda: write_table(of_all_folds.where("affinity > 0"), f"{folder}/links"),
             )
             write_table(spark.range(1).select(F.lit(weights.tolist()).alias("weights")), f"{folder}/network")
         return cls.load(spark, folder)
@@ -133,51 +145,123 @@ class AttentionRecommender:
             logits, _ = _forward(weights, inputs.flatten().to_numpy().reshape(-1, len(_INPUTS)))
             return pa.ListArray.from_arrays(np.arange(len(inputs) + 1, dtype=np.int32) * len(_HEADS), logits.ravel())
 
-        steps = history.join(self.vectors, LISTING, "left")
+        described = digested(history, SESSION, LISTING).join(digested(self.vectors, LISTING), LISTING, "left")
+        steps = materialize(described.join(item_lookup(self.reach), LISTING, "left"), "steps")
         current = steps.where("age = 1").selectExpr(SESSION, f"struct({LISTING} AS id, vector) AS current")
         judged = join_lookup(steps, current, SESSION).withColumn("logits", step_logits(F.expr(_INPUT_ARRAY)))
-        attended = materialize(judged.select(SESSION, LISTING, "place", "logits"), "attention")
+        attended = materialize(judged.select(SESSION, "item", "place", "logits"), "attention")
         # A ranking needs the softmax only up to a factor per session.
         peaks = attended.groupBy(SESSION).agg(F.max(F.array_max("logits")).alias("peak"))
-        pointers = join_lookup(attended, peaks, SESSION).selectExpr("*", _POINTERS)
+        pointers = join_lookup(attended, peaks, SESSION).selectExpr("*", f"posexplode({_SOURCES}) AS (head, source)")
         weighted = pointers.groupBy(SESSION, "head", "source").agg(F.expr("sum(exp(logits[head] - peak)) AS weight"))
-        return as_lists(score_candidates(weighted, self.links, SESSION, ["head", "source"]), history, self.reach, k)
-
-
-def _links(steps: DataFrame, per: Sequence[str], settings: Training) -> DataFrame:
-    rows = ", ".join(f"{head}, {source}, {candidate}" for head, (_, source, candidate) in enumerate(_HEADS.values()))
-    evidence = steps.selectExpr(*per, f"stack({len(_HEADS)}, {rows}) AS (head, source, candidate)", "1D AS weight")
-    return strongest_links(evidence.dropna(), [*per, "head", "source"], settings.links_per_source)
-
-
-def _examples(steps: DataFrame, settings: Training) -> DataFrame:
-    """One row per move: for each step before it, the network's inputs and each head's chance of the right listing."""
-    own_fold = f"int(pmod(xxhash64({SESSION}, {settings.seed}), {settings.folds}))"
-    lent = steps.selectExpr("*", f"explode(array_remove(sequence(0, {settings.folds - 1}), {own_fold})) AS fold")
-    links = _links(lent, ["fold"], settings)
-
-    stretch = f"number DIV {settings.window} AS stretch"
-    moves = steps.where("next_id IS NOT NULL").selectExpr(
-        SESSION, stretch, "number AS move", "next_id AS candidate", f"struct({LISTING} AS id, vector) AS current"
-    )
-    before = steps.selectExpr("*", stretch).join(moves, [SESSION, "stretch"]).where("number <= move")
-    aged = before.selectExpr("*", f"xxhash64({SESSION}, move) AS example", "move - number + 1 AS age")
-    pointers = aged.selectExpr(
-        "example", "age", f"{_INPUT_ARRAY} AS inputs", f"{own_fold} AS fold", "candidate", _POINTERS
+        return as_lists(weighted, self.links, ["head", "source"], history, self.reach, k)
+
+
+def _stretches(steps: DataFrame, items: DataFrame, settings: Training) -> DataFrame:
+    """The steps as numbers: each one's ``fold``, ``stretch``, ``slot`` within that, ``item`` and ``next_item``."""
+    placed = count_preceding(steps, [SESSION], ["event_ts", LISTING], "number").selectExpr(
+        f"int(pmod(xxhash64({SESSION}, {settings.seed}), {settings.folds})) AS fold",
+        f"xxhash64({SESSION}, number DIV {settings.window}) AS stretch",
+        f"int(number % {settings.window}) AS slot",
+        f"xxhash64({SESSION}, number) AS example",
+        f"{LISTING} AS item",
+        "next_id",
     )
-    chances = (f"max(if(head = {head}, ifnull(affinity, 0), 0))" for head in range(len(_HEADS)))
-    inputs_once = pointers.withColumn("inputs", F.when(F.col("head") == 0, F.col("inputs")))
-    valued = join_lookup(inputs_once, links, ["fold", "head", "source", "candidate"], "left").repartition("example")
-    per_step = valued.groupBy("example", "age").agg(F.expr(f"concat(max(inputs), array({', '.join(chances)})) AS step"))
-    return materialize(per_step.groupBy("example").agg(F.sort_array(F.collect_list("step")).alias("steps")), "examples")
+    known = as_items(digested(placed, "next_id"), items, "item")
+    moves = known.join(items.toDF("next_id", "next_item"), "next_id")
+    ends = known.where("next_id IS NULL")
+    return materialize(moves.unionByName(ends, allowMissingColumns=True).drop("next_id"), "stretches")
+
 
+def _links(steps: DataFrame, listings: DataFrame, settings: Training) -> DataFrame:
+    """Each link once, with its ``affinities`` without each fold in turn, and last with all folds.
 
-def _fit(examples: DataFrame, settings: Training) -> np.ndarray:
-    """The network's weights. Its output layer starts at zero, which is uniform attention."""
+    An affinity is the link's share of its source's evidence, or 0 where it is not among that source's strongest.
+    """
+    source, folds, limit = ["head", "source"], range(settings.folds + 1), settings.links_per_source
+    rows = ", ".join(f"{head}, {start}, {end}" for head, (_, start, end) in enumerate(_HEADS.values()))
+    placed = steps.join(listings.select("item", "place"), "item", "left")
+    evidence = placed.selectExpr("fold", f"stack({len(_HEADS)}, {rows}) AS (head, source, candidate)").dropna()
+    counts = F.array(*(F.count_if(F.col("fold") != fold) for fold in folds))
+    weights = materialize(evidence.groupBy(*source, "candidate").agg(counts.alias("weights")), "weights")
+    sums = F.array(*(F.sum(F.col("weights")[fold]) for fold in folds))
+    totals = materialize(weights.groupBy(*source).agg(sums.alias("totals"), F.count("*").alias("n_links")), "totals")
+
+    kept = "weights[{0}] > 0"
+    if limit is not None:
+        crowded = join_lookup(weights, totals.where(F.col("n_links") > limit).select(source), source)
+        per_fold = crowded.selectExpr(*source, "candidate", "posexplode(weights) AS (fold, weight)")
+        ranked = top_per_group(per_fold, [*source, "fold"], [F.desc("weight"), "candidate"], limit + 1)
+        first_out = F.sort_array(F.collect_list(F.struct("fold", "weight", "candidate"))).alias("first_out")
+        totals = totals.join(ranked.where(F.col("rank") > limit).groupBy(*source).agg(first_out), source, "left")
+        kept += """ AND (first_out IS NULL OR weights[{0}] > first_out[{0}].weight
+                         OR weights[{0}] = first_out[{0}].weight AND candidate < first_out[{0}].candidate)"""
+    shares = ", ".join(f"if({kept.format(fold)}, weights[{fold}] / totals[{fold}], 0D)" for fold in folds)
+    links = join_lookup(weights, totals, source).selectExpr(*source, "candidate", f"array({shares}) AS affinities")
+    return materialize(links, "links")
+
+
+def _lessons(moves: DataFrame, listings: DataFrame, links: DataFrame) -> DataFrame:
+    """What :func:`_examples` are made of: a row per move, and one per link that gives its next listing a ``chance``.
+
+    Any number of listings may link to a candidate, so only those that the stretch has seen are looked up. Each of the
+    other heads has at most one link to it.
+    """
+    goals = moves.selectExpr("stretch", "slot", "fold", "next_item AS candidate")
+    seen = "collect_set(item) OVER (PARTITION BY stretch ORDER BY slot ROWS UNBOUNDED PRECEDING) AS seen"
+    tried = moves.selectExpr("*", "next_item AS candidate", seen).selectExpr(*goals.columns, "explode(seen) AS source")
+    from_a_listing = F.col("head").isin(_FROM_A_LISTING)
+    found = tried.join(links.where(from_a_listing), ["source", "candidate"])
+    found = found.unionByName(goals.join(links.where(~from_a_listing), "candidate"))
+    chances = found.selectExpr("stretch", "slot", "head", "source", "affinities[fold] AS chance").where("chance > 0")
+    axes = (f"vector[{axis}] AS axis_{axis}" for axis in range(len(_AXES)))
+    described = moves.join(listings, "item", "left")
+    steps = described.selectExpr("stretch", "slot", "example", "item", f"{_SOURCES} AS sources", *axes)
+    return steps.unionByName(chances, allowMissingColumns=True)
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per move: for each step before it, the network's inputs and each head's chance of the right listing.
+
+    Takes one task's :func:`_lessons` in the order of their stretches and slots, each move before its links.
+    """
+    if not (received := list(batches)):
+        return
+    lessons = pa.Table.from_batches(received)
+    is_move = lessons["head"].is_null().to_numpy()
+    moves, links = lessons.filter(is_move), lessons.filter(~is_move)
+    lengths, item = moves["slot"].to_numpy() + 1, moves["item"].to_numpy()
+    vectors = np.column_stack([moves[f"axis_{axis}"].to_numpy() for axis in range(len(_AXES))])
+    sources = moves["sources"].combine_chunks().flatten().fill_null(0).to_numpy().reshape(-1, len(_HEADS))
+
+    def count_up(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        index = np.repeat(np.arange(len(sizes)), sizes)
+        return index, np.arange(len(index)) - (np.cumsum(sizes) - sizes)[index]
+
+    move, back = count_up(lengths)
+    differences = np.fmin(np.abs(vectors[move - back] - vectors[move]), 1)
+    inputs = np.ones(len(move)), np.log(back + 1), back == 0, back == 1, item[move - back] == item[move], differences
+    rows = np.column_stack([*inputs, np.zeros((len(move), len(_HEADS)))])
+
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    linked_move = np.cumsum(is_move)[~is_move] - 1
+    link, back = count_up(lengths[linked_move])
+    move, head, source, chance = linked_move[link], *(links[name].to_numpy()[link] for name in _LINK_FIELDS)
+    points = sources[move - back, head] == source
+    rows[(starts[move] + back)[points], len(_INPUTS) + head[points]] = chance[points]
+
+    steps = pa.LargeListArray.from_arrays(starts, pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]))
+    shuffled = np.argsort(moves["example"].to_numpy(), kind="stable")
+    for first in range(0, len(shuffled), _EXAMPLES_PER_BATCH):
+        yield pa.record_batch({"steps": steps.take(shuffled[first : first + _EXAMPLES_PER_BATCH])})
+
+
+def _fit(lessons: DataFrame, size: int, settings: Training) -> np.ndarray:
+    """The network's weights, fitted to ``size`` moves. Its output layer starts at zero, which is uniform attention."""
     first_layer = np.random.default_rng(settings.seed).normal(0, 0.5, len(_INPUTS) * settings.hidden_units)
     weights = np.concatenate([first_layer, np.zeros((len(_INPUTS) + settings.hidden_units) * len(_HEADS))])
-    size = examples.count()
-    shards = examples.repartition(size // _EXAMPLES_PER_TASK + 1, "example").sortWithinPartitions("example")
+    dealt = lessons.repartition(size // _EXAMPLES_PER_TASK + 1, "stretch")
+    shards = dealt.sortWithinPartitions("stretch", "slot", "head").drop("stretch")
     with cached(shards):
         for _ in range(settings.epochs if size else 0):
             trained = shards.mapInArrow(partial(_descend, weights, settings), "size long, weights array<double>")
@@ -190,7 +274,7 @@ def _fit(examples: DataFrame, settings: Training) -> np.ndarray:
 def _descend(start: np.ndarray, settings: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's weights after Adam has gone through its examples, more than once if they are few."""
     weights, mean, square, updates, size = start.copy(), 0.0, 0.0, 0, 0
-    for batch in batches:
+    for batch in _examples(batches):
         size += len(batch)
         firsts = range(0, len(batch), _EXAMPLES_PER_UPDATE)
         for first in islice(cycle(firsts), max(len(firsts), _LEAST_UPDATES - updates)):

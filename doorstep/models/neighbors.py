@@ -1,4 +1,8 @@
-"""What the recommenders are made of: the listings browsed next to each other, and scoring through them."""
+"""What the recommenders are made of: the listings browsed next to each other, and scoring through them.
+
+Links and votes are many times more than steps, so they hold no text. A listing is its ``item``, an integer that rises
+with its id and so breaks ties alike, and a session or user is the digest of its id.
+"""
 
 from collections.abc import Sequence
 
@@ -7,12 +11,30 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING
 from doorstep.frames import top_per_group
+from doorstep.operators.joins import digested, measured_lookup
+from doorstep.operators.ordering import split_large_groups
 from doorstep.sources.workspace import materialize
 
 # How many links a model keeps per listing unless told otherwise. A listing that everyone visits is linked to most of
 # the catalog, so with all links the cost of scoring would grow with visitors times listings.
 LINKS_PER_LISTING = 100
 
+# A ballot is what one row of a history casts: a vote for each link of its source.
+_BALLOTS_PER_TASK = 30_000
+
+
+def item_lookup(listings: DataFrame) -> DataFrame:
+    """What :func:`as_items` needs of a table of listings and their ``item``."""
+    return measured_lookup(digested(listings.select(LISTING, "item"), LISTING))
+
+
+def as_items(rows: DataFrame, items: DataFrame, *ids: str) -> DataFrame:
+    """Replace the named listing ids by their items in an :func:`item_lookup`, dropping rows with an unknown one."""
+    rows = digested(rows, *ids)
+    for name in ids:
+        rows = rows.join(items.toDF(name, "_item"), name).drop(name).withColumnRenamed("_item", name)
+    return rows
+
 
 def strongest_links(evidence: DataFrame, source: Sequence[str], per_source: int | None) -> DataFrame:
     """Each source's ``per_source`` heaviest ``candidate`` listings, or all, with their share of its ``weight``."""
@@ -31,17 +53,50 @@ def browsing_neighbors(moves: DataFrame, per_listing: int | None, backward_weigh
     return strongest_links(both_ways, [LISTING], per_listing)
 
 
-def score_candidates(history: DataFrame, neighbors: DataFrame, owner: str, on: Sequence[str] = (LISTING,)) -> DataFrame:
-    """Each owner's candidates, scored by their affinity to the owner's listings times those listings' ``weight``.
+def elect_candidates(
+    history: DataFrame, links: DataFrame, barred: DataFrame, owner: str, k: int, on: Sequence[str] = (LISTING,)
+) -> DataFrame:
+    """The ``rank`` of each owner's best ``k`` candidates, leaving out the ``barred`` pairs of owner and ``candidate``.
 
-    Votes are added as whole numbers, so a ranking never depends on the order in which tasks finish.
+    A candidate scores its affinity to the owner's listings times those listings' ``weight``. A source's links travel to
+    the owner's task as one row, and are unfolded, added up and cut there, so that no single vote is shuffled. Only an
+    owner with a very long history is counted by many tasks.
     """
-    votes = history.join(neighbors, list(on))
-    return votes.groupBy(owner, "candidate").agg(F.expr("sum(ceil(weight * affinity * 1e9)) AS score"))
+    history = materialize(history, "history")
+    few_links, many_links = split_large_groups(links, on)
+    lists = few_links.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct("affinity", "candidate"))).alias("links"))
+    if many_links is not None:
+        lists = lists.union(many_links.select(*on, F.array(F.struct("affinity", "candidate"))))
+    lists = materialize(lists.selectExpr(*on, "links.candidate AS candidates", "links.affinity AS affinities"), "links")
+
+    def ballots(rows: DataFrame) -> DataFrame:
+        cast = rows.where("candidate IS NULL").join(lists, list(on)).select(owner, "weight", "candidates", "affinities")
+        vetoes = rows.where("candidate IS NOT NULL").select(owner, F.array("candidate").alias("candidates"))
+        return cast.unionByName(vetoes, allowMissingColumns=True)
+
+    entries = history.unionByName(materialize(barred, "barred"), allowMissingColumns=True)
+    ordinary, long = split_large_groups(entries, [owner])
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, history.count() // _BALLOTS_PER_TASK + 1)
+    best = _count_ballots(ballots(ordinary).repartition(tasks, owner), owner, k)
+    return best if long is None else best.union(_count_ballots(ballots(long), owner, k))
 
 
 def best_candidates(scored: DataFrame, owner: str, k: int) -> DataFrame:
-    """Each owner's ``k`` candidates with the highest score, best first, as ``recommended_ids``."""
-    best = top_per_group(scored, [owner], [F.desc("score"), "candidate"], k)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))
-    return best.groupBy(owner).agg(in_order["candidate"].alias("recommended_ids"))
+    """The ``rank`` of each owner's ``k`` candidates with the highest score."""
+    return top_per_group(scored, [owner], [F.desc("score"), "candidate"], k).select(owner, "rank", "candidate")
+
+
+def recommended_ids(ranked: DataFrame, listings: DataFrame, owner: str) -> DataFrame:
+    """Each owner's ranked candidates as ``recommended_ids``, best first, given the ``item`` of all ``listings``."""
+    named = ranked.join(listings.select(LISTING, F.col("item").alias("candidate")), "candidate")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", LISTING)))
+    return named.groupBy(owner).agg(in_order[LISTING].alias("recommended_ids"))
+
+
+def _count_ballots(ballots: DataFrame, owner: str, k: int) -> DataFrame:
+    """Votes are added as whole numbers, so a ranking never depends on the order in which tasks finish."""
+    votes = ballots.selectExpr(owner, "weight", "inline(arrays_zip(candidates, ifnull(affinities, array())))")
+    scored = votes.toDF(owner, "weight", "candidate", "affinity").groupBy(owner, "candidate").agg(
+        F.expr("sum(ceil(weight * affinity * 1e9)) AS score"), F.expr("bool_or(weight IS NULL) AS barred")
+    )
+    return best_candidates(scored.where("NOT barred"), owner, k)

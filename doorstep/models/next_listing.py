@@ -1,5 +1,6 @@
 """Which listing a session goes to next, judged from all its steps so far."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
-from doorstep.models.neighbors import LINKS_PER_LISTING, best_candidates, browsing_neighbors, score_candidates
-from doorstep.operators.ordering import with_preceding
+from doorstep.functions.text import digest
+from doorstep.models.neighbors import (
+    LINKS_PER_LISTING,
+    as_items,
+    browsing_neighbors,
+    elect_candidates,
+    item_lookup,
+    recommended_ids,
+)
+from doorstep.operators.joins import digested
+from doorstep.operators.ordering import count_preceding, number_rows
 from doorstep.operators.sessions import as_moves
-from doorstep.session import run_together
 from doorstep.sources.tables import read_table, store_table, write_table
 from doorstep.sources.workspace import materialize, scratch_scope
 
@@ -28,7 +37,7 @@ class SessionRecommender(Protocol):
 
 def aged_steps(steps: DataFrame) -> DataFrame:
     """Each session's :func:`~doorstep.operators.sessions.steps` with their ``age``, which is 1 for the last."""
-    counted = with_preceding(steps, [SESSION], [F.desc("event_ts"), F.desc(LISTING)], sums={"later": F.lit(1)})
+    counted = count_preceding(steps, [SESSION], [F.desc("event_ts"), F.desc(LISTING)], "later")
     return materialize(counted.selectExpr(SESSION, LISTING, "later + 1 AS age"), "aged-steps")
 
 
@@ -43,18 +52,25 @@ def evaluate(model: SessionRecommender, steps: DataFrame, k: int = 10) -> DataFr
 
 
 def listing_reach(steps: DataFrame) -> DataFrame:
-    """Each listing's ``n_sessions``."""
-    return steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
+    """Each listing's ``n_sessions``, and its ``item``, which numbers the listings by id."""
+    reach = digested(steps, SESSION).groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
+    return number_rows(reach, [LISTING], "item")
 
 
-def as_lists(scored: DataFrame, history: DataFrame, reach: DataFrame, k: int) -> DataFrame:
-    """Each session's best ``k`` scored candidates but the listing that it is on, filled up with popular listings."""
+def as_lists(
+    weighted: DataFrame, links: DataFrame, on: Sequence[str], history: DataFrame, reach: DataFrame, k: int
+) -> DataFrame:
+    """Each session's best ``k`` candidates but the listing that it is on, filled up with popular listings.
+
+    ``weighted`` has the ``weight`` that each session, by its digest, gives to the sources ``on`` of the ``links``.
+    """
     sessions = history.where("age = 1").select(SESSION, F.col(LISTING).alias("last_seen_id"))
-    elsewhere = scored.join(sessions.toDF(SESSION, "candidate"), [SESSION, "candidate"], "left_anti")
+    current = as_items(digested(sessions.toDF(SESSION, "candidate"), SESSION), item_lookup(reach), "candidate")
+    best = recommended_ids(elect_candidates(weighted, links, current, SESSION, k, on), reach, SESSION)
     popular = [row[LISTING] for row in reach.orderBy(F.desc("n_sessions"), LISTING).take(k)]
     filled = F.concat(F.coalesce("recommended_ids", F.array()), F.lit(popular).cast("array<string>"))
-    lists = sessions.join(best_candidates(elsewhere, SESSION, k), SESSION, "left")
-    return lists.withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
+    lists = sessions.withColumn("owner", digest(SESSION)).join(best.toDF("owner", "recommended_ids"), "owner", "left")
+    return lists.drop("owner").withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
 
 
 @dataclass(frozen=True)
@@ -74,12 +90,10 @@ class NextListingModel:
         """
         spark = steps.sparkSession
         with scratch_scope(spark):
-            reach, onward = run_together(
-                spark,
-                lambda: store_table(listing_reach(steps), f"{folder}/reach"),
-                lambda: browsing_neighbors(as_moves(steps), links_per_listing, backward_weight=0.5),
-            )
-            revisits = reach.selectExpr(LISTING, f"{LISTING} AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
+            reach = store_table(listing_reach(steps), f"{folder}/reach")
+            moves = as_items(as_moves(steps), item_lookup(reach), "from_id", "to_id")
+            onward = browsing_neighbors(moves, links_per_listing, backward_weight=0.5)
+            revisits = reach.selectExpr(f"item AS {LISTING}", "item AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
             write_table(onward.unionByName(revisits), f"{folder}/neighbors")
         return cls.load(spark, folder)
 
@@ -91,5 +105,5 @@ class NextListingModel:
     def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
         """For each session of :func:`aged_steps`, its ``last_seen_id`` and ``k`` distinct ``recommended_ids``."""
         weight = F.sum(F.pow(F.lit(DECAY_PER_STEP), F.col("age") - 1)).alias("weight")
-        scored = score_candidates(history.groupBy(SESSION, LISTING).agg(weight), self.neighbors, SESSION)
-        return as_lists(scored, history, self.reach, k)
+        known = as_items(digested(history, SESSION), item_lookup(self.reach), LISTING)
+        return as_lists(known.groupBy(SESSION, LISTING).agg(weight), self.neighbors, [LISTING], history, self.reach, k)

@@ -3,9 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from doorstep.columns import quoted
+from doorstep.functions.text import digest
 from doorstep.sources.workspace import materialize
 
+BROADCAST_BYTES = 64 * 2**20
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which one key may hold most rows, to a ``lookup`` with one row per key.
@@ -21,6 +26,25 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return facts.join(materialize(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
 
 
+def measured_lookup(lookup: DataFrame) -> DataFrame:
+    """Store a lookup of flat columns, and mark it for broadcast if its rows take at most ``BROADCAST_BYTES``.
+
+    Spark's own threshold has to be low, since it only knows the compressed size. A larger lookup is joined as in
+    :func:`join_lookup`, and so is any in a session that has broadcasts turned off.
+    """
+    stored = materialize(lookup, "lookup")
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    texts = (F.zeroifnull(F.octet_length(quoted(name))) for name, kind in stored.dtypes if kind in ("string", "binary"))
+    size = stored.agg(F.sum(sum(texts, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def digested(rows: DataFrame, *ids: str) -> DataFrame:
+    """The rows with each of the named ids replaced by its :func:`~doorstep.functions.text.digest`."""
+    return rows.withColumns({name: digest(name) for name in ids})
+
+
 def rename_clashes(attributes: DataFrame, facts: DataFrame, key: str, prefix: str = "listing_") -> DataFrame:
     """Prefix the columns of ``attributes``, other than the join key, whose names ``facts`` uses too."""
     taken = {name.lower() for name in facts.columns if name != key}

@@ -18,6 +18,9 @@ from doorstep.sources.workspace import materialize
 POSITION = "_position"
 _SLICE = "_slice"
 
+# A group of up to this many rows is no burden for a single task.
+LARGE_GROUP = 30_000
+
 
 def with_sort_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add a unique integer that rises along ``order`` but has gaps: a compact stand-in for a long id."""
@@ -95,6 +98,24 @@ def with_preceding(
     return informed.withColumns(added).drop("_carried", _SLICE, POSITION)
 
 
+def split_large_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can take, and those of the larger groups, ``None`` if there are none."""
+    key = F.xxhash64(*group)
+    sizes = rows.groupBy(key.alias("_group")).count()
+    large = materialize(sizes.where(F.col("count") > LARGE_GROUP).drop("count"), "large-groups")
+    if large.isEmpty():
+        return rows, None
+    return tuple(rows.join(F.broadcast(large), key == F.col("_group"), how) for how in ("left_anti", "left_semi"))
+
+
+def count_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each group's rows from 0. Only large groups are sorted into slices; the others take a single shuffle."""
+    ordinary, large = split_large_groups(rows, group)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    counted = ordinary.withColumn(name, place.cast("bigint") - 1)
+    return counted if large is None else counted.unionByName(with_preceding(large, group, order, sums={name: F.lit(1)}))
+
+
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group the number ``n`` of non-null values and their exact ``median``, without gathering the group."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_copies"))
