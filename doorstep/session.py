@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -22,12 +23,29 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    # Left alone, Spark starts a task for every folder that it lists, which takes longer than reading small ones.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(32, 4 * spark.sparkContext.defaultParallelism))
+    _bound_listing_tasks(spark)
     return spark
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within a block, list many folders as a :func:`build_session` does, unless the session has its own setting."""
+    changed = _bound_listing_tasks(spark)
+    try:
+        yield
+    finally:
+        if changed:
+            spark.conf.unset(_LISTING_TASKS)
+
+
+def _bound_listing_tasks(spark: SparkSession) -> bool:
+    """Left alone, Spark starts a task for every folder that it lists, which takes longer than reading small ones."""
+    unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if unset:
+        spark.conf.set(_LISTING_TASKS, max(32, 4 * spark.sparkContext.defaultParallelism))
+    return unset
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones fill the cores that a large one leaves idle.
 

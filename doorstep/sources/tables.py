@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.columns import quoted
 from doorstep.frames import empty_frame, file_paths, united_schema
+from doorstep.session import few_listing_tasks
 from doorstep.sources import files
 
 DELIVERY = "delivery"
@@ -102,7 +103,8 @@ def read_days(spark: SparkSession, path: str, days: Iterable[datetime.date | Non
 
 def read_parquet_folders(spark: SparkSession, root: str) -> DataFrame:
     """All ``*.parquet`` folders under ``root`` as one table with the union of their columns."""
-    return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
+    with few_listing_tasks(spark):
+        return spark.read.parquet(f"{root}/*.parquet", mergeSchema=True)
 
 
 def save_schema(spark: SparkSession, path: str, schema: StructType) -> None:

@@ -7,6 +7,7 @@ import pytest
 from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, USER
 from doorstep.models import attention
 from doorstep.operators import ordering, sessions
+from doorstep.sources.tables import read_parquet_folders, write_table
 from tests.compare import executed_plans, plan_of, tuples_of
 from tests.tables import frame, raw_events, raw_listings, write_text_table
 
@@ -74,3 +75,18 @@ def test_examples_are_unfolded_in_the_task_with_the_links_of_the_other_folds(spa
         pytest.approx([1, 0, 1, 0, 1, 0, 0, 1, 0, 0, 0, 0, 1, 0, 0.6, 0.5]),
         pytest.approx([1, 0.69314718, 0, 1, 0, 0.25, 1, 1, 0, 0, 0, 0, 0, 1, 0.6, 0.5]),
     ]
+
+
+def test_many_folders_are_listed_by_few_tasks_in_any_session(spark, tmp_path):
+    write_table(spark.range(0, 1, 1, 1), str(tmp_path / "one"))
+    content = next((tmp_path / "one").glob("*.parquet")).read_bytes()
+    count, context = 40 + 4 * spark.sparkContext.defaultParallelism, spark.sparkContext
+    for number in range(count):
+        (tmp_path / f"{number}.parquet").mkdir()
+        (tmp_path / f"{number}.parquet/part-0.parquet").write_bytes(content)
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert read_parquet_folders(spark, str(tmp_path)).count() == count
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < count
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
