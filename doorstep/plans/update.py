@@ -44,7 +44,7 @@ def add_delivery(job: Preparation, name: str) -> dict[str, int]:
 
     def receive(feed: str, read: Callable[[], DataFrame]) -> None:
         if not (table := received.table(feed)).has(name):
-            table.replace_parts(read().withColumn(_DELIVERY, F.lit(name)), name)
+            table.replace_parts(read().withColumn(_DELIVERY, F.lit(name)), name, rebalance=False)
 
     with scratch_scope(job.spark):
         feeds = {"listings": job.inputs.listings, "events": job.inputs.events}

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from doorstep.frames import cached, empty_frame, join_null_safe, top_per_group, united_schema
 from doorstep.sources import files
 from doorstep.sources.tables import UnfinishedTableError
+from doorstep.sources.workspace import codec_for
 
 BUCKETS = 16
 
@@ -110,20 +111,29 @@ class VersionedTable:
             stored = join_null_safe(self.read(self.parts_of(rows)), rows.select(*self.key), self.key, "left_semi")
             self.put(_union(rows, stored).groupBy(*self.key).agg(*combine), update)
 
-    def replace_parts(self, rows: DataFrame, update: int | str | None = None) -> None:
-        """Make ``rows`` the whole content of the parts in which they belong. A table kept this way needs no key."""
-        self._commit(rows, self._contents(), update, whole=None)
+    def replace_parts(self, rows: DataFrame, update: int | str | None = None, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the parts in which they belong. A table kept this way needs no key.
+
+        Where each task already holds rows of few parts, turning ``rebalance`` off saves a shuffle.
+        """
+        self._commit(rows, self._contents(), update, whole=None, rebalance=rebalance)
 
     def _commit(
-        self, rows: DataFrame, before: _Contents | None, update: int | str | None, whole: Collection[str] | None
+        self,
+        rows: DataFrame,
+        before: _Contents | None,
+        update: int | str | None,
+        whole: Collection[str] | None,
+        rebalance: bool = True,
     ) -> None:
         """Store a version in which the parts ``whole``, or with ``None`` all that get rows, start afresh."""
         part, schema, folders, applied = before or (self._part_sql(), rows.schema.jsonValue(), {}, [])
         if update in applied:
             raise ValueError(f"{self.path} already has the update {update}.")
         version = new_version(self.spark, self.path)
-        parted = rows.withColumn(_PART, self._part(before)).hint("rebalance", _PART)
-        parted.write.option(files.SUCCESS_MARKER, False).parquet(version, partitionBy=_PART)
+        parted = rows.withColumn(_PART, self._part(before))
+        writer = (parted.hint("rebalance", _PART) if rebalance else parted).write.option(files.SUCCESS_MARKER, False)
+        writer.parquet(version, partitionBy=_PART, compression=codec_for(rows))
 
         for name in files.list_names(self.spark, version, folders_only=True):
             written = name.removeprefix(f"{_PART}=")

@@ -8,6 +8,7 @@ from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SE
 from doorstep.models import attention
 from doorstep.operators import ordering, sessions
 from doorstep.sources.tables import read_parquet_folders, write_table
+from doorstep.sources.versioned import VersionedTable
 from tests.compare import executed_plans, plan_of, tuples_of
 from tests.tables import frame, raw_events, raw_listings, write_text_table
 
@@ -90,3 +91,11 @@ def test_many_folders_are_listed_by_few_tasks_in_any_session(spark, tmp_path):
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < count
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+def test_rows_that_are_in_order_of_their_parts_are_stored_without_a_shuffle(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key=(), part="id DIV 5")
+    with executed_plans(spark) as plans:
+        table.replace_parts(spark.range(10), "first", rebalance=False)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert tuples_of(table.read(["1"])) == [(number,) for number in range(5, 10)]
