@@ -1,11 +1,13 @@
 """How much the jobs shuffle and store, and that their thrifty paths give the rows of the plain ones."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, USER
 from doorstep.models import attention
+from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
@@ -99,3 +101,25 @@ def test_rows_that_are_in_order_of_their_parts_are_stored_without_a_shuffle(spar
         table.replace_parts(spark.range(10), "first", rebalance=False)
     assert plans and not any("Exchange" in plan for plan in plans)
     assert tuples_of(table.read(["1"])) == [(number,) for number in range(5, 10)]
+
+
+@pytest.mark.parametrize("large_group", [8, 1_000])
+def test_elected_candidates_equal_a_plain_count(spark, monkeypatch, large_group):
+    monkeypatch.setattr(ordering, "LARGE_GROUP", large_group)
+    rng = random.Random(5)
+    links = [(a, b, rng.choice([0.25, 0.5])) for a in range(12) for b in rng.sample(range(20), 15 if a == 0 else 3)]
+    history = [(owner, item, 2.0) for owner, size in (("busy", 12), ("calm", 2)) for item in range(size)]
+    barred, expected = [("busy", links[0][1]), ("calm", links[1][1]), ("calm", 99)], []
+    for owner in ("busy", "calm"):
+        scores = Counter()
+        for source, candidate, affinity in links:
+            if (owner, source, 2.0) in history and (owner, candidate) not in barred:
+                scores[candidate] += affinity
+        best = sorted(scores, key=lambda candidate: (-scores[candidate], candidate))[:19]
+        expected += [(owner, rank, candidate) for rank, candidate in enumerate(best, 1)]
+    tables = (
+        frame(spark, history, f"owner string, {LISTING} long, weight double"),
+        frame(spark, links, f"{LISTING} long, candidate long, affinity double"),
+        frame(spark, barred, "owner string, candidate long"),
+    )
+    assert tuples_of(elect_candidates(*tables, "owner", 19)) == expected
