@@ -1,14 +1,21 @@
 """Listings that a logged-in user has not seen yet, chosen by how other users browsed around those that they have."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, USER
-from doorstep.frames import top_per_group
-from doorstep.models.neighbors import LINKS_PER_LISTING, browsing_neighbors
+from doorstep.functions.text import digest
+from doorstep.models.neighbors import (
+    LINKS_PER_LISTING,
+    as_items,
+    best_candidates,
+    browsing_neighbors,
+    elect_candidates,
+    item_lookup,
+    recommended_ids,
+)
 from doorstep.operators.ordering import number_rows
 from doorstep.operators.sessions import as_moves, steps
 from doorstep.sources.tables import read_table, store_table, write_table
@@ -33,10 +40,10 @@ class TasteModel:
         """
         visits = materialize(steps(events, USER), "visits")
         seen = store_table(visits.groupBy(USER, LISTING).agg(F.count("*").alias("n_visits")), f"{folder}/seen")
-        neighbors = browsing_neighbors(as_moves(visits), links_per_listing, backward_weight=1.0)
-        write_table(neighbors, f"{folder}/neighbors")
-        reach = seen.groupBy(F.col(LISTING).alias("candidate")).agg(F.count("*").alias("n_users"))
-        write_table(number_rows(reach, [F.desc("n_users"), "candidate"], "place"), f"{folder}/popularity")
+        reach = number_rows(seen.groupBy(LISTING).agg(F.count("*").alias("n_users")), [LISTING], "item")
+        moves = as_items(as_moves(visits), item_lookup(reach), "from_id", "to_id")
+        write_table(browsing_neighbors(moves, links_per_listing, backward_weight=1.0), f"{folder}/neighbors")
+        write_table(number_rows(reach, [F.desc("n_users"), "item"], "place"), f"{folder}/popularity")
         return cls.load(events.sparkSession, folder)
 
     @classmethod
@@ -46,40 +53,27 @@ class TasteModel:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """For each user ``n_seen`` and ``k`` unseen ``recommended_ids``, or all unseen listings if there are fewer."""
-        weighted = self.seen.withColumn("weight", F.log1p("n_visits"))
-        by_taste = best_candidates(self._unseen(score_candidates(weighted, self.neighbors, USER)), USER, k)
-        users = self.seen.groupBy(USER).agg(F.count("*").alias("n_seen")).join(by_taste, USER, "left")
-        users = materialize(users.selectExpr(USER, "n_seen", "coalesce(recommended_ids, array()) AS by_taste"), "users")
-
-        fill = self._popular_unseen(users.where(F.size("by_taste") < k), k)
+        weighted = self.seen.select(digest(USER).alias("owner"), LISTING, F.log1p("n_visits").alias("weight"))
+        history = materialize(as_items(weighted, item_lookup(self.popularity), LISTING), "seen")
+        seen = history.select("owner", F.col(LISTING).alias("candidate"))
+        by_taste = self._named(elect_candidates(history, self.neighbors, seen, "owner", k))
+        users = self.seen.groupBy(USER).agg(F.count("*").alias("n_seen")).withColumn("owner", digest(USER))
+        users = users.join(by_taste, "owner", "left").withColumn("by_taste", F.coalesce("recommended_ids", F.array()))
+        users = materialize(users.drop("recommended_ids"), "users")
+
+        fill = self._popular_unseen(users.where(F.size("by_taste") < k), seen, k)
         filled = f"slice(array_distinct(concat(by_taste, coalesce(recommended_ids, array()))), 1, {k})"
-        return users.join(fill, USER, "left").selectExpr(USER, "n_seen", f"{filled} AS recommended_ids")
+        return users.join(fill, "owner", "left").selectExpr(USER, "n_seen", f"{filled} AS recommended_ids")
 
-    def _popular_unseen(self, users: DataFrame, k: int) -> DataFrame:
+    def _popular_unseen(self, users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """The ``k`` most popular listings that each user has not seen, which lie within the first ``n_seen + k``."""
         pages = users.selectExpr(
-            USER, f"n_seen + {k} AS last", f"explode(sequence(1L, n_seen + {k}, {_RANKS_PER_PAGE})) AS first"
+            "owner", f"n_seen + {k} AS last", f"explode(sequence(1L, n_seen + {k}, {_RANKS_PER_PAGE})) AS first"
         )
         page_end = f"least(first + {_RANKS_PER_PAGE - 1}, last)"
-        places = pages.selectExpr(USER, f"explode(sequence(first, {page_end})) AS place")
-        popular = places.join(self.popularity, "place").selectExpr(USER, "candidate", "-place AS score")
-        return best_candidates(self._unseen(popular), USER, k)
-
-    def _unseen(self, scored: DataFrame) -> DataFrame:
-        return scored.join(self.seen.select(USER, F.col(LISTING).alias("candidate")), [USER, "candidate"], "left_anti")
-
-
-def score_candidates(history: DataFrame, neighbors: DataFrame, owner: str, on: Sequence[str] = (LISTING,)) -> DataFrame:
-    """Each owner's candidates, scored by their affinity to the owner's listings times those listings' ``weight``.
-
-    Votes are added as whole numbers, so a ranking never depends on the order in which tasks finish.
-    """
-    votes = history.join(neighbors, list(on))
-    return votes.groupBy(owner, "candidate").agg(F.expr("sum(ceil(weight * affinity * 1e9)) AS score"))
-
+        places = pages.selectExpr("owner", f"explode(sequence(first, {page_end})) AS place")
+        popular = places.join(self.popularity, "place").selectExpr("owner", "item AS candidate", "-place AS score")
+        return self._named(best_candidates(popular.join(seen, ["owner", "candidate"], "left_anti"), "owner", k))
 
-def best_candidates(scored: DataFrame, owner: str, k: int) -> DataFrame:
-    """Each owner's ``k`` candidates with the highest score, best first, as ``recommended_ids``."""
-    best = top_per_group(scored, [owner], [F.desc("score"), "candidate"], k)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))
-    return best.groupBy(owner).agg(in_order["candidate"].alias("recommended_ids"))
+    def _named(self, ranked: DataFrame) -> DataFrame:
+        return recommended_ids(ranked, self.popularity, "owner")

@@ -9,6 +9,7 @@ from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SE
 from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
+from doorstep.queries.models import listing_embeddings, user_listing_recommender
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
 from tests.compare import executed_plans, plan_of, tuples_of
@@ -123,3 +124,8 @@ def test_elected_candidates_equal_a_plain_count(spark, monkeypatch, large_group)
         frame(spark, barred, "owner string, candidate long"),
     )
     assert tuples_of(elect_candidates(*tables, "owner", 19)) == expected
+
+
+def test_user_recommendations_are_scored_without_text(spark, long_ids, ids_per_event):
+    assert user_listing_recommender(spark, long_ids).count() == 100
+    assert ids_per_event() < 5
