@@ -11,28 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
+from doorstep.functions.text import digest
 from doorstep.operators.graph import WeightedGraph, sender
+from doorstep.operators.joins import digested
 from doorstep.sources.workspace import materialize
 
 
 def listing_embeddings(steps: DataFrame, dimensions: int = 32, passes: int = 4, min_sessions: int = 5) -> DataFrame:
-    """A unit-length ``embedding`` for each listing in at least ``min_sessions`` of the sessions behind ``steps``."""
-    steps = materialize(steps, "steps")
+    """A unit-length ``embedding`` for each listing in at least ``min_sessions`` of the sessions behind ``steps``.
+
+    ``steps`` is read twice, and so should be a stored table.
+    """
+    reach = digested(steps, SESSION).groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
     # Each step also links its listing to itself, so a listing keeps a part of its own vector in every pass.
     ends = f"stack(3, {LISTING}, next_id, next_id, {LISTING}, {LISTING}, {LISTING}) AS (from_id, to_id)"
-    edges = steps.selectExpr(ends).dropna().groupBy("from_id", "to_id").agg(F.count("*").alias("weight"))
-    nodes, links = WeightedGraph.build(edges)
+    pairs = digested(steps, LISTING, "next_id").selectExpr(ends).dropna()
+    nodes, links = WeightedGraph.build(pairs.groupBy("from_id", "to_id").agg(F.count("*").alias("weight")))
+    listings = materialize(reach.withColumn("id", digest(LISTING)).join(nodes, "id").drop("id"), "listings")
     send = sender(links.drop("share"))
 
     axes = [f"axis_{index}" for index in range(dimensions)]
-    noise = (f"xxhash64(id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
-    vectors = _unit_length(nodes.selectExpr("node", "parts", *noise), axes)
+    noise = (f"xxhash64({LISTING}, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    vectors = _unit_length(listings.selectExpr("node", "parts", *noise), axes)
     for _ in range(passes):
         vectors = _unit_length(send(vectors, [f"sum({axis} * weight) AS {axis}" for axis in axes]), axes)
 
-    reach = steps.groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
-    embedded = nodes.join(vectors, "node").selectExpr(f"id AS {LISTING}", f"array({', '.join(axes)}) AS embedding")
-    return reach.where(F.col("n_sessions") >= min_sessions).join(embedded, LISTING)
+    embedded = listings.where(F.col("n_sessions") >= min_sessions).join(vectors, "node")
+    return embedded.selectExpr(LISTING, "n_sessions", f"array({', '.join(axes)}) AS embedding")
 
 
 def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:

@@ -129,3 +129,8 @@ def test_elected_candidates_equal_a_plain_count(spark, monkeypatch, large_group)
 def test_user_recommendations_are_scored_without_text(spark, long_ids, ids_per_event):
     assert user_listing_recommender(spark, long_ids).count() == 100
     assert ids_per_event() < 5
+
+
+def test_embeddings_link_listings_without_their_text(spark, long_ids, ids_per_event):
+    assert listing_embeddings(spark, long_ids).count() > 190
+    assert ids_per_event() < 4
