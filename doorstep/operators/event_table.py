@@ -9,11 +9,12 @@ from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
 from doorstep.functions.text import blank_to_null
 from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners
-from doorstep.operators.joins import join_lookup, rename_clashes
+from doorstep.operators.joins import digested, join_lookup, measured_lookup, rename_clashes
 from doorstep.operators.keys import Numbering, key_maps, one_key_map
 from doorstep.sources.workspace import materialize
 
 _VISIT = (SESSION, USER, DEVICE)
+_VISIT_KEY = ("_visit_1", "_visit_2")
 _UNUSED_EVENT_COLUMNS = ("usage_types", "is_bot", "event_date", "month", "browser_family")
 _UNUSED_LISTING_COLUMNS = (LISTING, "dt", "month", "created_at", "updated_at")
 _LEADING_COLUMNS = ("listing_id", "user_id", "session_id", "event_type", "dt")
@@ -28,6 +29,23 @@ class KeyedEvents(NamedTuple):
     evidence: DataFrame
 
 
+def used_columns(raw: DataFrame) -> DataFrame:
+    """Raw events without the columns that the event table leaves out."""
+    return raw.drop(*_UNUSED_EVENT_COLUMNS)
+
+
+def split_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events with sixteen bytes in place of session, user and device, and the standardized ids behind those bytes.
+
+    Split before :func:`known_events`, the three text ids are shuffled once per visit and never with an event.
+    """
+    # An empty id counts as null, so empty text can stand for null, which the hash would skip.
+    texts = ", ".join(f"ifnull({name}, '')" for name in _VISIT)
+    key = {name: F.expr(f"xxhash64({seed}, {texts})") for seed, name in enumerate(_VISIT_KEY, 1)}
+    ids = raw.select(*_VISIT).replace("", None).distinct().withColumns(key)
+    return raw.withColumns(key).drop(*_VISIT), standardize_events(ids).select(*_VISIT_KEY, *_VISIT)
+
+
 def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -> DataFrame:
     """The standardized events whose listing id, as written, is in the key map.
 
@@ -35,46 +53,55 @@ def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -
     out of that table; such events still count as evidence of who uses a device. ``event_ts`` is the collector time.
     """
     listed = listings.select(F.col(LISTING).alias("_trimmed"), F.col(LISTING_KEY).alias("listing_id"))
-    admitted = listing_keys.select(LISTING, blank_to_null(LISTING).alias("_trimmed")).join(listed, "_trimmed", "left")
-    known = join_lookup(raw.drop(*_UNUSED_EVENT_COLUMNS), admitted.drop("_trimmed"), LISTING)
+    keyed = listing_keys.select(LISTING, blank_to_null(LISTING).alias("_trimmed"))
+    admitted = digested(keyed, LISTING, "_trimmed").join(digested(listed, "_trimmed"), "_trimmed", "left")
+    lookup = measured_lookup(admitted.drop("_trimmed"))
+    known = digested(used_columns(raw), LISTING).join(lookup, LISTING)
     return standardize_events(known.drop(LISTING)).drop("event_ts").withColumnRenamed("collector_ts", "event_ts")
 
 
-def attributed_visits(known: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> tuple[DataFrame, DataFrame]:
+def attributed_visits(
+    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, ids: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The visits that will be in the event table, each with its unified user, and the login evidence.
 
     A visit is a combination of session, user and device; ``n_listed`` counts its events on listed listings. Visits
-    are several times fewer than events, and users and keys depend on nothing else.
+    are several times fewer than events, and users and keys depend on nothing else. Events that have been through
+    :func:`split_visits` need its ``ids``.
     """
-    per_visit = known.groupBy(*_VISIT).agg(
+    if ids is None:
+        known, ids = split_visits(known)
+    per_visit = known.groupBy(*_VISIT_KEY).agg(
         F.count("*").alias("n_events"), F.count("listing_id").alias("n_listed"), F.min("event_ts").alias("first_seen")
     )
-    visits = materialize(per_visit, "visits")
+    visits = materialize(per_visit.join(ids, list(_VISIT_KEY)), "visits")
     per_login = visits.where(F.isnotnull(DEVICE)).groupBy(DEVICE, USER)
     evidence = per_login.agg(F.sum("n_events").alias("n_events"), F.min("first_seen").alias("first_seen"))
-    owners = materialize(device_owners(evidence, rule), "owners")
+    owners = measured_lookup(device_owners(evidence, rule))
     return attribute(visits.where("n_listed > 0"), owners).where(F.isnotnull("unified_user_id")), evidence
 
 
-def key_events(known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: Numbering = key_maps) -> KeyedEvents:
+def key_events(
+    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: Numbering = key_maps, ids: DataFrame | None = None
+) -> KeyedEvents:
     """Replace the text ids of :func:`known_events` by dense keys, dropping events without listing, user or session.
 
     The known events are stored first, so that their join to the listings runs once. All identity work is done on
     visits, and the events take part in one more join, in which sixteen bytes stand for their three text ids.
+    Events that have been through :func:`split_visits` need its ``ids``.
     """
     known = materialize(known, "known-events")
-    visits, evidence = attributed_visits(known, rule)
+    if ids is None:
+        known, ids = split_visits(known)
+    attributed, evidence = attributed_visits(known, rule, ids)
+    visits = materialize(attributed.select(*_VISIT_KEY, "unified_user_id", SESSION), "attributed-visits")
     maps = numbering(visits, {"user": "unified_user_id", "session": SESSION})
     user_keys = one_key_map(maps, "user", "unified_user_id", "user_id")
     session_keys = one_key_map(maps, "session", SESSION, "session_id")
 
     keyed_visits = visits.join(user_keys, "unified_user_id").join(session_keys, SESSION)
-    # No standardized id is empty, so empty text can stand for null, which the hash would skip.
-    ids = ", ".join(f"ifnull({name}, '')" for name in _VISIT)
-    visit = F.expr(f"xxhash64(1, {ids}) AS _visit_1"), F.expr(f"xxhash64(2, {ids}) AS _visit_2")
-    listed = known.dropna(subset=["listing_id", SESSION]).select("*", *visit).drop(*_VISIT)
-    lookup = keyed_visits.select(*visit, "user_id", "session_id")
-    events = join_lookup(listed, lookup, ["_visit_1", "_visit_2"]).drop("_visit_1", "_visit_2")
+    lookup = keyed_visits.select(*_VISIT_KEY, "user_id", "session_id")
+    events = join_lookup(known.dropna(subset=["listing_id"]), lookup, _VISIT_KEY).drop(*_VISIT_KEY)
     leading = [name for name in _LEADING_COLUMNS if name in events.columns]
     layout = [*leading, *(name for name in events.columns if name not in leading)]
     return KeyedEvents(events.selectExpr(*map(quoted, layout)), user_keys, session_keys, evidence)

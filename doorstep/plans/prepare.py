@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, LISTING_KEY
-from doorstep.operators.event_table import enrich_events, key_events, known_events
+from doorstep.operators.event_table import enrich_events, key_events, known_events, split_visits, used_columns
 from doorstep.operators.geocoding import refresh_cache, replace_addresses
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, device_profiles
 from doorstep.operators.keys import Numbering, key_maps, one_key_map
@@ -100,8 +100,8 @@ class Preparation:
 
     def _prepare_events(self) -> dict[str, int]:
         listing_keys, listings = (read_table(self.spark, self.output(name)) for name in ("listing_keys", "listings"))
-        known = known_events(self.inputs.events(), listing_keys, listings)
-        keyed = key_events(known, self.identity_rule, self.numbering)
+        events, ids = split_visits(materialize(used_columns(self.inputs.events()), "events"))
+        keyed = key_events(known_events(events, listing_keys, listings), self.identity_rule, self.numbering, ids)
         resolved = device_profiles(keyed.evidence).where(F.col("n_users") <= self.identity_rule.max_users)
         self._withdraw_from("events")
         _, n_resolved, n_users, n_sessions = run_together(

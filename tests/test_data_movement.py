@@ -9,7 +9,9 @@ from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SE
 from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
+from doorstep.plans.prepare import Preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
 from tests.compare import executed_plans, plan_of, tuples_of
@@ -134,3 +136,8 @@ def test_user_recommendations_are_scored_without_text(spark, long_ids, ids_per_e
 def test_embeddings_link_listings_without_their_text(spark, long_ids, ids_per_event):
     assert listing_embeddings(spark, long_ids).count() > 190
     assert ids_per_event() < 4
+
+
+def test_the_event_stage_shuffles_text_ids_per_visit_and_not_per_event(spark, long_ids, ids_per_event, tmp_path):
+    assert Preparation(RawTables(spark, long_ids), str(tmp_path)).run(["listings", "events"])["n_sessions"] == 100
+    assert ids_per_event() < 2
