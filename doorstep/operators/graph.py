@@ -15,6 +15,7 @@ from doorstep.sources.workspace import checkpoint, materialize
 LINKS_PER_PART = 20_000
 
 _FEW_LINKS = 250_000
+_LINKS_PER_TASK = 2_000_000
 _STEPS_PER_PASS = 8
 _JUMP_NODE = "-1L"
 # The share of jumps that wait a step. Without it, scores would swing between dead ends and the jump node for ever.
@@ -97,12 +98,15 @@ def sender(links: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     links = materialize(links, "links")
     # Few links are left to be broadcast. Many are streamed past a hash table of the values, which spreads them over
     # all cores and spares sorting them at every step.
-    many = links.count() > _FEW_LINKS
+    size = links.count()
+    many = size > _FEW_LINKS
+    # A task sends each target one total, so the fewer the tasks, the less is shuffled. Its links bound its memory.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, size // _LINKS_PER_TASK + 1)
 
     def send(values: DataFrame, totals: Sequence[str]) -> DataFrame:
         copies = values.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         sent = (copies.hint("shuffle_hash") if many else copies).join(links, ["node", "part"])
-        received = sent.groupBy("target", "target_parts").agg(*map(F.expr, totals))
+        received = (sent.coalesce(tasks) if many else sent).groupBy("target", "target_parts").agg(*map(F.expr, totals))
         return received.withColumnsRenamed({"target": "node", "target_parts": "parts"})
 
     return send

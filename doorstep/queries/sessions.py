@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import LISTING, SESSION, USER
+from doorstep.functions.text import digest
 from doorstep.operators import co_views, graph, identity, reports, sessions
+from doorstep.operators.joins import digested
 from doorstep.queries.inputs import CUTOFF, read_catalog, read_events
 from doorstep.sources.tables import store_table
 from doorstep.sources.workspace import result_folder
@@ -40,9 +42,11 @@ def listing_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """Listings scored by how much browsing flows to them."""
-    moves = sessions.as_moves(sessions.steps(read_events(spark, tables)))
+    events = read_events(spark, tables)
+    moves = digested(sessions.as_moves(sessions.steps(events)), "from_id", "to_id")
     edges = moves.groupBy("from_id", "to_id").count().withColumnRenamed("count", "weight")
-    return graph.pagerank(edges).withColumnRenamed("id", LISTING)
+    listings = events.select(LISTING).distinct().withColumn("id", digest(LISTING))
+    return graph.pagerank(edges).join(listings, "id").select(LISTING, "score")
 
 
 def co_viewed_listings(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SE
 from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
+from doorstep.operators.graph import sender
 from doorstep.plans.prepare import Preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
 from doorstep.sources.raw_inputs import RawTables
@@ -141,3 +142,12 @@ def test_embeddings_link_listings_without_their_text(spark, long_ids, ids_per_ev
 def test_the_event_stage_shuffles_text_ids_per_visit_and_not_per_event(spark, long_ids, ids_per_event, tmp_path):
     assert Preparation(RawTables(spark, long_ids), str(tmp_path)).run(["listings", "events"])["n_sessions"] == 100
     assert ids_per_event() < 2
+
+
+def test_a_large_graph_sends_each_node_one_total_per_core(spark, like_a_cluster, configured, monkeypatch):
+    monkeypatch.setattr("doorstep.operators.graph._FEW_LINKS", 0)
+    send = sender(spark.range(50).selectExpr("id AS node", "0 AS part", "0L AS target", "1 AS target_parts"))
+    cores = spark.sparkContext.defaultParallelism
+    with configured({"spark.sql.shuffle.partitions": str(4 * cores)}):
+        received = send(spark.range(50).selectExpr("id AS node", "1 AS parts"), ["count(*) AS n"])
+        assert tuples_of(received) == [(0, 1, 50)] and "Coalesce" in plan_of(received)
