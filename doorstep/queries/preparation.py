@@ -15,7 +15,7 @@ from doorstep.plans import dataset
 from doorstep.plans.prepare import Preparation, require_finished
 from doorstep.plans.report import report_prepared
 from doorstep.plans.update import add_delivery
-from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_known_events, read_listing_keys
+from doorstep.queries.inputs import CUTOFF, FIRST_REPORT_DAY, LAST_REPORT_DAY, read_known_visits, read_listing_keys
 from doorstep.queries.listings import EXAMPLE_LISTING
 from doorstep.session import run_together
 from doorstep.sources.csv_files import write_sorted_csv
@@ -104,7 +104,8 @@ def daily_event_counts(
     """
     with result_folder(spark, output, "daily-counts") as folder:
         if prepared is None:
-            write_by_day(key_events(read_known_events(spark, tables)).events, f"{folder}/events")
+            known, ids = read_known_visits(spark, tables)
+            write_by_day(key_events(known, ids=ids).events, f"{folder}/events")
         in_period = between_days(_stored_events(spark, prepared or folder), FIRST_REPORT_DAY, LAST_REPORT_DAY)
         counts = store_table(reports.daily_counts(in_period), f"{folder}/counts")
         write_sorted_csv(counts, f"{folder}/export", "dt")
@@ -118,7 +119,8 @@ def session_stats(spark: SparkSession, tables: str | None, prepared: str | None
     """
     if prepared is not None:
         return reports.session_stats(_stored_events(spark, prepared))
-    visits, _ = attributed_visits(read_known_events(spark, tables))
+    known, ids = read_known_visits(spark, tables)
+    visits, _ = attributed_visits(known, ids=ids)
     return reports.session_stats(visits.dropna(subset=[SESSION]), SESSION, "unified_user_id", weight="n_listed")
 
 

@@ -11,6 +11,7 @@ from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
 from doorstep.operators.graph import sender
 from doorstep.plans.prepare import Preparation
+from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
 from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
@@ -151,3 +152,8 @@ def test_a_large_graph_sends_each_node_one_total_per_core(spark, like_a_cluster,
     with configured({"spark.sql.shuffle.partitions": str(4 * cores)}):
         received = send(spark.range(50).selectExpr("id AS node", "1 AS parts"), ["count(*) AS n"])
         assert tuples_of(received) == [(0, 1, 50)] and "Coalesce" in plan_of(received)
+
+
+def test_daily_counts_shuffle_text_ids_per_visit(spark, long_ids, ids_per_event):
+    assert preparation.daily_event_counts(spark, long_ids).first().n_events == N_EVENTS
+    assert ids_per_event() < 2
