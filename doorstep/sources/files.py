@@ -1,6 +1,10 @@
 """Folder listings and small files, on whatever file system the session can reach."""
 
+import gzip
 import uuid
+from collections.abc import Iterable
+from functools import partial
+from pathlib import Path
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -67,11 +71,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_texts(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Store each row's ``text``, and a line feed, as the file ``name`` below ``folder``, replacing an earlier one.
 
-    The tasks write the files. Spark cannot be told their names, so they are renamed once the job has finished.
+    The tasks write the files, on a local or mounted disk under their final names. Other storage needs Spark's writer,
+    which cannot be told their names, so there they are renamed one by one once the job has finished.
     """
-    spark, drafts = rows.sparkSession, f"{folder}/_drafts-{uuid.uuid4().hex}"
+    spark = rows.sparkSession
     spread = rows.select("name", "text").repartition(spark.sparkContext.defaultParallelism, "name")
-    spread.write.options(**SMALL_FILES).partitionBy("name").text(drafts, compression=compression)
+    file_system, location = locate(spark, folder)
+    uri = file_system.makeQualified(location).toUri()
+    if uri.getScheme() == "file" and compression in ("none", "gzip"):
+        write = partial(_write_mounted, uri.getPath(), compression == "gzip")
+        spread.selectExpr("name", "binary(ifnull(text, ''))").foreachPartition(write)
+    else:
+        _write_and_rename(spread, folder, compression)
+
+
+def _write_mounted(folder: str, zipped: bool, texts: Iterable[tuple[str, bytes]]) -> None:
+    for name, text in texts:
+        target, content = Path(f"{folder}/{name}"), text + b"\n"
+        target.parent.mkdir(parents=True, exist_ok=True)
+        # Scans skip hidden files, so a stopped task leaves nothing half written for them to read.
+        draft = target.with_name(f".draft-{uuid.uuid4().hex}")
+        draft.write_bytes(gzip.compress(content, compresslevel=6, mtime=0) if zipped else content)
+        draft.replace(target)
+
+
+def _write_and_rename(texts: DataFrame, folder: str, compression: str) -> None:
+    spark, drafts = texts.sparkSession, f"{folder}/_drafts-{uuid.uuid4().hex}"
+    texts.write.options(**SMALL_FILES).partitionBy("name").text(drafts, compression=compression)
 
     file_system, location = locate(spark, drafts)
     hadoop_path, made = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), set()

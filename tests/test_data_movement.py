@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store, and that their thrifty paths give the rows of the plain ones."""
 
+import gzip
 import random
 from collections import Counter
 
@@ -13,6 +14,7 @@ from doorstep.operators.graph import sender
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.sources import files
 from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
@@ -157,3 +159,16 @@ def test_a_large_graph_sends_each_node_one_total_per_core(spark, like_a_cluster,
 def test_daily_counts_shuffle_text_ids_per_visit(spark, long_ids, ids_per_event):
     assert preparation.daily_event_counts(spark, long_ids).first().n_events == N_EVENTS
     assert ids_per_event() < 2
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_texts_reach_any_storage_and_a_mounted_disk_needs_no_renaming(spark, tmp_path, mounted):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.texts.link./data", tmp_path.as_uri())
+    folder = f"{tmp_path}/out" if mounted else "viewfs://texts/data/out"
+    with executed_plans(spark) as plans:
+        for text in ("old", "é\r\nx"):
+            texts = frame(spark, [("a/b.gz", text), ("c.gz", None)], "name string, text string")
+            files.write_texts(texts, folder, "gzip")
+    assert gzip.decompress((tmp_path / "out/a/b.gz").read_bytes()).decode() == "é\r\nx\n"
+    assert gzip.decompress((tmp_path / "out/c.gz").read_bytes()) == b"\n"
+    assert any("_drafts" in plan for plan in plans) != mounted
