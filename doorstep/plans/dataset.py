@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import ADDRESS, LISTING, LISTING_KEY
 from doorstep.functions.times import utc_day
-from doorstep.operators.event_table import key_events, known_events
+from doorstep.operators.event_table import key_events, known_events, split_visits
 from doorstep.operators.history import join_as_of, listing_history
 from doorstep.operators.listings import has_address, keyed_listings
 from doorstep.operators.sessions import split_name, whole_sequences
@@ -26,7 +26,8 @@ def build_sequence_dataset(
         listing_keys = listings.select(LISTING, LISTING_KEY)
         history = listing_history(raw_listings, ["price"]).join(listing_keys.toDF(LISTING, "listing_id"), LISTING)
         prices = history.drop(LISTING)
-        keyed = key_events(known_events(raw_events, listing_keys, listings.where(has_address())))
+        events, ids = split_visits(raw_events)
+        keyed = key_events(known_events(events, listing_keys, listings.where(has_address())), ids=ids)
         sequences = _priced_sequences(keyed.events, prices).withColumn("split_name", split_name("started_at", cutoff))
         run_together(
             spark,

@@ -172,3 +172,8 @@ def test_texts_reach_any_storage_and_a_mounted_disk_needs_no_renaming(spark, tmp
     assert gzip.decompress((tmp_path / "out/a/b.gz").read_bytes()).decode() == "é\r\nx\n"
     assert gzip.decompress((tmp_path / "out/c.gz").read_bytes()) == b"\n"
     assert any("_drafts" in plan for plan in plans) != mounted
+
+
+def test_the_dataset_shuffles_text_ids_per_visit(spark, long_ids, ids_per_event):
+    assert preparation.build_sequence_dataset(spark, long_ids).count() == 100
+    assert ids_per_event() < 2
