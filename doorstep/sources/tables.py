@@ -13,6 +13,7 @@ from doorstep.columns import quoted
 from doorstep.frames import empty_frame, file_paths, united_schema
 from doorstep.session import few_listing_tasks
 from doorstep.sources import files
+from doorstep.sources.workspace import codec_for
 
 DELIVERY = "delivery"
 
@@ -40,7 +41,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     if foreign := [name for name in files.list_names(rows.sparkSession, path) if not _PART_OF_A_TABLE.match(name)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table.")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, partitionBy=partition_by, compression=codec_for(rows))
     save_schema(rows.sparkSession, path, rows.schema)
 
 

@@ -4,6 +4,7 @@ import gzip
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, USER
@@ -177,3 +178,8 @@ def test_texts_reach_any_storage_and_a_mounted_disk_needs_no_renaming(spark, tmp
 def test_the_dataset_shuffles_text_ids_per_visit(spark, long_ids, ids_per_event):
     assert preparation.build_sequence_dataset(spark, long_ids).count() == 100
     assert ids_per_event() < 2
+
+
+def test_tables_with_text_are_stored_with_zstandard(spark, tmp_path):
+    write_table(spark.range(0, 9, 1, 1).selectExpr("md5(string(id)) AS text"), str(tmp_path))
+    assert pq.read_metadata(next(tmp_path.glob("*.parquet"))).row_group(0).column(0).compression == "ZSTD"
