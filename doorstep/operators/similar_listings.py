@@ -43,6 +43,9 @@ class TreeShape:
 
 DEFAULT_SHAPE = TreeShape()
 
+# As many scored pairs as a task can rank in memory.
+_PAIRS_PER_TASK = 3_000_000
+
 
 def most_similar(
     catalog: DataFrame,
@@ -91,8 +94,18 @@ def approximately_most_similar(
     signature = F.expr("sort_array(transform(all_amenities, amenity -> xxhash64(amenity, turn)))")
     keyed = copies.withColumns({"category": category, "signature": signature}).drop("all_amenities")
     order = ["turn", "category", "signature", *scorer.categorical, *reversed(scorer.ranges), "serial"]
-    blocks = _in_blocks(keyed, order, max(block_size, 3 * k)).select("block", "serial", *scorer.columns)
-    return _best_with_ids(_scored(blocks, blocks, ["block"], scorer), scorer, k)
+    size = max(block_size, 3 * k)
+    cores = catalog.sparkSession.sparkContext.defaultParallelism
+    n_copies = scorer.listings.count() * n_orders
+
+    def dealt(rows: DataFrame, key: str, pairs_per_copy: int) -> DataFrame:
+        return rows.repartition(max(cores, n_copies * pairs_per_copy // _PAIRS_PER_TASK + 1), key)
+
+    # The task that scores a block also cuts its pairs to each member's best, so only those are shuffled.
+    blocks = dealt(_in_blocks(keyed, order, size).select("block", "serial", *scorer.columns), "block", size)
+    pairs = _scored(blocks, blocks.hint("shuffle_hash"), ["block"], scorer)
+    finalists = _best_partners(pairs, ["serial", "block"], k).select("serial", "other_serial", "score")
+    return _best_with_ids(dealt(finalists, "serial", k).withColumn("steps", score_steps("score")), scorer, k)
 
 
 def lookalike_groups(
@@ -231,11 +244,16 @@ def _scored(listings: DataFrame, others: DataFrame, on: list[str], scorer: Score
     return pairs.withColumn("score", score).withColumn("steps", score_steps("score"))
 
 
+def _best_partners(pairs: DataFrame, per: Sequence[str], k: int) -> DataFrame:
+    """The pairs with the best ``k`` distinct partners of each group, with their ``score_rank``."""
+    best_first = Window.partitionBy(*per).orderBy(F.desc("steps"), "other_serial")
+    ranked = pairs.where("serial != other_serial").withColumn("score_rank", F.dense_rank().over(best_first))
+    return ranked.where(F.col("score_rank") <= k)
+
+
 def _best_with_ids(pairs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     """Each listing's best ``k`` distinct partners, with their text ids put back."""
-    best_first = Window.partitionBy("serial").orderBy(F.desc("steps"), "other_serial")
-    ranked = pairs.where("serial != other_serial").withColumn("score_rank", F.dense_rank().over(best_first))
-    best = ranked.where(F.col("score_rank") <= k).select("serial", "score_rank", "other_serial", "score").distinct()
+    best = _best_partners(pairs, ["serial"], k).select("serial", "score_rank", "other_serial", "score").distinct()
     ids = scorer.listings.select("serial", LISTING)
     named = best.join(ids.toDF("serial", "base_id"), "serial")
     named = named.join(ids.toDF("other_serial", "recommended_id"), "other_serial")

@@ -12,6 +12,8 @@ from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
 from doorstep.operators.graph import sender
+from doorstep.operators.listings import current_listings
+from doorstep.operators.similar_listings import approximately_most_similar
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
@@ -183,3 +185,12 @@ def test_the_dataset_shuffles_text_ids_per_visit(spark, long_ids, ids_per_event)
 def test_tables_with_text_are_stored_with_zstandard(spark, tmp_path):
     write_table(spark.range(0, 9, 1, 1).selectExpr("md5(string(id)) AS text"), str(tmp_path))
     assert pq.read_metadata(next(tmp_path.glob("*.parquet"))).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_similar_listings_are_ranked_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch):
+    catalog = current_listings(raw_listings(spark, [{LISTING: f"l{n:02}", "price": str(2**n)} for n in range(12)]))
+    monkeypatch.setattr("doorstep.operators.similar_listings._PAIRS_PER_TASK", 10)
+    found = approximately_most_similar(catalog, k=1, n_orders=2)
+    assert f", {max(77, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(found)
+    expected = [(f"l{n:02}", f"l{abs(n - 1):02}") for n in range(12)]
+    assert tuples_of(found.select("base_id", "recommended_id")) == expected
