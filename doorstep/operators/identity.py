@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import DEVICE, SESSION, USER
 from doorstep.operators.graph import connected_components
-from doorstep.operators.joins import join_lookup
+from doorstep.operators.joins import join_lookup, measured_lookup
 from doorstep.sources.workspace import materialize
 
 # A device with more users than this is taken to be shared, such as a kiosk or a default id.
@@ -104,7 +104,7 @@ def attribute(events: DataFrame, owners: DataFrame, how: str = "left") -> DataFr
 
 def unify_users(events: DataFrame, rule: IdentityRule = DEFAULT_RULE) -> DataFrame:
     """:func:`attribute` with the events themselves as the evidence."""
-    return attribute(events, materialize(device_owners(login_evidence(events), rule), "owners"))
+    return attribute(events, measured_lookup(device_owners(login_evidence(events), rule)))
 
 
 def device_user_counts(events: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from doorstep.operators.identity import (
     login_evidence,
     unify_users,
 )
-from doorstep.operators.joins import join_lookup
+from doorstep.operators.joins import join_lookup, measured_lookup
 from doorstep.operators.listings import VERSION, newer_than, versioned_catalog
 from doorstep.sources.tables import DELIVERY
 from doorstep.sources.versioned import BUCKETS, VersionedTable, key_buckets
@@ -75,15 +75,23 @@ def add_attributed_events(
     # Only a new login can change a device's owner, but the delivery's anonymous events need their owners too.
     stored = table.read()
     earlier_logins = join_lookup(_logins(stored), events.select(DEVICE).distinct(), DEVICE, "left_semi")
-    owners = materialize(device_owners(login_evidence(_logins(events).unionByName(earlier_logins)), rule), "owners")
+    owners = measured_lookup(device_owners(login_evidence(_logins(events).unionByName(earlier_logins)), rule))
     before = (F.col("unified_user_id").alias("old_user_id"), F.col("user_source").alias("old_source"))
     anonymous = stored.where(F.isnull(USER)).groupBy(DEVICE, USER, "dt", DELIVERY, *before).count()
     changed = attribute(anonymous, owners, "inner").where("unified_user_id != old_user_id OR user_source != old_source")
     corrections = materialize(changed, "corrections")
 
+    # The stored rows only have to meet the few owners that changed, and they are in order of their parts already.
     touched = table.read(table.parts_of(corrections))
-    restated = attribute(touched, owners, "inner").unionByName(touched.join(owners, DEVICE, "left_anti"))
-    table.replace_parts(attribute(added, owners).unionByName(restated, allowMissingColumns=True), delivery)
+    new_owners = measured_lookup(owners.join(corrections, DEVICE, "left_semi").withColumn("corrected", F.lit(True)))
+    kept = {
+        "unified_user_id": F.expr("if(corrected, unified_user_id, old_user_id)"),
+        "user_source": F.expr("if(corrected, user_source, old_source)"),
+    }
+    compared = attribute(touched.select("*", *before), new_owners)
+    restated = compared.withColumns(kept).drop("corrected", "old_user_id", "old_source")
+    by_day = attribute(added, owners).hint("rebalance", "dt")
+    table.replace_parts(by_day.unionByName(restated, allowMissingColumns=True), delivery, rebalance=False)
     handed_over = corrections.where("unified_user_id != old_user_id").groupBy(DEVICE, "old_user_id", "unified_user_id")
     return handed_over.sum("count").toDF(*nothing_changed.columns)
 

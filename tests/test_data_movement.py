@@ -11,9 +11,11 @@ from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SE
 from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
+from doorstep.operators.events import standardize_events
 from doorstep.operators.graph import sender
 from doorstep.operators.listings import current_listings
 from doorstep.operators.similar_listings import approximately_most_similar
+from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
@@ -194,3 +196,15 @@ def test_similar_listings_are_ranked_in_as_many_tasks_as_their_pairs_need(spark,
     assert f", {max(77, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(found)
     expected = [(f"l{n:02}", f"l{abs(n - 1):02}") for n in range(12)]
     assert tuples_of(found.select("base_id", "recommended_id")) == expected
+
+
+def test_corrected_days_are_rewritten_in_one_pass_without_a_shuffle(spark, tmp_path):
+    table = incremental.attributed_event_table(spark, str(tmp_path))
+    first = [{DEVICE: device, "dt": "2024-01-01"} for device in ("phone", "laptop", None)]
+    incremental.add_attributed_events(standardize_events(raw_events(spark, first)), table, 0)
+    login = standardize_events(raw_events(spark, [{DEVICE: "phone", USER: "ann", "dt": "2024-01-02"}]))
+    with executed_plans(spark) as plans:
+        incremental.add_attributed_events(login, table, 1)
+    assert not any("hashpartitioning(table_part" in plan for plan in plans)
+    expected = [(None, "none"), ("ann", "device"), ("ann", "login"), ("laptop", "anonymous")]
+    assert tuples_of(table.read().select("unified_user_id", "user_source")) == expected
