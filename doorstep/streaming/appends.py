@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.columns import LISTING, LISTING_KEY
+from doorstep.functions.text import digest
 from doorstep.operators.events import standardize_events
 from doorstep.operators.history import join_as_of
+from doorstep.operators.joins import measured_lookup
 from doorstep.sources.tables import save_schema, stored_schema
 from doorstep.streaming.arrivals import checkpointed
 
 
 def ingest_events(raw: DataFrame, listing_keys: DataFrame, folder: str) -> DataStreamWriter:
-    """Clean the events whose listing id, as written, has a key, and append them by day with that ``listing_id``."""
-    keys = listing_keys.select(LISTING, LISTING_KEY).toDF(LISTING, "listing_id")
-    events = standardize_events(raw.join(keys, LISTING)).hint("rebalance", "dt")
+    """Clean the events whose listing id, as written, has a key, and append them by day with that ``listing_id``.
+
+    ``listing_keys`` is read once, now.
+    """
+    keys = measured_lookup(listing_keys.select(digest(LISTING), LISTING_KEY).toDF("_listing", "listing_id"))
+    known = raw.join(keys, digest(LISTING) == keys["_listing"]).drop("_listing")
+    events = standardize_events(known).hint("rebalance", "dt")
     return _append(events, folder).partitionBy("dt")
 
 
@@ -32,4 +38,4 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
 
 def _append(rows: DataFrame, folder: str) -> DataStreamWriter:
     save_schema(rows.sparkSession, folder, rows.schema)
-    return checkpointed(rows, folder).format("parquet").option("path", folder)
+    return checkpointed(rows, folder).format("parquet").options(path=folder, compression="zstd")

@@ -19,6 +19,7 @@ from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.queries.streams import stream_event_ingest
 from doorstep.sources import files
 from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
@@ -208,3 +209,9 @@ def test_corrected_days_are_rewritten_in_one_pass_without_a_shuffle(spark, tmp_p
     assert not any("hashpartitioning(table_part" in plan for plan in plans)
     expected = [(None, "none"), ("ann", "device"), ("ann", "login"), ("laptop", "anonymous")]
     assert tuples_of(table.read().select("unified_user_id", "user_source")) == expected
+
+
+def test_ingested_events_meet_a_compact_key_table_without_a_shuffle(spark, small_tables, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}), executed_plans(spark) as plans:
+        assert stream_event_ingest(spark, small_tables).count() > 0
+    assert any("BroadcastHashJoin" in plan for plan in plans)
