@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.frames import join_null_safe
-from doorstep.operators.joins import join_lookup
+from doorstep.functions.text import digest
+from doorstep.operators.joins import digested, join_lookup
 from doorstep.operators.ordering import with_preceding
 from doorstep.operators.sessions import as_moves, steps
 from doorstep.operators.similarity import Scorer, score_steps
@@ -142,9 +143,13 @@ def hit_rate(lists: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
 
 def session_coherence(events: DataFrame, scorer: Scorer) -> DataFrame:
     """Per session, how similar the known listings are that were viewed directly after one another."""
-    return scorer.score_pairs(as_moves(steps(events)), "from_id", "to_id").groupBy(SESSION).agg(
+    moves = digested(as_moves(steps(events)), SESSION, "from_id", "to_id")
+    narrow = scorer.with_listings(digested(scorer.packed().listings, LISTING))
+    per_session = narrow.score_pairs(moves, "from_id", "to_id").groupBy(F.col(SESSION).alias("_session")).agg(
         F.count("*").alias("n_moves"),
         F.avg("similarity_score").alias("mean_similarity"),
         F.min("similarity_score").alias("min_similarity"),
         F.expr("count_if(city_term = 1) AS n_same_city"),
     )
+    sessions = events.select(SESSION).distinct().withColumn("_session", digest(SESSION))
+    return sessions.join(per_session, "_session").drop("_session")

@@ -19,6 +19,7 @@ from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.queries.similarity import session_coherence
 from doorstep.queries.streams import stream_event_ingest
 from doorstep.sources import files
 from doorstep.sources.raw_inputs import RawTables
@@ -215,3 +216,8 @@ def test_ingested_events_meet_a_compact_key_table_without_a_shuffle(spark, small
     with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}), executed_plans(spark) as plans:
         assert stream_event_ingest(spark, small_tables).count() > 0
     assert any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_coherence_shuffles_text_ids_only_to_order_the_views(spark, long_ids, ids_per_event):
+    assert len(session_coherence(spark, long_ids).collect()) == 100
+    assert ids_per_event() < 3
