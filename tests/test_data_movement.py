@@ -221,3 +221,8 @@ def test_ingested_events_meet_a_compact_key_table_without_a_shuffle(spark, small
 def test_coherence_shuffles_text_ids_only_to_order_the_views(spark, long_ids, ids_per_event):
     assert len(session_coherence(spark, long_ids).collect()) == 100
     assert ids_per_event() < 3
+
+
+def test_session_stats_shuffle_text_ids_per_visit(spark, long_ids, ids_per_event):
+    assert tuples_of(preparation.session_stats(spark, long_ids)) == [(N_EVENTS, 100, 100, 1.0)]
+    assert ids_per_event() < 2
