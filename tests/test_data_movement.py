@@ -13,6 +13,7 @@ from doorstep.models.neighbors import elect_candidates
 from doorstep.operators import ordering, sessions
 from doorstep.operators.events import standardize_events
 from doorstep.operators.graph import sender
+from doorstep.operators.joins import measured_lookup
 from doorstep.operators.listings import current_listings
 from doorstep.operators.similar_listings import approximately_most_similar
 from doorstep.plans import incremental
@@ -226,3 +227,11 @@ def test_coherence_shuffles_text_ids_only_to_order_the_views(spark, long_ids, id
 def test_session_stats_shuffle_text_ids_per_visit(spark, long_ids, ids_per_event):
     assert tuples_of(preparation.session_stats(spark, long_ids)) == [(N_EVENTS, 100, 100, 1.0)]
     assert ids_per_event() < 2
+
+
+@pytest.mark.parametrize("bound, broadcast", [(10_000, True), (1_000, False)])
+def test_a_lookup_is_broadcast_by_its_real_size(spark, configured, monkeypatch, bound, broadcast):
+    monkeypatch.setattr("doorstep.operators.joins.BROADCAST_BYTES", bound)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        lookup = measured_lookup(spark.range(10).selectExpr("id", "repeat('x', 500) AS text"))
+        assert ("BroadcastHashJoin" in plan_of(spark.range(99).join(lookup, "id"))) == broadcast
