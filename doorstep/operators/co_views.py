@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.frames import prefixed, top_per_group
+from doorstep.functions.text import digest
 from doorstep.operators.events import not_a_bot
-from doorstep.operators.joins import join_lookup
+from doorstep.operators.joins import digested, join_lookup, measured_lookup
 from doorstep.operators.ordering import number_rows, with_sort_position
 from doorstep.sources.workspace import materialize
 
@@ -28,13 +29,16 @@ def co_viewed_listings(
     Known bots are left out. Ties go to the smaller id. ``long_session`` and ``block_size`` affect speed, never results.
     """
     human = events.where(not_a_bot() & (F.trim(SESSION) != "") & F.isnotnull(LISTING))
-    seen = materialize(human.select(SESSION, LISTING).distinct(), "views")
-    reach = seen.groupBy(LISTING).agg(F.count("*").alias("n_sessions")).where(F.col("n_sessions") >= min_shared)
-    listings = with_sort_position(reach, [LISTING], "item")
+    seen = materialize(digested(human, SESSION, LISTING).select(SESSION, LISTING).distinct(), "views")
+    reach = seen.groupBy(F.col(LISTING).alias("_listing")).agg(F.count("*").alias("n_sessions"))
+    ids = human.select(LISTING).distinct().withColumn("_listing", digest(LISTING))
+    named = ids.join(reach.where(F.col("n_sessions") >= min_shared), "_listing").drop("_listing")
+    listings = with_sort_position(named, [LISTING], "item")
+    items = measured_lookup(digested(listings.select(LISTING, "item"), LISTING))
     lengths = seen.groupBy(SESSION).count()
     long_sessions = materialize(lengths.where(F.col("count") > long_session).select(SESSION), "long-sessions")
     short_views, long_views = (
-        seen.join(long_sessions, SESSION, how).join(listings, LISTING).select(SESSION, "item")
+        seen.join(long_sessions, SESSION, how).join(items, LISTING).select(SESSION, "item")
         for how in ("left_anti", "left_semi")
     )
 

@@ -20,6 +20,7 @@ from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.queries.sessions import co_viewed_listings
 from doorstep.queries.similarity import session_coherence
 from doorstep.queries.streams import stream_event_ingest
 from doorstep.sources import files
@@ -235,3 +236,8 @@ def test_a_lookup_is_broadcast_by_its_real_size(spark, configured, monkeypatch,
     with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
         lookup = measured_lookup(spark.range(10).selectExpr("id", "repeat('x', 500) AS text"))
         assert ("BroadcastHashJoin" in plan_of(spark.range(99).join(lookup, "id"))) == broadcast
+
+
+def test_co_views_shuffle_text_ids_per_listing(spark, long_ids, ids_per_event):
+    assert len(co_viewed_listings(spark, long_ids).collect()) == 2_000
+    assert ids_per_event() < 1.5
