@@ -45,16 +45,23 @@ def evaluate(model: SessionRecommender, steps: DataFrame, k: int = 10) -> DataFr
     """For each session with two or more steps, whether the model's recommendations ``hit`` the hidden last one."""
     aged = aged_steps(steps)
     history = aged.where("age > 1").withColumn("age", F.col("age") - 1)
-    targets = aged.where("age = 1").select(SESSION, F.col(LISTING).alias("target_id"))
-    return model.recommend(history, k).join(targets, SESSION).selectExpr(
+    targets = aged.where("age = 1").select(digest(SESSION).alias("owner"), F.col(LISTING).alias("target_id"))
+    # The lists come partitioned by this digest, so their text is not shuffled again.
+    return model.recommend(history, k).join(targets, digest(SESSION) == F.col("owner")).selectExpr(
         SESSION, "last_seen_id", "target_id", "recommended_ids", "array_contains(recommended_ids, target_id) AS hit"
     )
 
 
-def listing_reach(steps: DataFrame) -> DataFrame:
-    """Each listing's ``n_sessions``, and its ``item``, which numbers the listings by id."""
-    reach = digested(steps, SESSION).groupBy(LISTING).agg(F.count_distinct(SESSION).alias("n_sessions"))
-    return number_rows(reach, [LISTING], "item")
+def listing_reach(steps: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """Each listing's ``n_sessions``, and its ``item``, which numbers the listings by id.
+
+    Steps that already hold items in place of ids need the ``listings`` behind them.
+    """
+    n_sessions = F.count_distinct(SESSION).alias("n_sessions")
+    if listings is None:
+        return number_rows(digested(steps, SESSION).groupBy(LISTING).agg(n_sessions), [LISTING], "item")
+    reach = steps.groupBy(F.col(LISTING).alias("item")).agg(n_sessions)
+    return reach.join(listings, "item").select(LISTING, "n_sessions", "item")
 
 
 def as_lists(
@@ -69,7 +76,7 @@ def as_lists(
     best = recommended_ids(elect_candidates(weighted, links, current, SESSION, k, on), reach, SESSION)
     popular = [row[LISTING] for row in reach.orderBy(F.desc("n_sessions"), LISTING).take(k)]
     filled = F.concat(F.coalesce("recommended_ids", F.array()), F.lit(popular).cast("array<string>"))
-    lists = sessions.withColumn("owner", digest(SESSION)).join(best.toDF("owner", "recommended_ids"), "owner", "left")
+    lists = sessions.join(best.toDF("owner", "recommended_ids"), digest(SESSION) == F.col("owner"), "left")
     return lists.drop("owner").withColumn("recommended_ids", F.slice(F.array_distinct(filled), 1, k))
 
 
@@ -82,16 +89,23 @@ class NextListingModel:
 
     @classmethod
     def train(
-        cls, steps: DataFrame, folder: str, links_per_listing: int | None = LINKS_PER_LISTING
+        cls,
+        steps: DataFrame,
+        folder: str,
+        links_per_listing: int | None = LINKS_PER_LISTING,
+        listings: DataFrame | None = None,
     ) -> "NextListingModel":
         """Learn from the steps of training sessions and store the model in ``folder``.
 
-        ``links_per_listing`` is the size of the model; ``None`` keeps every link.
+        ``links_per_listing`` is the size of the model; ``None`` keeps every link. Steps that were made of
+        :class:`~doorstep.models.views.CompactViews` need its ``listings``; the model still scores sessions by text ids.
         """
         spark = steps.sparkSession
         with scratch_scope(spark):
-            reach = store_table(listing_reach(steps), f"{folder}/reach")
-            moves = as_items(as_moves(steps), item_lookup(reach), "from_id", "to_id")
+            reach = store_table(listing_reach(steps, listings), f"{folder}/reach")
+            moves = as_moves(steps)
+            if listings is None:
+                moves = as_items(moves, item_lookup(reach), "from_id", "to_id")
             onward = browsing_neighbors(moves, links_per_listing, backward_weight=0.5)
             revisits = reach.selectExpr(f"item AS {LISTING}", "item AS candidate", f"{REVISIT_AFFINITY!r}D AS affinity")
             write_table(onward.unionByName(revisits), f"{folder}/neighbors")

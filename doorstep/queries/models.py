@@ -8,6 +8,7 @@ from doorstep.models import embeddings, prices, segments
 from doorstep.models.attention import AttentionRecommender
 from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.models.user_taste import TasteModel
+from doorstep.models.views import CompactViews
 from doorstep.operators import features, sessions
 from doorstep.queries.inputs import CUTOFF, read_catalog, read_events
 from doorstep.sources.tables import store_table
@@ -25,14 +26,18 @@ def feature_vectors(spark: SparkSession, tables: str, output: str | None = None)
 def next_listing_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Ten guesses at the last listing of each later session, learned from the earlier sessions."""
     with result_folder(spark, output, "next-listing") as folder:
-        earlier, later = _split_steps(spark, tables)
-        return store_table(evaluate(NextListingModel.train(earlier, folder), later), f"{folder}/evaluation")
+        events = read_events(spark, tables)
+        compact = CompactViews.of(events)
+        earlier, later = _split_steps(compact.views)
+        model = NextListingModel.train(earlier, folder, listings=compact.listings)
+        named = compact.with_text(later, events.where(F.col("event_ts") >= CUTOFF))
+        return store_table(evaluate(model, named), f"{folder}/evaluation")
 
 
 def train_neural_recommender(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The same task as :func:`next_listing_model`, by a network that learns which of a session's steps to attend to."""
     with result_folder(spark, output, "attention") as folder:
-        earlier, later = _split_steps(spark, tables)
+        earlier, later = _split_steps(read_events(spark, tables))
         model = AttentionRecommender.train(earlier, read_catalog(spark, tables), folder)
         return store_table(evaluate(model, later), f"{folder}/evaluation")
 
@@ -47,7 +52,7 @@ def user_listing_recommender(spark: SparkSession, tables: str, output: str | Non
 def listing_embeddings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A stored vector for each listing in five or more earlier sessions."""
     with result_folder(spark, output, "embeddings") as folder:
-        earlier, _ = _split_steps(spark, tables)
+        earlier, _ = _split_steps(read_events(spark, tables))
         return store_table(embeddings.listing_embeddings(earlier), folder)
 
 
@@ -68,6 +73,6 @@ def estimate_listing_prices(spark: SparkSession, tables: str, output: str | None
         return store_table(estimates, f"{folder}/estimates")
 
 
-def _split_steps(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    steps = materialize(sessions.split_steps(read_events(spark, tables), CUTOFF), "steps")
+def _split_steps(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    steps = materialize(sessions.split_steps(events, CUTOFF), "steps")
     return steps.where("split_name = 'train'"), steps.where("split_name = 'test'")

@@ -10,6 +10,7 @@ import pytest
 from doorstep.columns import DEVICE, EVENT_COLUMNS, LISTING, LISTING_COLUMNS, SESSION, USER
 from doorstep.models import attention
 from doorstep.models.neighbors import elect_candidates
+from doorstep.models.next_listing import NextListingModel, evaluate
 from doorstep.operators import ordering, sessions
 from doorstep.operators.events import standardize_events
 from doorstep.operators.graph import sender
@@ -19,7 +20,8 @@ from doorstep.operators.similar_listings import approximately_most_similar
 from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
-from doorstep.queries.models import listing_embeddings, user_listing_recommender
+from doorstep.queries.inputs import CUTOFF, read_events
+from doorstep.queries.models import listing_embeddings, next_listing_model, user_listing_recommender
 from doorstep.queries.sessions import co_viewed_listings
 from doorstep.queries.similarity import session_coherence
 from doorstep.queries.streams import stream_event_ingest
@@ -27,6 +29,7 @@ from doorstep.sources import files
 from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.workspace import materialize
 from tests.compare import executed_plans, plan_of, tuples_of
 from tests.tables import frame, raw_events, raw_listings, write_text_table
 
@@ -241,3 +244,16 @@ def test_a_lookup_is_broadcast_by_its_real_size(spark, configured, monkeypatch,
 def test_co_views_shuffle_text_ids_per_listing(spark, long_ids, ids_per_event):
     assert len(co_viewed_listings(spark, long_ids).collect()) == 2_000
     assert ids_per_event() < 1.5
+
+
+def test_the_next_listing_is_learned_without_shuffling_text_per_view(spark, long_ids, ids_per_event, tmp_path):
+    next_listing_model(spark, long_ids, str(tmp_path))
+    assert NextListingModel.load(spark, str(tmp_path)).reach.count() == 200
+    assert ids_per_event() < 0.5
+
+
+def test_a_model_of_compact_views_recommends_as_one_of_text(spark, awkward_tables, tmp_path):
+    steps = materialize(sessions.split_steps(read_events(spark, awkward_tables), CUTOFF))
+    model = NextListingModel.train(steps.where("split_name = 'train'"), str(tmp_path))
+    expected = tuples_of(evaluate(model, steps.where("split_name = 'test'")))
+    assert expected and tuples_of(next_listing_model(spark, awkward_tables)) == expected
