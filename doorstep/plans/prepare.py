@@ -117,7 +117,9 @@ class Preparation:
         events, listings = (read_table(self.spark, self.output(name)) for name in ("events", "listings"))
         self._withdraw_from("merge")
         # The join's own tasks write, since one more shuffle would carry a description with every event.
-        write_table(enrich_events(events, listings), self.output("enriched_events"), partition_by="dt")
+        # With its events side by side, a listing's attributes take room once per file.
+        enriched = enrich_events(events, listings).sortWithinPartitions("dt", "listing_id")
+        write_table(enriched, self.output("enriched_events"), partition_by="dt")
         return {}
 
     def _withdraw_from(self, stage: str) -> None:

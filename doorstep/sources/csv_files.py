@@ -1,13 +1,16 @@
 """Feeds of gzip CSV files, and CSV exports.
 
 Spark's CSV parser matches fields by position, guesses each file's line ending from its first line, and ends a record at
-a lone carriage return. Feeds break all three assumptions, so Spark only reads their lines, and column expressions make
-records and fields of them.
+a lone carriage return. Feeds break all three assumptions, so Spark only reads their lines, and column expressions find
+the records and fields in them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +32,7 @@ DIALECT = {
 
 # A gzip file can only be read by one task, so exported files are kept small.
 _RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_BATCH = 1_000
 
 _OPEN_QUOTE = '"[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'{_OPEN_QUOTE}"[^,]*+|[^,]*+'
@@ -134,20 +138,40 @@ def _single_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 def _multi_line_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``text`` of the headers and of the records, whose lines are joined while a quote is open.
 
-    Whether a line ends inside quotes may depend on whether it began inside them. A line for which it does not fixes the
-    state, and any other either keeps or flips it, so running sums give the state after every line.
+    One task reads a gzip file from end to end, so its lines are joined there and none is shuffled.
     """
-    so_far = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY place ROWS UNBOUNDED PRECEDING)"
     from_outside, from_inside = (F.concat(F.lit(start), "line").rlike(_ENDS_IN_QUOTES) for start in ("", '"'))
-    lines = _lines(spark, folder).withColumns({"opens": from_outside, "stays_open": from_inside})
-    flips = lines.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
-    fixed = f"ifnull(last(if(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
-    ends = flips.selectExpr(SOURCE_FILE, "place", "line", f"({fixed} + flips) % 2 = 0 AS ends")
-    filled = ends.where(~(F.col("ends") & F.col("line").isin("", "\r")))
-    numbered = filled.selectExpr("*", f"count_if(ends) {so_far} - int(ends) AS record")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    texts = materialize(numbered.groupBy(SOURCE_FILE, "record").agg(_without_final_cr(joined).alias("text")), "records")
-    return texts.where("record = 0"), texts.where("record > 0")
+    lines = _lines(spark, folder).select(
+        SOURCE_FILE, F.col("line").cast("binary"), from_outside.alias("opens"), from_inside.alias("stays_open")
+    )
+    joined = lines.mapInArrow(_join_lines, f"{SOURCE_FILE} string, is_header boolean, text binary")
+    texts = materialize(joined.withColumn("text", _without_final_cr(F.col("text").cast("string"))), "records")
+    return texts.where("is_header"), texts.where("NOT is_header")
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's lines as records. They pass as bytes, since a file need not be valid UTF-8."""
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+    records = (
+        {SOURCE_FILE: file, "is_header": number == 0, "text": text}
+        for file, own_lines in groupby(lines, itemgetter(0))
+        for number, text in enumerate(_records_of(own_lines))
+    )
+    while some := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _records_of(lines: Iterator[tuple[str, bytes, bool, bool]]) -> Iterator[bytes]:
+    """One file's records. Each line tells whether it ends inside quotes if it began outside them, and if inside."""
+    begun = []
+    for _, line, opens, stays_open in lines:
+        if stays_open if begun else opens:
+            begun.append(line)
+        elif line not in (b"", b"\r"):
+            yield b"\n".join([*begun, line])
+            begun = []
+    if begun:
+        yield b"\n".join(begun)
 
 
 def _without_final_cr(text: Column) -> Column:

@@ -26,6 +26,7 @@ from doorstep.queries.sessions import co_viewed_listings
 from doorstep.queries.similarity import session_coherence
 from doorstep.queries.streams import stream_event_ingest
 from doorstep.sources import files
+from doorstep.sources.csv_files import read_feed
 from doorstep.sources.raw_inputs import RawTables
 from doorstep.sources.tables import read_parquet_folders, write_table
 from doorstep.sources.versioned import VersionedTable
@@ -257,3 +258,18 @@ def test_a_model_of_compact_views_recommends_as_one_of_text(spark, awkward_table
     model = NextListingModel.train(steps.where("split_name = 'train'"), str(tmp_path))
     expected = tuples_of(evaluate(model, steps.where("split_name = 'test'")))
     assert expected and tuples_of(next_listing_model(spark, awkward_tables)) == expected
+
+
+def test_lines_are_joined_into_records_without_a_shuffle(spark, tmp_path):
+    # Made up and corrupted for the test: a quote that is never closed, and a byte that is not UTF-8.
+    contents = {"a": b'\nid,text\n1,"x\n\ny"\r\n\r\n2,"open\nend', "b": b"text,id\n\xff,3\n"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(content))
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    session = spark.newSession()
+    for name, value in one_task.items():
+        session.conf.set(name, value)
+    with executed_plans(session) as plans:
+        records = read_feed(session, str(tmp_path), multi_line=True).selectExpr("id", "binary(text)").collect()
+    assert dict(records) == {"1": b"x\n\ny", "2": b'"open\nend', "3": "\ufffd".encode()}
+    assert not any("Scan text" in plan and "Exchange" in plan for plan in plans)
