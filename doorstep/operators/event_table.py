@@ -1,8 +1,9 @@
 """The prepared event table: events on known listings, with integer keys for listing, user and session."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
@@ -13,8 +14,12 @@ from doorstep.operators.joins import digested, join_lookup, measured_lookup, ren
 from doorstep.operators.keys import Numbering, key_maps, one_key_map
 from doorstep.sources.workspace import materialize
 
-_VISIT = (SESSION, USER, DEVICE)
-_VISIT_KEY = ("_visit_1", "_visit_2")
+# Pairs of integers, sixteen bytes each, that stand for text ids. A login is a user, or none, on a device.
+SESSION_HASH = ("_session_1", "_session_2")
+USER_HASH = ("_user_1", "_user_2")
+_LOGIN_HASH = ("_login_1", "_login_2")
+_VISIT_HASH = ("_visit_1", "_visit_2")
+
 _UNUSED_EVENT_COLUMNS = ("usage_types", "is_bot", "event_date", "month", "browser_family")
 _UNUSED_LISTING_COLUMNS = (LISTING, "dt", "month", "created_at", "updated_at")
 _LEADING_COLUMNS = ("listing_id", "user_id", "session_id", "event_type", "dt")
@@ -29,21 +34,39 @@ class KeyedEvents(NamedTuple):
     evidence: DataFrame
 
 
+class VisitIds(NamedTuple):
+    """The text that :func:`split_visits` took off: each event's session, and the standardized ids of each login."""
+
+    sessions: DataFrame
+    logins: DataFrame
+
+
+class AttributedVisits(NamedTuple):
+    """The visits that will be in the event table, the unified users to be numbered, and the login evidence."""
+
+    visits: DataFrame
+    users: DataFrame
+    evidence: DataFrame
+
+
 def used_columns(raw: DataFrame) -> DataFrame:
     """Raw events without the columns that the event table leaves out."""
     return raw.drop(*_UNUSED_EVENT_COLUMNS)
 
 
-def split_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events with sixteen bytes in place of session, user and device, and the standardized ids behind those bytes.
+def split_visits(raw: DataFrame) -> tuple[DataFrame, VisitIds]:
+    """The events with hashes in place of their session and of their user and device, and the ids behind the hashes.
 
-    Split before :func:`known_events`, the three text ids are shuffled once per visit and never with an event.
+    Split before :func:`known_events`, the text ids are shuffled neither with an event nor with a visit.
     """
+    has_session = F.col(SESSION) != ""
+    session = {name: F.when(has_session, value) for name, value in _hashes(SESSION_HASH, F.col(SESSION)).items()}
     # An empty id counts as null, so empty text can stand for null, which the hash would skip.
-    texts = ", ".join(f"ifnull({name}, '')" for name in _VISIT)
-    key = {name: F.expr(f"xxhash64({seed}, {texts})") for seed, name in enumerate(_VISIT_KEY, 1)}
-    ids = raw.select(*_VISIT).replace("", None).distinct().withColumns(key)
-    return raw.withColumns(key).drop(*_VISIT), standardize_events(ids).select(*_VISIT_KEY, *_VISIT)
+    login = _hashes(_LOGIN_HASH, *(F.ifnull(name, F.lit("")) for name in (USER, DEVICE)))
+    logins = standardize_events(raw.select(USER, DEVICE).replace("", None).distinct().withColumns(login))
+    sessions = raw.where(has_session).select(SESSION)
+    ids = VisitIds(sessions, logins.select(*_LOGIN_HASH, USER, DEVICE))
+    return raw.withColumns(session | login).drop(SESSION, USER, DEVICE), ids
 
 
 def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -> DataFrame:
@@ -61,28 +84,35 @@ def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -
 
 
 def attributed_visits(
-    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, ids: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The visits that will be in the event table, each with its unified user, and the login evidence.
+    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, ids: VisitIds | None = None
+) -> AttributedVisits:
+    """Give each visit, a combination of session, user and device, the ``USER_HASH`` of its unified user.
 
-    A visit is a combination of session, user and device; ``n_listed`` counts its events on listed listings. Visits
-    are several times fewer than events, and users and keys depend on nothing else. Events that have been through
+    A visit also has its ``SESSION_HASH`` and ``n_listed``, its events on listed listings. Users depend on logins alone,
+    which are several times fewer than visits, so only those meet their text. Events that have been through
     :func:`split_visits` need its ``ids``.
     """
     if ids is None:
         known, ids = split_visits(known)
-    per_visit = known.groupBy(*_VISIT_KEY).agg(
+    per_visit = known.groupBy(*SESSION_HASH, *_LOGIN_HASH).agg(
         F.count("*").alias("n_events"), F.count("listing_id").alias("n_listed"), F.min("event_ts").alias("first_seen")
     )
-    visits = materialize(per_visit.join(ids, list(_VISIT_KEY)), "visits")
-    per_login = visits.where(F.isnotnull(DEVICE)).groupBy(DEVICE, USER)
-    evidence = per_login.agg(F.sum("n_events").alias("n_events"), F.min("first_seen").alias("first_seen"))
+    visits = materialize(per_visit, "visits")
+    totals = F.sum("n_events").alias("n_events"), F.min("first_seen").alias("first_seen")
+    per_login = visits.groupBy(*_LOGIN_HASH).agg(*totals, F.sum("n_listed").alias("n_listed"))
+    logins = materialize(per_login.join(ids.logins, list(_LOGIN_HASH)), "logins")
+    evidence = logins.where(F.isnotnull(DEVICE)).groupBy(DEVICE, USER).agg(*totals)
     owners = measured_lookup(device_owners(evidence, rule))
-    return attribute(visits.where("n_listed > 0"), owners).where(F.isnotnull("unified_user_id")), evidence
+    attributed = attribute(logins.where("n_listed > 0"), owners).select(*_LOGIN_HASH, "unified_user_id")
+    users = materialize(attributed.dropna(), "users")
+
+    listed = visits.where("n_listed > 0").select(*SESSION_HASH, *_LOGIN_HASH, "n_listed").dropna()
+    with_users = listed.join(_hashed(users, "unified_user_id", USER_HASH), list(_LOGIN_HASH))
+    return AttributedVisits(with_users, users.select("unified_user_id"), evidence)
 
 
 def key_events(
-    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: Numbering = key_maps, ids: DataFrame | None = None
+    known: DataFrame, rule: IdentityRule = DEFAULT_RULE, numbering: Numbering = key_maps, ids: VisitIds | None = None
 ) -> KeyedEvents:
     """Replace the text ids of :func:`known_events` by dense keys, dropping events without listing, user or session.
 
@@ -93,15 +123,19 @@ def key_events(
     known = materialize(known, "known-events")
     if ids is None:
         known, ids = split_visits(known)
-    attributed, evidence = attributed_visits(known, rule, ids)
-    visits = materialize(attributed.select(*_VISIT_KEY, "unified_user_id", SESSION), "attributed-visits")
-    maps = numbering(visits, {"user": "unified_user_id", "session": SESSION})
+    attributed, users, evidence = attributed_visits(known, rule, ids)
+    visit = _hashes(_VISIT_HASH, *map(F.col, (*SESSION_HASH, *_LOGIN_HASH)))
+    visits = materialize(attributed.withColumns(visit).drop(*_LOGIN_HASH, "n_listed"), "attributed-visits")
+    texts = users.unionByName(_sessions_of(visits, ids.sessions), allowMissingColumns=True)
+    maps = numbering(texts, {"user": "unified_user_id", "session": SESSION})
     user_keys = one_key_map(maps, "user", "unified_user_id", "user_id")
     session_keys = one_key_map(maps, "session", SESSION, "session_id")
 
-    keyed_visits = visits.join(user_keys, "unified_user_id").join(session_keys, SESSION)
-    lookup = keyed_visits.select(*_VISIT_KEY, "user_id", "session_id")
-    events = join_lookup(known.dropna(subset=["listing_id"]), lookup, _VISIT_KEY).drop(*_VISIT_KEY)
+    with_user = visits.join(_hashed(user_keys, "unified_user_id", USER_HASH), list(USER_HASH))
+    keyed_visits = with_user.join(_hashed(session_keys, SESSION, SESSION_HASH), list(SESSION_HASH))
+    lookup = keyed_visits.select(*_VISIT_HASH, "user_id", "session_id")
+    listed = known.dropna(subset=["listing_id", *SESSION_HASH]).withColumns(visit).drop(*SESSION_HASH, *_LOGIN_HASH)
+    events = join_lookup(listed, lookup, _VISIT_HASH).drop(*_VISIT_HASH)
     leading = [name for name in _LEADING_COLUMNS if name in events.columns]
     layout = [*leading, *(name for name in events.columns if name not in leading)]
     return KeyedEvents(events.selectExpr(*map(quoted, layout)), user_keys, session_keys, evidence)
@@ -111,3 +145,17 @@ def enrich_events(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Add each listing's latest attributes to the event table. A name on both sides gets ``listing_`` before it."""
     attributes = listings.drop(*_UNUSED_LISTING_COLUMNS).withColumnRenamed(LISTING_KEY, "listing_id")
     return events.join(rename_clashes(attributes, events, "listing_id"), "listing_id")
+
+
+def _sessions_of(visits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Those of the events' ``sessions`` that have one of the ``visits``."""
+    hashed = sessions.distinct().withColumns(_hashes(SESSION_HASH, F.col(SESSION)))
+    return hashed.join(visits, list(SESSION_HASH), "left_semi").select(SESSION)
+
+
+def _hashes(names: Sequence[str], *values: Column) -> dict[str, Column]:
+    return {name: F.xxhash64(F.lit(seed), *values) for seed, name in enumerate(names, 1)}
+
+
+def _hashed(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns(_hashes(names, F.col(text))).drop(text)

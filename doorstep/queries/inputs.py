@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.columns import ADDRESS
-from doorstep.operators.event_table import known_events, split_visits
+from doorstep.operators.event_table import VisitIds, known_events, split_visits
 from doorstep.operators.events import standardize_events
 from doorstep.operators.listings import CATALOG_SOURCES, current_listings, has_address, keyed_listings
 from doorstep.sources.tables import read_input
@@ -38,7 +38,7 @@ def read_known_events(spark: SparkSession, tables: str) -> DataFrame:
     return known_events(read_input(spark, tables, "raw_events"), listings, listings.where(has_address()))
 
 
-def read_known_visits(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def read_known_visits(spark: SparkSession, tables: str) -> tuple[DataFrame, VisitIds]:
     """The same events with their visits' text ids split off, and those ids."""
     listings = read_listing_keys(spark, tables)
     events, ids = split_visits(read_input(spark, tables, "raw_events"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.columns import ENRICHED_FIELDS, EVENT_FIELDS, LISTING, LISTING_KEY, PLACE_FIELDS, PROPERTY_FIELDS, SESSION
 from doorstep.functions.times import parse_day
 from doorstep.operators import reports
-from doorstep.operators.event_table import attributed_visits, key_events
+from doorstep.operators.event_table import SESSION_HASH, USER_HASH, attributed_visits, key_events
 from doorstep.operators.events import between_days
 from doorstep.operators.listings import has_address
 from doorstep.plans import dataset
@@ -115,13 +115,13 @@ def daily_event_counts(
 def session_stats(spark: SparkSession, tables: str | None, prepared: str | None = None) -> DataFrame:
     """The prepared events' numbers of sessions and users, from a ``prepared`` folder if one is given.
 
-    Keys stand for ids one to one, so from raw tables the ids are counted and no key is made.
+    Keys stand for ids one to one, so from raw tables the ids' 128-bit hashes are counted and no key is made.
     """
     if prepared is not None:
         return reports.session_stats(_stored_events(spark, prepared))
     known, ids = read_known_visits(spark, tables)
-    visits, _ = attributed_visits(known, ids=ids)
-    return reports.session_stats(visits.dropna(subset=[SESSION]), SESSION, "unified_user_id", weight="n_listed")
+    visits = attributed_visits(known, ids=ids).visits
+    return reports.session_stats(visits, ", ".join(SESSION_HASH), ", ".join(USER_HASH), weight="n_listed")
 
 
 def build_sequence_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -53,6 +53,21 @@ def long_ids(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def short_sessions(tmp_path_factory) -> str:
+    """Made-up tables with ids as long as those of ``long_ids``, in which ten users start a session with every event."""
+    rng, folder = random.Random(2), tmp_path_factory.mktemp("short-sessions")
+    logins = [{name: rng.randbytes(ID_LENGTH // 2).hex() for name in (USER, DEVICE)} for _ in range(10)]
+    events = [
+        {**rng.choice(logins), SESSION: rng.randbytes(ID_LENGTH // 2).hex(), LISTING: "home", "dt": "2024-02-02"}
+        for _ in range(N_EVENTS)
+    ]
+    home = {LISTING: "home", "status": "ACTIVE", "state": "s", "city": "c", "neighborhood": "n"}
+    write_text_table(folder, "raw_events", events, EVENT_COLUMNS)
+    write_text_table(folder, "raw_listings", [home], LISTING_COLUMNS)
+    return str(folder)
+
+
 @pytest.fixture
 def ids_per_event(spark, like_a_cluster):
     """A function that tells how much the test has shuffled so far, in ids per event of ``long_ids``."""
@@ -273,3 +288,8 @@ def test_lines_are_joined_into_records_without_a_shuffle(spark, tmp_path):
         records = read_feed(session, str(tmp_path), multi_line=True).selectExpr("id", "binary(text)").collect()
     assert dict(records) == {"1": b"x\n\ny", "2": b'"open\nend', "3": "\ufffd".encode()}
     assert not any("Scan text" in plan and "Exchange" in plan for plan in plans)
+
+
+def test_session_stats_shuffle_text_ids_per_login(spark, short_sessions, ids_per_event):
+    assert tuples_of(preparation.session_stats(spark, short_sessions)) == [(N_EVENTS, N_EVENTS, 10, 300.0)]
+    assert ids_per_event() < 0.2
