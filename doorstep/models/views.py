@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.columns import LISTING, SESSION
 from doorstep.functions.text import digest
-from doorstep.models.neighbors import as_items, item_lookup
-from doorstep.operators.joins import digested
+from doorstep.operators.joins import digested, join_busiest_in_place
 from doorstep.operators.ordering import number_rows
 from doorstep.operators.sessions import timed_views
 from doorstep.sources.workspace import materialize
@@ -27,8 +26,8 @@ class CompactViews(NamedTuple):
         """All :func:`~doorstep.operators.sessions.timed_views` of standardized events."""
         views = timed_views(events).select(SESSION, LISTING, "event_ts")
         listings = number_rows(events.select(LISTING).dropna().distinct(), [LISTING], "item")
-        compact = as_items(digested(views, SESSION), item_lookup(listings), LISTING)
-        return cls(materialize(compact, "views"), listings)
+        compact = join_busiest_in_place(digested(views, SESSION, LISTING), digested(listings, LISTING), LISTING)
+        return cls(materialize(compact.selectExpr(SESSION, f"item AS {LISTING}", "event_ts"), "views"), listings)
 
     def with_text(self, rows: DataFrame, events: DataFrame) -> DataFrame:
         """The session id, listing id and time of compact ``rows``, whose sessions must all occur in ``events``."""

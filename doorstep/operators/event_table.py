@@ -10,7 +10,7 @@ from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
 from doorstep.functions.text import blank_to_null
 from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners
-from doorstep.operators.joins import digested, join_lookup, measured_lookup, rename_clashes
+from doorstep.operators.joins import digested, join_busiest_in_place, join_lookup, measured_lookup, rename_clashes
 from doorstep.operators.keys import Numbering, key_maps, one_key_map
 from doorstep.sources.workspace import materialize
 
@@ -78,8 +78,7 @@ def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -
     listed = listings.select(F.col(LISTING).alias("_trimmed"), F.col(LISTING_KEY).alias("listing_id"))
     keyed = listing_keys.select(LISTING, blank_to_null(LISTING).alias("_trimmed"))
     admitted = digested(keyed, LISTING, "_trimmed").join(digested(listed, "_trimmed"), "_trimmed", "left")
-    lookup = measured_lookup(admitted.drop("_trimmed"))
-    known = digested(used_columns(raw), LISTING).join(lookup, LISTING)
+    known = join_busiest_in_place(digested(used_columns(raw), LISTING), admitted.drop("_trimmed"), LISTING)
     return standardize_events(known.drop(LISTING)).drop("event_ts").withColumnRenamed("collector_ts", "event_ts")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.columns import quoted
@@ -33,11 +33,34 @@ def measured_lookup(lookup: DataFrame) -> DataFrame:
     :func:`join_lookup`, and so is any in a session that has broadcasts turned off.
     """
     stored = materialize(lookup, "lookup")
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    texts = (F.zeroifnull(F.octet_length(quoted(name))) for name, kind in stored.dtypes if kind in ("string", "binary"))
-    size = stored.agg(F.sum(sum(texts, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of flat columns takes at most ``BROADCAST_BYTES``, and the session allows broadcasts."""
+    return _may_broadcast(stored) and (stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def join_busiest_in_place(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """An inner join to a lookup of flat columns that shuffles only the facts whose keys a broadcast has no room for.
+
+    Of a lookup beyond ``BROADCAST_BYTES``, the keys with the most facts are broadcast. So the shuffle grows from
+    nothing as the lookup does, where it would take all facts at once. The facts are then read three times, and should
+    come straight from a stored table.
+    """
+    stored = materialize(lookup, "lookup")
+    if not _may_broadcast(stored):
+        return facts.join(stored, on)
+    if fits_broadcast(stored):
+        return facts.join(F.broadcast(stored), on)
+    used = materialize(stored.join(facts.groupBy(on).agg(F.count("*").alias("_n_facts")), on), "used-lookup")
+    # N facts allow at most sqrt(2N) different counts, so one window can hold the whole histogram.
+    histogram = used.groupBy("_n_facts").agg(F.sum(_row_bytes(stored)).alias("size"))
+    running = histogram.withColumn("size", F.sum("size").over(Window.orderBy(F.desc("_n_facts"))))
+    most_left_out = running.where(F.col("size") > BROADCAST_BYTES).agg(F.max("_n_facts")).first()[0] or 0
+    is_busy = F.col("_n_facts") > most_left_out
+    busy, quiet = F.broadcast(used.where(is_busy).drop("_n_facts")), used.where(~is_busy).drop("_n_facts")
+    return facts.join(busy, on).union(facts.join(busy, on, "left_anti").join(quiet, on))
 
 
 def digested(rows: DataFrame, *ids: str) -> DataFrame:
@@ -49,3 +72,12 @@ def rename_clashes(attributes: DataFrame, facts: DataFrame, key: str, prefix: st
     """Prefix the columns of ``attributes``, other than the join key, whose names ``facts`` uses too."""
     taken = {name.lower() for name in facts.columns if name != key}
     return attributes.withColumnsRenamed({name: prefix + name for name in attributes.columns if name.lower() in taken})
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = (F.zeroifnull(F.octet_length(quoted(name))) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return sum(texts, F.lit(8 + 8 * len(rows.columns)))

@@ -21,6 +21,7 @@ from doorstep.plans import incremental
 from doorstep.plans.prepare import Preparation
 from doorstep.queries import preparation
 from doorstep.queries.inputs import CUTOFF, read_events
+from doorstep.queries.inspection import known_listing_join
 from doorstep.queries.models import listing_embeddings, next_listing_model, user_listing_recommender
 from doorstep.queries.sessions import co_viewed_listings
 from doorstep.queries.similarity import session_coherence
@@ -293,3 +294,21 @@ def test_lines_are_joined_into_records_without_a_shuffle(spark, tmp_path):
 def test_session_stats_shuffle_text_ids_per_login(spark, short_sessions, ids_per_event):
     assert tuples_of(preparation.session_stats(spark, short_sessions)) == [(N_EVENTS, N_EVENTS, 10, 300.0)]
     assert ids_per_event() < 0.2
+
+
+@pytest.mark.parametrize("bound, most_shuffled", [(1, 1.2), (400, 0.2)])
+def test_only_events_of_quiet_listings_are_shuffled_to_a_large_key_table(
+    spark, configured, ids_per_event, monkeypatch, tmp_path, bound, most_shuffled
+):
+    monkeypatch.setattr("doorstep.operators.joins.BROADCAST_BYTES", bound)
+    rng, home = random.Random(4), {"status": "ACTIVE", "state": "s", "city": "c", "neighborhood": "n"}
+    # Made-up views: nine in ten are of the first listing, and some of the others are of unknown listings.
+    views = [(1 if n % 10 else rng.randrange(2, 60), rng.randbytes(ID_LENGTH // 2).hex()) for n in range(N_EVENTS)]
+    events = [{LISTING: f"l{key:02}", SESSION: session} for key, session in views]
+    listings = [{**home, LISTING: f"l{key:02}"} for key in range(1, 51)]
+    write_text_table(tmp_path, "raw_events", [*events, {SESSION: "no listing"}], EVENT_COLUMNS)
+    write_text_table(tmp_path, "raw_listings", listings, LISTING_COLUMNS)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        known = known_listing_join(spark, str(tmp_path)).select("listing_id", SESSION).collect()
+    assert Counter(map(tuple, known)) == Counter(view for view in views if view[0] <= 50)
+    assert ids_per_event() < most_shuffled
