@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.columns import DEVICE, LISTING, LISTING_KEY, SESSION, USER, quoted
-from doorstep.functions.text import blank_to_null
+from doorstep.frames import apply_rules
+from doorstep.functions.text import blank_to_null, digest
 from doorstep.operators.events import standardize_events
 from doorstep.operators.identity import DEFAULT_RULE, IdentityRule, attribute, device_owners
-from doorstep.operators.joins import digested, join_busiest_in_place, join_lookup, measured_lookup, rename_clashes
+from doorstep.operators.joins import (
+    digested,
+    fits_broadcast,
+    join_busiest_in_place,
+    join_lookup,
+    measured_lookup,
+    rename_clashes,
+)
 from doorstep.operators.keys import Numbering, key_maps, one_key_map
 from doorstep.sources.workspace import materialize
 
@@ -50,8 +58,8 @@ class AttributedVisits(NamedTuple):
 
 
 def used_columns(raw: DataFrame) -> DataFrame:
-    """Raw events without the columns that the event table leaves out."""
-    return raw.drop(*_UNUSED_EVENT_COLUMNS)
+    """Raw events without the columns that the event table leaves out, and with a digest for the listing id."""
+    return apply_rules(raw.drop(*_UNUSED_EVENT_COLUMNS), {LISTING: digest})
 
 
 def split_visits(raw: DataFrame) -> tuple[DataFrame, VisitIds]:
@@ -78,7 +86,7 @@ def known_events(raw: DataFrame, listing_keys: DataFrame, listings: DataFrame) -
     listed = listings.select(F.col(LISTING).alias("_trimmed"), F.col(LISTING_KEY).alias("listing_id"))
     keyed = listing_keys.select(LISTING, blank_to_null(LISTING).alias("_trimmed"))
     admitted = digested(keyed, LISTING, "_trimmed").join(digested(listed, "_trimmed"), "_trimmed", "left")
-    known = join_busiest_in_place(digested(used_columns(raw), LISTING), admitted.drop("_trimmed"), LISTING)
+    known = join_busiest_in_place(used_columns(raw), admitted.drop("_trimmed"), LISTING)
     return standardize_events(known.drop(LISTING)).drop("event_ts").withColumnRenamed("collector_ts", "event_ts")
 
 
@@ -147,9 +155,14 @@ def enrich_events(events: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _sessions_of(visits: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Those of the events' ``sessions`` that have one of the ``visits``."""
-    hashed = sessions.distinct().withColumns(_hashes(SESSION_HASH, F.col(SESSION)))
-    return hashed.join(visits, list(SESSION_HASH), "left_semi").select(SESSION)
+    """Those of the events' ``sessions`` that have one of the ``visits``, perhaps with repeats.
+
+    Few sessions lose all their events. Those are found on hashes and broadcast, so that no text is shuffled here.
+    """
+    hashes = list(SESSION_HASH)
+    lost = materialize(_hashed(sessions, SESSION, hashes).distinct().join(visits, hashes, "left_anti"), "lost-sessions")
+    texts, lost = (sessions, F.broadcast(lost)) if fits_broadcast(lost) else (sessions.distinct(), lost)
+    return texts.withColumns(_hashes(hashes, F.col(SESSION))).join(lost, hashes, "left_anti").select(SESSION)
 
 
 def _hashes(names: Sequence[str], *values: Column) -> dict[str, Column]:

@@ -312,3 +312,12 @@ def test_only_events_of_quiet_listings_are_shuffled_to_a_large_key_table(
         known = known_listing_join(spark, str(tmp_path)).select("listing_id", SESSION).collect()
     assert Counter(map(tuple, known)) == Counter(view for view in views if view[0] <= 50)
     assert ids_per_event() < most_shuffled
+
+
+def test_the_event_stage_shuffles_session_ids_only_to_number_them(
+    spark, configured, short_sessions, ids_per_event, tmp_path
+):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        counts = Preparation(RawTables(spark, short_sessions), str(tmp_path)).run(["listings", "events"])
+    assert (counts["n_sessions"], counts["n_users"]) == (N_EVENTS, 10)
+    assert ids_per_event() < 2.5
